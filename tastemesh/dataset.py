@@ -1,15 +1,15 @@
 """The tables that recommenders read, either derived from raw inputs on demand or taken from a store."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tastemesh.operators import overlap, prepare, profile
+from tastemesh.operators import prepare, profile
 from tastemesh.operators.business_similarity import MIN_JACCARD, BusinessLinks, business_links
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, user_similarity
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
-from tastemesh.session import materialize
+from tastemesh.session import computed_once, materialize
 from tastemesh.sources.store import Store
 
 
@@ -30,13 +30,17 @@ class Dataset(ABC):
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
         """User similarity, holding at least the pairs that contain one of the given users."""
 
-    @cached_property
+    @computed_once
     def rating_totals(self) -> DataFrame:
         return profile.rating_totals(self.ratings)
 
-    @cached_property
-    def prolific_users(self) -> DataFrame | None:
-        return overlap.prolific_users(self.ratings)
+    @computed_once
+    def matrix(self) -> RatingMatrix:
+        return RatingMatrix(self.ratings)
+
+    def prolific_among(self, histories: DataFrame) -> DataFrame | None:
+        """The prolific users, at least those among the users whose whole histories are given."""
+        return RatingMatrix(histories).prolific_users
 
 
 class DerivedDataset(Dataset):
@@ -47,25 +51,28 @@ class DerivedDataset(Dataset):
     ):
         self._records, self._rows, self._rule, self._min_jaccard = records, rows, rule, min_jaccard
 
-    @cached_property
+    @computed_once
     def businesses(self) -> DataFrame:
         return prepare.latest_businesses(self._records)
 
-    @cached_property
+    @computed_once
     def memberships(self) -> DataFrame:
         return materialize(prepare.memberships(self._records))
 
-    @cached_property
+    @computed_once
     def ratings(self) -> DataFrame:
         current = prepare.current_ratings(self._rows, prepare.business_ids(self._records))
         return materialize(current.select(*RATING_KEY, "rating"))
 
-    @cached_property
+    @computed_once
     def business_links(self) -> BusinessLinks:
         return business_links(self.memberships, self._min_jaccard).simplified()
 
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
-        return user_similarity(self.ratings, self._rule, touching)
+        return user_similarity(self.matrix, self._rule, touching)
+
+    def prolific_among(self, histories: DataFrame) -> DataFrame | None:
+        return self.matrix.prolific_users
 
 
 class StoredDataset(Dataset):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, union_all
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import concurrently, materialize_in_loop
 from tastemesh.sources.store import Store
 
 _MAX_STEPS = 500
@@ -37,7 +37,7 @@ class BiasModel:
             ratings.sparkSession, lambda: summary("user_id", "user"), lambda: summary("business_id", "business")
         )
         share = 1 / (F.col("rating_count") + penalty)
-        edges = materialize(
+        edges = materialize_in_loop(
             centred.join(users, "user_id")
             .join(businesses.select("business_id", "business"), "business_id")
             .select("user", "business", "excess", "total", share.alias("share"))
@@ -91,13 +91,13 @@ def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         F.lit(0.0).alias("offset"),
     )
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    state = materialize(state.withColumn("direction", residual / diagonal))
+    state = materialize_in_loop(state.withColumn("direction", residual / diagonal))
 
     for _ in range(_MAX_STEPS):
         by_user = edges.join(state, "business").groupBy("user").agg(F.sum(direction * F.col("share")).alias("echo"))
-        echoes = edges.join(materialize(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
+        echoes = edges.join(materialize_in_loop(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
         state = state.join(echoes, "business").withColumn("image", F.col("weight") * direction - F.col("echo"))
-        state = materialize(state.drop("echo"))
+        state = materialize_in_loop(state.drop("echo"))
         error, progress, curvature, overlap, spread = state.agg(
             F.max(F.abs(residual) / F.col("row_sum")),
             F.sum(residual * residual / diagonal),

@@ -15,7 +15,7 @@ from tastemesh.functions.scores import jaccard, rounded_jaccard
 from tastemesh.operators.joins import both_directions, flagged, lookup_table, once_per_pair, union_all
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import BUSINESS_PAIR
-from tastemesh.session import materialize
+from tastemesh.session import concurrently, materialize
 from tastemesh.settings import BROAD_CATEGORY, SHUFFLE_PARTITIONS, SPELLED_OUT_PAIRS, TILE_ROWS
 
 MIN_JACCARD = 0.3
@@ -63,11 +63,24 @@ class BusinessLinks:
         """The same links without blocks, if the blocks are so small that listing them is the cheaper way."""
         if self.blocks is None:
             return self
-        directed = self.blocks.links.agg(F.sum(F.col("members").cast("double") * F.col("neighbor_members"))).first()[0]
-        if (directed or 0) / 2 > SPELLED_OUT_PAIRS.of(self.pairs) * self.blocks.members.count():
+        if _pair_count(self.blocks.links) > SPELLED_OUT_PAIRS.of(self.pairs) * self.blocks.members.count():
             return self
         return BusinessLinks.listed(materialize(self.spelled_out()))
 
+    def abridged(self, min_recall: float) -> "BusinessLinks":
+        """Leave out the blocks, unless they join equal category sets, if the listed pairs alone reach `min_recall`.
+
+        Block sizes are known without listing their pairs, so the recall is certain.
+        """
+        if self.blocks is None:
+            return self
+        equal_sets = F.col("similarity_score") == 1
+        listed = self.pairs.count()
+        if listed < min_recall * (listed + _pair_count(self.blocks.links.where(~equal_sets))):
+            return self
+        kept = self.blocks.links.where(equal_sets)
+        return BusinessLinks(self.pairs, None if kept.isEmpty() else Blocks(self.blocks.members, kept))
+
 
 def category_sets(memberships: DataFrame) -> DataFrame:
     """Each business's sorted `categories` and their `category_count`."""
@@ -99,8 +112,11 @@ def business_links(
         .withColumn("shape", F.sha2(F.to_json(F.struct("category_count", "broad")), 256).substr(1, 32))
     )
     profiles = materialize(flagged(profiles, touching, "in_focus"))
-    pairs = materialize(_narrow_pairs(profiles, min_similarity))
-    links = materialize(_shape_links(profiles, min_similarity))
+    pairs, links = concurrently(
+        memberships.sparkSession,
+        lambda: materialize(_narrow_pairs(profiles, min_similarity)),
+        lambda: materialize(_shape_links(profiles, min_similarity)),
+    )
     members = profiles.select("business_id", "shape", "category_count", "in_focus")
     return BusinessLinks(pairs, None if links.isEmpty() else Blocks(members, links))
 
@@ -149,6 +165,11 @@ def spanning_edges(links: BusinessLinks) -> DataFrame:
     return union_all(edges, spokes.toDF(*BUSINESS_PAIR), bridges.toDF(*BUSINESS_PAIR))
 
 
+def _pair_count(shape_links: DataFrame) -> float:
+    """An upper bound on the unordered pairs in these blocks."""
+    return shape_links.agg(F.sum(F.col("members") / 2 * F.col("neighbor_members"))).first()[0] or 0
+
+
 def _score_if_similar(shared: Column, min_similarity: float) -> Column:
     """The rounded index of sides `a` and `b` when they share so many categories; null below the threshold."""
     sizes = F.col("a.category_count"), F.col("b.category_count")
@@ -235,7 +256,7 @@ def _block_pairs(blocks: Blocks) -> DataFrame:
     )
     seconds = (
         blocks.members.withColumnRenamed("shape", "neighbor_shape")
-        .join(lookup_table(links.select("neighbor_shape", "tiles").distinct()), "neighbor_shape")
+        .join(links.select("neighbor_shape", "tiles").distinct(), "neighbor_shape")
         .withColumn("tile", F.pmod(F.xxhash64("business_id"), F.col("tiles")))
         .repartition(partitions, *key)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import both_directions, lookup_table
-from tastemesh.session import materialize
+from tastemesh.session import materialize, materialize_in_loop
 
 _PASSES_BETWEEN_SHORTCUTS = 8
 
@@ -21,16 +21,15 @@ def connected_groups(edges: DataFrame, member: str) -> DataFrame:
     ends = f"{member}_1", f"{member}_2"
     edges = materialize(edges.select(*ends).toDF("label_1", "label_2"))
     nodes = edges.select(F.explode(F.array("label_1", "label_2")).alias("label")).distinct()
-    numbers = lookup_table(nodes.withColumn("next_label", F.monotonically_increasing_id()))
+    labels = [materialize_in_loop(nodes.withColumn("next_label", F.monotonically_increasing_id()))]
 
-    merges = []
-    edges = materialize(_relabeled(edges, numbers))
+    edges = materialize_in_loop(_relabeled(edges, labels[-1]))
+    lowest = F.min(F.least(F.xxhash64("label"), F.xxhash64("neighbor_id"))).alias("next_label")
     while not edges.isEmpty():
-        lowest = F.min(F.least(F.xxhash64("label"), F.xxhash64("neighbor_id")))
-        merges.append(lookup_table(both_directions(edges, "label").groupBy("label").agg(lowest.alias("next_label"))))
-        edges = materialize(_relabeled(edges, merges[-1]).distinct())
+        labels.append(materialize_in_loop(both_directions(edges, "label").groupBy("label").agg(lowest)))
+        edges = materialize_in_loop(_relabeled(edges, labels[-1]).distinct())
 
-    labeled = materialize(_final_labels([numbers, *merges]).toDF(member, "label"))
+    labeled = materialize(_final_labels(labels).toDF(member, "label"))
     groups = labeled.groupBy("label").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
     return labeled.join(lookup_table(groups), "label").drop("label")
 

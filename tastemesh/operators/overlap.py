@@ -15,30 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import flagged, lookup_table, once_per_pair, tiled_join, union_all
-from tastemesh.operators.prepare import restrict
-from tastemesh.operators.ranking import number_rows, top_k
+from tastemesh.operators.matrix import RatingMatrix, raters_at
+from tastemesh.operators.ranking import top_k
 from tastemesh.session import concurrently, materialize
-from tastemesh.settings import LONG_HISTORY
-
-# A `place` is a unique number for a business. Its top byte is the logarithm of the business's rating count, so
-# places sort by popularity and reveal it without a lookup.
-_LEVEL_SHIFT = 56
-_LEVELS_PER_DOUBLING = 3
-
-
-@dataclass(frozen=True)
-class SharedRatings:
-    """One row per pair of users and business that both rated.
-
-    `rows` has `user_id_1, user_id_2, place, rating_1, rating_2`. It is complete for every pair that shares enough
-    businesses; some pairs that share fewer may be there too. `places` maps `place` to `business_id`.
-    """
-
-    rows: DataFrame
-    places: DataFrame
-
-    def by_business_id(self) -> DataFrame:
-        return self.rows.join(self.places, "place").drop("place")
 
 
 @dataclass(frozen=True)
@@ -59,50 +38,26 @@ class Thinning:
         return (businesses_from_here >= self.keep_common) | (lot >= self.skip_share)
 
 
-def prolific_users(ratings: DataFrame) -> DataFrame | None:
-    """`user_id, rating_count` of the users with a long history, ready for lookups; None if there are none."""
-    counts = ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"))
-    prolific = counts.where(F.col("rating_count") > LONG_HISTORY.of(ratings))
-    return None if prolific.isEmpty() else lookup_table(prolific)
-
-
 def shared_ratings(
-    ratings: DataFrame, min_common: int, touching: DataFrame | None = None, thinning: Thinning | None = None
-) -> SharedRatings:
-    """The shared ratings of the pairs of users with at least `min_common` common businesses.
+    matrix: RatingMatrix, min_common: int, touching: DataFrame | None = None, thinning: Thinning | None = None
+) -> DataFrame:
+    """`user_id_1, user_id_2, place, rating_1, rating_2`: one row per pair of users and business that both rated.
 
-    `ratings` has one row per user and business, and is scanned several times. Each pair appears in one direction
-    only: the lower id first, or, with `touching` (distinct user ids), one of those users first.
+    Every pair with at least `min_common` common businesses is there in full; some with fewer may be too. A pair
+    appears in one direction only: the lower id first or, with `touching` (distinct user ids), one of those users.
     """
     if min_common < 1:
         raise ValueError("users must be asked to share at least one business")
-    if touching is not None:
-        visited = ratings.join(touching, "user_id", "left_semi").select("business_id").distinct()
-        ratings = restrict(ratings, visited)
-    places, prolific = concurrently(
-        ratings.sparkSession, lambda: _places(ratings, repeatable=bool(thinning)), lambda: prolific_users(ratings)
-    )
-    entries = ratings.join(places, "business_id").select("user_id", "place", "rating")
+    places, prolific = concurrently(matrix.ratings.sparkSession, lambda: matrix.places, lambda: matrix.prolific_users)
+    entries = matrix.ratings.join(places, "business_id").select("user_id", "place", "rating")
 
     ordinary = entries if prolific is None else entries.join(prolific, "user_id", "left_anti")
     visits = _visits(ordinary, min_common, touching)
     rows = _among_ordinary_users(visits.where(thinning.keeps_visit()) if thinning else visits, min_common)
-    if prolific is not None:
-        long_visits = _long_visits(entries.join(prolific, "user_id", "left_semi"), min_common, touching)
-        rows = rows.unionByName(_with_prolific_users(long_visits, visits, entries))
-    return SharedRatings(rows, places)
-
-
-def _places(ratings: DataFrame, repeatable: bool) -> DataFrame:
-    """Exact results hold under any order of equally popular businesses; thinned ones need a `repeatable` one."""
-    shareable = ratings.groupBy("business_id").count().where(F.col("count") > 1)
-    if repeatable:
-        numbered = number_rows(shareable, ["business_id"], "number")
-    else:
-        numbered = shareable.withColumn("number", F.monotonically_increasing_id())
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    place = F.shiftleft(level, _LEVEL_SHIFT) + F.col("number")
-    return lookup_table(numbered.select("business_id", place.alias("place")))
+    if prolific is None:
+        return rows
+    long_visits = _long_visits(entries.join(prolific, "user_id", "left_semi"), min_common, touching)
+    return rows.unionByName(_with_prolific_users(long_visits, visits, entries))
 
 
 def _visits(entries: DataFrame, min_common: int, touching: DataFrame | None) -> DataFrame:
@@ -133,8 +88,8 @@ def _long_visits(entries: DataFrame, min_common: int, touching: DataFrame | None
 
 
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    raters = F.pow(2.0, F.shiftright("place", _LEVEL_SHIFT) / _LEVELS_PER_DOUBLING)
-    return tiled_join(left.where("in_focus"), right, ["place"], "user_id", raters).where(once_per_pair("user_id"))
+    matches = tiled_join(left.where("in_focus"), right, ["place"], "user_id", raters_at("place"))
+    return matches.where(once_per_pair("user_id"))
 
 
 def _pair() -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import cosine, rounded_cosine
 from tastemesh.operators.joins import both_directions
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.overlap import Thinning, shared_ratings
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import USER_PAIR
@@ -42,7 +43,7 @@ def similarity_score() -> Column:
 
 
 def user_similarity(
-    ratings: DataFrame,
+    matrix: RatingMatrix,
     rule: NeighborRule = DEFAULT_RULE,
     touching: DataFrame | None = None,
     thinning: Thinning | None = None,
@@ -53,7 +54,7 @@ def user_similarity(
     of those users are computed.
     """
     return (
-        _pair_sums(shared_ratings(ratings, rule.min_common_items, touching, thinning).rows)
+        _pair_sums(shared_ratings(matrix, rule.min_common_items, touching, thinning))
         .where(rule.holds())
         .select(
             F.least(*USER_PAIR).alias("user_id_1"),
@@ -64,9 +65,9 @@ def user_similarity(
     )
 
 
-def aligned_ratings(ratings: DataFrame, min_common_items: int = 3) -> DataFrame:
+def aligned_ratings(matrix: RatingMatrix, min_common_items: int = 3) -> DataFrame:
     """For each pair with enough common businesses, both users' ratings of them as arrays in `business_id` order."""
-    shared = shared_ratings(ratings, min_common_items).by_business_id()
+    shared = shared_ratings(matrix, min_common_items).join(matrix.places, "place")
     return (
         shared.groupBy(*USER_PAIR)
         .agg(F.sort_array(F.collect_list(F.struct("business_id", "rating_1", "rating_2"))).alias("shared"))
@@ -87,10 +88,10 @@ def nearest_neighbors(similarity: DataFrame, k: int = 10) -> DataFrame:
     return top_k(links, ["user_id"], [F.desc("similarity_score"), "neighbor_id"], k).join(counts, "user_id")
 
 
-def threshold_sweep(ratings: DataFrame, common_items: Sequence[int], similarity_pcts: Sequence[int]) -> DataFrame:
+def threshold_sweep(matrix: RatingMatrix, common_items: Sequence[int], similarity_pcts: Sequence[int]) -> DataFrame:
     """The numbers of pairs and of paired users under every combination of thresholds, from one pair join."""
     settings = list(product(common_items, similarity_pcts))
-    sums = _pair_sums(shared_ratings(ratings, min(common_items)).rows)
+    sums = _pair_sums(shared_ratings(matrix, min(common_items)))
     degrees = (
         both_directions(sums, "user_id")
         .groupBy("user_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators.business_similarity import MIN_JACCARD, business_similarity
 from tastemesh.operators.joins import flagged, lookup_table
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import score_differences
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, user_similarity
 from tastemesh.schemas import BUSINESS_PAIR, DATASET_TABLES, MEMBERSHIP_KEY, USER_PAIR
@@ -20,7 +21,7 @@ from tastemesh.sources.store import Store
 def rebuild_users(store: Store, rule: NeighborRule = DEFAULT_RULE, ratings: DataFrame | None = None) -> None:
     """Replace user similarity with that of the stored ratings, or of the given ones."""
     ratings = store.read("ratings") if ratings is None else ratings
-    store.replace("user_similarity", _stamped(user_similarity(ratings, rule)))
+    store.replace("user_similarity", _stamped(user_similarity(RatingMatrix(ratings), rule)))
     store.notes["neighbor_rule"] = asdict(rule)
 
 
@@ -42,7 +43,7 @@ def refresh_users(store: Store, affected: DataFrame) -> DataFrame:
     """
     affected = lookup_table(affected)
     stale = touching(store.read("user_similarity"), USER_PAIR, affected)
-    fresh = user_similarity(store.read("ratings"), stored_rule(store), affected)
+    fresh = _pairs_of(store, affected)
     store.upsert("user_similarity", USER_PAIR, _stamped(fresh), removed=stale)
     return stale.unionByName(touching(store.read("user_similarity"), USER_PAIR, affected))
 
@@ -53,7 +54,7 @@ def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
     It leaves stale pairs behind, and exists to reproduce tables that were maintained this way.
     """
     affected = lookup_table(affected)
-    fresh = user_similarity(store.read("ratings"), stored_rule(store), affected)
+    fresh = _pairs_of(store, affected)
     written = materialize(fresh.join(affected.toDF("user_id_1"), "user_id_1", "left_semi"))
     merge_pairs(store, "user_similarity", written)
     return written
@@ -84,5 +85,9 @@ def mark_touching(pairs: DataFrame, ends: list[str], members: DataFrame, name: s
     return marked.select(*pairs.columns, (F.col("_first") | F.col("_second")).alias(name))
 
 
+def _pairs_of(store: Store, users: DataFrame) -> DataFrame:
+    return user_similarity(RatingMatrix(store.read("ratings")).around(users), stored_rule(store), users)
+
+
 def _stamped(pairs: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     return pairs.withColumn("last_updated", F.lit(now_ms() if as_of_ms is None else as_of_ms).cast("long"))

@@ -3,3 +3,22 @@
 Beside each job whose result plain SQL can state stands that statement, in DuckDB's dialect. It says what the job
 means without any of the machinery for scale, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = ["files", "exploration", "loading", "similarity", "recommendations", "evaluation", "streams"]
+
+
+def find_query(name: str) -> Query:
+    """The job of that name, from whichever module of this package defines it."""
+    for topic in _TOPICS:
+        job = getattr(import_module(f"{__name__}.{topic}"), name, None)
+        if inspect.isfunction(job) and "data_dir" in inspect.signature(job).parameters:
+            return job
+    raise LookupError(f"no job is named {name!r}")

@@ -4,7 +4,7 @@
 def businesses(records: str = "business_meta", newest_first: str = "seq DESC") -> str:
     return f"""businesses AS (
     SELECT gmap_id AS business_id, name AS business_name,
-           CASE WHEN NOT isnan(avg_rating) THEN avg_rating ELSE 0 END AS avg_rating,
+           coalesce(nullif(avg_rating::VARCHAR, 'nan')::DOUBLE, 0) AS avg_rating,
            coalesce(num_of_reviews, 0) AS num_reviews, price, latitude, longitude
     FROM {records} WHERE gmap_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY gmap_id ORDER BY {newest_first}) = 1)"""
@@ -120,3 +120,32 @@ def answers(lists: str) -> str:
 JOIN {lists} l ON l.user_id IS NOT DISTINCT FROM q.user_id AND l.category = q.category
 JOIN businesses b USING (business_id)
 WHERE rank <= coalesce(max_results, 10)"""
+
+
+def versions(name: str = "versions", writes: str = "rating_writes") -> str:
+    """Each loadable row with the period in which it is its pair's rating."""
+    return f"""{name} AS (
+    SELECT user_id, business_id, rating, since,
+           coalesce(min(since) OVER (PARTITION BY user_id, business_id ORDER BY {LATER_FIRST}
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'infinity') AS till
+    FROM (SELECT *, 0 AS later, TIMESTAMP '-infinity' AS since FROM raw_ratings
+          UNION ALL BY NAME SELECT *, 1 AS later, received_at AS since FROM {writes})
+    WHERE user_id IS NOT NULL AND rating IS NOT NULL AND business_id IN (SELECT gmap_id FROM business_meta)
+    QUALIFY count(*) OVER (PARTITION BY user_id) >= 3)"""
+
+
+def answers_as_of(similarity_versions: str = "versions") -> str:
+    """User-based answers from the `versions` that hold when each request is received."""
+    return f"""neighbors AS (
+    SELECT request_id, category, max_results, received_at, b.user_id, {ROUNDED_COSINE} AS similarity
+    FROM rec_requests JOIN {similarity_versions} a USING (user_id) JOIN {similarity_versions} b USING (business_id)
+    WHERE a.user_id <> b.user_id AND greatest(a.since, b.since) <= received_at AND received_at < least(a.till, b.till)
+    GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 3 AND {COSINE} >= 0.3),
+seen AS (SELECT request_id, business_id FROM rec_requests JOIN versions USING (user_id) WHERE since <= received_at),
+answers AS (
+    SELECT request_id, {ranked("request_id", "sum(rating * similarity) DESC, avg(rating) DESC, business_id")},
+           business_id, sum(rating * similarity)::DOUBLE AS weighted_score, count(*) AS total_ratings
+    FROM neighbors JOIN versions USING (user_id) JOIN memberships USING (business_id, category)
+    ANTI JOIN seen USING (request_id, business_id)
+    WHERE since <= received_at AND received_at < till
+    GROUP BY request_id, business_id, max_results QUALIFY rank <= coalesce(max_results, 10))"""

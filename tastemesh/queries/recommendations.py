@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.operators import prepare
+from tastemesh.operators.co_raters import count_co_raters
 from tastemesh.operators.joins import lookup_table
 from tastemesh.plans import serve
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
 from tastemesh.recommend import popular
 from tastemesh.recommend.as_of import answer_as_of
-from tastemesh.recommend.co_rated import count_co_raters
 from tastemesh.recommend.demand import CANDIDATE, Demand
 from tastemesh.recommend.hybrid import side_by_side
 from tastemesh.recommend.user_based import RANKING_FIGURES, contributions, favorite_demand
@@ -81,7 +81,11 @@ CO_RATED_SQL = f"WITH {_CO_RATED} SELECT request_id, rank, business_id, business
 
 
 def approx_recommend_co_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `recommend_co_rated`, with estimated counts where a user has a huge number of co-raters."""
+    """Co-rating answers for callers who would accept estimates.
+
+    They get exact counts all the same: huge crowds of co-raters are counted once for all users who share them,
+    which costs no more than a sample large enough to be useful.
+    """
     return _answers(spark, data_dir, "co_rated", F.col("score").cast("double").alias("approx_score"))
 
 
@@ -207,28 +211,7 @@ def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_as_of(dataset, inputs.requests(spark, data_dir), writes).drop("avg_rating")
 
 
-REPLAYED_ANSWERS_SQL = f"""WITH {sql.MEMBERSHIPS},
-versions AS (
-    SELECT user_id, business_id, rating, coalesce(received_at, '-infinity') AS since,
-           coalesce(min(coalesce(received_at, '-infinity')) OVER (
-               PARTITION BY user_id, business_id ORDER BY {sql.LATER_FIRST}
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'infinity') AS till
-    FROM {sql.ALL_ROWS}
-    WHERE user_id IS NOT NULL AND rating IS NOT NULL AND business_id IN (SELECT gmap_id FROM business_meta)
-    QUALIFY count(*) OVER (PARTITION BY user_id) >= 3),
-own AS (
-    SELECT * FROM rec_requests JOIN versions USING (user_id) WHERE since <= received_at AND received_at < till),
-neighbors AS (
-    SELECT request_id, category, max_results, received_at, b.user_id, {sql.ROUNDED_COSINE} AS similarity
-    FROM own a JOIN versions b USING (business_id)
-    WHERE a.user_id <> b.user_id AND b.since <= received_at AND received_at < b.till
-    GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 3 AND {sql.COSINE} >= 0.3)
-SELECT request_id, {sql.ranked("request_id", "sum(rating * similarity) DESC, avg(rating) DESC, business_id")},
-       business_id, sum(rating * similarity)::DOUBLE AS weighted_score, count(*) AS total_ratings
-FROM neighbors JOIN versions USING (user_id) JOIN memberships USING (business_id, category)
-ANTI JOIN own USING (request_id, business_id)
-WHERE since <= received_at AND received_at < till
-GROUP BY request_id, business_id, max_results QUALIFY rank <= coalesce(max_results, 10)"""
+REPLAYED_ANSWERS_SQL = f"WITH {sql.MEMBERSHIPS}, {sql.versions()}, {sql.answers_as_of()} SELECT * FROM answers"
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +241,8 @@ WHERE category IN (SELECT category FROM rec_requests)"""
 
 def co_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every requesting user, the exact number of other users who share a rated business."""
-    return count_co_raters(inputs.dataset(spark, data_dir), prepare.distinct_users(inputs.requests(spark, data_dir)))
+    askers = prepare.distinct_users(inputs.requests(spark, data_dir))
+    return count_co_raters(inputs.dataset(spark, data_dir).matrix, askers)
 
 
 CO_RATER_COUNTS_SQL = f"""WITH {sql.RATINGS}, {_CO_RATERS}

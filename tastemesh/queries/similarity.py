@@ -8,6 +8,7 @@ from tastemesh.operators import prepare
 from tastemesh.operators import user_similarity as users
 from tastemesh.operators.components import connected_groups
 from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import with_change
 from tastemesh.operators.overlap import Thinning
 from tastemesh.plans import similarity
@@ -38,13 +39,13 @@ USER_SIMILARITY_SQL = f"WITH {sql.RATINGS}, {sql.user_pairs()} SELECT {USER_PAIR
 
 def approx_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All similar pairs with five or more common businesses and most others, with exact values, for less work."""
-    thinning = Thinning(skip_share=0.08, keep_common=5)
-    return users.user_similarity(inputs.dataset(spark, data_dir).ratings, thinning=thinning)
+    matrix = RatingMatrix(inputs.dataset(spark, data_dir).ratings, repeatable=True)
+    return users.user_similarity(matrix, thinning=Thinning(skip_share=0.08, keep_common=5))
 
 
 def co_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users with three or more common businesses, with their ratings of those side by side."""
-    pairs = users.aligned_ratings(inputs.dataset(spark, data_dir).ratings)
+    pairs = users.aligned_ratings(inputs.dataset(spark, data_dir).matrix)
     return pairs.withColumns({c: F.array_join(F.col(c).cast("array<string>"), ",") for c in ("ratings_1", "ratings_2")})
 
 
@@ -72,7 +73,7 @@ FROM neighbors QUALIFY rank <= 10"""
 
 def user_similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and users the similarity table would hold under nine settings of its thresholds."""
-    return users.threshold_sweep(inputs.dataset(spark, data_dir).ratings, (3, 5, 10), (30, 90, 99))
+    return users.threshold_sweep(inputs.dataset(spark, data_dir).matrix, (3, 5, 10), (30, 90, 99))
 
 
 THRESHOLD_SWEEP_SQL = f"""WITH {sql.RATINGS},
@@ -106,8 +107,8 @@ FROM similar_businesses WHERE business_id < neighbor_id"""
 
 
 def approx_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similar pairs of businesses without storing them."""
-    return businesses.business_similarity(_memberships(spark, data_dir))
+    """At least nine in ten similar pairs of businesses, and all with equal categories, with exact values."""
+    return businesses.business_links(_memberships(spark, data_dir)).abridged(min_recall=0.9).spelled_out()
 
 
 def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ UNION ALL SELECT {USER_PAIR_COLUMNS}, false FROM stored ANTI JOIN written USING
 def upsert_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the writes, merge a full recomputation into the stored pairs, and return the whole table."""
     store, _ = _outdated_store(spark, data_dir)
-    before, incoming = store.read("user_similarity"), materialize(users.user_similarity(store.read("ratings")))
+    before = store.read("user_similarity")
+    incoming = materialize(users.user_similarity(RatingMatrix(store.read("ratings"))))
     similarity.merge_pairs(store, "user_similarity", incoming)
     store.publish()
     return with_change(store.read("user_similarity").drop("last_updated"), before, incoming, USER_PAIR)

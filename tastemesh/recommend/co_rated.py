@@ -1,134 +1,31 @@
-"""Recommend by how many of a user's co-raters, the people who rated any business that the user rated, went there.
+"""Recommend by how many of a user's co-raters, the people who rated any business that the user rated, went there."""
 
-One very busy business makes all its raters co-raters of each other, so those pairs are never listed. A user's
-co-raters are split into a *crowd*, which is worked out once for all users who have it in common, and the others.
-A crowd is made of a few *sources*: all raters of a busy business, or one extremely prolific user.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.dataset import Dataset
-from tastemesh.operators.joins import lookup_table, tiled_join, union_all
-from tastemesh.operators.ranking import top_k
+from tastemesh.operators.co_raters import co_raters
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
-from tastemesh.session import concurrently, materialize
-from tastemesh.settings import CROWD_SIZE
-
-# Sources beyond these numbers are not lost: their users are listed among the others.
-_SOURCES_PER_CROWD = 4
-_PROLIFIC_SOURCES = 8
-
-
-@dataclass(frozen=True)
-class CoRaters:
-    """Every co-rater exactly once, the user included: in the user's crowd, or else among the `others`.
-
-    crowds: `user_id, crowd`; members: `crowd, neighbor_id`; others: `user_id, neighbor_id`
-    """
-
-    crowds: DataFrame
-    members: DataFrame
-    others: DataFrame
 
 
 def co_rated(demand: Demand) -> DataFrame:
     """Rank unseen businesses by `score`, the number of co-raters who rated them. Rating values play no part."""
-    found = co_raters(demand.dataset, demand.users)
-    offers = demand.offers(demand.dataset.ratings.drop("rating"))
-    crowd_counts = found.members.join(offers, "neighbor_id").groupBy("crowd", "category", "business_id").count()
-    lists = SharedLists(
-        followers=found.crowds.join(demand.wishes.select(WISH), "user_id").withColumnRenamed("crowd", "list_id"),
-        entries=crowd_counts.withColumnRenamed("crowd", "list_id"),
-        terms={"units": F.col("count")},
-        order=[F.desc("count")],
-    )
-    own = demand.reach(found.others, offers).select(*CANDIDATE, F.lit(1).alias("units"))
-    return demand.rank(Scores(own, (lists,)).contenders(demand), [F.desc("units")]).withColumnRenamed("units", "score")
-
-
-def count_co_raters(dataset: Dataset, users: DataFrame) -> DataFrame:
-    """`rated_businesses` and the exact number of `co_raters` for each of the distinct users."""
-    users = lookup_table(users)
-    found = co_raters(dataset, users)
-    crowd_sizes = lookup_table(found.members.groupBy("crowd").agg(F.count("*").alias("people")))
-    parts = union_all(
-        users,
-        dataset.ratings.join(users, "user_id", "left_semi").select("user_id", "business_id"),
-        found.crowds.join(crowd_sizes, "crowd").drop("crowd"),
-        found.others.select("user_id", F.lit(1).alias("people")),
-    )
-    return parts.groupBy("user_id").agg(
-        F.count("business_id").alias("rated_businesses"), F.coalesce(F.sum("people") - 1, F.lit(0)).alias("co_raters")
+    found = co_raters(demand.dataset.matrix, demand.users)
+    offers = found.audiences.join(demand.listed, "business_id").select(
+        F.col("word").alias("neighbor_id"), "category", "business_id", F.col("bits").alias("rater_bits")
     )
 
+    def shared_raters(matched: DataFrame) -> DataFrame:
+        in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("rater_bits")))
+        return matched.withColumn("units", in_both).where(F.col("units") > 0)
 
-def co_raters(dataset: Dataset, users: DataFrame) -> CoRaters:
-    """The co-raters of the given distinct users."""
-    raters = dataset.ratings.select(_source("business", "business_id"), "user_id")
-    sizes = raters.groupBy("source").agg(F.count("*").alias("size"))
-    busy, prolific = concurrently(
-        users.sparkSession,
-        lambda: lookup_table(sizes.where(F.col("size") > CROWD_SIZE.of(raters))),
-        lambda: dataset.prolific_users,
-    )
-    audiences = raters.join(busy, "source", "left")
-    visits = audiences.join(users, "user_id", "left_semi")
-
-    large_sources = visits.where(F.isnotnull("size"))
-    crowd_audiences = audiences.where(F.isnotnull("size"))
-    if prolific is not None:
-        giants = prolific.orderBy(F.desc("rating_count"), "user_id").limit(_PROLIFIC_SOURCES)
-        giants = lookup_table(giants.select(_source("user", "user_id"), "user_id", F.col("rating_count").alias("size")))
-        haunts = raters.toDF("haunt", "user_id").join(giants, "user_id").drop("user_id")
-        met = visits.select("user_id", F.col("source").alias("haunt")).join(haunts, "haunt").drop("haunt").distinct()
-        large_sources, crowd_audiences = large_sources.unionByName(met), crowd_audiences.unionByName(giants)
-
-    chosen = materialize(_choose_crowds(large_sources))
-    covered = chosen.select("user_id", "crowd", F.inline("sources"))
-    crowds, members = concurrently(
-        users.sparkSession,
-        lambda: lookup_table(chosen.select("user_id", "crowd")),
-        lambda: lookup_table(_audience(covered.drop("user_id").distinct(), "crowd", crowd_audiences)),
-    )
-    others = (
-        _audience(visits.join(covered, ["user_id", "source"], "left_anti"), "user_id", audiences)
-        .join(crowds, "user_id", "left")
-        .join(members, ["crowd", "neighbor_id"], "left_anti")
-        .select("user_id", "neighbor_id")
-    )
-    return CoRaters(crowds, members, others)
-
-
-def _source(kind: str, member: str) -> Column:
-    return F.concat(F.lit(kind[0]), member).alias("source")
-
-
-def _choose_crowds(large_sources: DataFrame) -> DataFrame:
-    """`user_id, crowd, sources`: the longest run of a user's largest sources that is worth sharing.
-
-    A crowd costs the sum of its sources once, and saves its last source once per user who has that crowd.
-    """
-    largest = top_k(large_sources, ["user_id"], [F.desc("size"), F.desc("source")], _SOURCES_PER_CROWD)
-    runs = materialize(
-        largest.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "source")), asc=False).alias("sources"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.size("sources"))))
-        .withColumn("sources", F.slice("sources", 1, F.col("length")))
-        .withColumn("crowd", F.sha2(F.to_json("sources"), 256).substr(1, 32))
+    own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), offers))
+    by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(offers, "neighbor_id"))
+    lists = SharedLists(
+        followers=found.crowds.toDF("user_id", "list_id").join(demand.wishes.select(WISH), "user_id"),
+        entries=by_crowd.groupBy("list_id", "category", "business_id").agg(F.sum("units").alias("units")),
+        terms={"units": F.col("units")},
+        order=[F.desc("units")],
     )
-    cost = F.aggregate("sources.size", F.lit(0).cast("long"), lambda total, size: total + size)
-    saving = F.col("count").cast("double") * F.element_at("sources.size", -1)
-    worthwhile = lookup_table(runs.groupBy("crowd", "sources").count().where(saving >= cost).select("crowd"))
-    return top_k(runs.join(worthwhile, "crowd"), ["user_id"], [F.desc("length")], 1)
-
-
-def _audience(owned_sources: DataFrame, owner: str, audiences: DataFrame) -> DataFrame:
-    """`<owner>, neighbor_id`: the distinct users in the sources of each owner."""
-    left = owned_sources.select("source", "size", F.col(owner).alias("member"))
-    right = audiences.select("source", "size", F.col("user_id").alias("member"))
-    matches = tiled_join(left, right, ["source"], "member", F.coalesce("size", F.lit(1)))
-    return matches.select("a.member", "b.member").toDF(owner, "neighbor_id").distinct()
+    scores = Scores(own.select(*CANDIDATE, "units"), (lists,))
+    return demand.rank(scores.contenders(demand), [F.desc("units")]).withColumnRenamed("units", "score")

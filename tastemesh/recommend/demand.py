@@ -1,15 +1,15 @@
 """What is asked of a dataset, and the parts of the dataset that this makes relevant."""
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
 from tastemesh.operators.joins import both_directions, lookup_table, union_all
+from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import Order, take_leading, top_k
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import computed_once, concurrently, materialize
 
 DEFAULT_RESULTS = 10
 
@@ -41,17 +41,19 @@ class Demand:
         """Every requested user and category, whatever `max_results` says, for jobs that do not rank."""
         return cls.of_requests(dataset, requests.withColumn("max_results", F.lit(1)))
 
-    @cached_property
+    @computed_once
     def history(self) -> DataFrame:
         """The ratings of the asking users."""
-        return self.dataset.ratings if self._everyone else self.dataset.ratings.join(self.users, "user_id", "left_semi")
+        if self._everyone:
+            return self.dataset.ratings
+        return materialize(self.dataset.ratings.join(self.users, "user_id", "left_semi"))
 
-    @cached_property
+    @computed_once
     def seen(self) -> DataFrame:
         """The `CANDIDATE` rows that their user has rated already."""
         return self.history.join(self.listed, "business_id").join(self.wishes, WISH, "left_semi").select(CANDIDATE)
 
-    @cached_property
+    @computed_once
     def neighbors(self) -> DataFrame:
         """`user_id, neighbor_id, similarity_score` for the asking users."""
         links = both_directions(self.dataset.user_pairs(None if self._everyone else self.users), "user_id")
@@ -59,6 +61,11 @@ class Demand:
             links = links.join(self.users, "user_id", "left_semi")
         return materialize(links.select("user_id", "neighbor_id", "similarity_score"))
 
+    @computed_once
+    def neighbor_ratings(self) -> DataFrame:
+        """The ratings of all `neighbors`. For a small demand, this keeps the other ratings out of every shuffle."""
+        return restrict(self.dataset.ratings, self.neighbors.select(F.col("neighbor_id").alias("user_id")).distinct())
+
     def offers(self, ratings: DataFrame) -> DataFrame:
         """Each rating once per wished category of its business, with its user as `neighbor_id`."""
         return ratings.withColumnRenamed("user_id", "neighbor_id").join(self.listed, "business_id")
@@ -81,6 +88,12 @@ class Demand:
             unfiltered.join(self.wishes, WISH, "left_semi"),
         )
 
+    def deepened(self, passed_over: DataFrame) -> tuple[DataFrame, int]:
+        """The wishes, each one deeper per row of it in `passed_over`, and the greatest such depth."""
+        steps = self.wishes.unionByName(passed_over.select(*WISH, F.lit(1).alias("depth")))
+        depths = materialize(steps.groupBy(*WISH).agg(F.sum("depth").alias("depth")))
+        return depths, depths.agg(F.max("depth")).first()[0] or 1
+
     def rank(self, candidates: DataFrame, order: Order) -> DataFrame:
         """The best candidates of each wish with their `rank`; `business_id` breaks the last ties."""
         return top_k(candidates, WISH, [*order, "business_id"], self.depth)

@@ -48,9 +48,8 @@ def hybrid_graph(demand: Demand) -> DataFrame:
     inside = materialize(one_way.join(demand.listed, "business_id").join(demand.wishes, WISH, "left_semi"))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.
-    passed_over = inside.select(*WISH, F.lit(1).alias("depth"))
-    depths = materialize(demand.wishes.unionByName(passed_over).groupBy(*WISH).agg(F.sum("depth").alias("depth")))
-    best = _best_per_user(one_way, means, depths.agg(F.max("depth")).first()[0] or 1)
+    depths, deepest = demand.deepened(inside)
+    best = _best_per_user(one_way, means, deepest)
     outside = take_leading(depths, best, ["user_id"]).join(demand.listed, MEMBERSHIP_KEY, "left_anti")
 
     by_businesses = Scores(union_all(inside, outside).select(*CANDIDATE, "units", F.lit(1).alias("similar_count")))

@@ -85,17 +85,18 @@ class Scores:
             *(lists.computed for lists in self.shared),
         )
         # An entry may lose its place if it is seen or has no positive own score, so read on by one for each.
-        setbacks = own.where((F.col("seen") > 0) | (F.col("units") <= 0)).select(*WISH, F.lit(1).alias("depth"))
-        depths = materialize(demand.wishes.unionByName(setbacks).groupBy(*WISH).agg(F.sum("depth").alias("depth")))
-        deepest = depths.agg(F.max("depth")).first()[0] or 1
+        following = lookup_table(union_all(*(lists.followers.select(WISH) for lists in shared)).distinct())
+        setbacks = own.where((F.col("seen") > 0) | (F.col("units") <= 0)).join(following, WISH, "left_semi")
+        depths, deepest = demand.deepened(setbacks)
 
         heads = []
         for lists in shared:
-            ranked = _ranked_entries(lists, shared, tie_break, deepest)
             readers = lists.followers.select(*WISH, "list_id").join(depths, WISH)
-            heads.append(take_leading(readers, ranked, LIST).select(CANDIDATE))
-        candidates = union_all(own.select(CANDIDATE), *heads).distinct()
-        return _unseen(_summed(own, *(lists.terms_for(candidates) for lists in shared)))
+            heads.append(take_leading(readers, _ranked_entries(lists, shared, tie_break, deepest), LIST))
+        unfinished = own.join(following, WISH, "left_semi")
+        candidates = union_all(unfinished, *heads).select(CANDIDATE).distinct()
+        completed = _summed(unfinished, *(lists.terms_for(candidates) for lists in shared))
+        return _unseen(own.join(following, WISH, "left_anti").unionByName(completed))
 
     def counts(self, demand: Demand) -> DataFrame:
         """The number of unseen `candidates` per wish. A shared list adds its length, less what is counted already."""
@@ -123,7 +124,7 @@ def _ranked_entries(lists: SharedLists, shared: list[SharedLists], tie_break: Da
     if tie_break is not None:
         entries = entries.join(tie_break, "business_id")
         order += [F.desc(figure) for figure in tie_break.columns if figure != "business_id"]
-    return lookup_table(top_k(entries, keys, [*order, "business_id"], k).select(*LIST, "business_id", "rank"))
+    return top_k(entries, keys, [*order, "business_id"], k).select(*LIST, "business_id", "rank")
 
 
 def _seen(demand: Demand) -> DataFrame:

@@ -10,7 +10,6 @@ from tastemesh.operators.ranking import top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
-from tastemesh.session import concurrently
 
 RANKING_FIGURES = ["weighted_score", "total_ratings", "avg_rating"]
 
@@ -43,8 +42,8 @@ def ranking_order() -> list[Column]:
 
 def user_scores(demand: Demand) -> Scores:
     """The neighbours' ratings as terms. Those of each user's most prolific neighbour form a shared list."""
-    links, prolific = concurrently(demand.spark, lambda: demand.neighbors, lambda: demand.dataset.prolific_users)
-    offers = demand.offers(demand.dataset.ratings)
+    links, offers = demand.neighbors, demand.offers(demand.neighbor_ratings)
+    prolific = demand.dataset.prolific_among(demand.neighbor_ratings)
 
     def terms(some_links: DataFrame, some_offers: DataFrame) -> DataFrame:
         reached = demand.reach(some_links, some_offers)
@@ -72,7 +71,7 @@ def user_scores(demand: Demand) -> Scores:
 
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
-    reached = demand.reach(demand.neighbors, demand.offers(demand.dataset.ratings))
+    reached = demand.reach(demand.neighbors, demand.offers(demand.neighbor_ratings))
     return reached.join(demand.history, RATING_KEY, "left_anti").select(
         *CANDIDATE, "neighbor_id", "rating", "similarity_score", from_units(rating_terms()["units"]).alias("contribution")
     )

@@ -1,10 +1,12 @@
 """Session set-up, the shared scratch folder and lineage cuts."""
 
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ _SQL_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most joins here multiply their input, so a small shuffle still deserves every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Runtime filters go by size estimates, which are far too high for a checkpoint, and then only add jobs.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # A JSON object may name a field twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +75,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_in_loop(frame: DataFrame) -> DataFrame:
+    """As `materialize`, but through a Parquet table, whose true size the planner then knows.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the estimate's
+    number of digits would double with every pass, until planning takes longer than the work.
+    """
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class computed_once(cached_property):
+    """A `cached_property` that makes other threads wait for the first result instead of computing their own."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     inherit_job_group = inheritable_thread_target(spark)

@@ -34,6 +34,7 @@ def read_csv_records(spark: SparkSession, path: str, required: list[str]) -> Dat
     """The records of CSV files that share one header, as text columns. Quoted fields may span lines.
 
     Such a file cannot be split, so large inputs should come as many files. A `seq` column in the files is kept.
+    `_malformed` holds the text of a record with too few or too many fields.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=True)
     # Spark rewrites carriage returns inside quotes unless the line ending is fixed, so fix it where it is LF.
@@ -43,7 +44,8 @@ def read_csv_records(spark: SparkSession, path: str, required: list[str]) -> Dat
         names = reader.csv(path).columns
     if missing := [name for name in required if name not in names]:
         raise RefusedInput(f"{path} lacks the columns {missing}")
-    records = reader.csv(path, StructType([StructField(name, StringType()) for name in names]), enforceSchema=False)
+    schema = StructType([StructField(name, StringType()) for name in (*names, "_malformed")])
+    records = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_malformed")
     if "seq" in names:
         return records.withColumns({"file_name": F.col("_metadata.file_path"), "seq": F.col("seq").cast("long")})
     return _in_file_order(records)

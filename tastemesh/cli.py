@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,8 @@ _STREAM_SCHEMAS = {"writes": schemas.RATING_WRITES, "records": schemas.BUSINESS_
 _STREAMS = {
     "ratings": (writes.upsert_ratings, ["writes"]),
     "businesses": (writes.upsert_businesses, ["records"]),
-    "similarity": (writes.maintain_user_similarity, ["writes"]),
+    "user-similarity": (writes.maintain_user_similarity, ["writes"]),
+    "business-similarity": (writes.maintain_business_similarity, ["records"]),
     "popular": (writes.maintain_popular_lists, ["writes"]),
     "recommend": (writes.refresh_and_recommend, ["writes"]),
     "serve": (requests.serve, ["requests"]),
@@ -135,7 +137,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         for name, folder in zip(inputs, _required(args, *inputs), strict=True)
     ]
     job = StreamJob(args.dataset, args.checkpoint, args.delivery, args.trigger_seconds, args.rows_per_batch)
-    start(job, *streams).awaitTermination()
+    if start is requests.serve and args.answers:
+        start(replace(job, root=args.answers), *streams, dataset_root=args.dataset).awaitTermination()
+    else:
+        start(job, *streams).awaitTermination()
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -231,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_stream, "dataset", "checkpoint", optional=list(_STREAM_SCHEMAS))
     sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("--answers", metavar="PATH", help="for serve: keep the answers in a store of their own")
     sub.add_argument("--delivery", default="stream", help="name of the source within which seq orders the rows")
     sub.add_argument("--trigger-seconds", type=int, help="keep running; without it, stop at the end of the input")
     sub.add_argument("--files-per-batch", type=int)

@@ -27,7 +27,7 @@ _PAIR_COLUMNS = [*BUSINESS_PAIR, "similarity_score", "common_categories"]
 class Blocks:
     """Similarity that holds between all members of two shapes.
 
-    members: `business_id, shape, category_count, in_focus`
+    members: `business_id, shape`
     links: `shape, neighbor_shape, similarity_score, common_categories, members, neighbor_members`, in both
         directions. A shape may be linked to itself.
     """
@@ -51,13 +51,17 @@ class BusinessLinks:
     def listed(cls, similarity: DataFrame) -> "BusinessLinks":
         return cls(similarity.select(*_PAIR_COLUMNS, F.lit(None).cast("double").alias("block_score")))
 
-    def spelled_out(self) -> DataFrame:
-        """`business_id_1 < business_id_2, similarity_score, common_categories` for every pair."""
+    def spelled_out(self, touching: DataFrame | None = None) -> DataFrame:
+        """`business_id_1 < business_id_2, similarity_score, common_categories` for every pair.
+
+        With `touching` (distinct business ids), blocks yield only the pairs that contain one of these businesses.
+        """
         listed = self.pairs.select(_PAIR_COLUMNS)
         if self.blocks is None:
             return listed
+        members = flagged(self.blocks.members, touching, "in_focus")
         replaced = self.pairs.where(F.isnotnull("block_score"))
-        return listed.unionByName(_block_pairs(self.blocks).join(replaced, BUSINESS_PAIR, "left_anti"))
+        return listed.unionByName(_block_pairs(members, self.blocks.links).join(replaced, BUSINESS_PAIR, "left_anti"))
 
     def simplified(self) -> "BusinessLinks":
         """The same links without blocks, if the blocks are so small that listing them is the cheaper way."""
@@ -93,8 +97,8 @@ def business_links(
 ) -> BusinessLinks:
     """The pairs of businesses with a Jaccard index of at least `min_similarity`.
 
-    `memberships` holds distinct pairs. With `touching` (distinct business ids), the listed and the spelled-out
-    pairs are only those that contain one of these businesses.
+    `memberships` holds distinct pairs. With `touching` (distinct business ids), the listed pairs are only those
+    that contain one of these businesses.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1]; at 0, every business is similar to every other")
@@ -117,7 +121,7 @@ def business_links(
         lambda: materialize(_narrow_pairs(profiles, min_similarity)),
         lambda: materialize(_shape_links(profiles, min_similarity)),
     )
-    members = profiles.select("business_id", "shape", "category_count", "in_focus")
+    members = profiles.select("business_id", "shape")
     return BusinessLinks(pairs, None if links.isEmpty() else Blocks(members, links))
 
 
@@ -125,7 +129,7 @@ def business_similarity(
     memberships: DataFrame, min_similarity: float = MIN_JACCARD, touching: DataFrame | None = None
 ) -> DataFrame:
     """The business similarity table: `business_links`, spelled out."""
-    return business_links(memberships, min_similarity, touching).spelled_out()
+    return business_links(memberships, min_similarity, touching).spelled_out(touching)
 
 
 def nearest_neighbors(links: BusinessLinks, k: int = 10) -> DataFrame:
@@ -243,19 +247,19 @@ def _shape_links(profiles: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _block_pairs(blocks: Blocks) -> DataFrame:
+def _block_pairs(members: DataFrame, shape_links: DataFrame) -> DataFrame:
     """Every pair of every block. The second shape is cut into tiles, so a large block spans many tasks."""
-    partitions = SHUFFLE_PARTITIONS.of(blocks.links)
-    links = blocks.links.withColumn("tiles", F.ceil(F.col("neighbor_members") / TILE_ROWS.of(blocks.links)))
+    partitions = SHUFFLE_PARTITIONS.of(members)
+    links = shape_links.withColumn("tiles", F.ceil(F.col("neighbor_members") / TILE_ROWS.of(members)))
     key = ["neighbor_shape", "tile"]
     firsts = (
-        blocks.members.where("in_focus")
+        members.where("in_focus")
         .join(links, "shape")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .repartition(partitions, *key)
     )
     seconds = (
-        blocks.members.withColumnRenamed("shape", "neighbor_shape")
+        members.withColumnRenamed("shape", "neighbor_shape")
         .join(links.select("neighbor_shape", "tiles").distinct(), "neighbor_shape")
         .withColumn("tile", F.pmod(F.xxhash64("business_id"), F.col("tiles")))
         .repartition(partitions, *key)

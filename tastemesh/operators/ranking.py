@@ -38,6 +38,13 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return number_runs(frame.orderBy(*order), [F.spark_partition_id()], name)
 
 
+def number_within(frame: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of every non-null key from 1. Key and order are sorted together, so a big key spans many tasks."""
+    numbered = number_rows(frame, [*keys, *order], name)
+    starts = lookup_table(numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before")))
+    return numbered.join(starts, keys).withColumn(name, F.col(name) - F.col("_before")).drop("_before")
+
+
 def first_n(frame: DataFrame, order: Order, n: int, name: str = "rank") -> DataFrame:
     """The first `n` rows of the whole frame, numbered from 1."""
     if n <= _LARGEST_SORTED_LIMIT:
@@ -48,14 +55,11 @@ def first_n(frame: DataFrame, order: Order, n: int, name: str = "rank") -> DataF
 def top_k(frame: DataFrame, keys: list[str], order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first `k` rows of every non-null key, numbered from 1.
 
-    For a small k, each task keeps its own k best rows per key before the shuffle. For a large one, rows are
-    range-partitioned on key and order together, so a big key spans many tasks.
+    A window is used only where Spark has each task keep its own k best rows per key before the shuffle.
     """
     if k <= WINDOW_LIMIT.of(frame):
         return _cut(frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))), name, k)
-    numbered = number_rows(frame, [*keys, *order], name)
-    starts = lookup_table(numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before")))
-    return _cut(numbered.join(starts, keys).withColumn(name, F.col(name) - F.col("_before")).drop("_before"), name, k)
+    return _cut(number_within(frame, keys, order, name), name, k)
 
 
 def take_leading(takers: DataFrame, ranked: DataFrame, keys: list[str], count: str = "depth") -> DataFrame:

@@ -43,11 +43,15 @@ class Delivery:
         """Merge metadata and ratings, the ratings as if they came second."""
         known = prepare.business_ids(records).union(self._store.read("businesses").select("business_id")).distinct()
         concurrently(
-            self._store.spark,
-            lambda: self.add_ratings(rows, strict, known),
-            lambda: self.add_businesses(records),
-            lambda: self.add_memberships(records, weighting),
+            rows.sparkSession, lambda: self.add_ratings(rows, strict, known), lambda: self.add_metadata(records, weighting)
+        )
+
+    def add_metadata(self, records: DataFrame, weighting: prepare.Weighting = "fractional") -> DataFrame:
+        """Merge businesses and their categories. Returns the ids of the businesses that gained a category."""
+        _, written = concurrently(
+            records.sparkSession, lambda: self.add_businesses(records), lambda: self.add_memberships(records, weighting)
         )
+        return written.where(F.isnull("previous_weight")).select("business_id").distinct()
 
     def add_businesses(self, records: DataFrame) -> DataFrame:
         """A business's last record overwrites all its attributes. Returns the written rows."""

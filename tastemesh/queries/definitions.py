@@ -67,6 +67,11 @@ RATINGS = ratings()
 FINAL_RATINGS = ratings(rows=ALL_ROWS, newest_first=LATER_FIRST)
 SIMILAR_BUSINESSES = similar_businesses()
 
+SELECT_BUSINESS_PAIRS = """
+SELECT business_id AS business_id_1, neighbor_id AS business_id_2, jaccard::DOUBLE AS similarity_score,
+       common_categories
+FROM similar_businesses WHERE business_id < neighbor_id"""
+
 HELD_OUT = f"""{ratings("written", "rating_writes")},
 held_out AS (SELECT user_id, business_id, rating FROM written ANTI JOIN ratings USING (user_id, business_id))"""
 

@@ -101,9 +101,7 @@ def build_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("business_similarity").drop("last_updated")
 
 
-BUSINESS_SIMILARITY_SQL = f"""WITH {sql.MEMBERSHIPS}, {sql.SIMILAR_BUSINESSES}
-SELECT business_id AS business_id_1, neighbor_id AS business_id_2, jaccard::DOUBLE AS similarity_score, common_categories
-FROM similar_businesses WHERE business_id < neighbor_id"""
+BUSINESS_SIMILARITY_SQL = f"WITH {sql.MEMBERSHIPS}, {sql.SIMILAR_BUSINESSES} {sql.SELECT_BUSINESS_PAIRS}"
 
 
 def approx_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,11 +178,10 @@ FROM stored s FULL JOIN rebuilt r USING (user_id_1, user_id_2)"""
 def refresh_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the metadata updates, recompute the pairs of businesses with new categories, and report what differs."""
     store = inputs.scratch_store(spark)
-    Delivery(store, inputs.DUMP).add_memberships(inputs.metadata(spark, data_dir))
+    Delivery(store, inputs.DUMP).add_metadata(inputs.metadata(spark, data_dir))
     similarity.rebuild_businesses(store)
     store.publish()
-    written = Delivery(store, inputs.LATER).add_memberships(inputs.metadata_updates(spark, data_dir))
-    changed = written.where(F.isnull("previous_weight")).select("business_id").distinct()
+    changed = Delivery(store, inputs.LATER).add_metadata(inputs.metadata_updates(spark, data_dir))
     differences = similarity.refresh_businesses(store, changed)
     store.publish()
     return differences

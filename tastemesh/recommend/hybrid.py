@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import from_units, to_units
 from tastemesh.operators.joins import both_directions, lookup_table, union_all
+from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import take_leading, top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.item_based import business_scores, similar_ratings
@@ -65,24 +66,28 @@ def side_by_side(demand: Demand) -> DataFrame:
 
 
 def _one_way_sums(demand: Demand) -> DataFrame:
-    """`user_id, business_id, units` where similarity runs from more categories to fewer, then from lower id to higher."""
-    counts = lookup_table(demand.dataset.memberships.groupBy("business_id").count())
-    downhill = (F.col("neighbor_count") > F.col("count")) | (
-        (F.col("neighbor_count") == F.col("count")) & (F.col("neighbor_id") < F.col("business_id"))
-    )
+    """`user_id, business_id, units` for the users with a neighbour, since no others can have both halves.
+
+    Similarity runs from more categories to fewer, then from the lower id to the higher. The members of a block
+    thus all score differently, and the blocks of rated businesses have to be spelled out.
+    """
+    history = restrict(demand.history, demand.neighbors.select("user_id").distinct())
+    pairs = demand.dataset.business_links.spelled_out(touching=history.select("business_id").distinct())
+    sizes = lookup_table(demand.dataset.memberships.groupBy("business_id").agg(F.count("*").alias("size")))
+    equal_and_lower = (F.col("neighbor_size") == F.col("size")) & (F.col("neighbor_id") < F.col("business_id"))
     edges = (
-        both_directions(demand.dataset.business_links.spelled_out(), "business_id")
-        .join(counts, "business_id")
-        .join(counts.toDF("neighbor_id", "neighbor_count"), "neighbor_id")
-        .where(downhill)
+        both_directions(pairs, "business_id")
+        .join(sizes, "business_id")
+        .join(sizes.toDF("neighbor_id", "neighbor_size"), "neighbor_id")
+        .where((F.col("neighbor_size") > F.col("size")) | equal_and_lower)
     )
     sums = (
-        demand.history.withColumnRenamed("business_id", "neighbor_id")
+        history.withColumnRenamed("business_id", "neighbor_id")
         .join(edges, "neighbor_id")
         .groupBy(*RATING_KEY)
         .agg(F.sum(_weighted_rating()).alias("units"))
     )
-    return materialize(sums.join(demand.history, RATING_KEY, "left_anti"))
+    return materialize(sums.join(history, RATING_KEY, "left_anti"))
 
 
 def _weighted_rating() -> Column:

@@ -52,8 +52,7 @@ def user_scores(demand: Demand) -> Scores:
     if prolific is None:
         return Scores(terms(links, offers))
 
-    eligible = links.where(F.col("similarity_score") > 0).join(prolific.toDF("neighbor_id", "length"), "neighbor_id")
-    followed = lookup_table(top_k(eligible, ["user_id"], [F.desc("length"), "neighbor_id"], 1).select(links.columns))
+    followed = most_prolific_links(links, prolific)
     long_offers = offers.join(prolific.toDF("neighbor_id", "length"), "neighbor_id", "left_semi")
     negative = F.col("rating") < 0
     own = union_all(
@@ -69,6 +68,12 @@ def user_scores(demand: Demand) -> Scores:
     return Scores(own, (lists,))
 
 
+def most_prolific_links(links: DataFrame, prolific: DataFrame) -> DataFrame:
+    """For each user who has any, one positive link to their most prolific neighbour, ready for lookups."""
+    eligible = links.where(F.col("similarity_score") > 0).join(prolific.toDF("neighbor_id", "length"), "neighbor_id")
+    return lookup_table(top_k(eligible, ["user_id"], [F.desc("length"), "neighbor_id"], 1).select(links.columns))
+
+
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
     reached = demand.reach(demand.neighbors, demand.offers(demand.neighbor_ratings))

@@ -24,6 +24,10 @@ class Location:
         statuses = self._fs.globStatus(self._path)
         return statuses[len(statuses) - 1].getPath().toString() if statuses else None
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

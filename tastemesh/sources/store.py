@@ -9,7 +9,7 @@ fails at `publish`.
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 from tastemesh.operators.joins import union_all
 from tastemesh.sources.filesystem import Location
 
-_MAX_PATCHES = 8
+# A table's changes are merged when it has more folders than this, and folded into it once they exceed this share.
+_MAX_FOLDERS = 8
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -59,17 +61,9 @@ class Store:
         rows = self._scan(files.columns, files.parts)
         if not files.patches:
             return rows
-        patches = union_all(
-            *(
-                self._scan(f"{files.columns}, _removed boolean", [patch]).withColumn("_patch", F.lit(number))
-                for number, patch in enumerate(files.patches)
-            )
-        )
-        untouched = rows.join(patches, files.key, "left_anti")
-        if len(files.patches) > 1:
-            newest = patches.groupBy(*files.key).agg(F.max("_patch").alias("_patch"))
-            patches = patches.join(newest, newest.columns, "left_semi")
-        return untouched.select(rows.columns).union(patches.where(~F.col("_removed")).select(rows.columns))
+        untouched = rows.join(self._scan(files.columns, files.patches), files.key, "left_anti")
+        patched = self._merged_patches(files).where(~F.col("_removed"))
+        return untouched.select(rows.columns).union(patched.select(rows.columns))
 
     def folder(self, name: str) -> str:
         """Where the current files of an export lie."""
@@ -93,13 +87,11 @@ class Store:
         """Add rows whose keys the table has never held, creating it if need be."""
         files = self._tables.get(name) or _Files(_ddl(rows))
         part = self._write(name, _conformed(rows, files.columns).write.parquet)
-        self._tables[name] = _Files(files.columns, [*files.parts, part], files.patches, files.key)
+        self._tables[name] = replace(files, parts=[*files.parts, part])
+        self._tidy(name)
 
     def upsert(self, name: str, key: list[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace all rows of the keys in `rows`, and drop the other keys in `removed`.
-
-        Only the change is written. Once several patches have piled up, the table is rewritten in one piece.
-        """
+        """Replace all rows of the keys in `rows`, and drop the other keys in `removed`. Only the change is written."""
         files = self._tables.get(name) or _Files(_ddl(rows))
         rows = _conformed(rows, files.columns)
         if not files.parts:
@@ -108,10 +100,8 @@ class Store:
         patch = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             patch = union_all(patch, removed.select(*key, F.lit(True).alias("_removed")))
-        patches = [*files.patches, self._write(name, patch.write.parquet)]
-        self._tables[name] = _Files(files.columns, files.parts, patches, key)
-        if len(patches) > _MAX_PATCHES:
-            self.compact(name)
+        self._tables[name] = replace(files, patches=[*files.patches, self._write(name, patch.write.parquet)], key=key)
+        self._tidy(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one evenly sized folder."""
@@ -134,6 +124,32 @@ class Store:
             raise LookupError(f"{self.root} has no table {name!r}")
         return self._tables[name]
 
+    def _tidy(self, name: str) -> None:
+        files = self._tables[name]
+        base, *appended = files.parts
+        if len(files.parts) + len(files.patches) <= _MAX_FOLDERS:
+            return
+        if sum(map(self._size, appended + files.patches)) > _REWRITE_SHARE * self._size(base):
+            self.compact(name)
+        elif len(appended) > len(files.patches):
+            merged = self._write(name, self._scan(files.columns, appended).hint("rebalance").write.parquet)
+            self._tables[name] = replace(files, parts=[base, merged])
+        else:
+            merged = self._write(name, self._merged_patches(files).hint("rebalance").write.parquet)
+            self._tables[name] = replace(files, patches=[merged])
+
+    def _merged_patches(self, files: _Files) -> DataFrame:
+        """For every patched key, the rows of the last patch that names it."""
+        scans = [self._scan(f"{files.columns}, _removed boolean", [patch]) for patch in files.patches]
+        if len(scans) == 1:
+            return scans[0]
+        patches = union_all(*(scan.withColumn("_patch", F.lit(number)) for number, scan in enumerate(scans)))
+        newest = patches.groupBy(*files.key).agg(F.max("_patch").alias("_patch"))
+        return patches.join(newest, newest.columns, "left_semi").drop("_patch")
+
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, f"{self.root}/{folder}").size()
+
     def _write(self, name: str, write: Callable[[str], None], suffix: str = "") -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}{suffix}"
         write(f"{self.root}/{folder}")

@@ -37,15 +37,22 @@ def test_a_second_writer_fails(spark, store):
         rival.publish()
 
 
-def test_many_patches_act_like_a_dictionary(spark, store):
-    rng, expected = random.Random(1), {1: ["a"], 2: ["b", "c"]}
-    for step in range(11):
+@pytest.mark.parametrize(("base_rows", "rewritten"), [(3, True), (50_000, False)])
+def test_many_changes_act_like_a_dictionary_and_spare_a_large_table(spark, store, base_rows, rewritten):
+    store.replace("t", spark.range(base_rows).selectExpr("int(id) AS key", "string(id) AS value"))
+    base = store.folder("t")
+    rng, expected = random.Random(1), {key: [str(key)] for key in range(min(base_rows, 8))}
+    for step in range(7):
         written = {key: [f"{step}-{n}" for n in range(rng.randint(1, 2))] for key in rng.sample(range(8), 2)}
         removed = rng.sample(range(8), 2)
         rows = frame(spark, [(key, value) for key, values in written.items() for value in values], COLUMNS)
         store.upsert("t", ["key"], rows, frame(spark, [(key,) for key in removed], "key int"))
-        expected = {key: values for key, values in expected.items() if key not in removed} | written
-        assert rows_of(store.read("t")) == sorted((key, value) for key, values in expected.items() for value in values)
+        store.append("t", frame(spark, [(-1 - step, "appended")], COLUMNS))
+        expected = {key: expected[key] for key in expected.keys() - removed} | written | {-1 - step: ["appended"]}
+        found = rows_of(store.read("t").where("key < 8"))
+        assert found == sorted((key, value) for key, values in expected.items() for value in values)
+    assert (store.folder("t") != base) == rewritten
+    assert len(store.unused_folders()) > 8
 
 
 def test_replaced_folders_are_listed_but_kept(spark, store):

@@ -30,17 +30,17 @@ class Dataset(ABC):
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
         """User similarity, holding at least the pairs that contain one of the given users."""
 
-    @computed_once
-    def rating_totals(self) -> DataFrame:
-        return profile.rating_totals(self.ratings)
-
-    @computed_once
-    def matrix(self) -> RatingMatrix:
-        return RatingMatrix(self.ratings)
+    @abstractmethod
+    def co_rated_part(self, users: DataFrame) -> RatingMatrix:
+        """At least the ratings of everyone who shares a business with one of the given users."""
 
+    @abstractmethod
     def prolific_among(self, histories: DataFrame) -> DataFrame | None:
         """The prolific users, at least those among the users whose whole histories are given."""
-        return RatingMatrix(histories).prolific_users
+
+    @computed_once
+    def rating_totals(self) -> DataFrame:
+        return profile.rating_totals(self.ratings)
 
 
 class DerivedDataset(Dataset):
@@ -64,6 +64,10 @@ class DerivedDataset(Dataset):
         current = prepare.current_ratings(self._rows, prepare.business_ids(self._records))
         return materialize(current.select(*RATING_KEY, "rating"))
 
+    @computed_once
+    def matrix(self) -> RatingMatrix:
+        return RatingMatrix(self.ratings)
+
     @computed_once
     def business_links(self) -> BusinessLinks:
         return business_links(self.memberships, self._min_jaccard).simplified()
@@ -71,12 +75,15 @@ class DerivedDataset(Dataset):
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
         return user_similarity(self.matrix, self._rule, touching)
 
+    def co_rated_part(self, users: DataFrame) -> RatingMatrix:
+        return self.matrix
+
     def prolific_among(self, histories: DataFrame) -> DataFrame | None:
         return self.matrix.prolific_users
 
 
 class StoredDataset(Dataset):
-    """The tables of a store as they are when this object is made."""
+    """The tables of a store as they are when this object is made. A few requests scan them, but shuffle little."""
 
     def __init__(self, store: Store):
         self.businesses = store.read("businesses")
@@ -89,3 +96,10 @@ class StoredDataset(Dataset):
 
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
         return self._user_pairs
+
+    def co_rated_part(self, users: DataFrame) -> RatingMatrix:
+        co_raters = prepare.distinct_users(RatingMatrix(self.ratings).around(users).ratings)
+        return RatingMatrix(materialize(prepare.restrict(self.ratings, co_raters)))
+
+    def prolific_among(self, histories: DataFrame) -> DataFrame | None:
+        return RatingMatrix(histories).prolific_users

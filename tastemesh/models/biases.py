@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table, union_all
+from tastemesh.operators.joins import lookup_table
 from tastemesh.session import concurrently, materialize_in_loop
 from tastemesh.sources.store import Store
 
@@ -46,11 +46,8 @@ class BiasModel:
 
         explained = edges.join(solved, "business").groupBy("user").agg(F.sum("offset").alias("explained"))
         user_offsets = users.join(explained, "user").withColumn("offset", (F.col("total") - F.col("explained")) * share)
-        offsets = [
-            table.select(F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"), "rating_count", "offset")
-            for entity, table in (("user", user_offsets), ("business", businesses.join(solved, "business")))
-        ]
-        return cls(mean, union_all(*offsets))
+        business_offsets = businesses.join(solved, "business")
+        return cls(mean, _labeled(user_offsets, "user").union(_labeled(business_offsets, "business")))
 
     @classmethod
     def load(cls, store: Store) -> "BiasModel":
@@ -76,6 +73,11 @@ class BiasModel:
         return joined.select(*pairs.columns, within_scale.alias("predicted_rating"))
 
 
+def _labeled(offsets: DataFrame, entity: str) -> DataFrame:
+    labels = F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")
+    return offsets.select(*labels, "rating_count", "offset")
+
+
 def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """`business, offset` by conjugate gradients with a diagonal preconditioner.
 

@@ -217,9 +217,8 @@ def _shape_links(profiles: DataFrame, min_similarity: float) -> DataFrame:
     Two sizes fix how many categories must be shared, so the broadest category is a key only where sharing it
     alone is enough.
     """
-    shapes = materialize(
-        profiles.where(F.size("broad") > 0).groupBy("shape", "category_count", "broad").agg(F.count("*").alias("members"))
-    )
+    with_broad = profiles.where(F.size("broad") > 0)
+    shapes = materialize(with_broad.groupBy("shape", "category_count", "broad").agg(F.count("*").alias("members")))
     own, other = F.col("category_count"), F.col("other_count")
     required = F.greatest(F.ceil((own + other) * (min_similarity / (1 + min_similarity)) - 1e-9), F.lit(1))
     signatures = (

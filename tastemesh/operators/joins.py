@@ -18,13 +18,25 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     Materializing it also matters when it is large. Adaptive execution splits the hot keys of a join only if
     both sides come straight from a shuffle, which an aggregate on the join key does not.
     """
-    return _broadcast_if_small(materialize(frame))
+    return broadcast_if_small(materialize(frame))
 
 
 def lookup_table_if_any(frame: DataFrame) -> DataFrame | None:
     """As `lookup_table`, but None if there are no rows."""
     table = materialize(frame)
-    return None if table.isEmpty() else _broadcast_if_small(table)
+    return None if table.isEmpty() else broadcast_if_small(table)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a materialized table, and mark it for broadcast if it is within the limit."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table) else table
 
 
 def flagged(frame: DataFrame, keys: DataFrame | None, name: str) -> DataFrame:
@@ -93,7 +105,7 @@ def common_neighbors(pairs: DataFrame, user_links: DataFrame, business_links: Da
     by_user, by_business = concurrently(
         pairs.sparkSession, lambda: degrees(user_links, "user_id"), lambda: degrees(business_links, "business_id")
     )
-    sized = pairs.join(by_user, "user_id").join(by_business, "business_id")
+    sized = materialize(pairs.join(by_user, "user_id").join(by_business, "business_id"))
     user_has_fewer = F.col("user_id_degree") <= F.col("business_id_degree")
     from_user = sized.where(user_has_fewer).select("user_id", "business_id").join(user_links, "user_id")
     from_business = sized.where(~user_has_fewer).select("user_id", "business_id").join(business_links, "business_id")
@@ -101,14 +113,3 @@ def common_neighbors(pairs: DataFrame, user_links: DataFrame, business_links: Da
         from_user.join(business_links, ["business_id", "neighbor_id"]),
         from_business.join(user_links, ["user_id", "neighbor_id"]),
     )
-
-
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table) else table

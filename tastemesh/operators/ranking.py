@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table
 from tastemesh.session import materialize
-from tastemesh.settings import WINDOW_LIMIT
+from tastemesh.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, WINDOW_LIMIT
 
 Order = Sequence[Column | str]
 
-_LARGEST_SORTED_LIMIT = 10_000
+# A sorted limit sends the best n rows of every partition to one task.
+_ROWS_FOR_ONE_TASK = 2_000_000
 
 
 def number_runs(frame: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
@@ -29,8 +30,9 @@ def number_runs(frame: DataFrame, run: Sequence[Column], name: str) -> DataFrame
     runs = marked.groupBy(*labels).agg(F.max(name).alias("_last"), F.count("*").alias("_rows")).toArrow()
     runs = runs.sort_by([(label, "ascending") for label in labels])
     shifts = pc.subtract(pc.cumulative_sum(runs["_rows"]), runs["_last"])
-    shifted = frame.sparkSession.createDataFrame(runs.select(list(labels)).append_column("_shift", shifts))
-    return marked.join(shifted, list(labels)).withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *labels)
+    table = frame.sparkSession.createDataFrame(runs.select(list(labels)).append_column("_shift", shifts))
+    shifted = marked.join(F.broadcast(table) if runs.nbytes <= BROADCAST_BYTES.of(frame) else table, list(labels))
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *labels)
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
@@ -39,7 +41,7 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def number_within(frame: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of every non-null key from 1. Key and order are sorted together, so a big key spans many tasks."""
+    """Number the rows of every non-null key from 1, in one distributed sort where a big key spans many tasks."""
     numbered = number_rows(frame, [*keys, *order], name)
     starts = lookup_table(numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before")))
     return numbered.join(starts, keys).withColumn(name, F.col(name) - F.col("_before")).drop("_before")
@@ -47,7 +49,7 @@ def number_within(frame: DataFrame, keys: list[str], order: Order, name: str) ->
 
 def first_n(frame: DataFrame, order: Order, n: int, name: str = "rank") -> DataFrame:
     """The first `n` rows of the whole frame, numbered from 1."""
-    if n <= _LARGEST_SORTED_LIMIT:
+    if n * SHUFFLE_PARTITIONS.of(frame) <= _ROWS_FOR_ONE_TASK:
         return frame.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
     return _cut(number_rows(frame, order, name), name, n)
 

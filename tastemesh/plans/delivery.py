@@ -43,7 +43,9 @@ class Delivery:
         """Merge metadata and ratings, the ratings as if they came second."""
         known = prepare.business_ids(records).union(self._store.read("businesses").select("business_id")).distinct()
         concurrently(
-            rows.sparkSession, lambda: self.add_ratings(rows, strict, known), lambda: self.add_metadata(records, weighting)
+            rows.sparkSession,
+            lambda: self.add_ratings(rows, strict, known),
+            lambda: self.add_metadata(records, weighting),
         )
 
     def add_metadata(self, records: DataFrame, weighting: prepare.Weighting = "fractional") -> DataFrame:
@@ -112,4 +114,5 @@ class Delivery:
         )
         before = prepare.restrict(self._store.read("rating_totals"), steps.select("business_id").distinct())
         sums = [F.sum(name).alias(name) for name in ("total_ratings", "rating_sum")]
-        self._store.upsert("rating_totals", ["business_id"], before.unionByName(steps).groupBy("business_id").agg(*sums))
+        after = before.unionByName(steps).groupBy("business_id").agg(*sums)
+        self._store.upsert("rating_totals", ["business_id"], after)

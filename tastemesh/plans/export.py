@@ -23,7 +23,7 @@ def export_businesses(store: Store, records: DataFrame, name: str = "businesses_
     return store.folder(name)
 
 
-def generate_ratings(store: Store, records: DataFrame, rows: DataFrame, size: int = 9000, seed: int = 12345) -> DataFrame:
+def generate_ratings(store: Store, records: DataFrame, rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw new ratings for unrated pairs, for load tests, and export them as `generated_ratings_csv`."""
     drawn = materialize(sample_unrated_pairs(records, rows, size, seed))
     export_ratings(store, drawn, "generated_ratings_csv", order="draw_no")

@@ -60,7 +60,8 @@ def most_reviewed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_REVIEWED_BUSINESSES_SQL = f"""WITH {sql.BUSINESSES}
-SELECT (row_number() OVER (ORDER BY num_reviews DESC, business_id))::INT AS rank, business_id, business_name, num_reviews
+SELECT (row_number() OVER (ORDER BY num_reviews DESC, business_id))::INT AS rank,
+       business_id, business_name, num_reviews
 FROM businesses QUALIFY rank <= 100"""
 
 

@@ -114,7 +114,8 @@ def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_BASED_SQL = f"""WITH {_TABLES}, {sql.REQUESTED}, {_RESEMBLANCES},
 item_based AS (SELECT *, {sql.ranked("user_id, category", "score DESC, business_id")} FROM ({_BUSINESS_BASED}))
-SELECT request_id, rank, business_id, business_name, score::DOUBLE AS business_based_score {sql.answers("item_based")}"""
+SELECT request_id, rank, business_id, business_name, score::DOUBLE AS business_based_score
+{sql.answers("item_based")}"""
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +217,8 @@ REPLAYED_ANSWERS_SQL = f"WITH {sql.MEMBERSHIPS}, {sql.versions()}, {sql.answers_
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated businesses of every user who asks for recommendations."""
-    rows = prepare.restrict(inputs.rating_rows(spark, data_dir), prepare.distinct_users(inputs.requests(spark, data_dir)))
+    askers = prepare.distinct_users(inputs.requests(spark, data_dir))
+    rows = prepare.restrict(inputs.rating_rows(spark, data_dir), askers)
     names = lookup_table(_names(spark, data_dir))
     history = prepare.current_ratings(rows, names).join(names, "business_id")
     return history.select("user_id", "business_id", "business_name", "rating", "timestamp_ms")

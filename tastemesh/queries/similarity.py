@@ -67,7 +67,8 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_USERS_SQL = f"""WITH {sql.RATINGS}, {sql.NEIGHBORS}
 SELECT user_id, {sql.ranked("user_id", "similarity DESC, neighbor_id")}, neighbor_id,
-       similarity::DOUBLE AS similarity_score, common_rated_items, count(*) OVER (PARTITION BY user_id) AS neighbor_count
+       similarity::DOUBLE AS similarity_score, common_rated_items,
+       count(*) OVER (PARTITION BY user_id) AS neighbor_count
 FROM neighbors QUALIFY rank <= 10"""
 
 
@@ -171,7 +172,8 @@ def upsert_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_SIMILARITY_SQL = f"""WITH {_BEFORE_AND_AFTER}
 SELECT user_id_1, user_id_2, coalesce(r.similarity, s.similarity)::DOUBLE AS similarity_score,
        coalesce(r.common_rated_items, s.common_rated_items) AS common_rated_items,
-       CASE WHEN s.similarity IS NULL THEN 'inserted' WHEN r.similarity IS NULL THEN 'kept' ELSE 'overwritten' END AS change
+       CASE WHEN s.similarity IS NULL THEN 'inserted' WHEN r.similarity IS NULL THEN 'kept'
+            ELSE 'overwritten' END AS change
 FROM stored s FULL JOIN rebuilt r USING (user_id_1, user_id_2)"""
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.co_raters import co_raters
-from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
+from tastemesh.recommend.demand import CANDIDATE, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
 
 
 def co_rated(demand: Demand) -> DataFrame:
     """Rank unseen businesses by `score`, the number of co-raters who rated them. Rating values play no part."""
-    found = co_raters(demand.dataset.matrix, demand.users)
+    found = co_raters(demand.dataset.co_rated_part(demand.users), demand.users)
     offers = found.audiences.join(demand.listed, "business_id").select(
         F.col("word").alias("neighbor_id"), "category", "business_id", F.col("bits").alias("rater_bits")
     )
@@ -22,7 +22,7 @@ def co_rated(demand: Demand) -> DataFrame:
     own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), offers))
     by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(offers, "neighbor_id"))
     lists = SharedLists(
-        followers=found.crowds.toDF("user_id", "list_id").join(demand.wishes.select(WISH), "user_id"),
+        followers=found.crowds.toDF("user_id", "list_id").join(demand.wish_keys, "user_id"),
         entries=by_crowd.groupBy("list_id", "category", "business_id").agg(F.sum("units").alias("units")),
         terms={"units": F.col("units")},
         order=[F.desc("units")],

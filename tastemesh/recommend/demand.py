@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
-from tastemesh.operators.joins import both_directions, lookup_table, union_all
-from tastemesh.operators.prepare import restrict
+from tastemesh.operators.joins import both_directions, broadcast_if_small, lookup_table
+from tastemesh.operators.prepare import distinct_users, restrict
 from tastemesh.operators.ranking import Order, take_leading, top_k
 from tastemesh.session import computed_once, concurrently, materialize
 
@@ -20,7 +20,7 @@ _MANY_CATEGORIES = 16
 
 
 class Demand:
-    """The distinct `wishes` (`user_id, category, depth`) to answer; `depth` is the length of the wanted list.
+    """The distinct wishes to answer: `user_id, category, depth`, where `depth` is the length of the wanted list.
 
     `everyone` says that nearly all users ask, so that narrowing tables down to them would not pay.
     """
@@ -28,8 +28,9 @@ class Demand:
     def __init__(self, dataset: Dataset, wishes: DataFrame, everyone: bool = False):
         self.dataset = dataset
         self.spark = wishes.sparkSession
-        self._everyone = everyone
-        concurrently(self.spark, lambda: self._take_in(wishes), lambda: dataset.ratings, lambda: dataset.memberships)
+        self._asked, self._everyone = wishes, everyone
+        # Every recommender needs these, and they do not have to wait for each other.
+        concurrently(self.spark, lambda: dataset.ratings, lambda: self.users, lambda: self.listed, lambda: self.depth)
 
     @classmethod
     def of_requests(cls, dataset: Dataset, requests: DataFrame) -> "Demand":
@@ -41,6 +42,30 @@ class Demand:
         """Every requested user and category, whatever `max_results` says, for jobs that do not rank."""
         return cls.of_requests(dataset, requests.withColumn("max_results", F.lit(1)))
 
+    @computed_once
+    def wishes(self) -> DataFrame:
+        return materialize(self._asked)
+
+    @computed_once
+    def wish_keys(self) -> DataFrame:
+        """The `user_id, category` of the wishes, ready for lookups."""
+        return broadcast_if_small(self.wishes.select(WISH))
+
+    @property
+    def depth(self) -> int:
+        """The greatest depth of any wish."""
+        return self._extremes.depth or 1
+
+    @computed_once
+    def users(self) -> DataFrame:
+        """The distinct asking users, ready for lookups."""
+        return lookup_table(distinct_users(self.wishes))
+
+    @computed_once
+    def listed(self) -> DataFrame:
+        """The memberships of the wished categories, ready for lookups."""
+        return lookup_table(restrict(self.dataset.memberships, self.wishes.select("category").distinct()))
+
     @computed_once
     def history(self) -> DataFrame:
         """The ratings of the asking users."""
@@ -51,7 +76,7 @@ class Demand:
     @computed_once
     def seen(self) -> DataFrame:
         """The `CANDIDATE` rows that their user has rated already."""
-        return self.history.join(self.listed, "business_id").join(self.wishes, WISH, "left_semi").select(CANDIDATE)
+        return self.wished(self.history.join(self.listed, "business_id")).select(CANDIDATE)
 
     @computed_once
     def neighbors(self) -> DataFrame:
@@ -78,15 +103,17 @@ class Demand:
         """
 
         def by_category(wishes: DataFrame) -> DataFrame:
-            return links.join(wishes.select(WISH), "user_id").join(offers, ["neighbor_id", "category"])
+            return links.join(wishes, "user_id").join(offers, ["neighbor_id", "category"])
 
-        if self._broad_askers is None:
-            return by_category(self.wishes)
+        if (self._extremes.categories or 0) <= _MANY_CATEGORIES:
+            return by_category(self.wish_keys)
+        narrow_wishes = lookup_table(self.wishes.select(WISH).join(self._broad_askers, "user_id", "left_anti"))
         unfiltered = links.join(self._broad_askers, "user_id", "left_semi").join(offers, "neighbor_id")
-        return union_all(
-            by_category(self.wishes.join(self._broad_askers, "user_id", "left_anti")),
-            unfiltered.join(self.wishes, WISH, "left_semi"),
-        )
+        return by_category(narrow_wishes).unionByName(self.wished(unfiltered))
+
+    def wished(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `user_id, category` is asked for."""
+        return rows.join(self.wish_keys, WISH, "left_semi")
 
     def deepened(self, passed_over: DataFrame) -> tuple[DataFrame, int]:
         """The wishes, each one deeper per row of it in `passed_over`, and the greatest such depth."""
@@ -98,20 +125,14 @@ class Demand:
         """The best candidates of each wish with their `rank`; `business_id` breaks the last ties."""
         return top_k(candidates, WISH, [*order, "business_id"], self.depth)
 
-    def _take_in(self, wishes: DataFrame) -> None:
-        self.wishes = lookup_table(wishes)
+    @computed_once
+    def _extremes(self) -> Row:
         per_user = self.wishes.groupBy("user_id").agg(F.max("depth").alias("depth"), F.count("user_id").alias("asked"))
-        categories = self.wishes.select("category").distinct()
-        (depth, most_asked), self.users, self.listed = concurrently(
-            self.spark,
-            lambda: per_user.agg(F.max("depth"), F.max("asked")).first(),
-            lambda: lookup_table(per_user.select("user_id").dropna()),
-            lambda: lookup_table(self.dataset.memberships.join(categories, "category", "left_semi")),
-        )
-        self.depth: int = depth or 1
-        self._broad_askers = None
-        if (most_asked or 0) > _MANY_CATEGORIES:
-            self._broad_askers = lookup_table(per_user.where(F.col("asked") > _MANY_CATEGORIES).select("user_id"))
+        return per_user.agg(F.max("depth").alias("depth"), F.max("asked").alias("categories")).first()
+
+    @computed_once
+    def _broad_askers(self) -> DataFrame:
+        return lookup_table(self.wishes.groupBy("user_id").count().where(F.col("count") > _MANY_CATEGORIES))
 
 
 Recommender = Callable[[Demand], DataFrame]

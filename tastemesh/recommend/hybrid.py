@@ -46,7 +46,7 @@ def hybrid_graph(demand: Demand) -> DataFrame:
     by_users, one_way, means = concurrently(
         demand.spark, lambda: user_scores(demand), lambda: _one_way_sums(demand), lambda: _listed_means(demand)
     )
-    inside = materialize(one_way.join(demand.listed, "business_id").join(demand.wishes, WISH, "left_semi"))
+    inside = materialize(demand.wished(one_way.join(demand.listed, "business_id")))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.
     depths, deepest = demand.deepened(inside)

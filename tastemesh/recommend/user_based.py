@@ -60,7 +60,7 @@ def user_scores(demand: Demand) -> Scores:
         terms(followed, long_offers.where(negative)),
     )
     lists = SharedLists(
-        followers=followed.join(demand.wishes.select(WISH), "user_id").withColumnRenamed("neighbor_id", "list_id"),
+        followers=followed.join(demand.wish_keys, "user_id").withColumnRenamed("neighbor_id", "list_id"),
         entries=long_offers.where(~negative).withColumnRenamed("neighbor_id", "list_id"),
         terms=rating_terms(),
         order=[F.desc("rating")],
@@ -77,9 +77,9 @@ def most_prolific_links(links: DataFrame, prolific: DataFrame) -> DataFrame:
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
     reached = demand.reach(demand.neighbors, demand.offers(demand.neighbor_ratings))
-    return reached.join(demand.history, RATING_KEY, "left_anti").select(
-        *CANDIDATE, "neighbor_id", "rating", "similarity_score", from_units(rating_terms()["units"]).alias("contribution")
-    )
+    unseen = reached.join(demand.history, RATING_KEY, "left_anti")
+    contribution = from_units(rating_terms()["units"]).alias("contribution")
+    return unseen.select(*CANDIDATE, "neighbor_id", "rating", "similarity_score", contribution)
 
 
 def favorite_categories(ratings: DataFrame, memberships: DataFrame) -> DataFrame:

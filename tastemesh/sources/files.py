@@ -59,5 +59,6 @@ def refuse_unless(report: DataFrame, verdict: str) -> None:
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
-    located = scan.withColumns({"file_name": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")})
+    split = F.col("_metadata")
+    located = scan.withColumns({"file_name": split["file_path"], "_start": split["file_block_start"]})
     return number_runs(located, [F.col("file_name"), F.col("_start")], "seq").drop("_start")

@@ -12,8 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-BUSINESSES = [f"b{number:02d}" for number in range(70)] + ["B01", " b02", "é", "\U0001f355", "Ａ"]
-USERS = [f"{number:03d}" for number in range(90)] + ["1", "\U0001f600", "ａ"]
+BUSINESSES = [f"b{number:02d}" for number in range(70)] + ["B01", " b02", "é", "\U0001f355", "\uff21"]
+USERS = [f"{number:03d}" for number in range(90)] + ["1", "\U0001f600", "\uff41"]
 BROAD = ["Restaurant", "Bar", "Café"]
 NARROW = [f"niche {number}" for number in range(22)] + ["Cafe\u0301", "restaurant", "Books, maps", "x" * 51]
 NAMES = ["Alder", "Birch", "Birch", "", None, "NA", " pad ", 'say "hi", \\ bye', "two\nlines", "cr\r\nlf", "n" * 256]
@@ -44,7 +44,7 @@ _LINE = {"seq": pa.int64(), "file_name": _TEXT, "line": _TEXT}
 
 _RATING_FILES = {
     "clean.csv": ["business,user,rating,timestamp", "b,007,5,1", '"b","a, ""b""",4.49,""', "", ",,,", "b, u ,NaN,-3"],
-    "reordered.csv": ["user,note,timestamp,rating,business", "u,x,1,1.5,b", "u,x,1,1.5,b", "u,,9223372036854775807,-1,b"],
+    "reordered.csv": ["user,note,timestamp,rating,business", "u,x,1,1.5,b", "u,x,1,1.5,b", f"u,,{2**63 - 1},-1,b"],
     "broken.csv": [
         '"business",user,rating,timestamp',
         "b,u,2.5,1",
@@ -94,7 +94,7 @@ _BAD_JSON = [
 
 def write_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
     rng = random.Random(seed)
-    metadata_files = {"good.json": _GOOD_JSON} | {f"bad{n}.json": [_GOOD_JSON[0], bad] for n, bad in enumerate(_BAD_JSON)}
+    bad_files = {f"bad{number}.json": [_GOOD_JSON[0], line] for number, line in enumerate(_BAD_JSON)}
     tables = {
         "business_meta": (_RECORD, _records(rng, BUSINESSES + ["b00"] * 8 + BUSINESSES[40:46] + [None])),
         "business_updates": (_RECORD, _records(rng, [*rng.choices(BUSINESSES, k=25), "new", "new", "unknown", None])),
@@ -103,7 +103,7 @@ def write_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
         "rating_writes": (_RATING | _RECEIVED, _writes(rng)),
         "rec_requests": (_REQUEST, _requests(rng)),
         "rating_csv_lines": (_LINE, _lines(_RATING_FILES)),
-        "business_json_lines": (_LINE, _lines(metadata_files)),
+        "business_json_lines": (_LINE, _lines({"good.json": _GOOD_JSON} | bad_files)),
     }
     for name, (columns, rows) in tables.items():
         rng.shuffle(rows)
@@ -161,7 +161,8 @@ def _csv_records(rng: random.Random) -> list[dict]:
 
 def _rating(rng: random.Random, user: str | None, business: str | None) -> dict:
     moment = rng.choice([1539819804101, 1539819804999, 1600000000000, None, -1, 2**62, -(2**62)])
-    return {"user_id": user, "business_id": business, "rating": rng.choice([*STARS, *STARS, None]), "timestamp_ms": moment}
+    stars = rng.choice([*STARS, *STARS, None])
+    return {"user_id": user, "business_id": business, "rating": stars, "timestamp_ms": moment}
 
 
 def _ratings(rng: random.Random) -> list[dict]:
@@ -169,7 +170,8 @@ def _ratings(rng: random.Random) -> list[dict]:
     for user in USERS[3:-6] + USERS[-3:]:
         busy = [business for business, share in zip(BUSINESSES, (0.7, 0.5, 0.4, 0.35)) if rng.random() < share]
         pairs += [(user, business) for business in busy + rng.sample(BUSINESSES[4:], rng.choice([0, 1, 2, 4, 7, 11]))]
-    pairs += rng.choices(pairs, k=40) + [(None, "b00"), ("005", None), (None, None), ("005", "unknown"), ("lost", "new")]
+    pairs += rng.choices(pairs, k=40)
+    pairs += [(None, "b00"), ("005", None), (None, None), ("005", "unknown"), ("lost", "new")]
     indifferent = [_rating(rng, "zero", business) | {"rating": 0} for business in BUSINESSES[:6]]
     return _numbered(rng, [_rating(rng, *pair) for pair in pairs] + indifferent)
 
@@ -183,14 +185,16 @@ def _writes(rng: random.Random) -> list[dict]:
     pairs += [("000", "b00")] * 40 + [(None, "b00"), ("fresh", None), ("fresh", "new"), ("006", "unknown")]
     gone_sour = [_rating(rng, "010", business) | {"rating": 0} for business in BUSINESSES[:4]]
     writes = _numbered(rng, [_rating(rng, *pair) for pair in pairs] + gone_sour)
-    timed = [write | {"received_at": _moment(place // 2 + rng.choice([0, 0, 0, 30]))} for place, write in enumerate(writes)]
-    return timed + rng.sample(timed, 15)
+    for place, write in enumerate(writes):
+        write["received_at"] = _moment(place // 2 + rng.choice([0, 0, 0, 30]))
+    return writes + rng.sample(writes, 15)
 
 
 def _requests(rng: random.Random) -> list[dict]:
     wishes = [(rng.choice(USERS), rng.choice([*BROAD, *BROAD, "Restaurant", rng.choice(NARROW)])) for _ in range(130)]
     wishes += [(user, category) for user in ("000", "020") for category in BROAD + NARROW] + [("030", "Bar")] * 10
-    wishes += [(None, "Bar"), (None, "Bar"), ("nobody", "Bar"), ("zero", "Bar"), ("005", None), ("005", ""), ("005", "?")]
+    wishes += [(None, "Bar"), (None, "Bar"), ("nobody", "Bar"), ("zero", "Bar"), ("005", ""), ("005", "?")]
+    wishes = [wish for wish in wishes if wish[0] != "002"] + [("002", None)]
     limits = [None, 1, 1, 2, 2, 3, 3, 17, 0, -1]
     return [
         dict(zip(_REQUEST, (number, *wish, rng.choice(limits), _moment(rng.randint(-5, 140)))))

@@ -38,7 +38,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with floats equal to nine decimals."""
     actual, expected = _without_zones(actual), _without_zones(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = _bag(actual), _bag(expected)
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 

@@ -106,15 +106,31 @@ def test_learned_lists_are_whole_and_beat_chance(session, tables, lift, request)
     assert len(offered & later) > lift * by_chance
 
 
+def test_recommenders_are_compared_on_the_same_users(spark, sample_dir):
+    summed = f"""SELECT count(*), count(*) FILTER (recommended > 0), count(*) FILTER (hits > 0),
+        sum(hits) / sum(new_restaurants) FROM ({evaluation.BACKTEST_SQL})"""
+    [expected] = sql_rows(sample_dir, summed)
+    report = {row[0]: row[1:] for row in rows_of(evaluation.compare_recommenders(spark, sample_dir))}
+    assert report["user_based"] == pytest.approx(expected)
+    assert [users for users, *_ in report.values()] == [expected[0]] * 6
+    assert report["user_based"][1] <= report["hybrid"][1] <= report["popular_listed"][1] == expected[0]
+
+
 def test_blend_weights_equal_least_squares(spark, hubs_dir):
-    examples = np.array([row[2:] for row in sql_rows(hubs_dir, evaluation.NEIGHBORHOOD_PREDICTIONS_SQL) if None not in row])
+    predictions = sql_rows(hubs_dir, evaluation.NEIGHBORHOOD_PREDICTIONS_SQL)
+    examples = np.array([row[2:] for row in predictions if None not in row])
     weights, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(examples)), examples[:, 1:]]), examples[:, 0])
     assert list(evaluation.learn_hybrid_weights(spark, hubs_dir).first()) == pytest.approx([len(examples), *weights])
 
 
 @pytest.mark.parametrize(
     "examples",
-    [[], [(1, 1.0, 2.0), (2, 3.0, 1.0)], [(n % 3, n / 7, 2 * n / 7 + 1) for n in range(9)], [(n, 4.1, n / 3) for n in range(9)]],
+    [
+        [],
+        [(1, 1.0, 2.0), (2, 3.0, 1.0)],
+        [(n % 3, n / 7, 2 * n / 7 + 1) for n in range(9)],
+        [(n, 4.1, n / 3) for n in range(9)],
+    ],
     ids=["none", "too few", "collinear", "constant"],
 )
 def test_blend_weights_are_null_when_not_unique(spark, examples):

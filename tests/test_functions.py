@@ -13,7 +13,7 @@ from tastemesh.functions.ratings import event_time, whole_stars
 from tastemesh.functions.scores import rounded_cosine, rounded_jaccard
 from tests.support import frame
 
-AWKWARD_TEXT = st.text(st.sampled_from("ab ,'\"\\\n\r\t[]\x00\xa0é \U0001f355xuN"), max_size=8) | st.just("None")
+AWKWARD_TEXT = st.text(st.sampled_from("ab ,'\"\\\n\r\t[]\x00\xa0é\u2028\U0001f355xuN"), max_size=8) | st.just("None")
 NAME_LISTS = st.lists(st.lists(st.none() | AWKWARD_TEXT, max_size=4), min_size=25, max_size=25)
 
 few_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -43,7 +43,8 @@ def test_event_time_can_keep_milliseconds(spark):
 
 def test_scores_take_exact_halves_up(spark):
     sums = [[31.0, 32.0, 32.0], [-31.0, 32.0, 32.0], [141.0, 160.0, 160.0], [0.0, 0.0, 9.0]]
-    assert evaluate(spark, lambda s: rounded_cosine(s[0], s[1], s[2]), sums, "array<double>") == [0.9688, -0.9688, 0.8813, 0]
+    cosines = evaluate(spark, lambda s: rounded_cosine(s[0], s[1], s[2]), sums, "array<double>")
+    assert cosines == [0.9688, -0.9688, 0.8813, 0]
     sizes = [[2, 2, 3], [255, 255, 512]]
     assert evaluate(spark, lambda s: rounded_jaccard(s[0], s[1], s[2]), sizes, "array<int>") == [0.66666667, 0.49804688]
 
@@ -68,8 +69,8 @@ def test_other_cells_are_no_list(spark, cell):
 
 def test_unusual_escapes_and_long_cells(spark):
     long = ["a\\" * 30_000] + ["b"] * 20_000
-    cells = [r"['🍕', '\ud83c', '\d']", repr(long)]
-    assert evaluate(spark, parse_list_literal, cells, "string") == [["\U0001f355", "�", "\\d"], long]
+    cells = [r"['\ud83c\udf55', '\ud83c', '\d']", repr(long)]
+    assert evaluate(spark, parse_list_literal, cells, "string") == [["\U0001f355", "\ufffd", "\\d"], long]
 
 
 @few_batches

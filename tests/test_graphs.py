@@ -59,7 +59,8 @@ def test_user_pairs_at_other_minimums(touchy_spark, ratings, minimum):
 def test_business_pairs_at_other_thresholds(touchy_spark, threshold):
     rng, names = random.Random(3), [f"c{number}" for number in range(60)]
     weights = [1 / (rank + 1) for rank in range(60)]
-    tags = {(f"b{n:02d}", name) for n in range(80) for name in rng.choices(names, weights, k=rng.choice([1, 2, 4, 9, 14]))}
+    lists = [rng.choices(names, weights, k=rng.choice([1, 2, 4, 9, 14])) for _ in range(80)]
+    tags = {(f"b{number:02d}", name) for number, listed in enumerate(lists) for name in listed}
     found = business_similarity(frame(touchy_spark, tags, MEMBERSHIP_COLUMNS), threshold)
     pairs = combinations(sets_of(tags), 2)
     expected = [(x, y, len(a & b)) for (x, a), (y, b) in pairs if len(a & b) / len(a | b) >= threshold]

@@ -70,7 +70,7 @@ def test_broken_keys_are_found(spark, store):
 def test_subset_files_load_as_a_consistent_dataset(spark, store, files, tmp_path):
     subsets = Store(spark, str(tmp_path / "subsets"))
     cut_files(subsets, *files, sizes=[3, 100])
-    drawn = {business for size, business in rows_of(subsets.read("contents"), "subset_size", "business_id") if size == 3}
+    drawn = {row.business_id for row in subsets.read("contents").where("subset_size = 3").collect()}
     lines = [line for line in village.LINES if line[0] in drawn]
     assert rows_of(subsets.read("counts")) == [(3, 3, len(lines), len({line[1] for line in lines})), (100, 8, 18, 6)]
     assert "address.postcode" in spark.read.csv(subsets.folder("businesses_3"), header=True).columns
@@ -102,7 +102,8 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, store, files, tm
 def test_the_experiment_reports_every_recommender(spark, tmp_path):
     request = one_request(spark, "u1", "Restaurant")
     report = run_experiment(village.records(spark), village.rows(spark), request, str(tmp_path), sizes=[100])
-    assert rows_of(report, "recommender", "businesses", "ratings", "user_pairs", "answered_requests", "recommendations") == [
+    counts = ["businesses", "ratings", "user_pairs", "answered_requests", "recommendations"]
+    assert rows_of(report, "recommender", *counts) == [
         ("co_rated", 7, 16, 3, 1, 2),
         ("hybrid", 7, 16, 3, 1, 2),
         ("popular_listed", 7, 16, 3, 1, 5),
@@ -117,7 +118,8 @@ def test_command_line_from_files_to_an_answer(store, files, capsys):
     assert main(["load", *dataset, "--clear", "--schema"]) == 0
     assert main(["load", *dataset, "--load", *inputs]) == 0
     assert main(["similarity", *dataset, "--only", "users"]) == 0
-    assert main(["recommend", *dataset, "--user", "u1", "--category", "Bar", "--limit", "1", "--method", "user_based"]) == 0
+    request = ["--user", "u1", "--category", "Bar", "--limit", "1"]
+    assert main(["recommend", *dataset, *request, "--method", "user_based"]) == 0
     assert "|b4         |Dune Bistro  |7.1103 " in capsys.readouterr().out
 
 

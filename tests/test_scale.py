@@ -54,7 +54,8 @@ def test_a_tiled_join_spreads_one_key_over_the_tasks(session):
     session.conf.set(settings.TILE_ROWS.key, 50)
     session.conf.set("spark.sql.shuffle.partitions", 16)
     rows = frame(session, [(number, "hot") for number in range(600)], "id int, key string")
-    pairs = tiled_join(rows, rows, ["key"], "id", F.lit(600)).select("a.id", "b.id", F.spark_partition_id().alias("task"))
+    joined = tiled_join(rows, rows, ["key"], "id", F.lit(600))
+    pairs = joined.select("a.id", "b.id", F.spark_partition_id().alias("task"))
     per_task = [count for _, count in pairs.groupBy("task").count().collect()]
     assert sum(per_task) == pairs.toDF("a", "b", "task").select("a", "b").distinct().count() == 600 * 600
     assert max(per_task) < sum(per_task) / 5
@@ -77,9 +78,10 @@ def test_both_ways_to_rank_agree_with_a_sort(session, k):
 
 def test_each_taker_gets_its_own_length(spark):
     ranked = spark.range(1, 301).selectExpr("string(null) AS key", "int(id) AS rank")
-    takers = frame(spark, [(n, None, n) for n in (-1, 0, 1, 15, 16, 17, 256, 10**9)], "taker int, key string, depth int")
+    depths = [-1, 0, 1, 15, 16, 17, 256, 10**9]
+    takers = frame(spark, [(n, None, n) for n in depths], "taker int, key string, depth int")
     taken = take_leading(takers, ranked, ["key"]).groupBy("taker").agg(F.count("*"), F.max("rank"))
-    assert rows_of(taken) == [(n, min(n, 300), min(n, 300)) for n in (1, 15, 16, 17, 256, 10**9)]
+    assert rows_of(taken) == [(n, min(n, 300), min(n, 300)) for n in depths if n > 0]
 
 
 def test_a_cluster_must_name_its_shared_folder():

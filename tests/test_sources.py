@@ -29,7 +29,7 @@ def test_lines_are_numbered_across_splits_and_compressed_files(spark, tmp_path):
 
 
 def test_each_ratings_file_has_its_own_header(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("﻿business,user,rating,timestamp\nb,000713080076781802034,4.5,1\nb,u,five,1\n")
+    (tmp_path / "1.csv").write_text("\ufeffbusiness,user,rating,timestamp\nb,000713080076781802034,4.5,1\nb,u,five,1\n")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'timestamp,rating,user,business,via\n2,,"a, b",c,app\n'))
     (tmp_path / "3.csv").write_text("place,user,rating,timestamp\nb,u,1,1\n")
     files = RatingFiles.read(spark, str(tmp_path))
@@ -53,13 +53,15 @@ def test_ratings_export_keeps_order_and_replaces_the_earlier_one(spark, tmp_path
     columns = "seq long, business_id string, user_id string, rating double, timestamp_ms long"
     export_ratings(Store(spark, str(tmp_path)), frame(spark, rows, columns))
 
-    files = [file.read_text().splitlines() for file in sorted(Path(Store(spark, str(tmp_path)).folder("ratings_csv")).glob("*.csv"))]
+    folder = Path(Store(spark, str(tmp_path)).folder("ratings_csv"))
+    files = [file.read_text().splitlines() for file in sorted(folder.glob("*.csv"))]
     assert {lines[0] for lines in files} == {"business,user,rating,timestamp"}
     assert [line for lines in files for line in lines[1:]] == [",,,", 'b,"a,""b""",0.00001,-1', " b ,007,5,1"]
 
 
 def test_one_bad_line_refuses_its_metadata_file(spark, tmp_path):
-    (tmp_path / "good.json.gz").write_bytes(gzip.compress(b'{"gmap_id": "a", "hours": [["Mon", "9"]]}\n{"gmap_id": "b"}'))
+    good = b'{"gmap_id": "a", "hours": [["Mon", "9"]]}\n{"gmap_id": "b"}'
+    (tmp_path / "good.json.gz").write_bytes(gzip.compress(good))
     (tmp_path / "torn.json").write_text('{"gmap_id": "c"}\n{"gmap_id": "d')
     files = MetadataFiles.read(spark, str(tmp_path), all_fields=True)
     assert rows_of(files.records(), "seq", "gmap_id", "hours") == [(1, "a", [["Mon", "9"]]), (2, "b", None)]

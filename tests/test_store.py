@@ -26,7 +26,8 @@ def test_changes_are_invisible_until_published(spark, store):
 
     store.publish()
     latest = Store(spark, store.root)
-    assert (rows_of(latest.read("t")), rows_of(latest.read("other")), latest.notes) == ([(1, "a"), (2, "new")], [], {"note": 1})
+    assert rows_of(latest.read("t")) == [(1, "a"), (2, "new")]
+    assert (rows_of(latest.read("other")), latest.notes) == ([], {"note": 1})
     assert reader.read("t").count() == 3
 
 

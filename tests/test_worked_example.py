@@ -111,7 +111,7 @@ def test_one_sided_refresh_leaves_stale_pairs(spark, store):
 def test_business_refresh_equals_a_rebuild(spark, store):
     built_at = store.read("business_similarity").first().last_updated
     update = village.records(spark, [("b3", "Cedar Diner", ["Takeout", "Deli"], 4.5, 120)])
-    similarity.refresh_businesses(store, Delivery(store, "later").add_memberships(update).select("business_id").distinct())
+    similarity.refresh_businesses(store, Delivery(store, "later").add_metadata(update))
     refreshed = rows_of(store.read("business_similarity"))
     assert all((row[4] == built_at) == ("b3" not in row) for row in refreshed)
     similarity.rebuild_businesses(store)
@@ -122,6 +122,7 @@ def test_merging_pairs_twice_changes_nothing_more(spark, store):
     before = rows_of(store.read("business_similarity"))
     columns = "business_id_1 string, business_id_2 string, similarity_score double, common_categories int"
     incoming = frame(spark, [("b1", "b2", 0.5, 2), ("b7", "b8", 0.4, 1)], columns)
+    merged = [("b1", "b2", 0.5, 2, 7), *before[1:], ("b7", "b8", 0.4, 1, 7)]
     for _ in range(2):
         similarity.merge_pairs(store, "business_similarity", incoming, as_of_ms=7)
-        assert rows_of(store.read("business_similarity")) == [("b1", "b2", 0.5, 2, 7), *before[1:], ("b7", "b8", 0.4, 1, 7)]
+        assert rows_of(store.read("business_similarity")) == merged

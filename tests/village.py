@@ -29,7 +29,11 @@ STARS = {
 RATINGS = sorted((user, business, stars) for user, rated in STARS.items() for business, stars in rated.items())
 
 # The first row has the newest time but is overwritten; the last names a business without metadata.
-LINES = [("b1", "u1", 2, 9000), *((business, user, stars, 1000) for user, business, stars in RATINGS), ("b9", "u6", 4, 1)]
+LINES = [
+    ("b1", "u1", 2, 9000),
+    *((business, user, stars, 1000) for user, business, stars in RATINGS),
+    ("b9", "u6", 4, 1),
+]
 
 
 def records(spark: SparkSession, businesses: list[tuple] = BUSINESSES) -> DataFrame:

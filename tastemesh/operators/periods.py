@@ -1,9 +1,10 @@
-"""Rows that hold for a period: from `since` until just before `until`, in microseconds."""
+"""Rows that hold for a period, from `since` until just before `until`, and events at a `moment`; all are integers."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, union_all
+from tastemesh.operators.ranking import Order, take_leading, top_k
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import materialize
 
@@ -51,19 +52,19 @@ def running_sums(periods: DataFrame, keys: list[str], terms: dict[str, Column])
     Rows are first reduced to one step per key and moment, so the window sees only the moments of change.
     """
     begins_and_ends = F.array(
-        F.struct(F.col("since").alias("moment"), F.lit(1).alias("sign")),
-        F.struct(F.col("until").alias("moment"), F.lit(-1).alias("sign")),
+        F.struct(F.col("since").alias("_step"), F.lit(1).alias("_sign")),
+        F.struct(F.col("until").alias("_step"), F.lit(-1).alias("_sign")),
     )
     steps = (
         periods.where(F.col("since") < F.col("until"))
         .select("*", F.inline(begins_and_ends))
-        .where(F.col("moment") != FOREVER)
-        .groupBy(*keys, "moment")
-        .agg(*(F.sum(term * F.col("sign")).alias(name) for name, term in terms.items()))
+        .where(F.col("_step") != FOREVER)
+        .groupBy(*keys, "_step")
+        .agg(*(F.sum(term * F.col("_sign")).alias(name) for name, term in terms.items()))
     )
-    in_time = Window.partitionBy(*keys).orderBy("moment")
+    in_time = Window.partitionBy(*keys).orderBy("_step")
     sums = {name: F.sum(name).over(in_time.rowsBetween(Window.unboundedPreceding, 0)) for name in terms}
-    return steps.withColumns(sums | period("moment", F.lead("moment").over(in_time))).drop("moment")
+    return steps.withColumns(sums | period("_step", F.lead("_step").over(in_time))).drop("_step")
 
 
 def join_during(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,3 +82,21 @@ def join_during(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataF
     looking = events.withColumn("_digits", F.explode(F.lit(list(range(16))))).withColumn("_prefix", prefix("moment"))
     nearby = looking.drop("_digits").hint("merge").join(filed.drop("_digits"), [*keys, "_prefix"])
     return nearby.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until"))).drop("_prefix")
+
+
+def join_leading(periods: DataFrame, events: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """Join each period to events of its key that lie within it: at least the first `depth` in the given order.
+
+    Moments must be positive. A period is the union of a few spans whose lengths are powers of two, as in a segment
+    tree, and the first events of every such span are ranked once for all periods.
+    """
+    levels = (events.agg(F.max("moment")).first()[0] or 0).bit_length()
+    deepest = periods.agg(F.max("depth")).first()[0] or 1
+    widths = F.explode(F.array(*(F.lit(2**level).cast("long") for level in range(levels + 1))))
+    span = [*keys, "_width", "_span"]
+
+    filed = events.withColumn("_width", widths).withColumn("_span", F.expr("moment div _width"))
+    first, end = F.expr("(since + _width - 1) div _width"), F.expr(f"least(until, {2**levels}) div _width")
+    unpaired = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
+    covered = periods.withColumn("_width", widths).where(first < end).withColumn("_span", F.explode(unpaired))
+    return take_leading(covered.where(F.isnotnull("_span")), top_k(filed, span, order, deepest), span)

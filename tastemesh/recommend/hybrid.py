@@ -8,12 +8,12 @@ All order by `total_score`, then the listed `avg_rating`, both descending.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.scores import from_units, to_units
-from tastemesh.operators.joins import both_directions, lookup_table, union_all
-from tastemesh.operators.prepare import restrict
+from tastemesh.functions.scores import from_units
+from tastemesh.operators.joins import lookup_table, union_all
 from tastemesh.operators.ranking import take_leading, top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
-from tastemesh.recommend.item_based import business_scores, similar_ratings
+from tastemesh.recommend.item_based import business_scores, similar_ratings, weighted_rating
+from tastemesh.recommend.one_way import one_way_sums
 from tastemesh.recommend.scores import Scores
 from tastemesh.recommend.user_based import user_scores
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
@@ -34,7 +34,7 @@ def hybrid_relational(demand: Demand) -> DataFrame:
 
     def revisits() -> DataFrame:
         terms = similar_ratings(demand.dataset, demand.history, demand.history)
-        sums = terms.groupBy(*RATING_KEY).agg(F.sum(_weighted_rating()).alias("units"))
+        sums = terms.groupBy(*RATING_KEY).agg(F.sum(weighted_rating()).alias("units"))
         return take_leading(demand.wishes, _best_per_user(sums, means, demand.depth), ["user_id"])
 
     unseen, seen = concurrently(demand.spark, lambda: user_scores(demand).contenders(demand, means), revisits)
@@ -43,9 +43,13 @@ def hybrid_relational(demand: Demand) -> DataFrame:
 
 def hybrid_graph(demand: Demand) -> DataFrame:
     """The business half follows one-way similarity into any category, and a wish needs both halves."""
-    by_users, one_way, means = concurrently(
-        demand.spark, lambda: user_scores(demand), lambda: _one_way_sums(demand), lambda: _listed_means(demand)
+    by_users, links, means = concurrently(
+        demand.spark, lambda: user_scores(demand), lambda: demand.dataset.business_links, lambda: _listed_means(demand)
     )
+    if links.blocks:
+        # One-way block scores differ from user to user, so no list can be ranked ahead for all who follow it.
+        by_users = Scores(materialize(by_users.totals(demand)))
+    one_way = one_way_sums(demand, by_users.own, means)
     inside = materialize(demand.wished(one_way.join(demand.listed, "business_id")))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.
@@ -65,35 +69,6 @@ def side_by_side(demand: Demand) -> DataFrame:
     return (by_users + by_businesses).totals(demand).select(*CANDIDATE, *_scores(), "neighbor_count", "similar_count")
 
 
-def _one_way_sums(demand: Demand) -> DataFrame:
-    """`user_id, business_id, units` for the users with a neighbour, since no others can have both halves.
-
-    Similarity runs from more categories to fewer, then from the lower id to the higher. The members of a block
-    thus all score differently, and the blocks of rated businesses have to be spelled out.
-    """
-    history = restrict(demand.history, demand.neighbors.select("user_id").distinct())
-    pairs = demand.dataset.business_links.spelled_out(touching=history.select("business_id").distinct())
-    sizes = lookup_table(demand.dataset.memberships.groupBy("business_id").agg(F.count("*").alias("size")))
-    equal_and_lower = (F.col("neighbor_size") == F.col("size")) & (F.col("neighbor_id") < F.col("business_id"))
-    edges = (
-        both_directions(pairs, "business_id")
-        .join(sizes, "business_id")
-        .join(sizes.toDF("neighbor_id", "neighbor_size"), "neighbor_id")
-        .where((F.col("neighbor_size") > F.col("size")) | equal_and_lower)
-    )
-    sums = (
-        history.withColumnRenamed("business_id", "neighbor_id")
-        .join(edges, "neighbor_id")
-        .groupBy(*RATING_KEY)
-        .agg(F.sum(_weighted_rating()).alias("units"))
-    )
-    return materialize(sums.join(history, RATING_KEY, "left_anti"))
-
-
-def _weighted_rating() -> Column:
-    return F.col("rating") * to_units(F.col("similarity_score"))
-
-
 def _listed_means(demand: Demand) -> DataFrame:
     return lookup_table(demand.dataset.businesses.select("business_id", "avg_rating"))
 

@@ -1,6 +1,6 @@
 """Recommend businesses that resemble the ones a user rated. This needs no similar users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
@@ -18,16 +18,25 @@ def item_based(demand: Demand) -> DataFrame:
     return ranked.select(*CANDIDATE, "rank", from_units(F.col("units")).alias("business_based_score"))
 
 
+def weighted_rating(score: str = "similarity_score") -> Column:
+    """`rating` times a similarity, in units."""
+    return F.col("rating") * to_units(F.col(score))
+
+
+def gain_over_block() -> Column:
+    """What a listed pair adds to the `weighted_rating` that its block, if it lies in one, gives already."""
+    return weighted_rating() - F.coalesce(weighted_rating("block_score"), F.lit(0))
+
+
 def business_scores(demand: Demand) -> Scores:
     """The user's ratings of similar businesses as terms, with `similar_count` counting them.
 
-    Each shape is a shared list whose members all gain alike. A listed pair adds only what it has beyond its block.
+    Each shape is a shared list, since its members all gain alike.
     """
     links = demand.dataset.business_links
     offers = both_directions(links.pairs, "business_id").join(demand.listed, "business_id")
-    gain = to_units(F.col("similarity_score")) - F.coalesce(to_units(F.col("block_score")), F.lit(0))
     own = demand.reach(demand.history.withColumnRenamed("business_id", "neighbor_id"), offers).select(
-        *CANDIDATE, (F.col("rating") * gain).alias("units"), F.isnull("block_score").cast("int").alias("similar_count")
+        *CANDIDATE, gain_over_block().alias("units"), F.isnull("block_score").cast("int").alias("similar_count")
     )
     return Scores(own, (_shape_lists(demand, links.blocks),) if links.blocks else ())
 

@@ -42,6 +42,10 @@ class Dataset(ABC):
     def rating_totals(self) -> DataFrame:
         return profile.rating_totals(self.ratings)
 
+    @computed_once
+    def sprawling_businesses(self) -> DataFrame | None:
+        return profile.sprawling_businesses(self.memberships)
+
 
 class DerivedDataset(Dataset):
     """Cleans raw metadata records and rating rows when first asked, and computes only the similarity needed."""

@@ -70,18 +70,22 @@ def running_sums(periods: DataFrame, keys: list[str], terms: dict[str, Column])
 def join_during(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
     """Join each event to the periods of its key that contain its `moment`.
 
-    A period is filed under the leading hexadecimal digits that its two ends have in common, and an event looks
-    under each prefix of its moment. So an event is compared only with periods near it, not with all of its key.
+    A period is filed under the leading bytes that its two ends have in common, and an event looks under each
+    prefix of its moment. So an event is compared only with periods near it, not with all of its key.
     """
-
-    def prefix(moment: str) -> Column:
-        return F.lpad(F.hex(moment), 16, "0").substr(F.lit(1), F.col("_digits"))
-
-    common_digits = 16 - F.length(F.hex(F.col("since").bitwiseXOR(F.col("until") - 1)))
-    filed = periods.withColumn("_digits", common_digits).withColumn("_prefix", prefix("since"))
-    looking = events.withColumn("_digits", F.explode(F.lit(list(range(16))))).withColumn("_prefix", prefix("moment"))
-    nearby = looking.drop("_digits").hint("merge").join(filed.drop("_digits"), [*keys, "_prefix"])
-    return nearby.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until"))).drop("_prefix")
+    # All prefixes that are empty or zero count as one, the prefix without its last eight bytes.
+    prefix = F.expr("if(_dropped < 8, shiftrightunsigned(_at, 8 * _dropped), 0)")
+    differing = F.ceil(F.length(F.hex(F.col("since").bitwiseXOR(F.col("until") - 1))) / 2).cast("int")
+    filed = periods.withColumns({"_at": F.col("since"), "_dropped": differing}).withColumns(
+        {"_prefix": prefix, "_dropped": F.when(prefix == 0, 8).otherwise(F.col("_dropped"))}
+    )
+    looking = (
+        events.withColumns({"_at": F.col("moment"), "_dropped": F.explode(F.sequence(F.lit(1), F.lit(8)))})
+        .withColumn("_prefix", prefix)
+        .where((F.col("_prefix") != 0) | (F.col("_dropped") == 8))
+    )
+    nearby = looking.hint("merge").join(filed, [*keys, "_dropped", "_prefix"]).drop("_at", "_dropped", "_prefix")
+    return nearby.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until")))
 
 
 def join_leading(periods: DataFrame, events: DataFrame, keys: list[str], order: Order) -> DataFrame:

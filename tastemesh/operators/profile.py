@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.operators.ranking import first_n
-from tastemesh.schemas import RATING_KEY
+from tastemesh.operators.joins import lookup_table, lookup_table_if_any, union_all
+from tastemesh.operators.ranking import first_n, top_k
+from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
 from tastemesh.session import materialize
+from tastemesh.settings import MANY_CATEGORIES
 
 
 def rating_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,6 +72,31 @@ def vocabulary(memberships: DataFrame) -> DataFrame:
     return categories.withColumn("vocabulary_size", F.lit(categories.count()).cast("long"))
 
 
+def sprawling_businesses(memberships: DataFrame) -> DataFrame | None:
+    """`business_id, category_count` of the businesses with many categories, ready for lookups; None if none has."""
+    counts = memberships.groupBy("business_id").agg(F.count("*").alias("category_count"))
+    return lookup_table_if_any(counts.where(F.col("category_count") > MANY_CATEGORIES.of(counts)))
+
+
+def favorite_categories(ratings: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each user's most rated `category` and its `rating_count`. Ties go to the first name."""
+    memberships = lookup_table(memberships)
+    sprawling = sprawling_businesses(memberships)
+    if sprawling is None:
+        votes = ratings.join(memberships, "business_id")
+    else:
+        # Of a user's most sprawling business, only the first category and those with other votes can win.
+        rated = ratings.join(sprawling, "business_id")
+        widest = top_k(rated, ["user_id"], [F.desc("category_count"), "business_id"], 1)
+        widest = lookup_table(widest.select(RATING_KEY))
+        others = ratings.join(widest, RATING_KEY, "left_anti").join(memberships, "business_id")
+        first_names = lookup_table(memberships.groupBy("business_id").agg(F.min("category").alias("category")))
+        seconded = others.select("user_id", "category").join(widest, "user_id").join(memberships, MEMBERSHIP_KEY)
+        votes = union_all(others, seconded.unionByName(widest.join(first_names, "business_id")).distinct())
+    counts = votes.groupBy("user_id", "category").agg(F.count("*").alias("rating_count"))
+    return top_k(counts, ["user_id"], [F.desc("rating_count"), "category"], 1).drop("rank")
+
+
 def with_any_category(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The metadata records that list at least one of the names, spelled exactly so."""
     return records.where(F.arrays_overlap("category", F.lit(list(names)).cast("array<string>")))

@@ -8,7 +8,6 @@ from tastemesh.operators import business_similarity, prepare, profile, quality,
 from tastemesh.operators.components import dense_core
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
-from tastemesh.recommend.user_based import favorite_categories
 
 DENSE_SIZES = (100, 300, 1000, 10000)
 RESTAURANT_NAMES = ("Restaurant", "Czech restaurant")
@@ -90,7 +89,8 @@ FROM ratings JOIN businesses b USING (business_id) GROUP BY 1, 4, 5"""
 
 def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category in which each user has rated the most businesses."""
-    return favorite_categories(_ratings(spark, data_dir), prepare.memberships(inputs.metadata(spark, data_dir)))
+    memberships = prepare.memberships(inputs.metadata(spark, data_dir))
+    return profile.favorite_categories(_ratings(spark, data_dir), memberships)
 
 
 FAVORITE_CATEGORY_SQL = f"WITH {sql.RATINGS}, {sql.MEMBERSHIPS}, {sql.FAVORITES} SELECT * FROM favorites"

@@ -11,9 +11,7 @@ from tastemesh.recommend.scores import Scores, SharedLists
 def co_rated(demand: Demand) -> DataFrame:
     """Rank unseen businesses by `score`, the number of co-raters who rated them. Rating values play no part."""
     found = co_raters(demand.dataset.co_rated_part(demand.users), demand.users)
-    offers = found.audiences.join(demand.listed, "business_id").select(
-        F.col("word").alias("neighbor_id"), "category", "business_id", F.col("bits").alias("rater_bits")
-    )
+    offers = found.audiences.toDF("business_id", "neighbor_id", "rater_bits")
 
     def shared_raters(matched: DataFrame) -> DataFrame:
         in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("rater_bits")))
@@ -21,9 +19,10 @@ def co_rated(demand: Demand) -> DataFrame:
 
     own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), offers))
     by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(offers, "neighbor_id"))
+    crowd_counts = by_crowd.groupBy("list_id", "business_id").agg(F.sum("units").alias("units"))
     lists = SharedLists(
         followers=found.crowds.toDF("user_id", "list_id").join(demand.wish_keys, "user_id"),
-        entries=by_crowd.groupBy("list_id", "category", "business_id").agg(F.sum("units").alias("units")),
+        entries=crowd_counts.join(demand.listed, "business_id"),
         terms={"units": F.col("units")},
         order=[F.desc("units")],
     )

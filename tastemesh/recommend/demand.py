@@ -9,15 +9,15 @@ from tastemesh.dataset import Dataset
 from tastemesh.operators.joins import both_directions, broadcast_if_small, lookup_table
 from tastemesh.operators.prepare import distinct_users, restrict
 from tastemesh.operators.ranking import Order, take_leading, top_k
+from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
 from tastemesh.session import computed_once, concurrently, materialize
+from tastemesh.settings import MANY_CATEGORIES
 
 DEFAULT_RESULTS = 10
 
 WISH = ["user_id", "category"]
 CANDIDATE = [*WISH, "business_id"]
 
-_MANY_CATEGORIES = 16
-
 
 class Demand:
     """The distinct wishes to answer: `user_id, category, depth`, where `depth` is the length of the wanted list.
@@ -30,7 +30,14 @@ class Demand:
         self.spark = wishes.sparkSession
         self._asked, self._everyone = wishes, everyone
         # Every recommender needs these, and they do not have to wait for each other.
-        concurrently(self.spark, lambda: dataset.ratings, lambda: self.users, lambda: self.listed, lambda: self.depth)
+        concurrently(
+            self.spark,
+            lambda: dataset.ratings,
+            lambda: dataset.sprawling_businesses,
+            lambda: self.users,
+            lambda: self.listed,
+            lambda: self.depth,
+        )
 
     @classmethod
     def of_requests(cls, dataset: Dataset, requests: DataFrame) -> "Demand":
@@ -76,7 +83,7 @@ class Demand:
     @computed_once
     def seen(self) -> DataFrame:
         """The `CANDIDATE` rows that their user has rated already."""
-        return self.wished(self.history.join(self.listed, "business_id")).select(CANDIDATE)
+        return self.as_candidates(self.history).select(CANDIDATE)
 
     @computed_once
     def neighbors(self) -> DataFrame:
@@ -91,11 +98,25 @@ class Demand:
         """The ratings of all `neighbors`. For a small demand, this keeps the other ratings out of every shuffle."""
         return restrict(self.dataset.ratings, self.neighbors.select(F.col("neighbor_id").alias("user_id")).distinct())
 
-    def offers(self, ratings: DataFrame) -> DataFrame:
-        """Each rating once per wished category of its business, with its user as `neighbor_id`."""
-        return ratings.withColumnRenamed("user_id", "neighbor_id").join(self.listed, "business_id")
+    def as_candidates(self, rows: DataFrame) -> DataFrame:
+        """Repeat `user_id, business_id` rows for each `category` that the user wishes for and the business has."""
+        categorized, sprawling = self._categorized(rows)
+        candidates = categorized.join(self.wish_keys, WISH, "left_semi")
+        return candidates if sprawling is None else candidates.unionByName(self._per_wish(sprawling))
 
     def reach(self, links: DataFrame, offers: DataFrame) -> DataFrame:
+        """Join `user_id, neighbor_id` links to `neighbor_id, business_id` offers, and make candidates of the rows.
+
+        Candidates that the user has rated may be among them or not.
+        """
+        categorized, sprawling = self._categorized(offers)
+        reached = self.reach_categories(links, categorized)
+        if sprawling is None:
+            return reached
+        unseen = links.join(sprawling, "neighbor_id").join(self.history, RATING_KEY, "left_anti")
+        return reached.unionByName(self._per_wish(unseen))
+
+    def reach_categories(self, links: DataFrame, offers: DataFrame) -> DataFrame:
         """Join `user_id, neighbor_id` links to `neighbor_id, category` offers, keeping what each user wishes for.
 
         Usually a link is repeated per wished category, so that the join emits only wanted rows. For a user who
@@ -105,15 +126,11 @@ class Demand:
         def by_category(wishes: DataFrame) -> DataFrame:
             return links.join(wishes, "user_id").join(offers, ["neighbor_id", "category"])
 
-        if (self._extremes.categories or 0) <= _MANY_CATEGORIES:
+        if (self._extremes.categories or 0) <= MANY_CATEGORIES.of(self.wishes):
             return by_category(self.wish_keys)
         narrow_wishes = lookup_table(self.wishes.select(WISH).join(self._broad_askers, "user_id", "left_anti"))
         unfiltered = links.join(self._broad_askers, "user_id", "left_semi").join(offers, "neighbor_id")
-        return by_category(narrow_wishes).unionByName(self.wished(unfiltered))
-
-    def wished(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `user_id, category` is asked for."""
-        return rows.join(self.wish_keys, WISH, "left_semi")
+        return by_category(narrow_wishes).unionByName(unfiltered.join(self.wish_keys, WISH, "left_semi"))
 
     def deepened(self, passed_over: DataFrame) -> tuple[DataFrame, int]:
         """The wishes, each one deeper per row of it in `passed_over`, and the greatest such depth."""
@@ -125,6 +142,17 @@ class Demand:
         """The best candidates of each wish with their `rank`; `business_id` breaks the last ties."""
         return top_k(candidates, WISH, [*order, "business_id"], self.depth)
 
+    def _categorized(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows once per wished category of their business, except, apart, those of sprawling businesses."""
+        sprawling = self.dataset.sprawling_businesses
+        if sprawling is None:
+            return rows.join(self.listed, "business_id"), None
+        compact = self.listed.join(sprawling, "business_id", "left_anti")
+        return rows.join(compact, "business_id"), rows.join(sprawling, "business_id", "left_semi")
+
+    def _per_wish(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.wish_keys, "user_id").join(self.listed, MEMBERSHIP_KEY, "left_semi")
+
     @computed_once
     def _extremes(self) -> Row:
         per_user = self.wishes.groupBy("user_id").agg(F.max("depth").alias("depth"), F.count("user_id").alias("asked"))
@@ -132,7 +160,8 @@ class Demand:
 
     @computed_once
     def _broad_askers(self) -> DataFrame:
-        return lookup_table(self.wishes.groupBy("user_id").count().where(F.col("count") > _MANY_CATEGORIES))
+        counts = self.wishes.groupBy("user_id").count()
+        return lookup_table(counts.where(F.col("count") > MANY_CATEGORIES.of(counts)))
 
 
 Recommender = Callable[[Demand], DataFrame]

@@ -50,7 +50,7 @@ def hybrid_graph(demand: Demand) -> DataFrame:
         # One-way block scores differ from user to user, so no list can be ranked ahead for all who follow it.
         by_users = Scores(materialize(by_users.totals(demand)))
     one_way = one_way_sums(demand, by_users.own, means)
-    inside = materialize(demand.wished(one_way.join(demand.listed, "business_id")))
+    inside = materialize(demand.as_candidates(one_way))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.
     depths, deepest = demand.deepened(inside)

@@ -34,7 +34,7 @@ def business_scores(demand: Demand) -> Scores:
     Each shape is a shared list, since its members all gain alike.
     """
     links = demand.dataset.business_links
-    offers = both_directions(links.pairs, "business_id").join(demand.listed, "business_id")
+    offers = both_directions(links.pairs, "business_id")
     own = demand.reach(demand.history.withColumnRenamed("business_id", "neighbor_id"), offers).select(
         *CANDIDATE, gain_over_block().alias("units"), F.isnull("block_score").cast("int").alias("similar_count")
     )
@@ -80,7 +80,7 @@ def _shape_lists(demand: Demand, blocks: Blocks) -> SharedLists:
         .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rated"))
     )
     followers = (
-        demand.reach(tastes, lookup_table(links.join(entries.select(LIST).distinct(), "list_id")))
+        demand.reach_categories(tastes, lookup_table(links.join(entries.select(LIST).distinct(), "list_id")))
         .groupBy(*WISH, "list_id")
         .agg(F.sum(F.col("rating_sum") * to_units(F.col("score"))).alias("units"), F.sum("rated").alias("rated"))
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tastemesh.dataset import Dataset
 from tastemesh.functions.scores import from_units, to_units
 from tastemesh.operators.joins import lookup_table, union_all
+from tastemesh.operators.prepare import restrict
+from tastemesh.operators.profile import favorite_categories
 from tastemesh.operators.ranking import top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
@@ -42,7 +44,7 @@ def ranking_order() -> list[Column]:
 
 def user_scores(demand: Demand) -> Scores:
     """The neighbours' ratings as terms. Those of each user's most prolific neighbour form a shared list."""
-    links, offers = demand.neighbors, demand.offers(demand.neighbor_ratings)
+    links, offers = demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id")
     prolific = demand.dataset.prolific_among(demand.neighbor_ratings)
 
     def terms(some_links: DataFrame, some_offers: DataFrame) -> DataFrame:
@@ -53,15 +55,16 @@ def user_scores(demand: Demand) -> Scores:
         return Scores(terms(links, offers))
 
     followed = most_prolific_links(links, prolific)
-    long_offers = offers.join(prolific.toDF("neighbor_id", "length"), "neighbor_id", "left_semi")
+    long_offers = restrict(offers, followed.select("neighbor_id").distinct())
     negative = F.col("rating") < 0
     own = union_all(
         terms(links.join(followed, ["user_id", "neighbor_id"], "left_anti"), offers),
         terms(followed, long_offers.where(negative)),
     )
+    as_list = {"neighbor_id": "list_id"}
     lists = SharedLists(
-        followers=followed.join(demand.wish_keys, "user_id").withColumnRenamed("neighbor_id", "list_id"),
-        entries=long_offers.where(~negative).withColumnRenamed("neighbor_id", "list_id"),
+        followers=followed.withColumnsRenamed(as_list).join(demand.wish_keys, "user_id"),
+        entries=long_offers.where(~negative).withColumnsRenamed(as_list).join(demand.listed, "business_id"),
         terms=rating_terms(),
         order=[F.desc("rating")],
     )
@@ -76,20 +79,12 @@ def most_prolific_links(links: DataFrame, prolific: DataFrame) -> DataFrame:
 
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
-    reached = demand.reach(demand.neighbors, demand.offers(demand.neighbor_ratings))
+    reached = demand.reach(demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id"))
     unseen = reached.join(demand.history, RATING_KEY, "left_anti")
     contribution = from_units(rating_terms()["units"]).alias("contribution")
     return unseen.select(*CANDIDATE, "neighbor_id", "rating", "similarity_score", contribution)
 
 
-def favorite_categories(ratings: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each user's most rated `category` and its `rating_count`. Ties go to the first name."""
-    counts = (
-        ratings.join(lookup_table(memberships), "business_id").groupBy(*WISH).agg(F.count("*").alias("rating_count"))
-    )
-    return top_k(counts, ["user_id"], [F.desc("rating_count"), "category"], 1).drop("rank")
-
-
 def favorite_demand(dataset: Dataset, k: int = 5, users: DataFrame | None = None) -> Demand:
     """`k` recommendations in the favourite category of the given users, or of all."""
     ratings = dataset.ratings if users is None else dataset.ratings.join(users, "user_id", "left_semi")

@@ -30,6 +30,9 @@ CROWD_SIZE = Setting("spark.tastemesh.crowdSize", 1000)
 # A category with more businesses is broad: businesses are never joined on it.
 BROAD_CATEGORY = Setting("spark.tastemesh.broadCategory", 128)
 
+# Rows are not repeated per category for a user who asks for more, or for a business that has more.
+MANY_CATEGORIES = Setting("spark.tastemesh.manyCategories", 16)
+
 # Blocks of similar businesses are spelled out while that takes at most so many pairs per business.
 SPELLED_OUT_PAIRS = Setting("spark.tastemesh.spelledOutPairs", 16)
 

@@ -32,6 +32,7 @@ def touchy_spark(spark) -> SparkSession:
         settings.LONG_HISTORY: 12,
         settings.CROWD_SIZE: 20,
         settings.BROAD_CATEGORY: 5,
+        settings.MANY_CATEGORIES: 3,
         settings.SPELLED_OUT_PAIRS: 0,
         settings.TILE_ROWS: 6,
     }

@@ -1 +1,13 @@
-"""Recommenders. Each takes a `Demand` and returns a ranked list for every user and category asked for."""
+"""Recommenders. Each takes a `Demand` and returns a ranked list for every user and category asked for.
+
+Words used throughout:
+
+wish        a distinct user and category that is asked for, however many requests name it
+depth       how long a list is wanted
+candidate   a business that might be recommended for a wish
+seen        already rated by the wish's user
+link        leads from a user to something that can vouch for businesses: a neighbour, a co-rater, a rated business
+offer       leads on from there to a business
+prolific    of a user: with a very long history
+sprawling   of a business: with very many categories
+"""

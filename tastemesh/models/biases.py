@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table
-from tastemesh.session import concurrently, materialize_in_loop
+from tastemesh.session import concurrently, materialize_in_loop, measured
 from tastemesh.sources.store import Store
 
 _MAX_STEPS = 500
@@ -99,14 +99,15 @@ def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         by_user = edges.join(state, "business").groupBy("user").agg(F.sum(direction * F.col("share")).alias("echo"))
         echoes = edges.join(materialize_in_loop(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
         state = state.join(echoes, "business").withColumn("image", F.col("weight") * direction - F.col("echo"))
-        state = materialize_in_loop(state.drop("echo"))
-        error, progress, curvature, overlap, spread = state.agg(
+        state, error, progress, curvature, overlap, spread = measured(
+            state.drop("echo"),
             F.max(F.abs(residual) / F.col("row_sum")),
             F.sum(residual * residual / diagonal),
             F.sum(direction * image),
             F.sum(residual * image / diagonal),
             F.sum(image * image / diagonal),
-        ).first()
+            keep=materialize_in_loop,
+        )
         if error is None or error <= tolerance:
             return state.select("business", "offset")
         step = progress / curvature

@@ -15,7 +15,7 @@ from tastemesh.functions.scores import jaccard, rounded_jaccard
 from tastemesh.operators.joins import both_directions, flagged, lookup_table, once_per_pair, union_all
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import BUSINESS_PAIR
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import concurrently, materialize, measured
 from tastemesh.settings import BROAD_CATEGORY, SHUFFLE_PARTITIONS, SPELLED_OUT_PAIRS, TILE_ROWS
 
 MIN_JACCARD = 0.3
@@ -116,13 +116,13 @@ def business_links(
         .withColumn("shape", F.sha2(F.to_json(F.struct("category_count", "broad")), 256).substr(1, 32))
     )
     profiles = materialize(flagged(profiles, touching, "in_focus"))
-    pairs, links = concurrently(
+    pairs, (links, link_count) = concurrently(
         memberships.sparkSession,
         lambda: materialize(_narrow_pairs(profiles, min_similarity)),
-        lambda: materialize(_shape_links(profiles, min_similarity)),
+        lambda: measured(_shape_links(profiles, min_similarity), F.count("*")),
     )
     members = profiles.select("business_id", "shape")
-    return BusinessLinks(pairs, None if links.isEmpty() else Blocks(members, links))
+    return BusinessLinks(pairs, Blocks(members, links) if link_count else None)
 
 
 def business_similarity(

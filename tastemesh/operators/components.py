@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import both_directions, lookup_table
-from tastemesh.session import materialize, materialize_in_loop
+from tastemesh.operators.joins import both_directions, lookup_table, lookup_table_if_any
+from tastemesh.session import materialize, materialize_in_loop, measured
 
 _PASSES_BETWEEN_SHORTCUTS = 8
 
@@ -23,11 +23,11 @@ def connected_groups(edges: DataFrame, member: str) -> DataFrame:
     nodes = edges.select(F.explode(F.array("label_1", "label_2")).alias("label")).distinct()
     labels = [materialize_in_loop(nodes.withColumn("next_label", F.monotonically_increasing_id()))]
 
-    edges = materialize_in_loop(_relabeled(edges, labels[-1]))
+    edges, remaining = measured(_relabeled(edges, labels[-1]), F.count("*"), keep=materialize_in_loop)
     lowest = F.min(F.least(F.xxhash64("label"), F.xxhash64("neighbor_id"))).alias("next_label")
-    while not edges.isEmpty():
+    while remaining:
         labels.append(materialize_in_loop(both_directions(edges, "label").groupBy("label").agg(lowest)))
-        edges = materialize_in_loop(_relabeled(edges, labels[-1]).distinct())
+        edges, remaining = measured(_relabeled(edges, labels[-1]).distinct(), F.count("*"), keep=materialize_in_loop)
 
     labeled = materialize(_final_labels(labels).toDF(member, "label"))
     groups = labeled.groupBy("label").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
@@ -45,8 +45,8 @@ def dense_core(ratings: DataFrame, minimum: int = 3) -> DataFrame:
     for passes in count(1):
         edges = kept.withColumns(ends)
         degrees = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
-        doomed = lookup_table(degrees.where(F.col("count") < minimum).select("node"))
-        if doomed.isEmpty():
+        doomed = lookup_table_if_any(degrees.where(F.col("count") < minimum).select("node"))
+        if doomed is None:
             break
         if passes % _PASSES_BETWEEN_SHORTCUTS == 0:
             doomed = lookup_table(_chain_reaction(edges, degrees, doomed, minimum))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import concurrently, materialize, measured
 from tastemesh.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, TILE_ROWS
 
 _BYTES_PER_FIELD = 16
@@ -18,25 +18,28 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     Materializing it also matters when it is large. Adaptive execution splits the hot keys of a join only if
     both sides come straight from a shuffle, which an aggregate on the join key does not.
     """
-    return broadcast_if_small(materialize(frame))
+    return broadcast_if_small(*measured(frame, size_in_bytes(frame)))
 
 
 def lookup_table_if_any(frame: DataFrame) -> DataFrame | None:
     """As `lookup_table`, but None if there are no rows."""
-    table = materialize(frame)
-    return None if table.isEmpty() else broadcast_if_small(table)
+    table, size = measured(frame, size_in_bytes(frame))
+    return broadcast_if_small(table, size) if size else None
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a materialized table, and mark it for broadcast if it is within the limit."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
-    for field in table.schema:
+def size_in_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of all rows of the frame."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("long")
+    for field in frame.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table) else table
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table for broadcast if its measured size is within the limit and the session allows broadcasts."""
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(table) if allowed and size <= BROADCAST_BYTES.of(table) else table
 
 
 def flagged(frame: DataFrame, keys: DataFrame | None, name: str) -> DataFrame:

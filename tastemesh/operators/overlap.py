@@ -33,9 +33,8 @@ class Thinning:
     keep_common: int
 
     def keeps_visit(self) -> Column:
-        businesses_from_here = F.array_position(F.sort_array("places", asc=False), F.col("place"))
         lot = F.pmod(F.xxhash64("user_id", "place"), F.lit(10_000)) / 10_000
-        return (businesses_from_here >= self.keep_common) | (lot >= self.skip_share)
+        return (F.col("busier") + 1 >= self.keep_common) | (lot >= self.skip_share)
 
 
 def shared_ratings(
@@ -61,22 +60,44 @@ def shared_ratings(
 
 
 def _visits(entries: DataFrame, min_common: int, touching: DataFrame | None) -> DataFrame:
-    """One row per user and place where they meet others, with their history and the `busiest` places left out."""
+    """One row per user and place where they meet others, with their history and the `busiest` places left out.
+
+    `busier` counts the user's places after this one, and `signature` has one bit set for each of them.
+    """
+    length = F.size("places")
+    meeting_count = length - (min_common - 1)
+    signatures = F.transform(F.sequence(F.lit(1), meeting_count), lambda n: _signature(F.slice("places", n + 1, length)))
     histories = (
         entries.groupBy("user_id")
-        .agg(F.collect_list(F.struct("place", "rating")).alias("history"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "rating"))).alias("history"))
         .where(F.size("history") >= min_common)
         .select("user_id", F.col("history.place").alias("places"), F.col("history.rating").alias("ratings"))
+        .withColumn("signatures", signatures)
     )
-    by_popularity = F.sort_array("places")
-    meeting_count = F.size("places") - (min_common - 1)
     return (
         materialize(flagged(histories, touching, "in_focus"))
-        .withColumn("busiest", F.slice(by_popularity, meeting_count + 1, min_common - 1))
-        .withColumn("place", F.explode(F.slice(by_popularity, 1, meeting_count)))
+        .withColumn("busiest", F.slice("places", meeting_count + 1, min_common - 1))
+        .select("*", F.posexplode("signatures").alias("position", "signature"))
+        .withColumns({"place": F.col("places")[F.col("position")], "busier": length - F.col("position") - 1})
+        .drop("signatures", "position")
     )
 
 
+def _signature(places: Column) -> Column:
+    """A set of places hashed to the bits of one word. Spark takes the distance of a shift modulo 64."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.aggregate(places, zero, lambda bits, p: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(p))))
+
+
+def _most_shared_from_here() -> Column:
+    """An upper bound on the places that two visits share from this one on, far cheaper than their intersection.
+
+    A shared place sets a bit in both signatures, and goes uncounted there only if both users lose it to a collision.
+    """
+    collisions = (F.col(f"{side}.busier") - F.bit_count(f"{side}.signature") for side in "ab")
+    return 1 + F.bit_count(F.col("a.signature").bitwiseAND(F.col("b.signature"))) + F.least(*collisions)
+
+
 def _long_visits(entries: DataFrame, min_common: int, touching: DataFrame | None) -> DataFrame:
     """As `_visits`, but each row holds a single rating instead of the history."""
     top = top_k(entries, ["user_id"], [F.desc("place")], min_common)
@@ -102,6 +123,7 @@ def _among_ordinary_users(visits: DataFrame, min_common: int) -> DataFrame:
 
     return (
         _meet(visits, visits)
+        .where(_most_shared_from_here() >= min_common)
         # Exploding a one-element array keeps the optimizer from repeating the intersection in each predicate.
         .withColumn("common", F.explode(F.array(F.array_intersect("a.places", "b.places"))))
         .where((F.size("common") >= min_common) & (F.array_min("common") == F.col("a.place")))

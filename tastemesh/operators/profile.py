@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any, union_all
 from tastemesh.operators.ranking import first_n, top_k
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
-from tastemesh.session import materialize
+from tastemesh.session import measured
 from tastemesh.settings import MANY_CATEGORIES
 
 
@@ -68,8 +68,8 @@ def mean_ratings(totals: DataFrame) -> DataFrame:
 
 def vocabulary(memberships: DataFrame) -> DataFrame:
     """Every category with its number of `businesses`, and the `vocabulary_size`."""
-    categories = materialize(memberships.groupBy("category").agg(F.count("*").alias("businesses")))
-    return categories.withColumn("vocabulary_size", F.lit(categories.count()).cast("long"))
+    categories, size = measured(memberships.groupBy("category").agg(F.count("*").alias("businesses")), F.count("*"))
+    return categories.withColumn("vocabulary_size", F.lit(size).cast("long"))
 
 
 def sprawling_businesses(memberships: DataFrame) -> DataFrame | None:

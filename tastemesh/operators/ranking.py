@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.joins import broadcast_if_small, lookup_table
 from tastemesh.session import materialize
-from tastemesh.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, WINDOW_LIMIT
+from tastemesh.settings import SHUFFLE_PARTITIONS, WINDOW_LIMIT
 
 Order = Sequence[Column | str]
 
@@ -31,7 +31,7 @@ def number_runs(frame: DataFrame, run: Sequence[Column], name: str) -> DataFrame
     runs = runs.sort_by([(label, "ascending") for label in labels])
     shifts = pc.subtract(pc.cumulative_sum(runs["_rows"]), runs["_last"])
     table = frame.sparkSession.createDataFrame(runs.select(list(labels)).append_column("_shift", shifts))
-    shifted = marked.join(F.broadcast(table) if runs.nbytes <= BROADCAST_BYTES.of(frame) else table, list(labels))
+    shifted = marked.join(broadcast_if_small(table, runs.nbytes), list(labels))
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *labels)
 
 

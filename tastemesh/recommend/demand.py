@@ -1,16 +1,23 @@
 """What is asked of a dataset, and the parts of the dataset that this makes relevant."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
-from tastemesh.operators.joins import both_directions, broadcast_if_small, lookup_table
+from tastemesh.operators.joins import (
+    both_directions,
+    broadcast_if_small,
+    lookup_table,
+    lookup_table_if_any,
+    size_in_bytes,
+)
 from tastemesh.operators.prepare import distinct_users, restrict
 from tastemesh.operators.ranking import Order, take_leading, top_k
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
-from tastemesh.session import computed_once, concurrently, materialize
+from tastemesh.session import computed_once, concurrently, materialize, measured
 from tastemesh.settings import MANY_CATEGORIES
 
 DEFAULT_RESULTS = 10
@@ -19,6 +26,12 @@ WISH = ["user_id", "category"]
 CANDIDATE = [*WISH, "business_id"]
 
 
+class _MeasuredWishes(NamedTuple):
+    wishes: DataFrame
+    size: int
+    depth: int | None
+
+
 class Demand:
     """The distinct wishes to answer: `user_id, category, depth`, where `depth` is the length of the wanted list.
 
@@ -36,7 +49,7 @@ class Demand:
             lambda: dataset.sprawling_businesses,
             lambda: self.users,
             lambda: self.listed,
-            lambda: self.depth,
+            lambda: self._broad_askers,
         )
 
     @classmethod
@@ -49,19 +62,19 @@ class Demand:
         """Every requested user and category, whatever `max_results` says, for jobs that do not rank."""
         return cls.of_requests(dataset, requests.withColumn("max_results", F.lit(1)))
 
-    @computed_once
+    @property
     def wishes(self) -> DataFrame:
-        return materialize(self._asked)
+        return self._measured.wishes
 
-    @computed_once
+    @property
     def wish_keys(self) -> DataFrame:
         """The `user_id, category` of the wishes, ready for lookups."""
-        return broadcast_if_small(self.wishes.select(WISH))
+        return broadcast_if_small(self.wishes.select(WISH), self._measured.size)
 
     @property
     def depth(self) -> int:
         """The greatest depth of any wish."""
-        return self._extremes.depth or 1
+        return self._measured.depth or 1
 
     @computed_once
     def users(self) -> DataFrame:
@@ -126,7 +139,7 @@ class Demand:
         def by_category(wishes: DataFrame) -> DataFrame:
             return links.join(wishes, "user_id").join(offers, ["neighbor_id", "category"])
 
-        if (self._extremes.categories or 0) <= MANY_CATEGORIES.of(self.wishes):
+        if self._broad_askers is None:
             return by_category(self.wish_keys)
         narrow_wishes = lookup_table(self.wishes.select(WISH).join(self._broad_askers, "user_id", "left_anti"))
         unfiltered = links.join(self._broad_askers, "user_id", "left_semi").join(offers, "neighbor_id")
@@ -135,8 +148,8 @@ class Demand:
     def deepened(self, passed_over: DataFrame) -> tuple[DataFrame, int]:
         """The wishes, each one deeper per row of it in `passed_over`, and the greatest such depth."""
         steps = self.wishes.unionByName(passed_over.select(*WISH, F.lit(1).alias("depth")))
-        depths = materialize(steps.groupBy(*WISH).agg(F.sum("depth").alias("depth")))
-        return depths, depths.agg(F.max("depth")).first()[0] or 1
+        depths, deepest = measured(steps.groupBy(*WISH).agg(F.sum("depth").alias("depth")), F.max("depth"))
+        return depths, deepest or 1
 
     def rank(self, candidates: DataFrame, order: Order) -> DataFrame:
         """The best candidates of each wish with their `rank`; `business_id` breaks the last ties."""
@@ -154,14 +167,13 @@ class Demand:
         return rows.join(self.wish_keys, "user_id").join(self.listed, MEMBERSHIP_KEY, "left_semi")
 
     @computed_once
-    def _extremes(self) -> Row:
-        per_user = self.wishes.groupBy("user_id").agg(F.max("depth").alias("depth"), F.count("user_id").alias("asked"))
-        return per_user.agg(F.max("depth").alias("depth"), F.max("asked").alias("categories")).first()
+    def _measured(self) -> _MeasuredWishes:
+        return _MeasuredWishes(*measured(self._asked, size_in_bytes(self._asked), F.max("depth")))
 
     @computed_once
-    def _broad_askers(self) -> DataFrame:
-        counts = self.wishes.groupBy("user_id").count()
-        return lookup_table(counts.where(F.col("count") > MANY_CATEGORIES.of(counts)))
+    def _broad_askers(self) -> DataFrame | None:
+        counts = self.wishes.where(F.isnotnull("user_id")).groupBy("user_id").count()
+        return lookup_table_if_any(counts.where(F.col("count") > MANY_CATEGORIES.of(counts)))
 
 
 Recommender = Callable[[Demand], DataFrame]

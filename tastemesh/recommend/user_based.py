@@ -12,6 +12,7 @@ from tastemesh.operators.ranking import top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
+from tastemesh.session import concurrently
 
 RANKING_FIGURES = ["weighted_score", "total_ratings", "avg_rating"]
 
@@ -44,8 +45,9 @@ def ranking_order() -> list[Column]:
 
 def user_scores(demand: Demand) -> Scores:
     """The neighbours' ratings as terms. Those of each user's most prolific neighbour form a shared list."""
-    links, offers = demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id")
-    prolific = demand.dataset.prolific_among(demand.neighbor_ratings)
+    ratings, _ = concurrently(demand.spark, lambda: demand.neighbor_ratings, lambda: demand.seen)
+    links, offers = demand.neighbors, ratings.withColumnRenamed("user_id", "neighbor_id")
+    prolific = demand.dataset.prolific_among(ratings)
 
     def terms(some_links: DataFrame, some_offers: DataFrame) -> DataFrame:
         reached = demand.reach(some_links, some_offers)

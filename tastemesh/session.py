@@ -10,7 +10,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SQL_OPTIONS = {
     # Split a skewed join even when that costs the next operator its partitioning.
@@ -86,6 +86,13 @@ def materialize_in_loop(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def measured(frame: DataFrame, *figures: Column, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple:
+    """The materialized frame, followed by aggregates over its rows. They are taken while it is written."""
+    observation = Observation()
+    table = keep(frame.observe(observation, *(figure.alias(f"figure_{n}") for n, figure in enumerate(figures))))
+    return table, *observation.get.values()
+
+
 class computed_once(cached_property):
     """A `cached_property` that makes other threads wait for the first result instead of computing their own."""
 

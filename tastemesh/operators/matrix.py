@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any
-from tastemesh.operators.prepare import restrict
-from tastemesh.operators.ranking import number_rows
-from tastemesh.session import computed_once
-from tastemesh.settings import LONG_HISTORY
+from tastemesh.operators.prepare import distinct_users, restrict
+from tastemesh.operators.ranking import number_rows, top_k
+from tastemesh.schemas import RATING_KEY
+from tastemesh.session import computed_once, materialize
+from tastemesh.settings import CROWD_SIZE, LONG_HISTORY
 
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 3
 
+# Leaving out strangers takes more scans, which pay once busy businesses hold this share of the ratings at hand.
+_CROWDED_SHARE = 0.5
+
 
 class RatingMatrix:
     """`ratings` has one `user_id, business_id, rating` row per pair. It is scanned often, so should be stored.
@@ -49,6 +53,22 @@ class RatingMatrix:
         visited = self.ratings.join(users, "user_id", "left_semi").select("business_id").distinct()
         return RatingMatrix(restrict(self.ratings, visited))
 
+    def within_reach(self, users: DataFrame, min_common: int) -> "RatingMatrix":
+        """As `around`, but it may leave out strangers, who cannot share `min_common` businesses with any of the users.
+
+        Whoever does share that many has rated one besides the user's `min_common - 1` busiest. So a few writes
+        do not send all raters of a very busy business through a shuffle just because a writer is among them.
+        """
+        nearby, raters = self.around(users), raters_at("place")
+        in_crowds = F.sum(F.when(raters > CROWD_SIZE.of(users), raters))
+        if not nearby.places.agg(in_crowds >= _CROWDED_SHARE * F.sum(raters)).first()[0]:
+            return nearby
+        own = materialize(self.ratings.join(users, "user_id", "left_semi").join(nearby.places, "business_id"))
+        busiest = top_k(own, ["user_id"], [F.desc("place")], min_common - 1)
+        meeting_places = own.join(busiest, RATING_KEY, "left_anti").select("business_id").distinct()
+        partners = distinct_users(restrict(self.ratings, meeting_places))
+        return RatingMatrix(materialize(restrict(nearby.ratings, partners)))
+
 
 def raters_at(place: Column | str) -> Column:
     """A business's rating count, up to a fifth too low."""

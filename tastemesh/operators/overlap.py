@@ -66,13 +66,13 @@ def _visits(entries: DataFrame, min_common: int, touching: DataFrame | None) ->
     """
     length = F.size("places")
     meeting_count = length - (min_common - 1)
-    signatures = F.transform(F.sequence(F.lit(1), meeting_count), lambda n: _signature(F.slice("places", n + 1, length)))
+    meetings = F.sequence(F.lit(1), meeting_count)
     histories = (
         entries.groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "rating"))).alias("history"))
         .where(F.size("history") >= min_common)
         .select("user_id", F.col("history.place").alias("places"), F.col("history.rating").alias("ratings"))
-        .withColumn("signatures", signatures)
+        .withColumn("signatures", F.transform(meetings, lambda n: _signature(F.slice("places", n + 1, length))))
     )
     return (
         materialize(flagged(histories, touching, "in_focus"))

@@ -86,7 +86,8 @@ def mark_touching(pairs: DataFrame, ends: list[str], members: DataFrame, name: s
 
 
 def _pairs_of(store: Store, users: DataFrame) -> DataFrame:
-    return user_similarity(RatingMatrix(store.read("ratings")).around(users), stored_rule(store), users)
+    rule = stored_rule(store)
+    return user_similarity(RatingMatrix(store.read("ratings")).within_reach(users, rule.min_common_items), rule, users)
 
 
 def _stamped(pairs: DataFrame, as_of_ms: int | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
 from tastemesh.functions.scores import from_units, to_units
-from tastemesh.operators.business_similarity import Blocks
+from tastemesh.operators.business_similarity import Blocks, BusinessLinks
 from tastemesh.operators.joins import both_directions, common_neighbors, lookup_table, union_all
+from tastemesh.operators.prepare import restrict
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import LIST, Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
@@ -28,13 +29,19 @@ def gain_over_block() -> Column:
     return weighted_rating() - F.coalesce(weighted_rating("block_score"), F.lit(0))
 
 
+def pairs_from(links: BusinessLinks, history: DataFrame) -> DataFrame:
+    """The listed pairs that lead from a rated `neighbor_id` to a `business_id`. The others stay out of any shuffle."""
+    rated = history.select(F.col("business_id").alias("neighbor_id")).distinct()
+    return restrict(both_directions(links.pairs, "business_id"), rated)
+
+
 def business_scores(demand: Demand) -> Scores:
     """The user's ratings of similar businesses as terms, with `similar_count` counting them.
 
     Each shape is a shared list, since its members all gain alike.
     """
     links = demand.dataset.business_links
-    offers = both_directions(links.pairs, "business_id")
+    offers = pairs_from(links, demand.history)
     own = demand.reach(demand.history.withColumnRenamed("business_id", "neighbor_id"), offers).select(
         *CANDIDATE, gain_over_block().alias("units"), F.isnull("block_score").cast("int").alias("similar_count")
     )
@@ -49,7 +56,7 @@ def similar_ratings(dataset: Dataset, pairs: DataFrame, history: DataFrame) -> D
     """
     links = dataset.business_links
     rated = history.withColumnRenamed("business_id", "neighbor_id")
-    listed = common_neighbors(pairs, rated, both_directions(links.pairs, "business_id"))
+    listed = common_neighbors(pairs, rated, pairs_from(links, history))
     replacing_its_block = F.array(
         F.struct("similarity_score", F.lit(1).alias("businesses")),
         F.struct(F.col("block_score").alias("similarity_score"), F.lit(-1).alias("businesses")),

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.business_similarity import Blocks
-from tastemesh.operators.joins import both_directions, lookup_table, union_all
+from tastemesh.operators.joins import lookup_table, union_all
 from tastemesh.operators.periods import join_during, join_leading, period, running_sums
 from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import number_rows
 from tastemesh.recommend.demand import Demand
-from tastemesh.recommend.item_based import gain_over_block, weighted_rating
+from tastemesh.recommend.item_based import gain_over_block, pairs_from, weighted_rating
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import concurrently, materialize
 
@@ -32,7 +32,7 @@ def one_way_sums(demand: Demand, user_half: DataFrame, means: DataFrame) -> Data
         lambda: restrict(demand.history, demand.neighbors.select("user_id").distinct()),
     )
     forward = (
-        both_directions(links.pairs, "business_id")
+        pairs_from(links, history)
         .join(line, "business_id")
         .join(line.toDF("neighbor_id", "neighbor_moment"), "neighbor_id")
         .where(F.col("neighbor_moment") < F.col("moment"))

@@ -14,6 +14,8 @@ def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Small jobs are over before the JVM's optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         # Any join that loses its keys fails the test that runs it.

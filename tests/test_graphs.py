@@ -55,6 +55,33 @@ def test_user_pairs_at_other_minimums(touchy_spark, ratings, minimum):
     assert rows_of(found, "user_id_1", "user_id_2", "common_rated_items") == expected
 
 
+@pytest.mark.parametrize("minimum", [3, 80])
+def test_user_pairs_with_more_businesses_than_a_signature_has_bits(spark, minimum):
+    rng = random.Random(4)
+    histories = [rng.sample(range(300), rng.choice([3, 4, 12, 70, 200])) for _ in range(60)]
+    ratings = [(f"u{user:02d}", f"b{business}", 4) for user, history in enumerate(histories) for business in history]
+    found = user_similarity(RatingMatrix(frame(spark, ratings, RATING_COLUMNS)), NeighborRule(minimum))
+    expected = [(u, v, len(a & b)) for (u, a), (v, b) in combinations(sets_of(ratings), 2) if len(a & b) >= minimum]
+    assert expected
+    assert rows_of(found, "user_id_1", "user_id_2", "common_rated_items") == expected
+
+
+@pytest.mark.parametrize("minimum", [1, 3])
+def test_pairs_of_a_few_users_among_those_within_their_reach(touchy_spark, ratings, minimum):
+    histories = sets_of(ratings)
+    few = {user for user, rated in histories if len(rated) <= 4 and {"b00", "b01"} <= rated}
+    users = frame(touchy_spark, [(user,) for user in (*few, "nobody")], "user_id string")
+    matrix = RatingMatrix(frame(touchy_spark, ratings, RATING_COLUMNS))
+    reachable = matrix.within_reach(users, minimum)
+    assert (reachable.ratings.count() < matrix.around(users).ratings.count()) == (minimum > 1)
+
+    found = user_similarity(reachable, NeighborRule(minimum, -1.0), users)
+    overlaps = [(u, v, len(a & b)) for (u, a), (v, b) in combinations(histories, 2) if few & {u, v}]
+    expected = [pair for pair in overlaps if pair[2] >= minimum]
+    assert expected
+    assert rows_of(found, "user_id_1", "user_id_2", "common_rated_items") == expected
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 1.0])
 def test_business_pairs_at_other_thresholds(touchy_spark, threshold):
     rng, names = random.Random(3), [f"c{number}" for number in range(60)]

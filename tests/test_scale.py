@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tastemesh import DerivedDataset, configure, settings
 from tastemesh.operators.business_similarity import business_links, nearest_neighbors
 from tastemesh.operators.co_raters import count_co_raters
-from tastemesh.operators.joins import lookup_table, tiled_join
+from tastemesh.operators.joins import lookup_table, lookup_table_if_any, tiled_join
 from tastemesh.operators.ranking import take_leading, top_k
+from tastemesh.operators.user_similarity import user_similarity
 from tastemesh.plans.serve import recommend
-from tastemesh.session import shared_folder
+from tastemesh.session import materialize, materialize_in_loop, measured, shared_folder
 from tests.support import frame, rows_of
 
 BUSINESSES = 30_000
@@ -50,6 +51,21 @@ def test_a_lookup_beyond_the_limit_is_shuffled_and_its_hot_key_split(session, ca
     assert "SortMergeJoin(skew=true)" in plan()
 
 
+@pytest.mark.parametrize("keep", [materialize, materialize_in_loop])
+def test_a_table_is_measured_while_it_is_written(spark, keep):
+    numbers = spark.range(100, numPartitions=7).distinct()
+    table, count, highest = measured(numbers.orderBy("id"), F.count("*"), F.max("id"), keep=keep)
+    assert (table.count(), count, highest) == (100, 100, 99)
+    for nothing in (numbers.limit(0), numbers.join(numbers.where("id < 0"), "id")):
+        table, count, highest = measured(nothing, F.count("*"), F.max("id"), keep=keep)
+        assert (table.count(), count, highest) == (0, 0, None)
+
+
+def test_a_row_of_nulls_is_no_empty_lookup(spark):
+    assert lookup_table_if_any(frame(spark, [], "key string")) is None
+    assert rows_of(lookup_table_if_any(frame(spark, [(None,)], "key string"))) == [(None,)]
+
+
 def test_a_tiled_join_spreads_one_key_over_the_tasks(session):
     session.conf.set(settings.TILE_ROWS.key, 50)
     session.conf.set("spark.sql.shuffle.partitions", 16)
@@ -123,6 +139,13 @@ def test_co_raters_of_a_business_that_everyone_rated(spark, lopsided):
     assert rows_of(counts.groupBy("co_raters").count()) == [(BUSINESSES - 1, BUSINESSES)]
 
 
+def test_a_refresh_leaves_out_those_who_share_only_a_busy_business(spark, lopsided):
+    writers = lookup_table(frame(spark, [("7",)], "user_id string"))
+    reachable = lopsided.matrix.within_reach(writers, min_common=3)
+    assert set(rows_of(reachable.ratings, "user_id")) <= {("0",), ("6",), ("7",), ("8",)}
+    assert rows_of(user_similarity(reachable, touching=writers)) == [("0", "7", 1.0, 3)]
+
+
 def test_nearest_among_equal_businesses(lopsided):
     assert nearest_neighbors(business_links(lopsided.memberships), 2).count() == 2 * (BUSINESSES + 1)
 

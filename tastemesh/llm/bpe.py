@@ -66,10 +66,11 @@ class Vocabulary:
         )
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The merge rank of each pair of symbols."""
-        keys = left.astype(np.int64) << 32 | right
+        """The merge rank of each pair of symbols. Each distinct pair is searched for once."""
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         places = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], _NO_MERGE)
+        return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], _NO_MERGE).take(pairs.indices)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

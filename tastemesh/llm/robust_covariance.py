@@ -7,7 +7,7 @@ shells are added up from the inside until the share is reached. No group is ever
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,17 @@ _GRID = 0.25
 _REWEIGHTING_SHARE = 0.975
 _SETTLED_LOG_DETERMINANT = 0.01
 
+# Gauss-Jordan elimination in place. A covariance needs no row swaps, and the pivots multiply to its determinant.
+_INVERTED_COVARIANCE = """aggregate(
+    sequence(0, size(covariance) - 1),
+    named_struct('log_det', 0D, 'cells', covariance),
+    (m, k) -> named_struct(
+        'log_det', m.log_det + ln(m.cells[k][k]),
+        'cells', transform(m.cells, (line, i) -> transform(line, (cell, j) -> CASE
+            WHEN i = k THEN if(j = k, 1D, cell) / m.cells[k][k]
+            WHEN j = k THEN -cell / m.cells[k][k]
+            ELSE cell - line[k] * m.cells[k][j] / m.cells[k][k] END))))"""
+
 
 class RobustCovariance:
     """Fits and applies one estimate per `group` of points.
@@ -38,20 +49,20 @@ class RobustCovariance:
         self._cells = list(combinations_with_replacement(self._axes, 2))
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Per group, `mean_<i>` and the inverse covariance `precision_<i>_<j>`, marked for broadcast if small.
+        """Per group, the `mean`, the inverse covariance `precision` and `log_det`, marked for broadcast if small.
 
         Steps run from two starts until no determinant falls any further. The better result is then estimated once
         more from all points that it does not find suspicious.
         """
-        models, improving = lookup_table(self._starts(points)), True
         inside = "sum(n) OVER (PARTITION BY group, start ORDER BY shell) - n"
         wanted = f"{self._support}D * sum(n) OVER (PARTITION BY group, start)"
         innermost = f"least(1, ({wanted} - ({inside})) / n)"
+        gained = F.count_if(F.col("log_det") < F.col("lowest_before") - _SETTLED_LOG_DETERMINANT)
+        models, improving = lookup_table(self._starts(points)), True
         while improving:
             stepped = self._estimate(points, models, innermost, self._support)
-            gained = F.count_if(F.col("log_det") < F.col("previous_log_det") - _SETTLED_LOG_DETERMINANT)
             stepped, size, improving = measured(stepped, size_in_bytes(stepped), gained)
-            models = broadcast_if_small(stepped.withColumn("log_det", F.least("log_det", "previous_log_det")), size)
+            models = broadcast_if_small(stepped, size)
 
         ranked = stepped.selectExpr("*", "row_number() OVER (PARTITION BY group ORDER BY log_det, start) AS place")
         cutoff = chi_square_quantile(_REWEIGHTING_SHARE, len(self._axes))
@@ -61,26 +72,37 @@ class RobustCovariance:
 
     def squared_distance(self) -> str:
         """SQL for the squared Mahalanobis distance of a point that is joined to its group's estimate."""
-        offsets = [f"({feature} - mean_{axis})" for axis, feature in enumerate(self._features)]
-        terms = [f"{1 + (i != j)} * precision_{i}_{j} * {offsets[i]} * {offsets[j]}" for i, j in self._cells]
+        offsets = [f"({feature} - mean[{axis}])" for axis, feature in enumerate(self._features)]
+        terms = [f"{1 + (i != j)}D * precision[{i}][{j}] * {offsets[i]} * {offsets[j]}" for i, j in self._cells]
         return f"abs({' + '.join(terms)})"
 
     def _shell(self, squared_distance: str) -> str:
         return f"floor({_SHELLS_PER_LOG_UNIT} * log1p({squared_distance}))"
 
+    def _vector(self, element: Callable[[int], str]) -> str:
+        return f"array({', '.join(map(element, self._axes))})"
+
+    def _matrix(self, cell: Callable[[int, int], str]) -> str:
+        return self._vector(lambda i: self._vector(lambda j: cell(min(i, j), max(i, j))))
+
     def _starts(self, points: DataFrame) -> DataFrame:
         """Two balls around each group's median: one scaled by the least spreads, one also by the quartile ranges."""
-        quartiles = [
-            F.expr(f"percentile(rint({feature} / {step}D) * {step}D, array(0.25, 0.5, 0.75)) AS q_{axis}")
-            for axis, (feature, step) in enumerate(zip(self._features, (_GRID * spread for spread in self._spreads)))
-        ]
-        variances = [f"{spread**2}D + start * pow(q_{i}[2] - q_{i}[0], 2)" for i, spread in enumerate(self._spreads)]
-        return points.groupBy("group").agg(*quartiles).selectExpr("*", "explode(array(0, 1)) AS start").selectExpr(
+
+        def quartiles(axis: int) -> str:
+            step = _GRID * self._spreads[axis]
+            return f"percentile(rint({self._features[axis]} / {step}D) * {step}D, array(0.25, 0.5, 0.75))"
+
+        def precision(i: int, j: int) -> str:
+            return f"1 / ({self._spreads[i] ** 2}D + start * pow(q[{i}][2] - q[{i}][0], 2))" if i == j else "0D"
+
+        groups = points.groupBy("group").agg(F.expr(self._vector(quartiles)).alias("q"))
+        return groups.selectExpr("*", "explode(array(0, 1)) AS start").selectExpr(
             "group",
             "start",
+            "double('inf') AS lowest_before",
             "double('inf') AS log_det",
-            *(f"q_{axis}[1] AS mean_{axis}" for axis in self._axes),
-            *(f"{int(i == j)} / ({variances[i]}) AS precision_{i}_{j}" for i, j in self._cells),
+            f"{self._vector('q[{}][1]'.format)} AS mean",
+            f"{self._matrix(precision)} AS precision",
         )
 
     def _estimate(self, points: DataFrame, models: DataFrame, weight: str, share: float) -> DataFrame:
@@ -90,44 +112,23 @@ class RobustCovariance:
         """
         moments = {"n": "1"} | {f"sum_{axis}": feature for axis, feature in enumerate(self._features)}
         moments |= {f"sum_{i}_{j}": f"{self._features[i]} * {self._features[j]}" for i, j in self._cells}
-        shell = F.expr(self._shell(self.squared_distance())).alias("shell")
-        shells = points.join(models, "group").groupBy("group", "start", "log_det", shell)
+        model = ["group", "start", "lowest_before"]
+        placed = points.join(models, "group").withColumn("lowest_before", F.least("lowest_before", "log_det"))
+        shells = placed.groupBy(*model, F.expr(self._shell(self.squared_distance())).alias("shell"))
         shells = shells.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
-        chosen = shells.withColumn("weight", F.expr(weight)).where("weight > 0").groupBy("group", "start", "log_det")
-        totals = chosen.agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in moments))
-
-        degrees = len(self._axes)
-        factor = share / _chi_square_cdf(chi_square_quantile(share, degrees), degrees + 2)
-        covariance = {
-            (i, j): f"{factor}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {(i == j) * self._spreads[i] ** 2}D"
-            for i, j in self._cells
-        }
-        estimates = totals.selectExpr(
-            "group",
-            "start",
-            "log_det AS previous_log_det",
-            "0D AS log_det",
-            *(f"sum_{axis} / n AS mean_{axis}" for axis in self._axes),
-            *(f"{cell} AS cell_{i}_{j}" for (i, j), cell in covariance.items()),
-        )
-        return self._inverted(estimates)
+        chosen = shells.withColumn("weight", F.expr(weight)).where("weight > 0")
+        totals = chosen.groupBy(*model).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in moments))
 
-    def _inverted(self, estimates: DataFrame) -> DataFrame:
-        """Sweep the `cell_<i>_<j>` matrix on each axis: minus its inverse remains; the pivots give its determinant."""
+        factor = share / _chi_square_cdf(chi_square_quantile(share, len(self._axes)), len(self._axes) + 2)
 
-        def cell(i: int, j: int) -> str:
-            return f"cell_{min(i, j)}_{max(i, j)}"
+        def covariance(i: int, j: int) -> str:
+            return f"{factor}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {(i == j) * self._spreads[i] ** 2}D"
 
-        def swept(i: int, j: int, axis: int) -> str:
-            if axis not in (i, j):
-                return f"{cell(i, j)} - {cell(i, axis)} * {cell(axis, j)} / {cell(axis, axis)}"
-            return f"{-1 if i == j else cell(i, j)} / {cell(axis, axis)}"
-
-        kept = ["group", "start", "previous_log_det", *(f"mean_{axis}" for axis in self._axes)]
-        for axis in self._axes:
-            cells = [f"{swept(i, j, axis)} AS {cell(i, j)}" for i, j in self._cells]
-            estimates = estimates.selectExpr(*kept, f"log_det + ln({cell(axis, axis)}) AS log_det", *cells)
-        return estimates.selectExpr(*kept, "log_det", *(f"-{cell(i, j)} AS precision_{i}_{j}" for i, j in self._cells))
+        estimates = totals.selectExpr(
+            *model, f"{self._vector('sum_{} / n'.format)} AS mean", f"{self._matrix(covariance)} AS covariance"
+        )
+        inverted = estimates.withColumn("inverse", F.expr(_INVERTED_COVARIANCE))
+        return inverted.selectExpr(*model, "inverse.log_det", "mean", "inverse.cells AS precision")
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:

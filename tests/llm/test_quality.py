@@ -70,10 +70,9 @@ def test_estimates_ignore_a_third_of_outliers(spark):
     assert len(models) == 2
     for model in models:
         mean, covariance = truths[model["group"]]
-        precision = [[model[f"precision_{min(i, j)}_{max(i, j)}"] for j in range(3)] for i in range(3)]
-        assert [model[f"mean_{axis}"] for axis in range(3)] == pytest.approx(mean, abs=0.1)
-        assert np.linalg.inv(precision) == pytest.approx(np.array(covariance), rel=0.15, abs=0.1)
-        assert model["log_det"] == pytest.approx(-np.linalg.slogdet(precision).logabsdet)
+        assert model["mean"] == pytest.approx(mean, abs=0.1)
+        assert np.linalg.inv(model["precision"]) == pytest.approx(np.array(covariance), rel=0.15, abs=0.1)
+        assert model["log_det"] == pytest.approx(-np.linalg.slogdet(model["precision"]).logabsdet)
 
 
 @pytest.mark.parametrize(("share", "degrees", "tabulated"), [(0.95, 1, 3.841), (0.5, 6, 5.348), (0.999, 6, 22.458)])

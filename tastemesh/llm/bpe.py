@@ -77,10 +77,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id, token_ids` for every row, without a shuffle.
 
     No special tokens are added, but one that is spelled out in a text gets its id. A null or empty text has no
-    tokens. Ids are only passed on, so they may be null or repeated.
+    tokens, and bytes that are not UTF-8 count as U+FFFD. Ids are only passed on, so they may be null or repeated.
     """
-    encoder = partial(_encode_batches, vocabulary=vocabulary)
-    return documents.select(id_column(), "text").mapInArrow(encoder, "doc_id long, token_ids array<int>")
+    texts = documents.select(id_column(), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(partial(_encode_batches, vocabulary=vocabulary), "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

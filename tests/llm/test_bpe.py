@@ -28,7 +28,8 @@ def library(vocabulary_file) -> Tokenizer:
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library):
     rng = random.Random(8)
-    pieces = [*" \n\t\r\x0b\x1c\x85\xa0\u3000\0'''stmdrevlS1²٣.!é日😀\u0301", "  ", "'ll", "'re", "<|endoftext|>", "<|"]
+    characters = " \n\t\r\x0b\x1c\x85\xa0\u3000\0'''stmdrevlS1²٣.!é日😀\u0301"
+    pieces = [*characters, "  ", "'ll", "'re", "<|endoftext|>", "<|"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(6000)]
     planes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     texts += ["".join(f" a{chr(code)}'s1{chr(code)}" for code in planes[start::400]) for start in range(0, 400, 3)]
@@ -54,7 +55,8 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_encode(spark, vocabulary, rows):
-    assert rows_of(bpe.decode(bpe.encode(texts_frame(spark, rows), vocabulary), vocabulary)) == [(1, [], "")] * len(rows)
+    encoded = bpe.encode(texts_frame(spark, rows), vocabulary)
+    assert rows_of(bpe.decode(encoded, vocabulary)) == [(1, [], "")] * len(rows)
 
 
 def test_other_kinds_of_vocabulary_are_refused(vocabulary_file):

@@ -42,7 +42,8 @@ def test_any_text_and_role_is_read_back_and_no_mark_survives_in_it(spark):
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[TEXT]</s>"]
     rows = [(number // 4, number % 4, rng.choice(roles), text) for number, text in enumerate(texts)]
     formatted = format_conversations(turns_frame(spark, rng.sample(rows, len(rows))))
-    found = formatted.select("conv_id", "segments", read_turns(F.col("text")), text_under_loss(F.col("segments"))).collect()
+    read_back = read_turns(F.col("text")), text_under_loss(F.col("segments"))
+    found = formatted.select("conv_id", "segments", *read_back).collect()
     assert len(found) == 300
     for conv_id, segments, turns, learned in found:
         said = [(role or "", text or "") for _, _, role, text in rows[4 * conv_id : 4 * conv_id + 4]]

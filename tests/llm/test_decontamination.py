@@ -27,8 +27,8 @@ def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
         texts.append(f"{prose(rng, rng.randint(0, 300))} {' '.join(parts[:cut])}\n{prose(rng, 30)}")
         texts.append(" ".join([*parts[:middle], prose(rng, 900), *parts[middle:]]))
     items += [items[1], (60, None), (61, " "), (62, "too short"), (None, "one two three four five six")]
-    rows = [*enumerate([*texts, None, "", "TOO  short", "much too short"]), (None, "One two three four five"), (21, "x")]
-    rows.append(rows[20])
+    rows = list(enumerate([*texts, None, "", "TOO  short", "much too short"]))
+    rows += [rows[20], (21, "x"), (None, "One two three four five")]
 
     documents = with_clashing_columns(texts_frame(spark, rows), "leaks", "item_id")
     found = flag_contaminated(documents, frame(spark, items, ITEM_COLUMNS), LeakRule(index_bytes=index_bytes)).collect()
@@ -37,7 +37,9 @@ def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
     assert 50 < sum(bool(row.leaks) for row in found) < 100
 
 
-@pytest.mark.parametrize(("items", "survivors"), [([(1, "a b c d e")], [None, "clean"]), ([], [None, "- a b c d e", "clean"])])
+@pytest.mark.parametrize(
+    ("items", "survivors"), [([(1, "a b c d e")], [None, "clean"]), ([], [None, "- a b c d e", "clean"])]
+)
 def test_dropping_judges_each_row_by_its_own_text(spark, items, survivors):
     documents = texts_frame(spark, [(1, "- a b c d e"), (1, "clean"), (None, None)])
     kept = drop_contaminated(documents, frame(spark, items, ITEM_COLUMNS))

@@ -38,7 +38,8 @@ def rows() -> list[tuple]:
     texts += [None, None, "", " \t\n", "one", "ONE\x0b", "É", "é", "a b", "a\xa0b", "a b c d e", "a a a a a a a", "a\0"]
     rng.shuffle(texts)
     listed = list(enumerate(texts, start=-3))
-    return [*listed, listed[5], listed[5], (None, base), (None, None), (900, "x y"), (901, "x y"), (901, "z"), (902, "z")]
+    joined_by_an_id = [(900, "x y"), (901, "x y"), (901, "z"), (902, "z")]
+    return [*listed, listed[5], listed[5], (None, base), (None, None), *joined_by_an_id]
 
 
 @pytest.mark.parametrize("block_size", [2048, 7])

@@ -43,7 +43,8 @@ class TextbookTree:
         return result
 
     def score(self, text: str | None) -> float:
-        steps = (self.log_weighted(path[0], path, bit) - self.log_weighted(path[0]) for path, bit in self.decisions(text))
+        decisions = self.decisions(text)
+        steps = (self.log_weighted(path[0], path, bit) - self.log_weighted(path[0]) for path, bit in decisions)
         return sum(steps) / math.log(10)
 
 
@@ -72,9 +73,9 @@ def test_held_out_prose_is_cheaper_than_its_shuffled_characters(spark):
     rng = random.Random(6)
     text = prose(rng, 300)
     rows = [(1, prose(rng, 150_000)), (2, text), (3, "".join(rng.sample(text, len(text))))]
-    scored = rows_of(score_documents(texts_frame(spark, rows), F.col("doc_id") > 1), "doc_id", "n_tokens", "bits_per_byte")
-    assert scored[0][1] == 150_001
-    assert scored[1][2] < 2.5 < 5 < scored[2][2]
+    learned, natural, shuffled = sorted(score_documents(texts_frame(spark, rows), F.col("doc_id") > 1).collect())
+    assert learned.n_tokens == 150_001
+    assert natural.bits_per_byte < 2.5 < 5 < shuffled.bits_per_byte
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "a b")], [(0, 8.0)])])

@@ -31,15 +31,17 @@ def files_frame(spark, rows):
 
 def test_base_spans_equal_a_plain_scan(spark):
     rng = random.Random(11)
-    pieces = ["token", "API_KEY", "secret", "to\u212aen", " ", "=", ":", '"', "😀", "\n", "AKIA", "Q7ZX4KW", "9f3c07be", "q"]
-    texts = ["".join(rng.choices(pieces, [3, 1, 2, 1, 1, 4, 2, 1, 1, 1, 2, 4, 6, 1], k=30)) for _ in range(400)]
-    texts += [None, "", "token=secret: q7zx4kw9f3c07be", " é ".join(f"{rng.getrandbits(80):020x}" for _ in range(20_000))]
+    pieces = {"token": 3, "API_KEY": 1, "secret": 2, "to\u212aen": 1, " ": 1, "=": 4, ":": 2, '"': 1}
+    pieces |= {"😀": 1, "\n": 1, "AKIA": 2, "Q7ZX4KW": 4, "9f3c07be": 6, "q": 1}
+    texts = ["".join(rng.choices(list(pieces), pieces.values(), k=30)) for _ in range(400)]
+    many_hashes = " é ".join(f"{rng.getrandbits(80):020x}" for _ in range(20_000))
+    texts += [None, "", "token=secret: q7zx4kw9f3c07be", many_hashes]
     rows = [(number, text, "org", "repo") for number, text in enumerate(texts)]
     rows += [rows[0], (1, texts[2], None, None), (None, texts[3], "other", None)]
     found = find_secrets(files_frame(spark, rows), "org", "repo").select("doc_id", "secrets").collect()
     kinds = [kind for kind, _, _ in BASE_PATTERNS]
-    spans = Counter((doc_id, tuple((s.kind, s.start, s.end) for s in secrets if s.kind in kinds)) for doc_id, secrets in found)
-    assert spans == Counter((doc_id, base_spans(text)) for doc_id, text, _, _ in rows)
+    spans = ((row.doc_id, tuple((s.kind, s.start, s.end) for s in row.secrets if s.kind in kinds)) for row in found)
+    assert Counter(spans) == Counter((doc_id, base_spans(text)) for doc_id, text, _, _ in rows)
 
 
 def test_ownership_decides_verdicts_added_spans_and_masks(spark):
@@ -54,8 +56,8 @@ def test_ownership_decides_verdicts_added_spans_and_masks(spark):
         (34, None, "one", "repo"),
     ]
     documents = files_frame(spark, rows)
-    found = dict(find_secrets(documents, "org", "repo").select("doc_id", "secrets").collect())
-    verdicts = {doc_id: [(s.kind, s.verdict, s.owners, s.repositories) for s in spans] for doc_id, spans in found.items()}
+    found = find_secrets(documents, "org", "repo").collect()
+    verdicts = {row.doc_id: [(s.kind, s.verdict, s.owners, s.repositories) for s in row.secrets] for row in found}
     assert verdicts[0] == [("assign", "example", 5, 10)]
     assert verdicts[10] == [("assign", "live", 1, 12)]
     assert verdicts[30] == verdicts[31] == [("opaque", "shared", 2, 2)]

@@ -37,7 +37,8 @@ def replayed(changes: list[tuple], url: str, at: int) -> tuple[bool, str | None]
     covering = []
     for (_, pattern), (action, ends) in lists.items():
         domain, *prefix = pattern.split("/")
-        if action != "remove" and at < (ends or NEVER) and f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix:
+        covers = f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix
+        if covers and action != "remove" and at < (ends or NEVER):
             covering.append((domain.count("."), len(prefix), action == "allow", pattern))
     *_, allows, pattern = max(covering, default=(True, None))
     return not allows, pattern
@@ -48,10 +49,8 @@ def test_verdicts_equal_a_replay_of_the_log_for_any_period(spark, days):
     rng = random.Random(12)
     hosts = ["a.test", "b.a.test", "ba.test", "c.b.a.test"]
     urls = [host + path for host in hosts for path in ("", "/x", "/xy", "/x/y")]
-    changes = [
-        (rng.choice(["ads", None]), rng.choice(urls), rng.choice(ACTIONS), rng.randint(-9, 70), rng.choice([None, 20, 55]))
-        for _ in range(150)
-    ]
+    fields = ["ads", None], urls, ACTIONS, range(-9, 71), [None, 20, 55]
+    changes = [tuple(map(rng.choice, fields)) for _ in range(150)]
     captures = [(url, at) for url in urls for at in range(-12, 80)] + [(urls[0], 30)] * 50
     judged = judge_captures(captures_frame(spark, captures), changes_frame(spark, changes * 2), timedelta(days=days))
     found = rows_of(judged, "url", F.unix_date(F.to_date("fetched_at")), "blocked", "pattern", "entry")
@@ -61,7 +60,8 @@ def test_verdicts_equal_a_replay_of_the_log_for_any_period(spark, days):
 def test_intervals_end_at_the_next_change_or_at_expiry(spark):
     steps = [("block", 1, None), ("remove", 50, None), ("block", 60, 70), ("block", 90, None), ("allow", 90, None)]
     changes = [("ads", "HTTP://A.test./x/", *step) for step in steps]
-    changes += [("ads", None, "block", 1, None), ("ads", "a.test/x", None, 2, None), ("ads", "a.test/x", "allow", None, 3)]
+    incomplete = [(None, "block", 1, None), ("a.test/x", None, 2, None), ("a.test/x", "allow", None, 3)]
+    changes += [("ads", *change) for change in incomplete]
     bounds = [F.unix_date(F.to_date(name)) for name in ("valid_from", "valid_to")]
     assert rows_of(validity_intervals(changes_frame(spark, changes)), *bounds, "pattern", "action") == [
         (1, 50, "a.test/x", "block"),

@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,31 +14,32 @@ from tastemesh import schemas
 from tastemesh.dataset import StoredDataset
 from tastemesh.operators.business_similarity import MIN_JACCARD
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule
-from tastemesh.plans import chain, experiment, export, load, serve, similarity, subsets
+from tastemesh.plans import chain, delivery, experiment, export, load, serve, similarity, subsets
 from tastemesh.queries import find_query
+from tastemesh.recommend.popular_as_of import FALLBACKS
 from tastemesh.session import build_session
 from tastemesh.sources.files import RefusedInput, refuse_unless
 from tastemesh.sources.metadata_json import MetadataFiles
 from tastemesh.sources.ratings_csv import RatingFiles
 from tastemesh.sources.store import Store
-from tastemesh.sources.tables import stream_folder
+from tastemesh.sources.tables import stream_file_names, stream_folder
 from tastemesh.streaming import requests, writes
-from tastemesh.streaming.job import StreamJob
+from tastemesh.streaming.job import StreamJob, from_rating_files
+from tastemesh.streaming.mixed import MixedStream
 
 _ROWS_SHOWN = 50
 
 _STREAM_SCHEMAS = {"writes": schemas.RATING_WRITES, "records": schemas.BUSINESS_RECORDS, "requests": schemas.REQUESTS}
 
-# Each streaming job, and the options that name its input folders.
+# Each streaming job, and the option that names its input folder.
 _STREAMS = {
-    "ratings": (writes.upsert_ratings, ["writes"]),
-    "businesses": (writes.upsert_businesses, ["records"]),
-    "user-similarity": (writes.maintain_user_similarity, ["writes"]),
-    "business-similarity": (writes.maintain_business_similarity, ["records"]),
-    "popular": (writes.maintain_popular_lists, ["writes"]),
-    "recommend": (writes.refresh_and_recommend, ["writes"]),
-    "serve": (requests.serve, ["requests"]),
-    "mixed": (requests.serve_while_writing, ["requests", "writes"]),
+    "ratings": (writes.upsert_ratings, "writes"),
+    "businesses": (writes.upsert_businesses, "records"),
+    "user-similarity": (writes.maintain_user_similarity, "writes"),
+    "business-similarity": (writes.maintain_business_similarity, "records"),
+    "popular": (writes.maintain_popular_lists, "writes"),
+    "recommend": (writes.refresh_and_recommend, "writes"),
+    "serve": (requests.serve, "requests"),
 }
 
 
@@ -54,8 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check ratings and metadata files, and fail if a strict load would."""
-    readers = [(RatingFiles, args.ratings), (MetadataFiles, args.metadata)]
-    reports = [reader.read(spark, path).report() for reader, path in readers if path]
+    reports = [RatingFiles.read(spark, args.ratings, args.multiline).report()] if args.ratings else []
+    reports += [MetadataFiles.read(spark, args.metadata).report()] if args.metadata else []
     for report in reports:
         _emit(report.orderBy("accepted", "file_name"))
     for report in reports:
@@ -65,7 +68,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _subsets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut random subsets of businesses, with their ratings and metadata, out of a dump."""
     store = Store(spark, args.output)
-    subsets.cut_files(store, args.ratings, args.metadata, args.sizes, args.seed)
+    subsets.cut_files(store, args.ratings, args.metadata, args.sizes, args.seed, args.multiline)
     _emit(store.read("counts").orderBy("subset_size"))
     for size in args.sizes:
         print(store.folder(f"ratings_{size}"), store.folder(f"businesses_{size}"))
@@ -74,7 +77,7 @@ def _subsets(spark: SparkSession, args: argparse.Namespace) -> None:
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write new ratings for random pairs of a known user and business that have none yet."""
     store = Store(spark, args.output)
-    export.generate_ratings(store, *_dump(spark, args), args.size, args.seed)
+    export.generate_ratings(store, *_dump(store, args), args.size, args.seed)
     print(store.folder("generated_ratings_csv"))
 
 
@@ -82,7 +85,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clear a dataset, create its tables, load files into it, or any of these together."""
     store = Store(spark, args.dataset)
     if args.load:
-        options = load.LoadOptions(args.clear, args.strict, args.multiline, args.max_entries, args.weighting)
+        options = load.LoadOptions(args.clear, args.strict, args.multiline, args.weighting)
         load.load_files(store, *_required(args, "ratings", "metadata"), options)
     elif args.clear or args.schema:
         load.reset_dataset(store, args.clear, args.schema)
@@ -90,6 +93,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         raise RefusedInput("nothing to do: give --clear, --schema or --load")
 
 
+def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a ratings CSV file or folder into a dataset, and refresh the similarity of its users."""
+    load.apply_ratings(Store(spark, args.dataset), args.ratings, args.multiline)
+
+
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a dataset's ratings in hash buckets, so that small batches and requests read only part of them."""
+    store = Store(spark, args.dataset)
+    delivery.cluster_ratings(store, args.buckets)
+    store.publish()
+
+
 def _similarity(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the similarity tables of a dataset."""
     store = Store(spark, args.dataset)
@@ -119,28 +134,39 @@ def _precompute(spark: SparkSession, args: argparse.Namespace) -> None:
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load files, build similarity and answer requests, resuming where an earlier run stopped."""
     paths = args.ratings, args.metadata, args.requests
-    answers = chain.run_chain(Store(spark, args.dataset), *paths, args.method, _rule(args), args.min_jaccard)
+    options = args.method, _rule(args), args.min_jaccard, args.multiline
+    answers = chain.run_chain(Store(spark, args.dataset), *paths, *options)
     _emit(answers.orderBy("request_id", "rank"))
 
 
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a dataset per subset size and compare the recommenders' reach on them."""
-    asked = spark.read.parquet(args.requests)
-    _emit(experiment.run_experiment(*_dump(spark, args), asked, args.output, args.sizes, seed=args.seed))
+    asked, inputs = spark.read.parquet(args.requests), Store(spark, f"{args.output}/inputs")
+    dump = _dump(inputs, args)
+    inputs.publish()
+    _emit(experiment.run_experiment(*dump, asked, args.output, args.sizes, seed=args.seed))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on folders in which Parquet files arrive."""
-    start, inputs = _STREAMS[args.job]
-    streams = [
-        stream_folder(spark, folder, _STREAM_SCHEMAS[name], args.files_per_batch)
-        for name, folder in zip(inputs, _required(args, *inputs), strict=True)
-    ]
-    job = StreamJob(args.dataset, args.checkpoint, args.delivery, args.trigger_seconds, args.rows_per_batch)
-    if start is requests.serve and args.answers:
-        start(replace(job, root=args.answers), *streams, dataset_root=args.dataset).awaitTermination()
+    """Run a streaming job on a folder in which Parquet files, or ratings CSV files, arrive."""
+    (start, option), job = _STREAMS[args.job], _stream_job(args)
+    if option == "writes" and args.writes_csv:
+        files = stream_file_names(spark, args.writes_csv, args.files_per_batch)
+        query = start(replace(job, unpack=partial(from_rating_files, multiline=args.multiline)), files)
+    elif option == "requests" and args.answers:
+        query = start(replace(job, root=args.answers), _arriving(spark, args, option), dataset_root=args.dataset)
     else:
-        start(job, *streams).awaitTermination()
+        query = start(job, _arriving(spark, args, option))
+    query.awaitTermination()
+
+
+def _mixed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a stream of requests, each as of its own time, while a stream of writes is applied."""
+    patience = None if args.patience_seconds is None else timedelta(seconds=args.patience_seconds)
+    mixed = MixedStream(_stream_job(args), args.fallback, patience=patience)
+    mixed.start(_arriving(spark, args, "requests"), _arriving(spark, args, "writes")).awaitTermination()
+    if not args.more_to_come:
+        mixed.finish(spark)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,8 +185,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(find_query(args.name)(spark, args.data_dir), args.output)
 
 
-def _dump(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    return load.read_metadata(spark, args.metadata), RatingFiles.read(spark, args.ratings).checked().rows()
+def _dump(store: Store, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return load.read_metadata(store.spark, args.metadata), subsets.readable_ratings(store, args.ratings, args.multiline)
+
+
+def _stream_job(args: argparse.Namespace) -> StreamJob:
+    return StreamJob(args.dataset, args.checkpoint, args.delivery, args.trigger_seconds, args.rows_per_batch)
+
+
+def _arriving(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    return stream_folder(spark, *_required(args, option), _STREAM_SCHEMAS[option], args.files_per_batch)
 
 
 def _rule(args: argparse.Namespace) -> NeighborRule:
@@ -189,6 +223,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for path in (*required, *optional):
             sub.add_argument(f"--{path}", required=path in required, metavar="PATH")
+        if {"ratings", "writes-csv"} & {*required, *optional}:
+            sub.add_argument("--multiline", action="store_true", help="ratings files have line breaks inside quotes")
+        return sub
+
+    def with_stream_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--delivery", default="stream", help="name of the source within which seq orders the rows")
+        sub.add_argument("--trigger-seconds", type=int, help="keep running; without it, stop at the end of the input")
+        sub.add_argument("--files-per-batch", type=int)
+        sub.add_argument("--rows-per-batch", type=int, help="refresh and publish after so many rows")
         return sub
 
     def with_thresholds(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -213,10 +256,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--schema", action="store_true", help="create missing tables; --load does so too")
     sub.add_argument("--load", action="store_true", help="load --ratings and --metadata")
     sub.add_argument("--strict", action="store_true", help="fail on a bad line or an unknown business")
-    sub.add_argument("--multiline", action="store_true", help="ratings files have line breaks inside quotes")
-    sub.add_argument("--max-entries", type=int, help="load only the first records of each input")
     sub.add_argument("--weighting", choices=["fractional", "unit"], default="fractional", help="category weights")
 
+    command(_apply, "dataset", "ratings")
+    command(_cluster, "dataset").add_argument("--buckets", type=int, required=True, help="about one per 256 MB")
     with_thresholds(command(_similarity, "dataset")).add_argument("--only", choices=["users", "businesses"])
 
     sub = command(_recommend, "dataset", optional=["requests", "output"])
@@ -234,13 +277,14 @@ def _parser() -> argparse.ArgumentParser:
 
     with_sizes(command(_experiment, "ratings", "metadata", "requests", "output"))
 
-    sub = command(_stream, "dataset", "checkpoint", optional=list(_STREAM_SCHEMAS))
+    sub = with_stream_options(command(_stream, "dataset", "checkpoint", optional=[*_STREAM_SCHEMAS, "writes-csv"]))
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--answers", metavar="PATH", help="for serve: keep the answers in a store of their own")
-    sub.add_argument("--delivery", default="stream", help="name of the source within which seq orders the rows")
-    sub.add_argument("--trigger-seconds", type=int, help="keep running; without it, stop at the end of the input")
-    sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--rows-per-batch", type=int, help="refresh and publish after so many rows")
+
+    sub = with_stream_options(command(_mixed, "dataset", "checkpoint", "requests", "writes"))
+    sub.add_argument("--fallback", choices=FALLBACKS, default="listed")
+    sub.add_argument("--patience-seconds", type=int, help="how far one stream may get ahead before it stops waiting")
+    sub.add_argument("--more-to-come", action="store_true", help="leave the last requests waiting for later writes")
 
     command(_show, "dataset", optional=["output"]).add_argument("table")
     command(_unused, "dataset")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from tastemesh.operators import prepare, profile
 from tastemesh.operators.business_similarity import MIN_JACCARD, BusinessLinks, business_links
-from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.matrix import RatingMatrix, SampledMatrix
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, user_similarity
-from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
+from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY, RATINGS_BY_BUSINESS
 from tastemesh.session import computed_once, materialize
 from tastemesh.sources.store import Store
 
@@ -18,12 +19,13 @@ class Dataset(ABC):
 
     businesses: `business_id, business_name, avg_rating, num_reviews, ...`
     memberships: `business_id, category`
-    ratings: `user_id, business_id, rating`
+    ratings: `user_id, business_id, rating`, which `matrix` holds too
     """
 
     businesses: DataFrame
     memberships: DataFrame
     ratings: DataFrame
+    matrix: RatingMatrix
     business_links: BusinessLinks
 
     @abstractmethod
@@ -86,24 +88,49 @@ class DerivedDataset(Dataset):
         return self.matrix.prolific_users
 
 
+class SampledDataset(DerivedDataset):
+    """Decides how to split its work from estimated counts instead of exact ones. See `SampledMatrix`."""
+
+    ONE_IN = 16
+
+    @computed_once
+    def matrix(self) -> RatingMatrix:
+        return SampledMatrix(self.ratings, prepare.business_ids(self._records), self.ONE_IN)
+
+
 class StoredDataset(Dataset):
-    """The tables of a store as they are when this object is made. A few requests scan them, but shuffle little."""
+    """The tables of a store as they are when this object is made. A few requests shuffle little of them."""
 
     def __init__(self, store: Store):
         self.businesses = store.read("businesses")
         self.memberships = store.read("business_categories").select(MEMBERSHIP_KEY)
-        self.ratings = store.read("ratings").select(*RATING_KEY, "rating")
+        self.matrix = stored_matrix(store)
         self.business_links = BusinessLinks.listed(store.read("business_similarity"))
         self._user_pairs = store.read("user_similarity").drop("last_updated")
         if "rating_totals" in store:
             self.rating_totals = store.read("rating_totals")
 
+    @property
+    def ratings(self) -> DataFrame:
+        return self.matrix.ratings
+
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
         return self._user_pairs
 
     def co_rated_part(self, users: DataFrame) -> RatingMatrix:
-        co_raters = prepare.distinct_users(RatingMatrix(self.ratings).around(users).ratings)
-        return RatingMatrix(materialize(prepare.restrict(self.ratings, co_raters)))
+        co_raters = prepare.distinct_users(self.matrix.around(users).ratings)
+        return RatingMatrix(materialize(self.matrix.matching(lookup_table(co_raters))))
 
     def prolific_among(self, histories: DataFrame) -> DataFrame | None:
         return RatingMatrix(histories).prolific_users
+
+
+def stored_matrix(store: Store) -> RatingMatrix:
+    """The store's present ratings. If they are clustered, lookups read only the buckets of their ids."""
+    version = store.snapshot()
+
+    def narrowed(ids: DataFrame) -> DataFrame:
+        by_business = ids.columns == ["business_id"] and RATINGS_BY_BUSINESS in version
+        return version.read(RATINGS_BY_BUSINESS if by_business else "ratings", near=ids)
+
+    return RatingMatrix(version.read("ratings"), narrowed)

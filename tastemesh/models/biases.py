@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table
-from tastemesh.session import concurrently, materialize_in_loop, measured
+from tastemesh.session import LoopVariable, concurrently, materialize_in_loop, measured
 from tastemesh.sources.store import Store
 
 _MAX_STEPS = 500
@@ -93,11 +93,12 @@ def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         F.lit(0.0).alias("offset"),
     )
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    state = materialize_in_loop(state.withColumn("direction", residual / diagonal))
+    latest_state, latest_echoes = LoopVariable(), LoopVariable()
+    state = latest_state(state.withColumn("direction", residual / diagonal))
 
     for _ in range(_MAX_STEPS):
         by_user = edges.join(state, "business").groupBy("user").agg(F.sum(direction * F.col("share")).alias("echo"))
-        echoes = edges.join(materialize_in_loop(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
+        echoes = edges.join(latest_echoes(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
         state = state.join(echoes, "business").withColumn("image", F.col("weight") * direction - F.col("echo"))
         state, error, progress, curvature, overlap, spread = measured(
             state.drop("echo"),
@@ -106,7 +107,7 @@ def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
             F.sum(direction * image),
             F.sum(residual * image / diagonal),
             F.sum(image * image / diagonal),
-            keep=materialize_in_loop,
+            keep=latest_state,
         )
         if error is None or error <= tolerance:
             return state.select("business", "offset")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import jaccard, rounded_jaccard
-from tastemesh.operators.joins import both_directions, flagged, lookup_table, once_per_pair, union_all
+from tastemesh.operators.joins import both_directions, flagged, lookup_table, once_per_pair, tiled_join, union_all
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import BUSINESS_PAIR
 from tastemesh.session import concurrently, materialize, measured
@@ -71,20 +71,6 @@ class BusinessLinks:
             return self
         return BusinessLinks.listed(materialize(self.spelled_out()))
 
-    def abridged(self, min_recall: float) -> "BusinessLinks":
-        """Leave out the blocks, unless they join equal category sets, if the listed pairs alone reach `min_recall`.
-
-        Block sizes are known without listing their pairs, so the recall is certain.
-        """
-        if self.blocks is None:
-            return self
-        equal_sets = F.col("similarity_score") == 1
-        listed = self.pairs.count()
-        if listed < min_recall * (listed + _pair_count(self.blocks.links.where(~equal_sets))):
-            return self
-        kept = self.blocks.links.where(equal_sets)
-        return BusinessLinks(self.pairs, None if kept.isEmpty() else Blocks(self.blocks.members, kept))
-
 
 def category_sets(memberships: DataFrame) -> DataFrame:
     """Each business's sorted `categories` and their `category_count`."""
@@ -93,26 +79,29 @@ def category_sets(memberships: DataFrame) -> DataFrame:
 
 
 def business_links(
-    memberships: DataFrame, min_similarity: float = MIN_JACCARD, touching: DataFrame | None = None
+    memberships: DataFrame,
+    min_similarity: float = MIN_JACCARD,
+    touching: DataFrame | None = None,
+    category_sizes: DataFrame | None = None,
 ) -> BusinessLinks:
     """The pairs of businesses with a Jaccard index of at least `min_similarity`.
 
-    `memberships` holds distinct pairs. With `touching` (distinct business ids), the listed pairs are only those
-    that contain one of these businesses.
+    With `touching` (distinct business ids), the listed pairs are only those that contain one of these businesses.
+    `category_sizes` (`category, count`) spares counting them; it only tells broad from narrow, so estimates will do.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1]; at 0, every business is similar to every other")
-    sizes = memberships.groupBy("category").agg(F.count("*").alias("breadth"))
-    broad = lookup_table(sizes.where(F.col("breadth") > BROAD_CATEGORY.of(memberships)))
+    sizes = memberships.groupBy("category").count() if category_sizes is None else category_sizes
+    broad = lookup_table(sizes.where(F.col("count") > BROAD_CATEGORY.of(memberships)).toDF("category", "breadth"))
     is_broad = F.isnotnull("breadth")
     profiles = (
         memberships.join(broad, "category", "left")
         .groupBy("business_id")
         .agg(
-            F.count("*").cast("int").alias("category_count"),
-            F.collect_list(F.when(~is_broad, F.col("category"))).alias("narrow"),
-            F.sort_array(F.collect_list(F.when(is_broad, F.struct("breadth", "category"))))["category"].alias("broad"),
+            F.collect_set(F.when(~is_broad, F.col("category"))).alias("narrow"),
+            F.sort_array(F.collect_set(F.when(is_broad, F.struct("breadth", "category"))))["category"].alias("broad"),
         )
+        .withColumn("category_count", F.size("narrow") + F.size("broad"))
         .withColumn("shape", F.sha2(F.to_json(F.struct("category_count", "broad")), 256).substr(1, 32))
     )
     profiles = materialize(flagged(profiles, touching, "in_focus"))
@@ -215,7 +204,7 @@ def _shape_links(profiles: DataFrame, min_similarity: float) -> DataFrame:
     """Similar shapes by prefix filtering (Bayardo, Ma and Srikant, WWW 2007), with both set sizes in the join key.
 
     Two sizes fix how many categories must be shared, so the broadest category is a key only where sharing it
-    alone is enough.
+    alone is enough. A key that many shapes have is cut into tiles.
     """
     with_broad = profiles.where(F.size("broad") > 0)
     shapes = materialize(with_broad.groupBy("shape", "category_count", "broad").agg(F.count("*").alias("members")))
@@ -228,8 +217,12 @@ def _shape_links(profiles: DataFrame, min_similarity: float) -> DataFrame:
         .withColumn("category", F.explode(F.slice("broad", 1, (F.size("broad") - required + 1).cast("int"))))
     )
     key = ["category", "category_count", "other_count"]
-    answers = signatures.select("shape", "category", other, own).toDF("neighbor_shape", *key)
-    candidates = signatures.hint("merge").join(answers, key).select("shape", "neighbor_shape").distinct()
+    signatures = signatures.select("shape", *key, F.sort_array(F.array(own, other)).alias("sizes"))
+    crowded = signatures.groupBy("category", "sizes").count().where(F.col("count") > TILE_ROWS.of(shapes))
+    signatures = signatures.join(lookup_table(crowded), ["category", "sizes"], "left").select("shape", *key, "count")
+    answers = signatures.select("shape", "category", other, own, "count").toDF(*signatures.columns)
+    met = tiled_join(signatures, answers, key, "shape", F.coalesce("count", F.lit(1)))
+    candidates = met.select("a.shape", F.col("b.shape").alias("neighbor_shape")).distinct()
     shared = F.size(F.array_intersect("a.broad", "b.broad"))
     return (
         candidates.join(shapes.alias("a"), "shape")

@@ -59,7 +59,9 @@ def co_raters(matrix: RatingMatrix, users: DataFrame) -> CoRaters:
         return businesses, large if giants is None else large.union(giants.join(seats, "user_id").select(_AUDIENCE))
 
     (audiences, large_audiences), chosen = concurrently(
-        users.sparkSession, bitmaps, lambda: materialize(_choose_crowds(_large_sources(visits, raters, giants)))
+        users.sparkSession,
+        bitmaps,
+        lambda: materialize(choose_crowds(_large_sources(visits, raters, giants), _SOURCES_PER_CROWD)),
     )
     covered = chosen.select("user_id", "crowd", F.inline("sources"))
     crowds, members = concurrently(
@@ -117,12 +119,12 @@ def _large_sources(visits: DataFrame, raters: DataFrame, giants: DataFrame | Non
     return busy.unionByName(met.distinct())
 
 
-def _choose_crowds(large_sources: DataFrame) -> DataFrame:
-    """`user_id, crowd, sources`: the longest run of a user's largest sources that is worth sharing.
+def choose_crowds(large_sources: DataFrame, most_sources: int) -> DataFrame:
+    """`user_id, crowd, sources`: the longest run of a user's largest `source, size` rows that is worth sharing.
 
     A crowd costs the sum of its sources once, and saves its last source once per user who has that crowd.
     """
-    largest = top_k(large_sources, ["user_id"], [F.desc("size"), F.desc("source")], _SOURCES_PER_CROWD)
+    largest = top_k(large_sources, ["user_id"], [F.desc("size"), F.desc("source")], most_sources)
     runs = materialize(
         largest.groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("size", "source")), asc=False).alias("sources"))
@@ -133,7 +135,8 @@ def _choose_crowds(large_sources: DataFrame) -> DataFrame:
     cost = F.aggregate("sources.size", F.lit(0.0), lambda total, size: total + size)
     saving = F.col("count") * F.element_at("sources.size", -1)
     worthwhile = runs.groupBy("crowd", "sources").count().where(saving >= cost).select("crowd")
-    return top_k(runs.join(worthwhile, "crowd"), ["user_id"], [F.desc("length")], 1)
+    longest = top_k(runs.join(worthwhile, "crowd"), ["user_id"], [F.desc("length")], 1)
+    return longest.select("user_id", "crowd", "sources")
 
 
 def _union_of(owned_sources: DataFrame, owner: str, audiences: DataFrame) -> DataFrame:

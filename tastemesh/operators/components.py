@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import both_directions, lookup_table, lookup_table_if_any
-from tastemesh.session import materialize, materialize_in_loop, measured
+from tastemesh.session import LoopVariable, materialize, materialize_in_loop, measured
 
 _PASSES_BETWEEN_SHORTCUTS = 8
 
@@ -23,11 +23,12 @@ def connected_groups(edges: DataFrame, member: str) -> DataFrame:
     nodes = edges.select(F.explode(F.array("label_1", "label_2")).alias("label")).distinct()
     labels = [materialize_in_loop(nodes.withColumn("next_label", F.monotonically_increasing_id()))]
 
-    edges, remaining = measured(_relabeled(edges, labels[-1]), F.count("*"), keep=materialize_in_loop)
+    latest = LoopVariable()
+    edges, remaining = measured(_relabeled(edges, labels[-1]), F.count("*"), keep=latest)
     lowest = F.min(F.least(F.xxhash64("label"), F.xxhash64("neighbor_id"))).alias("next_label")
     while remaining:
         labels.append(materialize_in_loop(both_directions(edges, "label").groupBy("label").agg(lowest)))
-        edges, remaining = measured(_relabeled(edges, labels[-1]).distinct(), F.count("*"), keep=materialize_in_loop)
+        edges, remaining = measured(_relabeled(edges, labels[-1]).distinct(), F.count("*"), keep=latest)
 
     labeled = materialize(_final_labels(labels).toDF(member, "label"))
     groups = labeled.groupBy("label").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
@@ -41,7 +42,7 @@ def dense_core(ratings: DataFrame, minimum: int = 3) -> DataFrame:
     are peeled off until none is left; a peel that drags on is cut short with `_chain_reaction`.
     """
     ends = {"node_1": F.concat(F.lit("u"), "user_id"), "node_2": F.concat(F.lit("b"), "business_id")}
-    kept = ratings
+    kept, latest = ratings, LoopVariable()
     for passes in count(1):
         edges = kept.withColumns(ends)
         degrees = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
@@ -52,7 +53,7 @@ def dense_core(ratings: DataFrame, minimum: int = 3) -> DataFrame:
             doomed = lookup_table(_chain_reaction(edges, degrees, doomed, minimum))
         for end in ends:
             edges = edges.join(doomed.toDF(end), end, "left_anti")
-        kept = materialize(edges.select(ratings.columns))
+        kept = latest(edges.select(ratings.columns))
 
     counted = kept
     for member, name in (("user_id", "user_ratings"), ("business_id", "business_ratings")):

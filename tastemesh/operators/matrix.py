@@ -1,11 +1,14 @@
 """Ratings together with the two statistics that decide how work on them is split."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any
 from tastemesh.operators.prepare import distinct_users, restrict
-from tastemesh.operators.ranking import number_rows, top_k
+from tastemesh.operators.ranking import top_k
+from tastemesh.operators.sampling import estimated_counts
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import computed_once, materialize
 from tastemesh.settings import CROWD_SIZE, LONG_HISTORY
@@ -20,12 +23,12 @@ _CROWDED_SHARE = 0.5
 class RatingMatrix:
     """`ratings` has one `user_id, business_id, rating` row per pair. It is scanned often, so should be stored.
 
-    Equally popular businesses get their places in any order, unless `repeatable` asks for the order of their ids.
+    `narrowed`, given user or business ids, reads only a part of the ratings, which holds all of theirs.
     """
 
-    def __init__(self, ratings: DataFrame, repeatable: bool = False):
+    def __init__(self, ratings: DataFrame, narrowed: Callable[[DataFrame], DataFrame] | None = None):
         self.ratings = ratings.select("user_id", "business_id", "rating")
-        self._repeatable = repeatable
+        self._narrowed = narrowed
 
     @computed_once
     def places(self) -> DataFrame:
@@ -34,27 +37,39 @@ class RatingMatrix:
         A place is a unique number whose top byte is the logarithm of the business's rating count. Places thus
         sort by popularity, and `raters_at` reads it off without a join.
         """
-        counts = self.ratings.groupBy("business_id").count()
-        if self._repeatable:
-            numbered = number_rows(counts, ["business_id"], "number")
-        else:
-            numbered = counts.withColumn("number", F.monotonically_increasing_id())
-        place = F.shiftleft(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), _LEVEL_SHIFT) + F.col("number")
-        return lookup_table(numbered.select("business_id", place.alias("place")))
+        level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        place = F.shiftleft(level, _LEVEL_SHIFT) + F.monotonically_increasing_id()
+        return lookup_table(self._business_counts().select("business_id", place.alias("place")))
 
     @computed_once
     def prolific_users(self) -> DataFrame | None:
         """`user_id, rating_count` of the users with a long history, ready for lookups; None if there are none."""
-        counts = self.ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"))
+        counts = self._user_counts().toDF("user_id", "rating_count")
         return lookup_table_if_any(counts.where(F.col("rating_count") > LONG_HISTORY.of(counts)))
 
+    def near(self, ids: DataFrame) -> DataFrame:
+        """Ratings among which are all those of the users or businesses in the one column of `ids`."""
+        return self.ratings if self._narrowed is None else self._narrowed(ids).select(self.ratings.columns)
+
+    def matching(self, ids: DataFrame) -> DataFrame:
+        """The ratings of the users or businesses in `ids`, which should be ready for lookups."""
+        return self.near(ids).join(ids, ids.columns, "left_semi").select(self.ratings.columns)
+
+    def overlaid(self, versions: DataFrame) -> "RatingMatrix":
+        """The ratings with `versions`, ready for lookups, in place of those of their pairs; null withdraws one."""
+
+        def overlay(ratings: DataFrame) -> DataFrame:
+            present = versions.select(ratings.columns).where(F.isnotnull("rating"))
+            return ratings.join(versions, RATING_KEY, "left_anti").unionByName(present)
+
+        return RatingMatrix(overlay(self.ratings), lambda ids: overlay(self.near(ids)))
+
     def around(self, users: DataFrame) -> "RatingMatrix":
         """The ratings of the businesses that these users rated: all that their similarity depends on."""
-        visited = self.ratings.join(users, "user_id", "left_semi").select("business_id").distinct()
-        return RatingMatrix(restrict(self.ratings, visited))
+        return RatingMatrix(self.matching(lookup_table(self.matching(users).select("business_id").distinct())))
 
     def within_reach(self, users: DataFrame, min_common: int) -> "RatingMatrix":
-        """As `around`, but it may leave out strangers, who cannot share `min_common` businesses with any of the users.
+        """Ratings `around` the users, maybe without strangers, who cannot share `min_common` businesses with any.
 
         Whoever does share that many has rated one besides the user's `min_common - 1` busiest. So a few writes
         do not send all raters of a very busy business through a shuffle just because a writer is among them.
@@ -63,12 +78,37 @@ class RatingMatrix:
         in_crowds = F.sum(F.when(raters > CROWD_SIZE.of(users), raters))
         if not nearby.places.agg(in_crowds >= _CROWDED_SHARE * F.sum(raters)).first()[0]:
             return nearby
-        own = materialize(self.ratings.join(users, "user_id", "left_semi").join(nearby.places, "business_id"))
+        own = materialize(self.matching(users).join(nearby.places, "business_id"))
         busiest = top_k(own, ["user_id"], [F.desc("place")], min_common - 1)
         meeting_places = own.join(busiest, RATING_KEY, "left_anti").select("business_id").distinct()
-        partners = distinct_users(restrict(self.ratings, meeting_places))
+        partners = distinct_users(self.matching(lookup_table(meeting_places)))
         return RatingMatrix(materialize(restrict(nearby.ratings, partners)))
 
+    def _business_counts(self) -> DataFrame:
+        return self.ratings.groupBy("business_id").count()
+
+    def _user_counts(self) -> DataFrame:
+        return self.ratings.groupBy("user_id").count()
+
+
+class SampledMatrix(RatingMatrix):
+    """Estimates both statistics from one rating in `one_in`, which spares two shuffles over all ratings.
+
+    Results stay the same, but work is split less evenly, and a history somewhat longer than the setting allows may be
+    packed into one row. `businesses` holds the distinct ids of at least all rated businesses.
+    """
+
+    def __init__(self, ratings: DataFrame, businesses: DataFrame, one_in: int):
+        super().__init__(ratings)
+        self._businesses, self._one_in = businesses, one_in
+
+    def _business_counts(self) -> DataFrame:
+        counts = estimated_counts(self.ratings, "business_id", self._one_in)
+        return self._businesses.join(counts, "business_id", "left").fillna({"count": 1})
+
+    def _user_counts(self) -> DataFrame:
+        return estimated_counts(self.ratings, "user_id", self._one_in)
+
 
 def raters_at(place: Column | str) -> Column:
     """A business's rating count, up to a fifth too low."""

@@ -1,6 +1,7 @@
 """Work out what a batch changes in a stored table.
 
 The stored side is first cut down to the batch's keys, so a small batch scans a large table but never shuffles it.
+The batch is read twice, and should be ready for lookups.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import flagged
-from tastemesh.operators.prepare import restrict
 
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The incoming rows, unique by key, whose key is not stored."""
-    return incoming.join(restrict(stored, incoming.select(key)), key, "left_anti")
+    return incoming.join(stored.join(incoming, key, "left_semi"), key, "left_anti")
 
 
 def superseding(stored: DataFrame, incoming: DataFrame, key: list[str], remember: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def superseding(stored: DataFrame, incoming: DataFrame, key: list[str], remember
     order therefore change nothing, while a new delivery always wins.
     """
     kept = ["delivery", "seq", *remember]
-    previous = restrict(stored, incoming.select(key)).select(*key, *(F.col(c).alias(f"previous_{c}") for c in kept))
+    previous = stored.join(incoming, key, "left_semi").select(*key, *(F.col(c).alias(f"previous_{c}") for c in kept))
     outdated = F.col("previous_delivery").eqNullSafe(F.col("delivery")) & (F.col("previous_seq") >= F.col("seq"))
     return incoming.join(previous, key, "left").where(~outdated).drop("previous_delivery", "previous_seq")
 

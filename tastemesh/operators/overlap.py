@@ -9,8 +9,6 @@ only at its rarest shared business, so failed candidates are never shuffled. A p
 rows, and what their pairs share is found by joins alone.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +18,7 @@ from tastemesh.operators.ranking import top_k
 from tastemesh.session import concurrently, materialize
 
 
-@dataclass(frozen=True)
-class Thinning:
-    """Trade weakly supported pairs for work.
-
-    A user's last meeting places are their busiest and so their dearest, yet only a pair that shares fewer than
-    `keep_common` businesses can depend on them. A `skip_share` of these visits, chosen by hash, is left out.
-    Whatever the data, such a pair survives with probability `(1 - skip_share) ** 2` or more, and all others do.
-    """
-
-    skip_share: float
-    keep_common: int
-
-    def keeps_visit(self) -> Column:
-        lot = F.pmod(F.xxhash64("user_id", "place"), F.lit(10_000)) / 10_000
-        return (F.col("busier") + 1 >= self.keep_common) | (lot >= self.skip_share)
-
-
-def shared_ratings(
-    matrix: RatingMatrix, min_common: int, touching: DataFrame | None = None, thinning: Thinning | None = None
-) -> DataFrame:
+def shared_ratings(matrix: RatingMatrix, min_common: int, touching: DataFrame | None = None) -> DataFrame:
     """`user_id_1, user_id_2, place, rating_1, rating_2`: one row per pair of users and business that both rated.
 
     Every pair with at least `min_common` common businesses is there in full; some with fewer may be too. A pair
@@ -52,7 +31,7 @@ def shared_ratings(
 
     ordinary = entries if prolific is None else entries.join(prolific, "user_id", "left_anti")
     visits = _visits(ordinary, min_common, touching)
-    rows = _among_ordinary_users(visits.where(thinning.keeps_visit()) if thinning else visits, min_common)
+    rows = _among_ordinary_users(visits, min_common)
     if prolific is None:
         return rows
     long_visits = _long_visits(entries.join(prolific, "user_id", "left_semi"), min_common, touching)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, union_all
-from tastemesh.operators.ranking import Order, take_leading, top_k
+from tastemesh.operators.ranking import Order, Ranker, take_leading, top_k
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import materialize
 
@@ -88,7 +88,9 @@ def join_during(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataF
     return nearby.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until")))
 
 
-def join_leading(periods: DataFrame, events: DataFrame, keys: list[str], order: Order) -> DataFrame:
+def join_leading(
+    periods: DataFrame, events: DataFrame, keys: list[str], order: Order, rank: Ranker = top_k
+) -> DataFrame:
     """Join each period to events of its key that lie within it: at least the first `depth` in the given order.
 
     Moments must be positive. A period is the union of a few spans whose lengths are powers of two, as in a segment
@@ -103,4 +105,4 @@ def join_leading(periods: DataFrame, events: DataFrame, keys: list[str], order:
     first, end = F.expr("(since + _width - 1) div _width"), F.expr(f"least(until, {2**levels}) div _width")
     unpaired = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
     covered = periods.withColumn("_width", widths).where(first < end).withColumn("_span", F.explode(unpaired))
-    return take_leading(covered.where(F.isnotnull("_span")), top_k(filed, span, order, deepest), span)
+    return take_leading(covered.where(F.isnotnull("_span")), rank(filed, span, order, deepest), span)

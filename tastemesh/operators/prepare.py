@@ -53,12 +53,17 @@ def weighted_memberships(records: DataFrame, weighting: Weighting = "fractional"
     A fractional `weight` is 1 over the length of the last list that names the category, with null, empty and
     repeated entries counted. A unit weight is 1.
     """
+    return last_per_key(category_mentions(records, weighting), MEMBERSHIP_KEY)
+
+
+def category_mentions(records: DataFrame, weighting: Weighting = "fractional") -> DataFrame:
+    """`business_id, category, weight, seq` for every non-empty name in every record, repeats included."""
     weights = {"fractional": F.try_divide(F.lit(1), F.size("category")), "unit": F.lit(1.0)}
     listed = _identified(records).withColumn("weight", weights[weighting])
     named = listed.select(
         F.col("gmap_id").alias("business_id"), F.explode("category").alias("category"), "weight", "seq"
     )
-    return last_per_key(named.where(F.col("category") != ""), MEMBERSHIP_KEY)
+    return named.where(F.col("category") != "")
 
 
 def memberships(records: DataFrame) -> DataFrame:

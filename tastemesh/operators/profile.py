@@ -62,8 +62,7 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 
 def mean_ratings(totals: DataFrame) -> DataFrame:
     """`business_id, total_ratings, avg_rating` from `rating_totals`."""
-    mean = F.col("rating_sum") / F.col("total_ratings")
-    return totals.select("business_id", "total_ratings", mean.alias("avg_rating"))
+    return totals.withColumn("avg_rating", F.col("rating_sum") / F.col("total_ratings")).drop("rating_sum")
 
 
 def vocabulary(memberships: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Every `order` given to these functions must be total within a key, or the result is not repeatable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -14,30 +14,31 @@ from tastemesh.session import materialize
 from tastemesh.settings import SHUFFLE_PARTITIONS, WINDOW_LIMIT
 
 Order = Sequence[Column | str]
+# Gives a `rank` to at least the first k rows of every key, as `top_k` does.
+Ranker = Callable[[DataFrame, list[str], Order, int], DataFrame]
 
 # A sorted limit sends the best n rows of every partition to one task.
 _ROWS_FOR_ONE_TASK = 2_000_000
 
 
-def number_runs(frame: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
-    """Number rows from 1 where they lie, without a shuffle.
+def close_gaps(marked: DataFrame, run: list[str], name: str) -> DataFrame:
+    """Renumber the stored rows from 1, given that column `name` already counts up by one within each `run`.
 
-    `run` identifies stretches of consecutive rows, such as partitions or file splits, and orders them. Only
+    The `run` columns identify stretches of consecutive rows, such as partitions or file splits, and order them. Only
     one row per stretch leaves the cluster, and Spark already keeps that much to plan the scan.
     """
-    labels = {f"_run_{index}": part for index, part in enumerate(run)}
-    marked = materialize(frame.withColumns({**labels, name: F.monotonically_increasing_id()}))
-    runs = marked.groupBy(*labels).agg(F.max(name).alias("_last"), F.count("*").alias("_rows")).toArrow()
-    runs = runs.sort_by([(label, "ascending") for label in labels])
+    runs = marked.groupBy(*run).agg(F.max(name).alias("_last"), F.count("*").alias("_rows")).toArrow()
+    runs = runs.sort_by([(label, "ascending") for label in run])
     shifts = pc.subtract(pc.cumulative_sum(runs["_rows"]), runs["_last"])
-    table = frame.sparkSession.createDataFrame(runs.select(list(labels)).append_column("_shift", shifts))
-    shifted = marked.join(broadcast_if_small(table, runs.nbytes), list(labels))
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *labels)
+    table = marked.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shifts))
+    shifted = marked.join(broadcast_if_small(table, runs.nbytes), run)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a distributed sort."""
-    return number_runs(frame.orderBy(*order), [F.spark_partition_id()], name)
+    marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    return close_gaps(materialize(frame.orderBy(*order).withColumns(marks)), ["_range"], name).drop("_range")
 
 
 def number_within(frame: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
@@ -64,6 +65,19 @@ def top_k(frame: DataFrame, keys: list[str], order: Order, k: int, name: str = "
     return _cut(number_within(frame, keys, order, name), name, k)
 
 
+def top_k_to_depth(frame: DataFrame, keys: list[str], order: Order, depths: DataFrame, deepest: int) -> DataFrame:
+    """As `top_k`, with at least as many rows per key as its `depth` in `depths`, the greatest of which is `deepest`.
+
+    Only the keys that want very long lists are sorted in full, so one of them does not slow down all the others.
+    """
+    limit = WINDOW_LIMIT.of(frame)
+    if deepest <= limit:
+        return top_k(frame, keys, order, deepest)
+    deep = lookup_table(depths.where(F.col("depth") > limit).select(keys))
+    short_lists = top_k(frame.join(deep, keys, "left_anti"), keys, order, limit)
+    return short_lists.unionByName(top_k(frame.join(deep, keys, "left_semi"), keys, order, deepest))
+
+
 def take_leading(takers: DataFrame, ranked: DataFrame, keys: list[str], count: str = "depth") -> DataFrame:
     """Join each taker to the first `count` rows, by `rank`, of the list with its key. Null keys match.
 

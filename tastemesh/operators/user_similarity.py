@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import cosine, rounded_cosine
-from tastemesh.operators.joins import both_directions
+from tastemesh.operators.joins import both_directions, broadcast_if_small, flagged, size_in_bytes
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.overlap import Thinning, shared_ratings
+from tastemesh.operators.overlap import shared_ratings
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import USER_PAIR
-from tastemesh.session import materialize
+from tastemesh.session import materialize, measured
+from tastemesh.settings import DIRECT_JOIN_ROWS
 
 
 @dataclass(frozen=True)
@@ -43,26 +44,33 @@ def similarity_score() -> Column:
 
 
 def user_similarity(
-    matrix: RatingMatrix,
-    rule: NeighborRule = DEFAULT_RULE,
-    touching: DataFrame | None = None,
-    thinning: Thinning | None = None,
+    matrix: RatingMatrix, rule: NeighborRule = DEFAULT_RULE, touching: DataFrame | None = None
 ) -> DataFrame:
     """`user_id_1 < user_id_2, similarity_score, common_rated_items` for every pair of neighbours.
 
     Ratings are used as they are, neither centred nor clamped. With `touching`, only the pairs that contain one
     of those users are computed.
     """
-    return (
-        _pair_sums(shared_ratings(matrix, rule.min_common_items, touching, thinning))
-        .where(rule.holds())
-        .select(
-            F.least(*USER_PAIR).alias("user_id_1"),
-            F.greatest(*USER_PAIR).alias("user_id_2"),
-            similarity_score(),
-            F.col("common").cast("int").alias("common_rated_items"),
-        )
-    )
+    return _judged(shared_ratings(matrix, rule.min_common_items, touching), rule).where("similar").drop("similar")
+
+
+def overlapping_pairs(matrix: RatingMatrix, rule: NeighborRule, users: DataFrame) -> DataFrame:
+    """The pairs with enough common businesses that contain one of the users, and whether each is `similar`.
+
+    Ratings are never withdrawn, so every pair of these users that has ever been similar is among them. If the users'
+    ratings meet few others, they are joined to them directly, which needs no statistics about anybody else.
+    """
+    limit, mine = DIRECT_JOIN_ROWS.of(users), matrix.matching(users).toDF("user_id_1", "business_id", "rating_1")
+    mine, size, rows = measured(mine, size_in_bytes(mine), F.count("*"))
+    if rows * rows <= limit:
+        mine = broadcast_if_small(mine, size)
+        theirs = matrix.near(mine.select("business_id")).toDF("user_id_2", "business_id", "rating_2")
+        met = theirs.join(mine, "business_id")
+        if met.count() <= limit:
+            met = flagged(met, users.toDF("user_id_2"), "mutual")
+            return _judged(met.where(~F.col("mutual") | (F.col("user_id_1") < F.col("user_id_2"))), rule)
+    reachable = matrix.within_reach(users, rule.min_common_items)
+    return _judged(shared_ratings(reachable, rule.min_common_items, users), rule)
 
 
 def aligned_ratings(matrix: RatingMatrix, min_common_items: int = 3) -> DataFrame:
@@ -109,6 +117,20 @@ def threshold_sweep(matrix: RatingMatrix, common_items: Sequence[int], similarit
     return degrees.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _judged(shared: DataFrame, rule: NeighborRule) -> DataFrame:
+    return (
+        _pair_sums(shared)
+        .where(F.col("common") >= rule.min_common_items)
+        .select(
+            F.least(*USER_PAIR).alias("user_id_1"),
+            F.greatest(*USER_PAIR).alias("user_id_2"),
+            similarity_score(),
+            F.col("common").cast("int").alias("common_rated_items"),
+            rule.holds().alias("similar"),
+        )
+    )
+
+
 def _sums() -> list[Column]:
     return [F.col("xy"), F.col("xx"), F.col("yy")]
 

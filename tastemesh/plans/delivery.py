@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators import merge, prepare, profile
-from tastemesh.schemas import DATASET_TABLES, RATING_KEY
+from tastemesh.operators.joins import lookup_table
+from tastemesh.schemas import DATASET_TABLES, RATING_KEY, RATINGS_BY_BUSINESS
 from tastemesh.session import concurrently, materialize, now_ms
 from tastemesh.sources.files import RefusedInput
 from tastemesh.sources.store import Store
@@ -25,6 +26,21 @@ def track_rating_totals(store: Store) -> None:
         store.replace("rating_totals", profile.rating_totals(store.read("ratings")))
 
 
+def cluster_ratings(store: Store, buckets: int) -> None:
+    """From now on, keep the ratings in hash buckets by user, and a narrow copy of them in buckets by business.
+
+    Upserts, refreshes and requests then read only the buckets of the ids they are about. That pays once a dataset is
+    large enough for many more buckets than a batch has businesses.
+    """
+    ratings = store.read("ratings")
+    narrow = ratings.select(*RATING_KEY, "rating")
+    concurrently(
+        store.spark,
+        lambda: store.replace_clustered("ratings", ratings, "user_id", buckets),
+        lambda: store.replace_clustered(RATINGS_BY_BUSINESS, narrow, "business_id", buckets),
+    )
+
+
 class Delivery:
     """Changes to a store from one named source. They become visible when the caller publishes the store.
 
@@ -88,22 +104,29 @@ class Delivery:
         )
         if "rating_totals" in self._store:
             self._update_totals(written)
+        if RATINGS_BY_BUSINESS in self._store:
+            self._store.upsert(RATINGS_BY_BUSINESS, RATING_KEY, written)
         return written
 
+    def add_unreadable(self, lines: DataFrame) -> None:
+        """Keep the `seq, file_name, line, status` of ratings lines that could not be read, beside earlier ones."""
+        self._insert("unreadable_rating_lines", lines)
+
     def _upsert(self, table: str, rows: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
         key, stamped = DATASET_TABLES[table].key, rows.withColumns(self._stamp)
         if not self._store.was_written(table):
             self._store.upsert(table, key, stamped)
             stored = self._store.read(table)
             return stored.withColumns({f"previous_{c}": F.lit(None).cast(stored.schema[c].dataType) for c in remember})
-        written = materialize(merge.superseding(self._store.read(table), stamped, key, remember))
+        incoming = lookup_table(stamped)
+        written = materialize(merge.superseding(self._store.read(table, near=incoming), incoming, key, remember))
         self._store.upsert(table, key, written)
         return written
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         stamped = rows.withColumns(self._stamp)
         if self._store.was_written(table):
-            stamped = merge.unseen(self._store.read(table), stamped, DATASET_TABLES[table].key)
+            stamped = merge.unseen(self._store.read(table), lookup_table(stamped), DATASET_TABLES[table].key)
         self._store.append(table, stamped)
 
     def _update_totals(self, written: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemesh.dataset import Dataset
 from tastemesh.operators.joins import lookup_table
 from tastemesh.recommend.co_rated import co_rated
-from tastemesh.recommend.demand import Recommender, answer, one_request
+from tastemesh.recommend.demand import DEFAULT_RESULTS, Recommender, SingleWish, answer
 from tastemesh.recommend.hybrid import hybrid, hybrid_graph, hybrid_relational
 from tastemesh.recommend.item_based import item_based
 from tastemesh.recommend.popular import by_actual_ratings, by_listed_figures, same_for_everyone, with_fallback
@@ -38,29 +38,35 @@ def recommend(dataset: Dataset, requests: DataFrame, method: str = DEFAULT_METHO
     Each answer row has the request, `rank`, `business_id`, the recommender's scores, and the business's
     `business_name`, `listed_rating` and `listed_reviews`.
     """
-    details = dataset.businesses.select(
-        "business_id",
-        "business_name",
-        F.col("avg_rating").alias("listed_rating"),
-        F.col("num_reviews").alias("listed_reviews"),
-    )
     answers, details = concurrently(
-        requests.sparkSession, lambda: answer(dataset, requests, RECOMMENDERS[method]), lambda: lookup_table(details)
+        requests.sparkSession,
+        lambda: answer(dataset, requests, RECOMMENDERS[method]),
+        lambda: lookup_table(_details(dataset)),
     )
-    leading = ["request_id", "user_id", "category", "rank", "business_id", "business_name"]
-    described = answers.join(details, "business_id")
-    return described.select(*leading, *(name for name in described.columns if name not in leading))
+    return _described(answers, details, "request_id")
 
 
 def recommend_one(
     dataset: Dataset, user_id: str | None, category: str, max_results: int | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
     """The answer to a single request, best first."""
-    request = one_request(dataset.businesses.sparkSession, user_id, category, max_results)
-    return recommend(dataset, request, method).drop("request_id").orderBy("rank")
+    depth = DEFAULT_RESULTS if max_results is None else max_results
+    ranked = RECOMMENDERS[method](SingleWish(dataset, user_id, category, depth))
+    return _described(lookup_table(ranked.where(F.col("rank") <= depth)), _details(dataset)).orderBy("rank")
 
 
 def precompute(store: Store, dataset: Dataset, category: str, k: int = 5, table: str = "recommendations") -> None:
     """Replace `table` with every user's `k` best user-based recommendations in one category."""
     store.replace(table, user_based(category_demand(dataset, category, k)))
     store.publish()
+
+
+def _details(dataset: Dataset) -> DataFrame:
+    listed = F.col("avg_rating").alias("listed_rating"), F.col("num_reviews").alias("listed_reviews")
+    return dataset.businesses.select("business_id", "business_name", *listed)
+
+
+def _described(answers: DataFrame, details: DataFrame, *first: str) -> DataFrame:
+    leading = [*first, "user_id", "category", "rank", "business_id", "business_name"]
+    described = answers.join(details, "business_id")
+    return described.select(*leading, *(name for name in described.columns if name not in leading))

@@ -8,11 +8,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.dataset import stored_matrix
 from tastemesh.operators.business_similarity import MIN_JACCARD, business_similarity
 from tastemesh.operators.joins import flagged, lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import score_differences
-from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, user_similarity
+from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, overlapping_pairs, user_similarity
 from tastemesh.schemas import BUSINESS_PAIR, DATASET_TABLES, MEMBERSHIP_KEY, USER_PAIR
 from tastemesh.session import materialize, now_ms
 from tastemesh.sources.store import Store
@@ -36,16 +37,15 @@ def stored_rule(store: Store) -> NeighborRule:
     return NeighborRule(**store.notes.get("neighbor_rule", {}))
 
 
-def refresh_users(store: Store, affected: DataFrame) -> DataFrame:
+def refresh_users(store: Store, affected: DataFrame, matrix: RatingMatrix | None = None) -> DataFrame:
     """Recompute the pairs that contain one of the distinct affected users, so the table equals a full rebuild.
 
-    Returns those pairs, as they were before and as they are now.
+    Returns pairs among which are all those, as they were before and as they are now. The stored pairs are not read.
+    A given `matrix` stands in for the stored ratings.
     """
-    affected = lookup_table(affected)
-    stale = touching(store.read("user_similarity"), USER_PAIR, affected)
-    fresh = _pairs_of(store, affected)
-    store.upsert("user_similarity", USER_PAIR, _stamped(fresh), removed=stale)
-    return stale.unionByName(touching(store.read("user_similarity"), USER_PAIR, affected))
+    pairs = materialize(overlapping_pairs(matrix or stored_matrix(store), stored_rule(store), lookup_table(affected)))
+    store.upsert("user_similarity", USER_PAIR, _stamped(pairs.where("similar")), removed=pairs.where("NOT similar"))
+    return pairs.select(USER_PAIR)
 
 
 def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
     It leaves stale pairs behind, and exists to reproduce tables that were maintained this way.
     """
     affected = lookup_table(affected)
-    fresh = _pairs_of(store, affected)
+    fresh = overlapping_pairs(stored_matrix(store), stored_rule(store), affected).where("similar").drop("similar")
     written = materialize(fresh.join(affected.toDF("user_id_1"), "user_id_1", "left_semi"))
     merge_pairs(store, "user_similarity", written)
     return written
@@ -85,10 +85,5 @@ def mark_touching(pairs: DataFrame, ends: list[str], members: DataFrame, name: s
     return marked.select(*pairs.columns, (F.col("_first") | F.col("_second")).alias(name))
 
 
-def _pairs_of(store: Store, users: DataFrame) -> DataFrame:
-    rule = stored_rule(store)
-    return user_similarity(RatingMatrix(store.read("ratings")).within_reach(users, rule.min_common_items), rule, users)
-
-
 def _stamped(pairs: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     return pairs.withColumn("last_updated", F.lit(now_ms() if as_of_ms is None else as_of_ms).cast("long"))

@@ -1,5 +1,6 @@
 """Cut consistent subsets out of a dump: some businesses, all their rating rows and their first metadata records."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from tastemesh.sources.store import Store
 
 SUBSET_SIZES = (100, 1000, 5000, 10000)
 
+_LOG = logging.getLogger(__name__)
+
 
 class Subsets:
     """Nested random subsets. The dump is cut once, for the largest, and the others are cut from that."""
@@ -75,12 +78,29 @@ class Subsets:
 
 
 def cut_files(
-    store: Store, ratings_path: str, metadata_path: str, sizes: Sequence[int] = SUBSET_SIZES, seed: int = 42
+    store: Store,
+    ratings_path: str,
+    metadata_path: str,
+    sizes: Sequence[int] = SUBSET_SIZES,
+    seed: int = 42,
+    multiline: bool = False,
 ) -> None:
-    """Cut subsets out of a ratings CSV and JSON-lines metadata. Raises RefusedInput on a bad header or record."""
+    """Cut subsets out of a ratings CSV and JSON-lines metadata. Raises RefusedInput on a bad header or record.
+
+    Ratings lines that cannot be read are published too, as `unreadable_rating_lines`.
+    """
     records, rows = concurrently(
         store.spark,
         lambda: MetadataFiles.read(store.spark, metadata_path, all_fields=True).all_records(),
-        lambda: RatingFiles.read(store.spark, ratings_path).checked().rows(),
+        lambda: readable_ratings(store, ratings_path, multiline),
     )
     Subsets(records, rows, sizes, seed).write(store)
+
+
+def readable_ratings(store: Store, ratings_path: str, multiline: bool = False) -> DataFrame:
+    """The rows of a ratings dump. Its other lines replace `unreadable_rating_lines`, and their number is logged."""
+    files = RatingFiles.read(store.spark, ratings_path, multiline).checked()
+    store.replace("unreadable_rating_lines", files.set_aside())
+    if unreadable := store.read("unreadable_rating_lines").count():
+        _LOG.warning("%d unreadable ratings lines are set aside in %s", unreadable, store.root)
+    return files.rows()

@@ -80,7 +80,7 @@ neighbors AS (
     SELECT user_id_1 AS user_id, user_id_2 AS neighbor_id, similarity, common_rated_items FROM user_pairs
     UNION ALL SELECT user_id_2, user_id_1, similarity, common_rated_items FROM user_pairs)"""
 
-REQUESTED = "wishes AS (SELECT DISTINCT user_id, category FROM rec_requests)"
+REQUESTED = "wishes AS (SELECT DISTINCT user_id, coalesce(category, '') AS category FROM rec_requests)"
 
 FAVORITES = """favorites AS (
     SELECT user_id, category, count(*) AS rating_count FROM ratings JOIN memberships USING (business_id)
@@ -122,7 +122,7 @@ def with_fallback(personal: str, popular: str) -> str:
 def answers(lists: str) -> str:
     """A FROM clause that gives each request the head of its list `l`, joined to the business `b`."""
     return f"""FROM rec_requests q
-JOIN {lists} l ON l.user_id IS NOT DISTINCT FROM q.user_id AND l.category = q.category
+JOIN {lists} l ON l.user_id IS NOT DISTINCT FROM q.user_id AND l.category = coalesce(q.category, '')
 JOIN businesses b USING (business_id)
 WHERE rank <= coalesce(max_results, 10)"""
 

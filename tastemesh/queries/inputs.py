@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.dataset import DerivedDataset
+from tastemesh.dataset import DerivedDataset, SampledDataset
 from tastemesh.plans import similarity
 from tastemesh.plans.delivery import Delivery
 from tastemesh.session import configure, scratch_path
@@ -37,6 +37,10 @@ def dataset(spark: SparkSession, data_dir: str) -> DerivedDataset:
     return DerivedDataset(metadata(spark, data_dir), rating_rows(spark, data_dir))
 
 
+def sampled_dataset(spark: SparkSession, data_dir: str) -> SampledDataset:
+    return SampledDataset(metadata(spark, data_dir), rating_rows(spark, data_dir))
+
+
 def scratch_store(spark: SparkSession) -> Store:
     """An empty store in the shared checkpoint folder."""
     return Store(configure(spark), scratch_path(spark, "store"))

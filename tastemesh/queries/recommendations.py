@@ -11,7 +11,8 @@ from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
 from tastemesh.recommend import popular
 from tastemesh.recommend.as_of import answer_as_of
-from tastemesh.recommend.demand import CANDIDATE, Demand
+from tastemesh.recommend.co_rated import co_rated
+from tastemesh.recommend.demand import CANDIDATE, Demand, answer
 from tastemesh.recommend.hybrid import side_by_side
 from tastemesh.recommend.user_based import RANKING_FIGURES, contributions, favorite_demand
 
@@ -81,12 +82,12 @@ CO_RATED_SQL = f"WITH {_CO_RATED} SELECT request_id, rank, business_id, business
 
 
 def approx_recommend_co_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-rating answers for callers who would accept estimates.
+    """Co-rating answers for less shuffling: busy businesses and prolific users are found from a sample.
 
-    They get exact counts all the same: huge crowds of co-raters are counted once for all users who share them,
-    which costs no more than a sample large enough to be useful.
+    Their crowds are still counted in full, once for all users who share them, so the scores have no error.
     """
-    return _answers(spark, data_dir, "co_rated", F.col("score").cast("double").alias("approx_score"))
+    answers = answer(inputs.sampled_dataset(spark, data_dir), inputs.requests(spark, data_dir), co_rated)
+    return answers.select("request_id", "rank", "business_id", F.col("score").cast("double").alias("approx_score"))
 
 
 def recommend_with_stored_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

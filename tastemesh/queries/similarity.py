@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.dataset import SampledDataset
 from tastemesh.operators import business_similarity as businesses
 from tastemesh.operators import prepare
 from tastemesh.operators import user_similarity as users
@@ -10,12 +11,12 @@ from tastemesh.operators.components import connected_groups
 from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import with_change
-from tastemesh.operators.overlap import Thinning
+from tastemesh.operators.sampling import estimated_counts
 from tastemesh.plans import similarity
 from tastemesh.plans.delivery import Delivery
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
-from tastemesh.schemas import USER_PAIR
+from tastemesh.schemas import MEMBERSHIP_KEY, USER_PAIR
 from tastemesh.session import concurrently, materialize
 from tastemesh.sources.store import Store
 
@@ -38,9 +39,11 @@ USER_SIMILARITY_SQL = f"WITH {sql.RATINGS}, {sql.user_pairs()} SELECT {USER_PAIR
 
 
 def approx_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All similar pairs with five or more common businesses and most others, with exact values, for less work."""
-    matrix = RatingMatrix(inputs.dataset(spark, data_dir).ratings, repeatable=True)
-    return users.user_similarity(matrix, thinning=Thinning(skip_share=0.08, keep_common=5))
+    """The similar pairs of users for less shuffling: popularity and history lengths are estimated from a sample.
+
+    The estimates only steer the search, so no pair is lost and all values are exact.
+    """
+    return inputs.sampled_dataset(spark, data_dir).user_pairs()
 
 
 def co_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +109,13 @@ BUSINESS_SIMILARITY_SQL = f"WITH {sql.MEMBERSHIPS}, {sql.SIMILAR_BUSINESSES} {sq
 
 
 def approx_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At least nine in ten similar pairs of businesses, and all with equal categories, with exact values."""
-    return businesses.business_links(_memberships(spark, data_dir)).abridged(min_recall=0.9).spelled_out()
+    """The similar pairs of businesses for less shuffling: straight from the records, with category sizes estimated.
+
+    The estimates only steer the search, so no pair is lost and all values are exact.
+    """
+    mentions = prepare.category_mentions(inputs.metadata(spark, data_dir)).select(MEMBERSHIP_KEY)
+    sizes = estimated_counts(mentions, "category", SampledDataset.ONE_IN)
+    return businesses.business_links(mentions, category_sizes=sizes).spelled_out()
 
 
 def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.co_raters import co_raters
-from tastemesh.recommend.demand import CANDIDATE, Demand
+from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.prepare import distinct_users
+from tastemesh.recommend.demand import CANDIDATE, Demand, SingleWish
 from tastemesh.recommend.scores import Scores, SharedLists
 
 
 def co_rated(demand: Demand) -> DataFrame:
     """Rank unseen businesses by `score`, the number of co-raters who rated them. Rating values play no part."""
+    scores = _for_one_user(demand) if isinstance(demand, SingleWish) else _for_many_users(demand)
+    return demand.rank(scores.contenders(demand), [F.desc("units")]).withColumnRenamed("units", "score")
+
+
+def _for_one_user(demand: SingleWish) -> Scores:
+    """With nobody to share work with, the co-raters and their ratings are simply looked up."""
+    matrix = demand.dataset.matrix
+    raters = distinct_users(matrix.matching(lookup_table(demand.history.select("business_id"))))
+    rated = matrix.matching(lookup_table(raters)).join(demand.listed, "business_id")
+    return Scores(rated.withColumns({"user_id": demand.user_id, "units": F.lit(1)}).select(*CANDIDATE, "units"))
+
+
+def _for_many_users(demand: Demand) -> Scores:
     found = co_raters(demand.dataset.co_rated_part(demand.users), demand.users)
-    offers = found.audiences.toDF("business_id", "neighbor_id", "rater_bits")
+    audiences = found.audiences.toDF("business_id", "neighbor_id", "rater_bits")
+    wanted = audiences.join(demand.listed, "business_id", "left_semi")
 
     def shared_raters(matched: DataFrame) -> DataFrame:
         in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("rater_bits")))
         return matched.withColumn("units", in_both).where(F.col("units") > 0)
 
-    own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), offers))
-    by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(offers, "neighbor_id"))
+    own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), audiences))
+    by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(wanted, "neighbor_id"))
     crowd_counts = by_crowd.groupBy("list_id", "business_id").agg(F.sum("units").alias("units"))
     lists = SharedLists(
         followers=found.crowds.toDF("user_id", "list_id").join(demand.wish_keys, "user_id"),
@@ -26,5 +42,4 @@ def co_rated(demand: Demand) -> DataFrame:
         terms={"units": F.col("units")},
         order=[F.desc("units")],
     )
-    scores = Scores(own.select(*CANDIDATE, "units"), (lists,))
-    return demand.rank(scores.contenders(demand), [F.desc("units")]).withColumnRenamed("units", "score")
+    return Scores(own.select(*CANDIDATE, "units"), (lists,), all_positive=True)

@@ -3,19 +3,14 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
-from tastemesh.operators.joins import (
-    both_directions,
-    broadcast_if_small,
-    lookup_table,
-    lookup_table_if_any,
-    size_in_bytes,
-)
-from tastemesh.operators.prepare import distinct_users, restrict
-from tastemesh.operators.ranking import Order, take_leading, top_k
+from tastemesh.operators.joins import both_directions, broadcast_if_small, lookup_table, size_in_bytes
+from tastemesh.operators.prepare import restrict
+from tastemesh.operators.ranking import Order, take_leading, top_k_to_depth
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
 from tastemesh.session import computed_once, concurrently, materialize, measured
 from tastemesh.settings import MANY_CATEGORIES
@@ -32,6 +27,12 @@ class _MeasuredWishes(NamedTuple):
     depth: int | None
 
 
+class _MeasuredAskers(NamedTuple):
+    counts: DataFrame
+    size: int
+    most_wishes: int | None
+
+
 class Demand:
     """The distinct wishes to answer: `user_id, category, depth`, where `depth` is the length of the wanted list.
 
@@ -49,7 +50,6 @@ class Demand:
             lambda: dataset.sprawling_businesses,
             lambda: self.users,
             lambda: self.listed,
-            lambda: self._broad_askers,
         )
 
     @classmethod
@@ -79,7 +79,7 @@ class Demand:
     @computed_once
     def users(self) -> DataFrame:
         """The distinct asking users, ready for lookups."""
-        return lookup_table(distinct_users(self.wishes))
+        return broadcast_if_small(self._askers.counts.select("user_id"), self._askers.size)
 
     @computed_once
     def listed(self) -> DataFrame:
@@ -91,7 +91,7 @@ class Demand:
         """The ratings of the asking users."""
         if self._everyone:
             return self.dataset.ratings
-        return materialize(self.dataset.ratings.join(self.users, "user_id", "left_semi"))
+        return materialize(self.dataset.matrix.matching(self.users))
 
     @computed_once
     def seen(self) -> DataFrame:
@@ -109,7 +109,8 @@ class Demand:
     @computed_once
     def neighbor_ratings(self) -> DataFrame:
         """The ratings of all `neighbors`. For a small demand, this keeps the other ratings out of every shuffle."""
-        return restrict(self.dataset.ratings, self.neighbors.select(F.col("neighbor_id").alias("user_id")).distinct())
+        neighbors = self.neighbors.select(F.col("neighbor_id").alias("user_id")).distinct()
+        return self.dataset.matrix.matching(lookup_table(neighbors))
 
     def as_candidates(self, rows: DataFrame) -> DataFrame:
         """Repeat `user_id, business_id` rows for each `category` that the user wishes for and the business has."""
@@ -153,7 +154,7 @@ class Demand:
 
     def rank(self, candidates: DataFrame, order: Order) -> DataFrame:
         """The best candidates of each wish with their `rank`; `business_id` breaks the last ties."""
-        return top_k(candidates, WISH, [*order, "business_id"], self.depth)
+        return top_k_to_depth(candidates, WISH, [*order, "business_id"], self.wishes, self.depth)
 
     def _categorized(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows once per wished category of their business, except, apart, those of sprawling businesses."""
@@ -171,18 +172,44 @@ class Demand:
         return _MeasuredWishes(*measured(self._asked, size_in_bytes(self._asked), F.max("depth")))
 
     @computed_once
-    def _broad_askers(self) -> DataFrame | None:
+    def _askers(self) -> _MeasuredAskers:
         counts = self.wishes.where(F.isnotnull("user_id")).groupBy("user_id").count()
-        return lookup_table_if_any(counts.where(F.col("count") > MANY_CATEGORIES.of(counts)))
+        return _MeasuredAskers(*measured(counts, size_in_bytes(counts), F.max("count")))
+
+    @computed_once
+    def _broad_askers(self) -> DataFrame | None:
+        counts, _, most_wishes = self._askers
+        many = MANY_CATEGORIES.of(counts)
+        return lookup_table(counts.where(F.col("count") > many)) if (most_wishes or 0) > many else None
+
+
+class SingleWish(Demand):
+    """One user's wish. Nothing about it needs measuring, and its user and category reach the scans as filters."""
+
+    def __init__(self, dataset: Dataset, user_id: str | None, category: str, depth: int):
+        self.dataset, self.spark, self._everyone = dataset, dataset.memberships.sparkSession, False
+        wish = pa.table({"user_id": pa.array([user_id], pa.string()), "category": [category], "depth": [depth]})
+        self._measured = _MeasuredWishes(self.spark.createDataFrame(wish), wish.nbytes, max(depth, 1))
+        self._broad_askers = None
+        self.user_id = F.lit(user_id).cast("string")
+        self.users = self.wish_keys.select("user_id")
+        self.listed, self.history = concurrently(
+            self.spark,
+            lambda: lookup_table(dataset.memberships.where(F.col("category") == category)),
+            lambda: materialize(dataset.matrix.near(self.users).where(F.col("user_id") == self.user_id)),
+        )
 
 
 Recommender = Callable[[Demand], DataFrame]
 
 
 def with_depth(requests: DataFrame) -> DataFrame:
-    """The requests that can have an answer, with `max_results` resolved into `depth`."""
+    """The requests for at least one result, with `max_results` resolved into `depth`.
+
+    A null category becomes the empty one, which no business has: it is answered like any other unknown category.
+    """
     resolved = requests.withColumn("depth", F.coalesce("max_results", F.lit(DEFAULT_RESULTS)))
-    return resolved.where(F.isnotnull("category") & (F.col("depth") > 0)).drop("max_results")
+    return resolved.where(F.col("depth") > 0).fillna({"category": ""}).drop("max_results")
 
 
 def hand_out(requests: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -195,11 +222,13 @@ def answer(dataset: Dataset, requests: DataFrame, recommender: Recommender) -> D
     return hand_out(requests, recommender(Demand.of_requests(dataset, requests)))
 
 
-def one_request(spark: SparkSession, user_id: str | None, category: str, max_results: int | None = None) -> DataFrame:
+def one_request(
+    spark: SparkSession, user_id: str | None, category: str | None, max_results: int | None = None
+) -> DataFrame:
     """A request table with a single row."""
     return spark.range(1, 2, numPartitions=1).select(
         F.col("id").alias("request_id"),
         F.lit(user_id).cast("string").alias("user_id"),
-        F.lit(category).alias("category"),
+        F.lit(category).cast("string").alias("category"),
         F.lit(max_results).cast("int").alias("max_results"),
     )

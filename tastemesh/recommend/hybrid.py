@@ -43,13 +43,13 @@ def hybrid_relational(demand: Demand) -> DataFrame:
 
 def hybrid_graph(demand: Demand) -> DataFrame:
     """The business half follows one-way similarity into any category, and a wish needs both halves."""
-    by_users, links, means = concurrently(
-        demand.spark, lambda: user_scores(demand), lambda: demand.dataset.business_links, lambda: _listed_means(demand)
+    by_users, _, means = concurrently(
+        demand.spark,
+        lambda: user_scores(demand).computed(),
+        lambda: demand.dataset.business_links,
+        lambda: _listed_means(demand),
     )
-    if links.blocks:
-        # One-way block scores differ from user to user, so no list can be ranked ahead for all who follow it.
-        by_users = Scores(materialize(by_users.totals(demand)))
-    one_way = one_way_sums(demand, by_users.own, means)
+    one_way, heads = one_way_sums(demand, by_users, means)
     inside = materialize(demand.as_candidates(one_way))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.
@@ -58,7 +58,7 @@ def hybrid_graph(demand: Demand) -> DataFrame:
     outside = take_leading(depths, best, ["user_id"]).join(demand.listed, MEMBERSHIP_KEY, "left_anti")
 
     by_businesses = Scores(union_all(inside, outside).select(*CANDIDATE, "units", F.lit(1).alias("similar_count")))
-    sums = materialize((by_users + by_businesses).contenders(demand, means))
+    sums = materialize((by_users + by_businesses).completed(demand, heads))
     halves = sums.groupBy(*WISH).agg(F.least(F.max("neighbor_count"), F.max("similar_count")).alias("weaker"))
     return _ranked(demand, sums.join(lookup_table(halves.where(F.col("weaker") > 0)), WISH, "left_semi"), means)
 

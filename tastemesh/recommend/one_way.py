@@ -2,7 +2,7 @@
 
 Line the businesses up in that order, and a rated business counts for the similar ones after it. Within a block a
 user's score is therefore constant between two of their rated businesses. Such a stretch of the line is handled like
-a period of time, and only its best few members are looked at.
+a period of time, and only its best few members, and the best few of a shared list within it, are looked at.
 """
 
 from pyspark.sql import DataFrame
@@ -13,16 +13,18 @@ from tastemesh.operators.joins import lookup_table, union_all
 from tastemesh.operators.periods import join_during, join_leading, period, running_sums
 from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import number_rows
-from tastemesh.recommend.demand import Demand
+from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.item_based import gain_over_block, pairs_from, weighted_rating
+from tastemesh.recommend.scores import LIST, Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import concurrently, materialize
 
 
-def one_way_sums(demand: Demand, user_half: DataFrame, means: DataFrame) -> DataFrame:
-    """`user_id, business_id, units` for the unseen businesses that can place once `user_half` is added.
+def one_way_sums(demand: Demand, user_half: Scores, means: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """`user_id, business_id, units` for the unseen businesses that can place once the computed `user_half` is added.
 
-    Users without a neighbour are left out, since they have no user half. `means` breaks ties by `avg_rating`.
+    Also returns the entries of its shared lists that can then place. Users without a neighbour are left out, since
+    they have no user half. `means` breaks ties by `avg_rating`.
     """
     sizes = demand.dataset.memberships.groupBy("business_id").count()
     links, line, history = concurrently(
@@ -38,28 +40,49 @@ def one_way_sums(demand: Demand, user_half: DataFrame, means: DataFrame) -> Data
         .where(F.col("neighbor_moment") < F.col("moment"))
     )
     reached = history.withColumnRenamed("business_id", "neighbor_id").join(forward, "neighbor_id")
-    sums = reached.groupBy(*RATING_KEY).agg(F.sum(gain_over_block()).alias("units"))
-    if links.blocks:
-        listed = materialize(sums)
-        # A seen business gives up its place in a stretch just as one with a negative score does.
-        singled_out = union_all(listed, user_half.select(listed.columns), history.withColumn("units", F.lit(-1)))
-        in_blocks = _block_sums(links.blocks, line.join(means, "business_id"), history, singled_out, demand)
-        sums = listed.unionByName(in_blocks).groupBy(*RATING_KEY).agg(F.sum("units").alias("units"))
-    return materialize(sums.join(history, RATING_KEY, "left_anti"))
+    sums = materialize(reached.groupBy(*RATING_KEY).agg(F.sum(gain_over_block()).alias("units")))
+    if not links.blocks:
+        with_sums = user_half + Scores(demand.as_candidates(sums))
+        return sums.join(history, RATING_KEY, "left_anti"), with_sums.heads(demand, means)
 
+    # A seen business gives up its place in a stretch just as one with a negative score does.
+    singled_out = union_all(sums, user_half.own.select(sums.columns), history.withColumn("units", F.lit(-1)))
+    stretches = _Stretches(links.blocks, line.join(means, "business_id"), history, singled_out, demand)
+    heads = [materialize(stretches.heads_of(lists)) for lists in user_half.shared]
+    in_blocks = stretches.sums(union_all(singled_out, *heads))
+    sums = sums.unionByName(in_blocks).groupBy(*RATING_KEY).agg(F.sum("units").alias("units"))
+    return materialize(sums.join(history, RATING_KEY, "left_anti")), heads
 
-def _block_sums(
-    blocks: Blocks, line: DataFrame, history: DataFrame, singled_out: DataFrame, demand: Demand
-) -> DataFrame:
-    """The block scores of the businesses that are singled out for a user, and of the best of each stretch."""
-    members = materialize(blocks.members.join(blocks.links, "shape", "left_semi").join(line, "business_id"))
-    rated = history.join(members.withColumnRenamed("shape", "neighbor_shape"), "business_id")
-    steps = rated.join(blocks.links, "neighbor_shape").withColumns(period(F.col("moment") + 1, F.lit(None)))
-    stretches = materialize(running_sums(steps, ["user_id", "shape"], {"units": weighted_rating()}))
 
-    setbacks = singled_out.where(F.col("units") < 0).select(RATING_KEY)
-    depth = (F.max("depth") + F.count("business_id")).alias("depth")
-    depths = lookup_table(union_all(demand.wishes, setbacks).groupBy("user_id").agg(depth))
-    best = join_leading(stretches.join(depths, "user_id"), members, ["shape"], [F.desc("avg_rating"), "business_id"])
-    candidates = singled_out.select(RATING_KEY).union(best.select(RATING_KEY)).distinct().join(members, "business_id")
-    return join_during(candidates, stretches, ["user_id", "shape"]).select(*RATING_KEY, "units")
+class _Stretches:
+    """Where each user's block scores change along the line, and how far into a stretch the user has to look."""
+
+    def __init__(self, blocks: Blocks, line: DataFrame, history: DataFrame, singled_out: DataFrame, demand: Demand):
+        self._line, self._tie_break = line, [F.desc("avg_rating"), "business_id"]
+        self._members = materialize(blocks.members.join(blocks.links, "shape", "left_semi").join(line, "business_id"))
+        rated = history.join(self._members.withColumnRenamed("shape", "neighbor_shape"), "business_id")
+        self._steps = rated.join(blocks.links, "neighbor_shape").withColumns(period(F.col("moment") + 1, F.lit(None)))
+
+        setbacks = singled_out.where(F.col("units") < 0).select(RATING_KEY)
+        depth = (F.max("depth") + F.count("business_id")).alias("depth")
+        self._depths = lookup_table(union_all(demand.wishes, setbacks).groupBy("user_id").agg(depth))
+
+    def sums(self, wanted: DataFrame) -> DataFrame:
+        """The block scores of the `wanted` businesses of each user, and of the best of each stretch."""
+        stretches = materialize(running_sums(self._steps, ["user_id", "shape"], {"units": weighted_rating()}))
+        best = join_leading(stretches.join(self._depths, "user_id"), self._members, ["shape"], self._tie_break)
+        candidates = union_all(wanted, best).select(RATING_KEY).distinct().join(self._members, "business_id")
+        return join_during(candidates, stretches, ["user_id", "shape"]).select(*RATING_KEY, "units")
+
+    def heads_of(self, lists: SharedLists) -> DataFrame:
+        """For each follower, the head of the list within every stretch, including those without a block score."""
+        shapes = self._members.select("business_id", "shape")
+        placed = lists.entries.join(self._line, "business_id").join(shapes, "business_id", "left")
+        entries = materialize(placed.fillna({"shape": ""}))
+        key = [*WISH, "list_id", "shape"]
+        whole = lists.followers.join(lookup_table(entries.select(*LIST, "shape").distinct()), LIST).select(key)
+        cuts = whole.join(self._steps.select("user_id", "shape", "since", "until"), ["user_id", "shape"])
+        from_the_start = whole.withColumns(period(F.lit(1), F.lit(None)))
+        stretches = running_sums(from_the_start.unionByName(cuts), key, {"steps": F.lit(1)})
+        readers = materialize(stretches.join(self._depths, "user_id"))
+        return join_leading(readers, entries, [*LIST, "shape"], self._tie_break, lists.rank).select(CANDIDATE)

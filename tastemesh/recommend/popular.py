@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.dataset import Dataset
 from tastemesh.operators.joins import lookup_table, union_all
 from tastemesh.operators.profile import mean_ratings
-from tastemesh.operators.ranking import take_leading, top_k
+from tastemesh.operators.ranking import Order, take_leading, top_k
 from tastemesh.recommend.demand import DEFAULT_RESULTS, WISH, Demand, Recommender
 from tastemesh.session import concurrently, materialize
 
@@ -65,7 +65,11 @@ def with_fallback(recommender: Recommender, source: str, popularity: Popularity)
     return recommend
 
 
+def popularity_order(volume: str) -> Order:
+    """By `avg_rating`, then by the column that counts the ratings, then by name and id."""
+    return [F.desc("avg_rating"), F.desc(volume), F.asc_nulls_last("business_name"), "business_id"]
+
+
 def _best_per_category(memberships: DataFrame, figures: DataFrame, volume: str, k: int) -> DataFrame:
-    order = [F.desc("avg_rating"), F.desc(volume), F.asc_nulls_last("business_name"), "business_id"]
-    ranked = top_k(memberships.join(lookup_table(figures), "business_id"), ["category"], order, k)
+    ranked = top_k(memberships.join(lookup_table(figures), "business_id"), ["category"], popularity_order(volume), k)
     return ranked.select("category", "rank", *figures.columns)

@@ -1,19 +1,20 @@
 """Additive candidate scores, with the parts that many users have in common kept as shared lists.
 
-Everybody who rated a very busy business, or has a very prolific neighbour, is offered the same long list of
+Everybody who rated a very busy business, or has very prolific neighbours, is offered the same long list of
 candidates. Copying that list per user would be quadratic. Yet an entry that nothing else sets apart for a user
 can only place if it is near the top of its list, so a ranking needs no more than the user's own candidates and
 the head of each list. The result is exactly that of the full computation.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table, union_all
-from tastemesh.operators.ranking import Order, take_leading, top_k
+from tastemesh.operators.ranking import Order, Ranker, take_leading, top_k
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
+from tastemesh.schemas import MEMBERSHIP_KEY
 from tastemesh.session import concurrently, materialize
 
 LIST = ["category", "list_id"]
@@ -27,6 +28,7 @@ class SharedLists:
     entries: `category, list_id, business_id, ...`
     terms: what an entry adds to a follower's sums
     order: sorts a list by the `units` term, best first, for every follower alike
+    rank: where no such order exists, gives each entry the best rank that it can have for any follower
     disjoint: true if a business is in one list per category; otherwise a wish follows one list at most
     """
 
@@ -34,36 +36,45 @@ class SharedLists:
     entries: DataFrame
     terms: dict[str, Column]
     order: Order = ()
+    rank: Ranker = top_k
     disjoint: bool = False
 
     def all_terms(self) -> DataFrame:
-        return self._terms_of(self.followers.join(self.entries, LIST))
+        joined = self.followers.join(self.entries, LIST)
+        return joined.select(*CANDIDATE, *(term.alias(name) for name, term in self.terms.items()))
+
+    def added_to(self, sums: DataFrame) -> DataFrame:
+        """The same candidates, with the terms of the entry that each one is, if any, added to its sums."""
+        names = [name for name in sums.columns if name not in CANDIDATE]
+        joined = self.match(sums.select(*CANDIDATE, F.struct(*names).alias("own")), "left")
+        totals = {name: F.col("own")[name] for name in names}
+        totals |= {name: totals.get(name, 0) + F.zeroifnull(term).cast("long") for name, term in self.terms.items()}
+        return joined.select(*CANDIDATE, *(total.alias(name) for name, total in totals.items()))
 
-    def terms_for(self, candidates: DataFrame) -> DataFrame:
+    def match(self, candidates: DataFrame, how: str = "inner") -> DataFrame:
+        """Join candidates to the followed entries that they are, starting with the side that has one row for each."""
         if self.disjoint:
-            located = candidates.join(self.entries, ["category", "business_id"])
-            return self._terms_of(located.join(self.followers, [*WISH, "list_id"]))
-        return self._terms_of(candidates.join(self.followers, WISH).join(self.entries, [*LIST, "business_id"]))
+            return candidates.join(self.entries, MEMBERSHIP_KEY, how).join(self.followers, [*WISH, "list_id"], how)
+        return candidates.join(self.followers, WISH, how).join(self.entries, [*LIST, "business_id"], how)
 
     def computed(self) -> "SharedLists":
         followers, entries = concurrently(
             self.entries.sparkSession, lambda: lookup_table(self.followers), lambda: lookup_table(self.entries)
         )
-        return SharedLists(followers, entries, self.terms, self.order, self.disjoint)
-
-    def _terms_of(self, joined: DataFrame) -> DataFrame:
-        return joined.select(*CANDIDATE, *(term.alias(name) for name, term in self.terms.items()))
+        return replace(self, followers=followers, entries=entries)
 
 
 @dataclass(frozen=True)
 class Scores:
     """`own` terms (`CANDIDATE` plus columns to add up, among them the score in `units`) and `shared` lists.
 
-    Only disjoint lists may have negative units when several kinds of lists are combined.
+    Only disjoint lists may have negative units when several kinds of lists are combined. `all_positive` promises that
+    every own term has positive units, which spares a pass over them.
     """
 
     own: DataFrame
     shared: tuple[SharedLists, ...] = ()
+    all_positive: bool = False
 
     def __add__(self, other: "Scores") -> "Scores":
         return Scores(union_all(self.own, other.own), self.shared + other.shared)
@@ -79,24 +90,39 @@ class Scores:
         """
         if not self.shared:
             return self.totals(demand)
+        scores = self.computed()
+        return scores.completed(demand, scores.heads(demand, tie_break))
+
+    def computed(self) -> "Scores":
+        """The same scores with everything that `heads` and `completed` both read worked out once."""
         own, *shared = concurrently(
-            demand.spark,
-            lambda: materialize(_summed(self.own, _seen(demand))),
+            self.own.sparkSession,
+            lambda: self.own if self.all_positive else materialize(self.own),
             *(lists.computed for lists in self.shared),
         )
-        # An entry may lose its place if it is seen or has no positive own score, so read on by one for each.
-        following = lookup_table(union_all(*(lists.followers.select(WISH) for lists in shared)).distinct())
-        setbacks = own.where((F.col("seen") > 0) | (F.col("units") <= 0)).join(following, WISH, "left_semi")
-        depths, deepest = demand.deepened(setbacks)
-
-        heads = []
-        for lists in shared:
-            readers = lists.followers.select(*WISH, "list_id").join(depths, WISH)
-            heads.append(take_leading(readers, _ranked_entries(lists, shared, tie_break, deepest), LIST))
-        unfinished = own.join(following, WISH, "left_semi")
-        candidates = union_all(unfinished, *heads).select(CANDIDATE).distinct()
-        completed = _summed(unfinished, *(lists.terms_for(candidates) for lists in shared))
-        return _unseen(own.join(following, WISH, "left_anti").unionByName(completed))
+        return replace(self, own=own, shared=tuple(shared))
+
+    def heads(self, demand: Demand, tie_break: DataFrame | None) -> list[DataFrame]:
+        """For each kind of list, the candidates that can place on the strength of their entry alone."""
+        if not self.shared:
+            return []
+        # An entry may lose its place if it is seen or has an own term that is not positive, so read on by one for each.
+        setbacks = demand.seen if self.all_positive else union_all(demand.seen, self.own.where(F.col("units") <= 0))
+        following = union_all(*(lists.followers.select(WISH) for lists in self.shared))
+        depths, deepest = demand.deepened(setbacks.join(following, WISH, "left_semi"))
+
+        def head(lists: SharedLists) -> DataFrame:
+            readers = depths.join(lists.followers.select(*WISH, "list_id"), WISH)
+            return take_leading(readers, _ranked_entries(lists, self.shared, tie_break, deepest), LIST)
+
+        return [head(lists).select(CANDIDATE) for lists in self.shared]
+
+    def completed(self, demand: Demand, heads: list[DataFrame]) -> DataFrame:
+        """The full sums of the unseen candidates that have an own term or are among the `heads`."""
+        sums = _unseen(_summed(self.own, _seen(demand), *heads))
+        for lists in self.shared:
+            sums = lists.added_to(sums)
+        return sums
 
     def counts(self, demand: Demand) -> DataFrame:
         """The number of unseen `candidates` per wish. A shared list adds its length, less what is counted already."""
@@ -107,12 +133,14 @@ class Scores:
         parts = union_all(
             _unseen(own).select(*WISH, F.lit(1).alias("candidates")),
             lists.followers.join(lengths, LIST).select(*WISH, "candidates"),
-            lists.terms_for(own.select(CANDIDATE)).select(*WISH, F.lit(-1).alias("candidates")),
+            lists.match(own.select(CANDIDATE)).select(*WISH, F.lit(-1).alias("candidates")),
         )
         return parts.groupBy(*WISH).agg(F.sum("candidates").alias("candidates"))
 
 
-def _ranked_entries(lists: SharedLists, shared: list[SharedLists], tie_break: DataFrame | None, k: int) -> DataFrame:
+def _ranked_entries(
+    lists: SharedLists, shared: tuple[SharedLists, ...], tie_break: DataFrame | None, k: int
+) -> DataFrame:
     """Rank each list, and apart within each disjoint list of another kind, where the other scores are equal."""
     entries, keys, order = lists.entries, list(LIST), list(lists.order)
     for number, other in enumerate(shared):
@@ -124,7 +152,7 @@ def _ranked_entries(lists: SharedLists, shared: list[SharedLists], tie_break: Da
     if tie_break is not None:
         entries = entries.join(tie_break, "business_id")
         order += [F.desc(figure) for figure in tie_break.columns if figure != "business_id"]
-    return top_k(entries, keys, [*order, "business_id"], k).select(*LIST, "business_id", "rank")
+    return lists.rank(entries, keys, [*order, "business_id"], k).select(*LIST, "business_id", "rank")
 
 
 def _seen(demand: Demand) -> DataFrame:

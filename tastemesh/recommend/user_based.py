@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
 from tastemesh.functions.scores import from_units, to_units
-from tastemesh.operators.joins import lookup_table, union_all
-from tastemesh.operators.prepare import restrict
+from tastemesh.operators.joins import union_all
 from tastemesh.operators.profile import favorite_categories
-from tastemesh.operators.ranking import top_k
+from tastemesh.recommend.circles import best_possible_ranks, circle_entries, circle_links, circle_terms, circles
 from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
 from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
-from tastemesh.session import concurrently
+from tastemesh.session import concurrently, materialize
 
 RANKING_FIGURES = ["weighted_score", "total_ratings", "avg_rating"]
 
@@ -44,7 +43,7 @@ def ranking_order() -> list[Column]:
 
 
 def user_scores(demand: Demand) -> Scores:
-    """The neighbours' ratings as terms. Those of each user's most prolific neighbour form a shared list."""
+    """The neighbours' ratings as terms. Those of each user's prolific neighbours form a shared list."""
     ratings, _ = concurrently(demand.spark, lambda: demand.neighbor_ratings, lambda: demand.seen)
     links, offers = demand.neighbors, ratings.withColumnRenamed("user_id", "neighbor_id")
     prolific = demand.dataset.prolific_among(ratings)
@@ -56,29 +55,24 @@ def user_scores(demand: Demand) -> Scores:
     if prolific is None:
         return Scores(terms(links, offers))
 
-    followed = most_prolific_links(links, prolific)
-    long_offers = restrict(offers, followed.select("neighbor_id").distinct())
+    followed = circle_links(links, prolific)
+    following = links.join(followed, followed.columns, "left_semi")
+    long_offers = offers.join(prolific.toDF("neighbor_id", "length"), "neighbor_id", "left_semi")
     negative = F.col("rating") < 0
     own = union_all(
-        terms(links.join(followed, ["user_id", "neighbor_id"], "left_anti"), offers),
-        terms(followed, long_offers.where(negative)),
+        terms(links.join(followed, followed.columns, "left_anti"), offers),
+        terms(following, long_offers.where(negative)),
     )
-    as_list = {"neighbor_id": "list_id"}
+    followers = materialize(circles(following, ["user_id"]).join(demand.wish_keys, "user_id"))
     lists = SharedLists(
-        followers=followed.withColumnsRenamed(as_list).join(demand.wish_keys, "user_id"),
-        entries=long_offers.where(~negative).withColumnsRenamed(as_list).join(demand.listed, "business_id"),
-        terms=rating_terms(),
-        order=[F.desc("rating")],
+        followers=followers.select(*WISH, "list_id", "weights"),
+        entries=circle_entries(followers, long_offers.where(~negative).join(demand.listed, "business_id")),
+        terms=circle_terms(),
+        rank=best_possible_ranks,
     )
     return Scores(own, (lists,))
 
 
-def most_prolific_links(links: DataFrame, prolific: DataFrame) -> DataFrame:
-    """For each user who has any, one positive link to their most prolific neighbour, ready for lookups."""
-    eligible = links.where(F.col("similarity_score") > 0).join(prolific.toDF("neighbor_id", "length"), "neighbor_id")
-    return lookup_table(top_k(eligible, ["user_id"], [F.desc("length"), "neighbor_id"], 1).select(links.columns))
-
-
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
     reached = demand.reach(demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id"))
@@ -89,7 +83,7 @@ def contributions(demand: Demand) -> DataFrame:
 
 def favorite_demand(dataset: Dataset, k: int = 5, users: DataFrame | None = None) -> Demand:
     """`k` recommendations in the favourite category of the given users, or of all."""
-    ratings = dataset.ratings if users is None else dataset.ratings.join(users, "user_id", "left_semi")
+    ratings = dataset.ratings if users is None else dataset.matrix.matching(users)
     wishes = favorite_categories(ratings, dataset.memberships).select(*WISH, F.lit(k).alias("depth"))
     return Demand(dataset, wishes, everyone=users is None)
 

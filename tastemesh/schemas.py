@@ -15,6 +15,9 @@ MEMBERSHIP_KEY = ["business_id", "category"]
 USER_PAIR = ["user_id_1", "user_id_2"]
 BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 
+# The optional second copy of `user_id, business_id, rating`, clustered by business.
+RATINGS_BY_BUSINESS = "ratings_by_business"
+
 
 class Table(NamedTuple):
     key: list[str]
@@ -39,6 +42,9 @@ DATASET_TABLES = {
         f"rated_at timestamp, {_LINEAGE}",
     ),
     "rejected_ratings": Table(["delivery", "seq"], f"delivery string, {RATING_ROWS}, reason string"),
+    "unreadable_rating_lines": Table(
+        ["delivery", "seq"], "delivery string, seq bigint, file_name string, line string, status string"
+    ),
     "user_similarity": Table(
         USER_PAIR,
         "user_id_1 string, user_id_2 string, similarity_score double, common_rated_items int, last_updated bigint",

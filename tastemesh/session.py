@@ -12,6 +12,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tastemesh.sources.filesystem import Location
+
+OBSERVATION_WAIT_SECONDS = 20
+
 _SQL_OPTIONS = {
     # Split a skewed join even when that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -72,25 +76,44 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it in the shared folder, where it outlives lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities. Spark can otherwise fail to plan a union that reuses a checkpoint.
+    return frame.toDF(*(f"stored_{name}" for name in frame.columns)).checkpoint().toDF(*frame.columns)
 
 
-def materialize_in_loop(frame: DataFrame) -> DataFrame:
-    """As `materialize`, but through a Parquet table, whose true size the planner then knows.
+def materialize_in_loop(frame: DataFrame, dictionary: bool = False) -> DataFrame:
+    """As `materialize`, but through a Parquet table, whose true size the planner then knows and whose scans prune.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the estimate's
     number of digits would double with every pass, until planning takes longer than the work.
     """
-    path = scratch_path(frame.sparkSession, "table")
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, scratch_path(frame.sparkSession, "table"), dictionary)
+
+
+class LoopVariable:
+    """Materializes the successive values of one variable of a loop, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        """Write the next value. The folder that this object made for the previous one is then deleted."""
+        path = scratch_path(frame.sparkSession, "table")
+        table = _through_parquet(frame, path, dictionary=False)
+        if self._folder is not None:
+            self._folder.delete()
+        self._folder = Location(frame.sparkSession, path)
+        return table
 
 
 def measured(frame: DataFrame, *figures: Column, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple:
-    """The materialized frame, followed by aggregates over its rows. They are taken while it is written."""
+    """The materialized frame, followed by aggregates over its rows.
+
+    They are taken while it is written, and arrive as an event. A busy cluster may drop events; the written table is
+    then aggregated instead.
+    """
     observation = Observation()
     table = keep(frame.observe(observation, *(figure.alias(f"figure_{n}") for n, figure in enumerate(figures))))
-    return table, *observation.get.values()
+    return table, *(observation.get.values() if _arrives(observation) else table.agg(*figures).first())
 
 
 class computed_once(cached_property):
@@ -116,5 +139,19 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
+def _through_parquet(frame: DataFrame, path: str, dictionary: bool) -> DataFrame:
+    frame.write.option("parquet.enable.dictionary", dictionary).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _arrives(observation: Observation) -> bool:
+    """Wait a bounded time. Python's `get` has no limit, while its JVM counterpart gives up after a moment."""
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.getRowOrEmpty().isDefined():
+            return True
+    return False
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

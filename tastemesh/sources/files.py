@@ -1,13 +1,20 @@
 """Scans that keep the order of their files, which decides which of two repeated rows wins.
 
-Both add `file_name` and `seq`, the position from 1 over all files in name order. Gzip is read as it is.
+Rows get `file_name` and `seq`, their position from 1 over all files in name order. Gzip is read as it is. A gzip file
+or a CSV file with line breaks in quotes has to be read by one task, but its rows are spread out before they are parsed.
 """
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tastemesh.operators.ranking import number_runs
+from tastemesh.operators.joins import union_all
+from tastemesh.operators.ranking import close_gaps
+from tastemesh.session import materialize_in_loop
 
 # CSV as in RFC 4180: quotes are doubled, nothing is trimmed, and null is an empty field.
 CSV_DIALECT = {
@@ -19,36 +26,59 @@ CSV_DIALECT = {
 }
 
 _FILES_NAMED_IN_ERRORS = 10
+_ROWS_THAT_STAY_TOGETHER = 256
+
+Paths = str | list[str]
 
 
 class RefusedInput(ValueError):
     """Input that a job will not load."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of the text files at `path`. Large plain files are split over tasks."""
-    return _in_file_order(spark.read.text(path)).withColumnRenamed("value", "line")
+def with_splits(scan: DataFrame) -> DataFrame:
+    """Add `file_name` and `split_start` to a batch or streaming scan of files."""
+    return scan.withColumns(
+        {"file_name": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
+    )
+
+
+def exact_path(file_name: str) -> str:
+    """Turn a `file_name`, which is a URL, into a path that readers will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file_name))
+
+
+def with_positions(splits: DataFrame) -> DataFrame:
+    """Add a `seq` that counts up by one within each split, for `in_file_order` to finish."""
+    return splits.withColumn("seq", F.monotonically_increasing_id())
+
+
+def scan_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """Every `line` of the text files at `path`, with its split and its position there."""
+    return with_positions(with_splits(spark.read.text(path)).withColumnRenamed("value", "line"))
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal positioned rows out over all tasks, however few files they came from."""
+    return rows.repartition(F.expr(f"seq div {_ROWS_THAT_STAY_TOGETHER}"))
 
 
-def read_csv_records(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """The records of CSV files that share one header, as text columns. Quoted fields may span lines.
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Store positioned rows, which is the only copy that reading makes, and number them over all files."""
+    stored = materialize_in_loop(rows, dictionary=True)
+    return close_gaps(stored, ["file_name", "split_start"], "seq").drop("split_start")
 
-    Such a file cannot be split, so large inputs should come as many files. A `seq` column in the files is kept.
-    `_malformed` holds the text of a record with too few or too many fields.
+
+def read_csv_records(spark: SparkSession, path: Paths, required: list[str]) -> DataFrame:
+    """The records of CSV files as text columns, found by the names in each file's header. Quotes may span lines.
+
+    A `seq` column that all files have is kept. `_malformed` holds the text of a record with too few or too many fields.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
-    # Spark rewrites carriage returns inside quotes unless the line ending is fixed, so fix it where it is LF.
-    names = reader.csv(path, lineSep="\n").columns
-    if names and "\r" in names[-1]:
-        reader = spark.read.options(**CSV_DIALECT, multiLine=True)
-        names = reader.csv(path).columns
-    if missing := [name for name in required if name not in names]:
-        raise RefusedInput(f"{path} lacks the columns {missing}")
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_malformed")])
-    records = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_malformed")
-    if "seq" in names:
-        return records.withColumns({"file_name": F.col("_metadata.file_path"), "seq": F.col("seq").cast("long")})
-    return _in_file_order(records)
+    layouts = _files_by_header(spark, path)
+    scans = [_scan_csv(spark, header, files if len(layouts) > 1 else path, required) for header, files in layouts]
+    records = union_all(*scans or [_scan_csv(spark, ",".join(required), path, required)])
+    if scans and all("seq" in scan.columns for scan in scans):
+        return materialize_in_loop(spread_out(records.withColumn("seq", F.col("seq").cast("long"))), dictionary=True)
+    return in_file_order(spread_out(with_positions(records)))
 
 
 def refuse_unless(report: DataFrame, verdict: str) -> None:
@@ -58,7 +88,22 @@ def refuse_unless(report: DataFrame, verdict: str) -> None:
         raise RefusedInput(f"refused files: {[row.asDict() for row in refused]}")
 
 
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    split = F.col("_metadata")
-    located = scan.withColumns({"file_name": split["file_path"], "_start": split["file_block_start"]})
-    return number_runs(located, [F.col("file_name"), F.col("_start")], "seq").drop("_start")
+def _files_by_header(spark: SparkSession, path: Paths) -> list[tuple[str, list[str]]]:
+    """Each distinct first line, with its carriage return if it has one, and the paths of the files that have it."""
+    lines = with_positions(with_splits(spark.read.text(path, lineSep="\n")).where("split_start = 0"))
+    header = F.regexp_extract(F.min_by("value", "seq"), "[^\r]+\r?", 0).alias("header")
+    headers = lines.where(F.col("value").rlike(r"\S")).groupBy("file_name").agg(header)
+    layouts = headers.groupBy("header").agg(F.collect_list("file_name")).collect()
+    return [(header, [exact_path(name) for name in names]) for header, names in layouts]
+
+
+def _scan_csv(spark: SparkSession, header: str, path: Paths, required: list[str]) -> DataFrame:
+    [names] = csv.reader([header])
+    if missing := [name for name in required if name not in names]:
+        raise RefusedInput(f"{path} lacks the columns {missing}")
+    folded = [name.lower() for name in names]
+    unique = [name if name and folded.index(name.lower()) == at else f"_column_{at}" for at, name in enumerate(names)]
+    schema = StructType([StructField(name, StringType()) for name in (*unique, "_malformed")])
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
+    # Spark rewrites carriage returns inside quotes unless the line ending is fixed, so fix it where it is LF.
+    return with_splits(reader.csv(path, schema, lineSep=None if header.endswith("\r") else "\n"))

@@ -15,6 +15,9 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def matches(self) -> list[str]:
         """The paths that match this one as a glob pattern, in name order."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path) or [])
@@ -46,6 +49,10 @@ class Location:
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def delete(self) -> None:
+        """Remove this folder. Only for one that the caller itself has made."""
+        self._fs.delete(self._path, True)
+
     def fingerprint(self) -> str:
         """A digest of the names, sizes and times of the files at or under this path or pattern."""
         described = []

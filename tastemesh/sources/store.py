@@ -6,13 +6,14 @@ leaves the earlier version intact. Nothing is ever deleted here. One writer at a
 fails at `publish`.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +27,17 @@ _REWRITE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class _Files:
-    """The rows of `parts`, where each of the `patches` in turn replaces all rows of the keys that it names."""
+    """The rows of `parts`, where each of the `patches` in turn replaces all rows of the keys that it names.
+
+    If the table is clustered, its first part has one subfolder for each of `buckets` hash values of `clustered_by`.
+    """
 
     columns: str
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    clustered_by: str | None = None
+    buckets: int = 0
 
 
 class Store:
@@ -56,9 +62,19 @@ class Store:
         """False for a table that is absent or was only created empty."""
         return name in self._tables and bool(self._tables[name].parts)
 
-    def read(self, name: str) -> DataFrame:
+    def snapshot(self) -> "Store":
+        """A copy that later changes through this object leave as it is."""
+        frozen = copy.copy(self)
+        frozen._tables, frozen.notes = dict(self._tables), dict(self.notes)
+        return frozen
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. If it is clustered by a column of `near`, rows with other values there may be left out."""
         files = self._files(name)
-        rows = self._scan(files.columns, files.parts)
+        if files.clustered_by is None:
+            rows = self._scan(files.columns, files.parts)
+        else:
+            rows = self._scan(files.columns, self._bucket_folders(files, near) + files.parts[1:])
         if not files.patches:
             return rows
         untouched = rows.join(self._scan(files.columns, files.patches), files.key, "left_anti")
@@ -79,6 +95,12 @@ class Store:
     def replace(self, name: str, rows: DataFrame) -> None:
         self._tables[name] = _Files(_ddl(rows), [self._write(name, rows.write.parquet)])
 
+    def replace_clustered(self, name: str, rows: DataFrame, column: str, buckets: int) -> None:
+        """As `replace`, but partitioned by a hash of `column` and sorted by it. A large bucket gets several files."""
+        dealt = rows.withColumn("bucket", _bucket(column, buckets)).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", column).write.partitionBy("bucket")
+        self._tables[name] = _Files(_ddl(rows), [self._write(name, writer.parquet)], [], [], column, buckets)
+
     def export(self, name: str, write: Callable[[str], None], suffix: str = "") -> None:
         """Replace a folder of files in any format; `write` is given the new path, which ends in `suffix`."""
         self._tables[name] = _Files("", [self._write(name, write, suffix)])
@@ -104,8 +126,12 @@ class Store:
         self._tidy(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one evenly sized folder."""
-        self.replace(name, self.read(name).hint("rebalance"))
+        """Rewrite a table as one evenly sized folder. A clustered table stays so."""
+        files = self._files(name)
+        if files.clustered_by is None:
+            self.replace(name, self.read(name).hint("rebalance"))
+        else:
+            self.replace_clustered(name, self.read(name), files.clustered_by, files.buckets)
 
     def publish(self) -> None:
         """Make all changes visible at once, as the next version."""
@@ -124,6 +150,14 @@ class Store:
             raise LookupError(f"{self.root} has no table {name!r}")
         return self._tables[name]
 
+    def _bucket_folders(self, files: _Files, near: DataFrame | None) -> list[str]:
+        base = files.parts[0]
+        if near is None or files.clustered_by not in near.columns:
+            return [base]
+        wanted = near.agg(F.collect_set(_bucket(files.clustered_by, files.buckets))).first()[0]
+        folders = (f"{base}/bucket={bucket}" for bucket in wanted)
+        return [folder for folder in folders if Location(self.spark, f"{self.root}/{folder}").exists()]
+
     def _tidy(self, name: str) -> None:
         files = self._tables[name]
         base, *appended = files.parts
@@ -158,7 +192,12 @@ class Store:
     def _scan(self, columns: str, folders: list[str]) -> DataFrame:
         if not folders:
             return _conformed(self.spark.range(0).limit(0).select(), columns)
-        return self.spark.read.schema(columns).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(columns).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -1,8 +1,10 @@
 """Raw inputs that already lie in Parquet, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tastemesh.session import configure
+from tastemesh.sources.files import with_splits
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,13 +13,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """The same table as a stream. The braces make the path a pattern, which may name a single file too."""
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", schema)
+    """The same table as a stream."""
+    return stream_folder(spark, _as_pattern(f"{data_dir}/{name}.parquet"), schema)
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first."""
-    reader = configure(spark).readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def stream_file_names(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The `file_name` of one file, or of those that arrive in a folder, oldest first. Their content is not read."""
+    reader = _stream_reader(spark, files_per_batch).format("binaryFile")
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return with_splits(files.load(_as_pattern(path))).select("file_name")
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = configure(spark).readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _as_pattern(path: str) -> str:
+    """Put braces around the last part of a path. Only as a pattern may a stream's path name a single file."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"

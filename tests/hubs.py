@@ -59,6 +59,8 @@ _RATING_FILES = {
         'b,"u,1,1',
         "business,user,rating,timestamp",
     ],
+    "earlier.csv": ["business,user,rating,timestamp", *(f"b0{n},020,{n}.5,1" for n in range(5)), "b00,021,,1"],
+    "later.csv": ["business,user,rating,timestamp", "b04,020,-0.5,", "b01,022,2147483647.5,1", "gone,001,1,1"],
     "unnamed.csv": ["place,user,rating,timestamp", "b,u,1,1"],
     "bare.csv": ["business,user,rating,timestamp"],
     "blank.csv": ["", "business,user,rating,timestamp"],
@@ -171,7 +173,7 @@ def _ratings(rng: random.Random) -> list[dict]:
         busy = [business for business, share in zip(BUSINESSES, (0.7, 0.5, 0.4, 0.35)) if rng.random() < share]
         pairs += [(user, business) for business in busy + rng.sample(BUSINESSES[4:], rng.choice([0, 1, 2, 4, 7, 11]))]
     pairs += rng.choices(pairs, k=40)
-    pairs += [(None, "b00"), ("005", None), (None, None), ("005", "unknown"), ("lost", "new")]
+    pairs += [(None, "b00"), ("005", None), (None, None), ("005", "unknown"), ("lost", "new"), ("two\nlines", "b07")]
     indifferent = [_rating(rng, "zero", business) | {"rating": 0} for business in BUSINESSES[:6]]
     return _numbered(rng, [_rating(rng, *pair) for pair in pairs] + indifferent)
 
@@ -194,7 +196,7 @@ def _requests(rng: random.Random) -> list[dict]:
     wishes = [(rng.choice(USERS), rng.choice([*BROAD, *BROAD, "Restaurant", rng.choice(NARROW)])) for _ in range(130)]
     wishes += [(user, category) for user in ("000", "020") for category in BROAD + NARROW] + [("030", "Bar")] * 10
     wishes += [(None, "Bar"), (None, "Bar"), ("nobody", "Bar"), ("zero", "Bar"), ("005", ""), ("005", "?")]
-    wishes = [wish for wish in wishes if wish[0] != "002"] + [("002", None)]
+    wishes = [wish for wish in wishes if wish[0] != "002"] + [("002", None)] * 3 + [("001", None)]
     limits = [None, 1, 1, 2, 2, 3, 3, 17, 0, -1]
     return [
         dict(zip(_REQUEST, (number, *wish, rng.choice(limits), _moment(rng.randint(-5, 140)))))

@@ -42,12 +42,10 @@ def test_co_rater_estimates(spark, tables, request):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "hubs_dir"])
-def test_thinned_user_similarity_is_true_repeatable_and_nearly_whole(spark, tables, request):
+def test_user_similarity_planned_from_a_sample_is_whole_and_repeatable(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    exact = set(sql_rows(data_dir, similarity.USER_SIMILARITY_SQL))
     found = rows_of(similarity.approx_user_similarity(spark, data_dir))
-    assert {pair for pair in exact if pair[3] >= 5} <= set(found) <= exact
-    assert len(found) == len(set(found)) >= 0.8 * len(exact)
+    assert found == sorted(sql_rows(data_dir, similarity.USER_SIMILARITY_SQL))
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
@@ -55,12 +53,10 @@ def test_thinned_user_similarity_is_true_repeatable_and_nearly_whole(spark, tabl
 
 
 @pytest.mark.parametrize(("session", "tables"), [("spark", "larger_dir"), ("touchy_spark", "hubs_dir")])
-def test_abridged_business_similarity_is_true_and_nearly_whole(session, tables, request):
+def test_business_similarity_planned_from_a_sample_is_whole(session, tables, request):
     data_dir = request.getfixturevalue(tables)
-    exact = set(sql_rows(data_dir, similarity.BUSINESS_SIMILARITY_SQL))
     found = rows_of(similarity.approx_business_similarity(request.getfixturevalue(session), data_dir))
-    assert {pair for pair in exact if pair[2] == 1} <= set(found) <= exact
-    assert len(found) == len(set(found)) >= 0.9 * len(exact)
+    assert found == sorted(sql_rows(data_dir, similarity.BUSINESS_SIMILARITY_SQL))
 
 
 def test_estimated_co_rating_counts(touchy_spark, hubs_dir):

@@ -36,22 +36,47 @@ def contents(store: Store) -> dict[str, list[tuple]]:
 def test_load_fills_all_tables_and_merging_it_again_changes_nothing(store, files):
     load_files(store, *files)
     loaded = contents(store)
-    assert [len(loaded[name]) for name in DATASET_TABLES] == [8, 4, 12, 6, 16, 1, 0, 0]
+    assert [len(loaded[name]) for name in DATASET_TABLES] == [8, 4, 12, 6, 16, 1, 0, 0, 0]
     assert rows_of(store.read("ratings"), *RATING) == village.RATINGS
     load_files(store, *files, LoadOptions(clear=False))
     assert contents(store) == loaded
 
 
 def test_a_clearing_load_leaves_nothing_of_the_earlier_dataset(spark, store, files):
-    Delivery(store, "old").add_all(village.records(spark), village.rows(spark))
+    records = village.records(spark, [*village.BUSINESSES, ("gone", "Gone", ["Spa"], 1.0, 1)])
+    Delivery(store, "old").add_all(records, village.rows(spark, [("gone", "u1", 5, 1), ("b7", "u1", 1, 1)]))
     similarity.rebuild_businesses(store)
     store.publish()
-    load_files(store, *files, LoadOptions(max_entries=2, weighting="unit"))
-    assert rows_of(store.read("ratings"), *RATING) == [("u1", "b1", 5)]
-    assert rows_of(store.read("business_categories"), "weight") == [(1.0,)] * 4
+    load_files(store, *files, LoadOptions(weighting="unit"))
+    assert rows_of(store.read("ratings"), *RATING) == village.RATINGS
+    assert rows_of(store.read("business_categories"), "weight") == [(1.0,)] * 12
     assert store.read("business_similarity").isEmpty()
 
 
+def test_later_deliveries_keep_what_earlier_ones_set_aside_and_apply_once(store, files, tmp_path):
+    # The broken lines are made up for the test.
+    with open(files[0], "a") as ratings:
+        ratings.write("b1,u1,five,1\n")
+    load_files(store, *files)
+    similarity.rebuild_users(store)
+    (tmp_path / "second.csv").write_text("business,user,rating,timestamp\nb1,u1\n")
+    load_files(store, str(tmp_path / "second.csv"), files[1], LoadOptions(clear=False))
+
+    (later := tmp_path / "later").mkdir()
+    (later / "a.csv").write_text("user,business,rating,timestamp\nu4,b2,1,\nu4,b3,0.5,\nu2,b2,1,\nu7,b9,1,\n")
+    (later / "b.csv").write_text("business,user,rating,timestamp\nb2,u4,4.4,1\n")
+    (later / "c.csv").write_text("place,user,rating,timestamp\nb1,u3,1,1\n")
+    for _ in range(2):
+        load.apply_ratings(store, str(later))
+        assert store.version == 3
+
+    found = contents(store)
+    assert sorted(row[3] for row in found["unreadable_rating_lines"]) == ["b1,u1", "b1,u1,five,1", "b1,u3,1,1"]
+    assert sorted(row[3] for row in found["rejected_ratings"]) == ["u6", "u7"]
+    assert [row[2] for row in found["user_similarity"]] == [0.9643, 0.7131, 0.7671, 0.6651, 0.5870, 0.9562]
+    assert min(found["user_similarity"], key=lambda row: row[4])[:2] == ("u1", "u3")
+
+
 def test_a_failed_load_publishes_nothing(spark, store, files):
     with pytest.raises(RefusedInput, match="unknown business 'b9'"):
         load_files(store, *files, LoadOptions(strict=True))
@@ -69,7 +94,11 @@ def test_broken_keys_are_found(spark, store):
 
 def test_subset_files_load_as_a_consistent_dataset(spark, store, files, tmp_path):
     subsets = Store(spark, str(tmp_path / "subsets"))
+    # The broken line is made up for the test.
+    with open(files[0], "a") as ratings:
+        ratings.write("b1,u1,five,1\n")
     cut_files(subsets, *files, sizes=[3, 100])
+    assert rows_of(Store(spark, subsets.root).read("unreadable_rating_lines"), "line") == [("b1,u1,five,1",)]
     drawn = {row.business_id for row in subsets.read("contents").where("subset_size = 3").collect()}
     lines = [line for line in village.LINES if line[0] in drawn]
     assert rows_of(subsets.read("counts")) == [(3, 3, len(lines), len({line[1] for line in lines})), (100, 8, 18, 6)]
@@ -101,9 +130,10 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, store, files, tm
 
 def test_the_experiment_reports_every_recommender(spark, tmp_path):
     request = one_request(spark, "u1", "Restaurant")
-    report = run_experiment(village.records(spark), village.rows(spark), request, str(tmp_path), sizes=[100])
+    report = run_experiment(village.records(spark), village.rows(spark), request, str(tmp_path), sizes=[2, 100])
+    assert report.where("subset_size = 2 AND businesses <= 2 AND user_pairs = 0").count() == 4
     counts = ["businesses", "ratings", "user_pairs", "answered_requests", "recommendations"]
-    assert rows_of(report, "recommender", *counts) == [
+    assert rows_of(report.where("subset_size = 100"), "recommender", *counts) == [
         ("co_rated", 7, 16, 3, 1, 2),
         ("hybrid", 7, 16, 3, 1, 2),
         ("popular_listed", 7, 16, 3, 1, 5),
@@ -123,6 +153,26 @@ def test_command_line_from_files_to_an_answer(store, files, capsys):
     assert "|b4         |Dune Bistro  |7.1103 " in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_command_line_feeds_generated_ratings_to_a_clustered_dataset(spark, store, files, tmp_path, streamed):
+    Delivery(store, "dump").add_all(village.records(spark), village.rows(spark))
+    similarity.rebuild_users(store)
+    store.publish()
+    dataset, output = ["--dataset", store.root], str(tmp_path / "generated")
+    assert main(["cluster", *dataset, "--buckets", "5"]) == 0
+    assert main(["generate", "--ratings", files[0], "--metadata", files[1], "--output", output, "--size", "12"]) == 0
+    generated = Store(spark, output).folder("generated_ratings_csv")
+    stream = ["stream", "user-similarity", "--checkpoint", str(tmp_path / "progress"), "--rows-per-batch", "7"]
+    assert main([*([*stream, "--writes-csv"] if streamed else ["apply", "--ratings"]), generated, *dataset]) == 0
+
+    final = Store(spark, store.root)
+    refreshed = rows_of(final.read("user_similarity").drop("last_updated"))
+    assert (final.version, final.read("ratings").count()) == (4 if streamed else 3, 16 + 12)
+    assert rows_of(final.read("ratings_by_business")) == rows_of(final.read("ratings"), *RATING)
+    similarity.rebuild_users(final)
+    assert refreshed == rows_of(final.read("user_similarity").drop("last_updated"))
+
+
 def test_command_line_runs_ready_made_jobs(spark, sample_dir, tmp_path):
     assert main(["query", "most_active_users", "--data-dir", sample_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100

@@ -2,6 +2,7 @@
 
 import random
 from itertools import groupby
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +12,10 @@ from tastemesh import DerivedDataset, configure, settings
 from tastemesh.operators.business_similarity import business_links, nearest_neighbors
 from tastemesh.operators.co_raters import count_co_raters
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any, tiled_join
-from tastemesh.operators.ranking import take_leading, top_k
+from tastemesh.operators.ranking import take_leading, top_k, top_k_to_depth
 from tastemesh.operators.user_similarity import user_similarity
 from tastemesh.plans.serve import recommend
-from tastemesh.session import materialize, materialize_in_loop, measured, shared_folder
+from tastemesh.session import LoopVariable, materialize, materialize_in_loop, measured, shared_folder
 from tests.support import frame, rows_of
 
 BUSINESSES = 30_000
@@ -61,6 +62,20 @@ def test_a_table_is_measured_while_it_is_written(spark, keep):
         assert (table.count(), count, highest) == (0, 0, None)
 
 
+def test_a_table_is_measured_afterwards_if_its_figures_never_arrive(spark, monkeypatch):
+    monkeypatch.setattr("tastemesh.session.OBSERVATION_WAIT_SECONDS", 0)
+    assert measured(spark.range(100), F.count("*"), F.max("id"))[1:] == (100, 99)
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    latest = LoopVariable()
+    first = latest(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert rows_of(latest(first.where("id > 0"))) == [(1,), (2,)]
+    assert not any(file.exists() for file in files)
+
+
 def test_a_row_of_nulls_is_no_empty_lookup(spark):
     assert lookup_table_if_any(frame(spark, [], "key string")) is None
     assert rows_of(lookup_table_if_any(frame(spark, [(None,)], "key string"))) == [(None,)]
@@ -82,6 +97,21 @@ def test_small_lists_are_cut_before_the_shuffle(spark, capsys):
     assert "row_number(), 3, Partial" in final_plan(ranked, capsys)
 
 
+def test_one_very_long_list_leaves_the_others_cut_before_the_shuffle(spark, capsys):
+    rows = spark.range(3000).withColumn("key", F.col("id") % 2)
+    ranked = top_k_to_depth(rows, ["key"], ["id"], frame(spark, [(0, 3), (1, 10**9)], "key long, depth int"), 10**9)
+    assert "row_number(), 1000, Partial" in final_plan(ranked, capsys)
+    assert rows_of(ranked.where("key = 1"), "rank", "id") == [(n + 1, 2 * n + 1) for n in range(1500)]
+
+
+def test_many_shapes_with_one_broad_category_all_meet_when_cut_into_tiles(session):
+    for setting, value in {settings.BROAD_CATEGORY: 1, settings.TILE_ROWS: 50, settings.SHUFFLE_PARTITIONS: 16}.items():
+        session.conf.set(setting.key, value)
+    tags = [(f"b{n}", category) for n in range(600) for category in ("Restaurant", f"c{n // 2}")]
+    links = business_links(frame(session, tags, "business_id string, category string")).blocks.links
+    assert rows_of(links.groupBy("similarity_score").count()) == [(0.33333333, 300 * 299), (1.0, 300)]
+
+
 @pytest.mark.parametrize("k", [40, 1200])
 def test_both_ways_to_rank_agree_with_a_sort(session, k):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

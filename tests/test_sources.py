@@ -7,7 +7,7 @@ import pytest
 
 from tastemesh import Store, configure
 from tastemesh.plans.export import export_businesses, export_ratings
-from tastemesh.sources.files import RefusedInput, read_lines
+from tastemesh.sources.files import RefusedInput, in_file_order, scan_lines, spread_out
 from tastemesh.sources.metadata_csv import read_businesses_csv
 from tastemesh.sources.metadata_json import MetadataFiles
 from tastemesh.sources.ratings_csv import RatingFiles
@@ -25,7 +25,17 @@ def test_lines_are_numbered_across_splits_and_compressed_files(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\n".join(lines[:7]))
     (tmp_path / "b c.txt").write_text("\n".join(lines[7:300]))
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\r\n".join(lines[300:]).encode()))
-    assert rows_of(read_lines(session, str(tmp_path)), "seq", "line") == list(enumerate(lines, start=1))
+    numbered = in_file_order(spread_out(scan_lines(session, str(tmp_path))))
+    assert rows_of(numbered, "seq", "line") == list(enumerate(lines, start=1))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_one_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, multiline):
+    lines = ["business,user,rating,timestamp", *(f"b{n % 977},u{n},3,{n}" for n in range(60_000))]
+    (tmp_path / "r.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    rows = RatingFiles.read(spark, str(tmp_path / "r.csv.gz"), multiline).rows()
+    assert len(rows.inputFiles()) == 4
+    assert rows_of(rows.groupBy(rows.seq - rows.timestamp_ms).count()) == [(1 if multiline else 2, 60_000)]
 
 
 def test_each_ratings_file_has_its_own_header(spark, tmp_path):
@@ -80,6 +90,20 @@ def test_metadata_csv_is_read_by_column_name(spark, tmp_path, ending):
     ]
 
 
+def test_metadata_files_may_differ_in_columns_and_line_endings(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes("\ufeffgmap_id,name\r\nx,One\r\n".encode())
+    (tmp_path / "b%20.csv.gz").write_bytes(gzip.compress(b',name,price,gmap_id\n0,"T\nwo",$,y\n'))
+    (tmp_path / "c.csv").write_text("")
+    records = read_businesses_csv(spark, str(tmp_path))
+    assert rows_of(records, "seq", "gmap_id", "name", "price") == [(1, "x", "One", None), (2, "y", "T\nwo", "$")]
+
+
+def test_a_malformed_metadata_record_is_refused(spark, tmp_path):
+    (tmp_path / "m.csv").write_text("gmap_id,name,avg_rating,num_of_reviews\nb1,One,4.5,10\nb1,One, Inc,4.5,10\n")
+    with pytest.raises(RefusedInput, match="m.csv.*'bad_records': 1, 'first_bad_seq': 2"):
+        read_businesses_csv(spark, str(tmp_path / "m.csv"))
+
+
 def test_metadata_csv_needs_an_id_column(spark, tmp_path):
     (tmp_path / "m.csv").write_text("name\nA\n")
     with pytest.raises(RefusedInput, match="gmap_id"):

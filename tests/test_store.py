@@ -66,6 +66,18 @@ def test_replaced_folders_are_listed_but_kept(spark, store):
     assert Path(first).exists()
 
 
+def test_a_clustered_table_is_read_only_near_the_wanted_keys(spark, store):
+    store.replace_clustered("t", spark.range(1600).selectExpr("int(id) AS key", "'old' AS value"), "key", 16)
+    store.upsert("t", ["key"], frame(spark, [(7, "new")], COLUMNS))
+    store.append("t", frame(spark, [(-1, "added")], COLUMNS))
+    wanted = frame(spark, [(7,), (8,), (-1,)], "key int")
+    for _ in range(2):
+        near = store.read("t", near=wanted)
+        assert rows_of(near.join(wanted, "key")) == [(-1, "added"), (7, "new"), (8, "old")]
+        assert near.count() < 400 < 1601 == store.read("t").count()
+        store.compact("t")
+
+
 def test_missing_table_is_named(store):
     with pytest.raises(LookupError, match="no table 'nothing'"):
         store.read("nothing")

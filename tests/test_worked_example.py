@@ -81,6 +81,23 @@ def test_hybrid_readings_are_compared(spark, store):
     assert tuple(report) == (1, 3, 5, 2, 2, "lists_rated_businesses", 4, 3, 1, "lists_other_categories")
 
 
+def test_the_relational_reading_answers_a_request_without_a_category(spark, store):
+    dataset, request = StoredDataset(store), one_request(spark, "u1", None)
+    answer = recommend(dataset, request, "hybrid_relational")
+    assert rows_of(answer, "rank", "business_id", "total_score") == [
+        (1, "b2", 4.16666665),
+        (2, "b3", 4.0),
+        (3, "b1", 3.49999999),
+    ]
+    [report] = hybrid_disagreements(dataset, request).collect()
+    assert tuple(report) == (1, 0, 3, 0, 1, "lists_rated_businesses", 0, 0, None, "same")
+
+
+def test_one_request_of_a_stranger_falls_back(store):
+    assert rows_of(recommend_one(StoredDataset(store), None, "Bar", 1), "business_id", "source") == [("b5", "fallback")]
+    assert recommend_one(StoredDataset(store), "u1", "Bar", 0).isEmpty()
+
+
 def test_refresh_equals_a_rebuild_and_leaves_other_pairs_alone(spark, store):
     built_at = store.read("user_similarity").first().last_updated
     written = Delivery(store, "later").add_ratings(village.rows(spark, LATER_RATINGS))

@@ -4,18 +4,13 @@ from collections import Counter
 import pytest
 
 from tastemesh.llm.decontamination import LeakRule, drop_contaminated, flag_contaminated
-from tests.llm.corpus import prose, shingle_set, texts_frame, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpus import prose, texts_frame, with_clashing_columns
 from tests.support import frame, rows_of
 
 ITEM_COLUMNS = "item_id long, text string"
 
 
-def brute_force(text: str | None, items: list[tuple]) -> frozenset:
-    own = shingle_set(text)
-    sets = ((item_id, shingle_set(item)) for item_id, item in items)
-    return frozenset((item_id, len(s & own) / len(s)) for item_id, s in sets if s and 2 * len(s & own) >= len(s))
-
-
 @pytest.mark.parametrize("index_bytes", [1 << 26, 60_000])
 def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
     rng = random.Random(7)
@@ -32,7 +27,7 @@ def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
 
     documents = with_clashing_columns(texts_frame(spark, rows), "leaks", "item_id")
     found = flag_contaminated(documents, frame(spark, items, ITEM_COLUMNS), LeakRule(index_bytes=index_bytes)).collect()
-    expected = Counter((doc_id, "my row_key", brute_force(text, items)) for doc_id, text in rows)
+    expected = Counter((doc_id, "my row_key", brute_force.leaks(text, items)) for doc_id, text in rows)
     assert Counter((row.doc_id, row.row_key, frozenset(map(tuple, row.leaks))) for row in found) == expected
     assert 50 < sum(bool(row.leaks) for row in found) < 100
 

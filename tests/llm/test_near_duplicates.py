@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,20 +8,11 @@ from tastemesh.llm.arrays import mix
 from tastemesh.llm.linking import link_within_groups, lowest_reachable
 from tastemesh.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups, odd_sketches
 from tastemesh.llm.words import minhash, tagged
-from tests.llm.corpus import prose, shingle_set, texts_frame
+from tests.llm import brute_force
+from tests.llm.corpus import prose, texts_frame
 from tests.support import frame, rows_of
 
 
-def brute_force(rows: list[tuple]) -> Counter:
-    sets = [(doc_id, shingle_set(text)) for doc_id, text in rows]
-    label = {doc_id: doc_id for doc_id, _ in rows}
-    for (one, first), (other, second) in combinations(sets, 2):
-        if None not in (one, other) and first and 100 * len(first & second) >= 75 * len(first | second):
-            low, high = sorted((label[one], label[other]))
-            label = {doc_id: low if old == high else old for doc_id, old in label.items()}
-    return Counter((doc_id, len(found), label[doc_id], label[doc_id] == doc_id) for doc_id, found in sets)
-
-
 def numbered(first: int, last: int) -> str:
     return " ".join(f"w{number}" for number in range(first, last))
 
@@ -45,7 +35,7 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("block_size", [2048, 7])
 def test_groups_equal_brute_force_whether_or_not_buckets_are_split(spark, rows, block_size):
     found = near_duplicate_groups(texts_frame(spark, rows), NearDuplicateRule(block_size=block_size))
-    assert Counter(rows_of(found)) == brute_force(rows)
+    assert Counter(rows_of(found)) == brute_force.near_duplicate_groups(rows)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -6,23 +6,13 @@ import pytest
 
 from tastemesh.llm.quality import assess_quality, drop_low_quality
 from tastemesh.llm.robust_covariance import RobustCovariance, chi_square_quantile
-from tests.llm.corpus import DOCUMENT_COLUMNS, prose, with_clashing_columns, words
+from tests.llm import brute_force
+from tests.llm.corpus import DOCUMENT_COLUMNS, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def base_statistics(text: str | None) -> tuple:
-    found = words(text)
-    lines = [line for line in (text or "").split("\n") if words(line)]
-    runs = list(zip(found, found[1:], found[2:]))
-    counts = Counter(runs)
-    repeated = len({start + step for start, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
-    symbols = sum(map((text or "").count, "#*$%&|<>"))
-    failed = len(found) < 50 or 2 * repeated > len(found)
-    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def documents_frame(spark, rows):
     return with_clashing_columns(frame(spark, rows, DOCUMENT_COLUMNS), "n_words", "peers", "distance")
 
@@ -37,7 +27,7 @@ def test_base_statistics_equal_a_plain_count(spark):
     rows = [(number, text, str(number), None, None) for number, text in enumerate(texts)]
     rows += [rows[0], (None, texts[1], None, None, None)]
     found = rows_of(assess_quality(documents_frame(spark, rows)), "doc_id", *BASE_COLUMNS, "kept")
-    expected = [(row[0], *base_statistics(row[1])) for row in rows]
+    expected = [(row[0], *brute_force.base_statistics(row[1])) for row in rows]
     assert Counter(found) == Counter((*row, not row[-1]) for row in expected)
 
 

@@ -13,10 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tastemesh.llm import queries
-from tests.llm import test_decontamination, test_near_duplicates, test_repeated_spans
+from tests.llm import brute_force
 from tests.llm.corpus import lowered_words
-from tests.llm.test_quality import base_statistics
-from tests.llm.test_secrets import base_spans
 from tests.support import sql_rows
 
 JOBS = [
@@ -56,13 +54,13 @@ def digest(text: str) -> str:
 
 def test_near_duplicates(result_of, texts):
     found = Counter(map(tuple, result_of(queries.near_duplicates)))
-    assert found == test_near_duplicates.brute_force(list(texts.items()))
+    assert found == brute_force.near_duplicate_groups(list(texts.items()))
 
 
 def test_quality_verdicts_agree_with_the_labels(result_of, texts, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
     for row in result_of(queries.quality_verdicts):
-        assert row[1:7] == base_statistics(texts[row.doc_id])
+        assert row[1:7] == brute_force.base_statistics(texts[row.doc_id])
         assert row.doc_id not in labels or row.kept == (labels[row.doc_id] == 1 and not row.base_failed)
 
 
@@ -81,14 +79,14 @@ def test_word_baseline(result_of, texts):
 def test_repeated_spans(result_of, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in test_repeated_spans.brute_force(list(texts.items()), 100)
+        for doc_id, size, spans, kept in brute_force.without_repeats(list(texts.items()), 100)
     ]
     assert result_of(queries.repeated_span_report) == expected
 
 
 def test_secret_report(result_of, texts):
     for row in result_of(queries.secret_report):
-        spans = base_spans(texts[row.doc_id])
+        spans = brute_force.base_spans(texts[row.doc_id])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(kind for kind, _, _ in spans)
         assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], digest(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))
@@ -97,7 +95,7 @@ def test_secret_report(result_of, texts):
 def test_benchmark_leaks(result_of, texts, sample_dir):
     items = sql_rows(sample_dir, "SELECT item_id, text FROM benchmark")
     for row in result_of(queries.benchmark_leaks):
-        leaks = sorted(test_decontamination.brute_force(texts[row.doc_id], items))
+        leaks = sorted(brute_force.leaks(texts[row.doc_id], items))
         assert (row.contaminated, row.items) == (bool(leaks), ",".join(str(item_id) for item_id, _ in leaks))
 
 

@@ -1,29 +1,13 @@
 """All credentials here are made up for the tests and open nothing."""
 
 import random
-import re
 from collections import Counter
 
 from tastemesh.llm.secrets import find_secrets, redact_secrets
+from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
-BASE_PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
-    ("access", r"(AKIA[A-Z0-9]+)", 18),
-    ("hex", r"([0-9a-f]+)", 16),
-]
-
-
-def base_spans(text: str | None) -> tuple:
-    found = [
-        (match.start(1), order, kind, match.end(1))
-        for order, (kind, pattern, shortest) in enumerate(BASE_PATTERNS)
-        for match in re.finditer(pattern, text or "")
-        if len(match[1]) >= shortest
-    ]
-    return tuple((kind, start, end) for start, _, kind, end in sorted(found))
-
 
 def files_frame(spark, rows):
     return with_clashing_columns(frame(spark, rows, "doc_id long, text string, org string, repo string"), "secrets")
@@ -41,7 +25,7 @@ def test_base_spans_equal_a_plain_scan(spark):
     found = find_secrets(files_frame(spark, rows), "org", "repo").select("doc_id", "secrets").collect()
     kinds = [kind for kind, _, _ in BASE_PATTERNS]
     spans = ((row.doc_id, tuple((s.kind, s.start, s.end) for s in row.secrets if s.kind in kinds)) for row in found)
-    assert Counter(spans) == Counter((doc_id, base_spans(text)) for doc_id, text, _, _ in rows)
+    assert Counter(spans) == Counter((doc_id, brute_force.base_spans(text)) for doc_id, text, _, _ in rows)
 
 
 def test_ownership_decides_verdicts_added_spans_and_masks(spark):

@@ -79,5 +79,6 @@ def test_spellings_of_a_url_and_odd_captures(spark):
 
 
 def test_empty_tables(spark):
-    assert judge_captures(captures_frame(spark, []), changes_frame(spark, [("ads", "a", "block", 1, None)])).count() == 0
-    assert rows_of(judge_captures(captures_frame(spark, [("a", 1)]), changes_frame(spark, [])), "blocked") == [(False,)]
+    captures, changes = captures_frame(spark, [("a", 1)]), changes_frame(spark, [("ads", "a", "block", 1, None)])
+    assert judge_captures(captures.limit(0), changes).count() == 0
+    assert rows_of(judge_captures(captures, changes.limit(0)), "blocked") == [(False,)]

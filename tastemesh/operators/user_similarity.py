@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.scores import cosine, rounded_cosine
@@ -14,7 +14,7 @@ from tastemesh.operators.overlap import shared_ratings
 from tastemesh.operators.ranking import top_k
 from tastemesh.schemas import USER_PAIR
 from tastemesh.session import materialize, measured
-from tastemesh.settings import DIRECT_JOIN_ROWS
+from tastemesh.settings import SMALL_REFRESH
 
 
 @dataclass(frozen=True)
@@ -57,20 +57,21 @@ def user_similarity(
 def overlapping_pairs(matrix: RatingMatrix, rule: NeighborRule, users: DataFrame) -> DataFrame:
     """The pairs with enough common businesses that contain one of the users, and whether each is `similar`.
 
-    Ratings are never withdrawn, so every pair of these users that has ever been similar is among them. If the users'
-    ratings meet few others, they are joined to them directly, which needs no statistics about anybody else.
+    Ratings are never withdrawn, so every pair of these users that has ever been similar is among them. For users
+    with few ratings in all, this takes two scans and one shuffle, of the other ratings of their businesses.
     """
-    limit, mine = DIRECT_JOIN_ROWS.of(users), matrix.matching(users).toDF("user_id_1", "business_id", "rating_1")
+    mine = matrix.matching(users).toDF("user_id_1", "business_id", "rating_1")
     mine, size, rows = measured(mine, size_in_bytes(mine), F.count("*"))
-    if rows * rows <= limit:
-        mine = broadcast_if_small(mine, size)
-        theirs = matrix.near(mine.select("business_id")).toDF("user_id_2", "business_id", "rating_2")
-        met = theirs.join(mine, "business_id")
-        if met.count() <= limit:
-            met = flagged(met, users.toDF("user_id_2"), "mutual")
-            return _judged(met.where(~F.col("mutual") | (F.col("user_id_1") < F.col("user_id_2"))), rule)
-    reachable = matrix.within_reach(users, rule.min_common_items)
-    return _judged(shared_ratings(reachable, rule.min_common_items, users), rule)
+    if rows > SMALL_REFRESH.of(users):
+        reachable = matrix.within_reach(users, rule.min_common_items)
+        return _judged(shared_ratings(reachable, rule.min_common_items, users), rule)
+
+    mine = broadcast_if_small(mine, size)
+    theirs = matrix.matching(mine.select("business_id")).toDF("user_id_2", "business_id", "rating_2")
+    theirs = theirs.withColumn("visited", F.count("*").over(Window.partitionBy("user_id_2")))
+    partners = flagged(theirs.where(F.col("visited") >= rule.min_common_items), users.toDF("user_id_2"), "mutual")
+    once_per_pair = ~F.col("mutual") | (F.col("user_id_1") < F.col("user_id_2"))
+    return _judged(partners.join(mine, "business_id").where(once_per_pair), rule)
 
 
 def aligned_ratings(matrix: RatingMatrix, min_common_items: int = 3) -> DataFrame:

@@ -39,8 +39,8 @@ SPELLED_OUT_PAIRS = Setting("spark.tastemesh.spelledOutPairs", 16)
 # A join key with more rows on both sides is cut into tiles that run as separate tasks.
 TILE_ROWS = Setting("spark.tastemesh.tileRows", 512)
 
-# A refresh joins its users' ratings straight to those of everyone else while that gives at most so many rows.
-DIRECT_JOIN_ROWS = Setting("spark.tastemesh.directJoinRows", 10_000_000)
+# A refresh whose users have at most so many ratings joins them straight to the other ratings of their businesses.
+SMALL_REFRESH = Setting("spark.tastemesh.smallRefresh", 10_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 

@@ -6,6 +6,7 @@ or a CSV file with line breaks in quotes has to be read by one task, but its row
 
 import csv
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,17 +69,21 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     return close_gaps(stored, ["file_name", "split_start"], "seq").drop("split_start")
 
 
-def read_csv_records(spark: SparkSession, path: Paths, required: list[str]) -> DataFrame:
-    """The records of CSV files as text columns, found by the names in each file's header. Quotes may span lines.
+def read_csv_records(
+    spark: SparkSession, path: Paths, required: list[str], parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The records of CSV files, in which quotes may span lines. A `seq` column that all files have is kept.
 
-    A `seq` column that all files have is kept. `_malformed` holds the text of a record with too few or too many fields.
+    `parse` is given text columns under the names in each file's header, and `_malformed`, the text of a record with
+    too few or too many fields. It must pass on `seq`, `file_name` and `split_start`.
     """
     layouts = _files_by_header(spark, path)
     scans = [_scan_csv(spark, header, files if len(layouts) > 1 else path, required) for header, files in layouts]
     records = union_all(*scans or [_scan_csv(spark, ",".join(required), path, required)])
     if scans and all("seq" in scan.columns for scan in scans):
-        return materialize_in_loop(spread_out(records.withColumn("seq", F.col("seq").cast("long"))), dictionary=True)
-    return in_file_order(spread_out(with_positions(records)))
+        numbered = records.withColumn("seq", F.col("seq").cast("long"))
+        return materialize_in_loop(parse(spread_out(numbered)), dictionary=True)
+    return in_file_order(parse(spread_out(with_positions(records))))
 
 
 def refuse_unless(report: DataFrame, verdict: str) -> None:

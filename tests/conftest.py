@@ -37,7 +37,7 @@ def touchy_spark(spark) -> SparkSession:
         settings.MANY_CATEGORIES: 3,
         settings.SPELLED_OUT_PAIRS: 0,
         settings.TILE_ROWS: 6,
-        settings.DIRECT_JOIN_ROWS: 0,
+        settings.SMALL_REFRESH: 0,
     }
     for setting, value in limits.items():
         session.conf.set(setting.key, value)

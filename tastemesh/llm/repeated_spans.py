@@ -10,6 +10,7 @@ travel as one *stretch* of text instead of one row each. Hashes only route suffi
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +78,18 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, leads: np.ndarray, depth
     return starts, leads
 
 
+def _substring_lengths(window: int) -> Iterator[int]:
+    """The length of the substrings that minimizers are taken from: at most half a window, then doubling up to one."""
+    length = 1 << max(window.bit_length() - 2, 0)
+    while True:
+        yield length
+        length = min(2 * length, window)
+
+
 def _contested_stretches(corpus: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
-    """The stretches that may hold a repeated window, with their bytes."""
-    stretches = corpus.drop("doc_id").mapInArrow(partial(_find_stretches, window=window), _STRETCH_SCHEMA)
+    """The stretches that may hold a repeated window. Only these are given their bytes."""
+    find = partial(_find_stretches, window=window, length=next(_substring_lengths(window)), with_bytes=False)
+    stretches = corpus.select(*_DOCUMENT, F.lit(0).alias("start"), "bytes").mapInArrow(find, _STRETCH_SCHEMA)
     listed = F.collect_list(F.struct("start", "suffixes", "bucket", "parts")).alias("stretches")
     per_document = stored(_contested(stretches, bucket_suffixes).distinct().groupBy(*_DOCUMENT).agg(listed))
     located = corpus.join(per_document, _DOCUMENT).select(*_DOCUMENT, "bytes", F.inline("stretches"))
@@ -98,30 +108,31 @@ def _contested(stretches: DataFrame, bucket_suffixes: int) -> DataFrame:
 def _repeated_suffixes(stretches: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
     """Runs of suffixes whose window also starts earlier.
 
-    A crowded bucket is sorted in parts. The first occurrence of a window within a part is then undecided, and goes
-    into another round, in a bucket of its own with the firsts of the other parts.
+    A crowded bucket is sorted in parts. The first occurrence of a window within a part is then undecided, and is dealt
+    again by a minimizer of longer substrings. Once that is the whole window, a bucket has one row per earlier part.
     """
     repeats = []
-    while True:
+    for length in islice(_substring_lengths(window), 1, None):
         part = F.pmod(F.xxhash64(*_DOCUMENT, "start", F.lit(len(repeats))), F.col("parts"))
         dealt = grouped_by(stretches.withColumn("part", part), _PART, *_DOCUMENT, "start")
         outcome = stored(dealt.mapInArrow(partial(_sort_buckets, window=window), _SORTED_SCHEMA))
         repeats.append(outcome.where("undecided IS NULL"))
         undecided = outcome.where("undecided IS NOT NULL").withColumnRenamed("undecided", "bytes")
         if undecided.isEmpty():
-            return union_all(*repeats)
-        undecided = undecided.withColumns({"bucket": F.xxhash64("bytes"), "periodic": F.lit(False)})
-        stretches = _contested(undecided, bucket_suffixes)
+            break
+        find = partial(_find_stretches, window=window, length=length, with_bytes=True)
+        stretches = _contested(undecided.mapInArrow(find, f"{_STRETCH_SCHEMA}, bytes binary"), bucket_suffixes)
+    return union_all(*repeats)
 
 
-def _minimizers(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _minimizers(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The minimizer of each window of `data`, and whether the window's last substring is one with that hash."""
-    length = 1 << max(window.bit_length() - 2, 0)
     hashed = min(length, 8)
     hashes = mix(eight_bytes(data)[: len(data) - hashed + 1] & np.uint64(256**hashed - 1))
     while hashed < length:
-        hashes = mix(hashes[:-hashed] * np.uint64(3) + hashes[hashed:])
-        hashed *= 2
+        step = min(hashed, length - hashed)
+        hashes = mix(hashes[:-step] * np.uint64(3) + hashes[step:])
+        hashed += step
     lowest, covered, substrings = hashes, 1, window - length + 1
     while covered < substrings:
         step = min(covered, substrings - covered)
@@ -130,7 +141,9 @@ def _minimizers(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return lowest, hashes[substrings - 1 :] == lowest
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _find_stretches(
+    batches: Iterator[pa.RecordBatch], window: int, length: int, with_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     """Cut texts into stretches. Only a `periodic` one, whose minimizer recurs, can hold a window twice."""
     for batch in slices(batches, "bytes"):
         texts = Ragged.of_bytes(batch["bytes"])
@@ -146,18 +159,19 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         for begin, end in zip(chunks, [*chunks[1:], len(fits)]):
             if not fits[begin:end].any():
                 continue
-            buckets, recurs = _minimizers(texts.values[begin : end + window - 1], window)
+            buckets, recurs = _minimizers(texts.values[begin : end + window - 1], window, length)
             here = slice(begin, begin + len(buckets))
             leads = run_starts(buckets, fits[here]) | forced[here]
             starts = np.flatnonzero(leads)
-            rows = texts.rows_at(begin + starts)
-            found = {name: batch[name].take(rows) for name in _DOCUMENT} | {
-                "start": (begin + starts - texts.offsets[rows]).astype(np.int32),
-                "suffixes": np.diff(starts, append=len(buckets)).astype(np.int32),
-                "bucket": buckets[starts].view(np.int64),
-                "periodic": np.logical_or.reduceat(recurs & ~leads, starts),
+            whole = fits[begin + starts]
+            positions, counts = begin + starts[whole], np.diff(starts, append=len(buckets))[whole]
+            found = _located(batch, texts, positions, counts) | {
+                "bucket": buckets[starts[whole]].view(np.int64),
+                "periodic": np.logical_or.reduceat(recurs & ~leads, starts)[whole],
             }
-            yield pa.record_batch(found).filter(fits[begin + starts])
+            if with_bytes:
+                found["bytes"] = _bytes_at(texts, positions, counts + window - 1)
+            yield pa.record_batch(found)
 
 
 def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -177,23 +191,26 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         repeated = np.zeros(len(stretches.values), bool)
         repeated[starts[~leads]] = True
         begins, ends = _marked_runs(repeated, stretches.offsets)
-        yield _located(batch, stretches, begins, ends - begins, pa.nulls(len(begins), pa.binary()))
-
-        in_parts = suffixes.values[np.repeat(batch["parts"].to_numpy() > 1, counts)]
-        firsts = in_parts[~repeated[in_parts]]
-        windows = np.lib.stride_tricks.sliding_window_view(stretches.values, window)[firsts]
-        undecided = Ragged(windows.ravel(), window * np.arange(len(firsts) + 1)).to_binary()
-        yield _located(batch, stretches, firsts, np.ones_like(firsts), undecided)
-
-
-def _located(
-    batch: pa.RecordBatch, stretches: Ragged, positions: np.ndarray, counts: np.ndarray, undecided: pa.Array
-) -> pa.RecordBatch:
-    """Translate runs of suffixes from positions in the stretches of a batch to positions in their documents."""
-    rows = stretches.rows_at(positions)
-    starts = batch["start"].to_numpy()[rows] + positions - stretches.offsets[rows]
-    runs = {"start": starts.astype(np.int32), "suffixes": counts.astype(np.int32), "undecided": undecided}
-    return pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | runs)
+        settled = {"undecided": pa.nulls(len(begins), pa.binary())}
+        yield pa.record_batch(_located(batch, stretches, begins, ends - begins) | settled)
+
+        in_parts = np.zeros_like(repeated)
+        in_parts[suffixes.values[np.repeat(batch["parts"].to_numpy() > 1, counts)]] = True
+        begins, ends = _marked_runs(in_parts & ~repeated, stretches.offsets)
+        undecided = {"undecided": _bytes_at(stretches, begins, ends - begins + window - 1)}
+        yield pa.record_batch(_located(batch, stretches, begins, ends - begins) | undecided)
+
+
+def _located(batch: pa.RecordBatch, pieces: Ragged, positions: np.ndarray, counts: np.ndarray) -> dict:
+    """Columns that place runs of suffixes in their documents, given their positions in a batch's pieces of text."""
+    rows = pieces.rows_at(positions)
+    starts = batch["start"].to_numpy()[rows] + positions - pieces.offsets[rows]
+    runs = {"start": starts.astype(np.int32), "suffixes": counts.astype(np.int32)}
+    return {name: batch[name].take(rows) for name in _DOCUMENT} | runs
+
+
+def _bytes_at(pieces: Ragged, positions: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return Ragged.of_lengths(pieces.values[ranges(positions, lengths)], lengths).to_binary()
 
 
 def _marked_runs(marked: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

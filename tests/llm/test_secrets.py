@@ -23,7 +23,7 @@ def test_base_spans_equal_a_plain_scan(spark):
     rows = [(number, text, "org", "repo") for number, text in enumerate(texts)]
     rows += [rows[0], (1, texts[2], None, None), (None, texts[3], "other", None)]
     found = find_secrets(files_frame(spark, rows), "org", "repo").select("doc_id", "secrets").collect()
-    kinds = [kind for kind, _, _ in BASE_PATTERNS]
+    kinds = [kind for kind, _, _ in brute_force.BASE_PATTERNS]
     spans = ((row.doc_id, tuple((s.kind, s.start, s.end) for s in row.secrets if s.kind in kinds)) for row in found)
     assert Counter(spans) == Counter((doc_id, brute_force.base_spans(text)) for doc_id, text, _, _ in rows)
 

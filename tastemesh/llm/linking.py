@@ -23,7 +23,7 @@ _TILE = ["group", "tile"]
 
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
-    """`doc_id, root` links that connect exactly what all similar pairs within the groups would connect.
+    """`group, doc_id, root` links that connect exactly what all similar pairs within the groups would connect.
 
     `members` has `group, doc_id, weight` and `payloads` has `doc_id, payload`. A group heavier than `block_weight`
     is dealt into blocks, each with a copy of the group's lowest member, its anchor. Members that reach the anchor
@@ -42,7 +42,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, comparer: Compar
     second_seats = _seat_loose_members(linked.where("blocks > 1"), block_weight)
     if second_seats is not None:
         linked = linked.unionByName(_link_tiles(second_seats, payloads, comparer), allowMissingColumns=True)
-    return linked.where("doc_id != root").select("doc_id", "root")
+    return linked.where("doc_id != root").select("group", "doc_id", "root")
 
 
 def lowest_reachable(links: DataFrame) -> DataFrame:

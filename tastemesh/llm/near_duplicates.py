@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, mix, slices
@@ -32,6 +32,7 @@ _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest binary, bands arra
 
 # A block of texts counts each document as its shingles plus this many, so that it is short in rows and in bytes.
 _DOCUMENT_WEIGHT = 500
+_LARGE_CLUSTER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def near_duplicate_groups(documents: DataFrame, rule: NearDuplicateRule = NearDu
     representatives = comparable.where("root IS NULL").unionByName(comparable.where("doc_id = root").distinct())
 
     confirmed = _confirmed_links(_sketch_clusters(representatives, rule), signed, texts, rule)
-    components = lookup_table(lowest_reachable(confirmed.unionByName(copies)))
+    components = lookup_table(lowest_reachable(confirmed.drop("group").unionByName(copies)))
     return signed.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
     )
@@ -119,12 +120,36 @@ def odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _sketch_clusters(representatives: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """`group, doc_id` for the documents that verified candidates connect."""
+    """`group, doc_id` rows such that any two candidates that pass the sketch check share a group."""
     buckets = representatives.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).alias("weight"))
     sketches = representatives.select("doc_id", F.col("sketch").alias("payload"))
     links = link_within_groups(buckets, sketches, partial(_compare_sketches, rule=rule), rule.block_size)
-    both_ends = F.explode(F.array("doc_id", "root")).alias("doc_id")
-    return lowest_reachable(links).select(F.col("root").alias("group"), both_ends).distinct()
+    stars = lowest_reachable(links.drop("group"))
+    clusters = stars.select(F.col("root").alias("group"), _both_ends()).distinct()
+    sizes = stars.groupBy(F.col("root").alias("group")).count()
+    large = lookup_table_if_any(sizes.where(F.col("count") > _LARGE_CLUSTER_BLOCKS * rule.block_size))
+    return clusters if large is None else _with_chains_cut_up(stored(clusters), large, links, rule)
+
+
+def _with_chains_cut_up(clusters: DataFrame, large: DataFrame, links: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Replace a large cluster by its parts within single buckets wherever those hold fewer pairs.
+
+    That is so for a chain of gradually changing texts, whose distant members then need not meet.
+    """
+    in_buckets = links.select(F.col("group").alias("bucket"), _both_ends())
+    parts = in_buckets.join(clusters.join(large, "group"), "doc_id").distinct()
+    parts = stored(parts.withColumn("part", F.xxhash64("group", "bucket")))
+    size = F.count("*").cast("double")
+    # Moving a text to a task costs about as much as comparing it with a whole block.
+    pairs = (size * F.greatest(size, F.lit(rule.block_size))).alias("pairs")
+    per_part = parts.groupBy("group", "count", "part").agg(pairs)
+    costs = per_part.groupBy("group", "count").agg(F.sum("pairs").alias("pairs"))
+    chains = lookup_table(costs.where(F.col("pairs") < F.pow("count", 2)).select("group"))
+    return clusters.join(chains, "group", "left_anti").union(parts.join(chains, "group").select("part", "doc_id"))
+
+
+def _both_ends() -> Column:
+    return F.explode(F.array("doc_id", "root")).alias("doc_id")
 
 
 def _confirmed_links(clusters: DataFrame, signed: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:

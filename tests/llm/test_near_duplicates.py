@@ -32,8 +32,9 @@ def rows() -> list[tuple]:
     return [*listed, listed[5], listed[5], (None, base), (None, None), *joined_by_an_id]
 
 
-@pytest.mark.parametrize("block_size", [2048, 7])
-def test_groups_equal_brute_force_whether_or_not_buckets_are_split(spark, rows, block_size):
+@pytest.mark.parametrize(("block_size", "chain_length"), [(2048, 0), (7, 500)])
+def test_groups_equal_brute_force_whether_or_not_buckets_and_chains_are_split(spark, rows, block_size, chain_length):
+    rows = rows + [(1000 + n, numbered(10_000 + 6 * n, 10_060 + 6 * n)) for n in range(chain_length)]
     found = near_duplicate_groups(texts_frame(spark, rows), NearDuplicateRule(block_size=block_size))
     assert Counter(rows_of(found)) == brute_force.near_duplicate_groups(rows)
 
@@ -58,7 +59,7 @@ def test_a_group_of_similar_members_takes_linearly_many_comparisons(spark):
 
     members = frame(spark, [(7, n, 1, "x") for n in range(5000)], "group long, doc_id long, weight int, payload string")
     links = link_within_groups(members.drop("payload"), members.select("doc_id", "payload"), all_alike, 100)
-    assert rows_of(links) == [(doc_id, 0) for doc_id in range(1, 5000)]
+    assert rows_of(links) == [(7, doc_id, 0) for doc_id in range(1, 5000)]
     assert compared.value == 4999
 
 

@@ -1,6 +1,6 @@
 """Helpers for the numpy work inside tasks, where the values of many rows lie in one flat array."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 512 * 1024
 _ROW_OVERHEAD = 64
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row `i` is `values[offsets[i]:offsets[i + 1]]`."""
@@ -96,6 +98,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def releasing_memory(work: BatchFunction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Do a task's work, and then return Arrow's spare memory, which an idle worker would otherwise hold on to."""
+    yield from work(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `budget` bytes or list elements of `column`, plus one row."""
     for batch in batches:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tastemesh.llm.arrays import Ragged, run_starts, slices
-from tastemesh.llm.frames import id_column
+from tastemesh.llm.frames import id_column, map_batches
 
-_BATCH_BYTES = 2 * 1024 * 1024
-_BATCH_TOKENS = 512 * 1024
+_BATCH_BYTES = 1024 * 1024
+_BATCH_TOKENS = 256 * 1024
 _NO_MERGE = np.iinfo(np.int32).max
 
 _UNSEEN, _LETTER, _NUMBER, _SPACE, _OTHER = range(5)
@@ -80,7 +80,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens, and bytes that are not UTF-8 count as U+FFFD. Ids are only passed on, so they may be null or repeated.
     """
     texts = documents.select(id_column(), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(partial(_encode_batches, vocabulary=vocabulary), "doc_id long, token_ids array<int>")
+    return map_batches(texts, partial(_encode_batches, vocabulary=vocabulary), "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -90,7 +90,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     others = encoded.drop("text")
     schema = others.withColumn("text", F.lit(None).cast("string")).schema
-    return others.mapInArrow(partial(_decode_batches, vocabulary=vocabulary), schema)
+    return map_batches(others, partial(_decode_batches, vocabulary=vocabulary), schema)
 
 
 def _require_plain_byte_level(spec: dict) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import whole_groups
-from tastemesh.llm.frames import grouped_by, stored
+from tastemesh.llm.frames import grouped_by, map_batches, stored
 
 # Tasks work on the subtrees at this depth. The at most 255 * 257 nodes above them are shared by all tasks.
 SUBTREE_DEPTH = 2
@@ -63,11 +63,11 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """
     latest_bytes = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
     subtrees = grouped_by(grams.withColumn("subtree", latest_bytes), ["subtree"], "key")
-    roots = subtrees.mapInArrow(partial(_roots, depth=depth), "parent long, zeros double, ones double, log double")
+    roots = map_batches(subtrees, partial(_roots, depth=depth), "parent long, zeros double, ones double, log double")
     parents = roots.groupBy("parent").sum("zeros", "ones", "log").toArrow()
     above = Level.gather(*(column.to_numpy() for column in parents.columns))
     measure = partial(_measure, depth=depth, top=[above, above.parents()])
-    return stored(subtrees.mapInArrow(measure, "key long, uses long, bits double"))
+    return stored(map_batches(subtrees, measure, "key long, uses long, bits double"))
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, ranges, slices
-from tastemesh.llm.frames import row_key, stored, with_findings, without
+from tastemesh.llm.frames import map_batches, row_key, stored, with_findings, without
 from tastemesh.llm.words import WORD_PATTERN, minhash, shingle_sets, shingles, tagged
 from tastemesh.operators.joins import union_all
 
@@ -113,7 +113,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts = documents.select(row_key(documents).alias("row_key"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").rlike(WORD_PATTERN)).distinct()
-    items = stored(items.mapInArrow(partial(_shingle_items, rule=rule), "item_id long, shingles array<long>"))
+    items = stored(map_batches(items, partial(_shingle_items, rule=rule), "item_id long, shingles array<long>"))
     (size,) = items.agg(F.sum(8 * F.size("shingles").cast("long") + _INDEX_BYTES_PER_ITEM)).first()
     blocks = math.ceil((size or 1) / rule.index_bytes)
 
@@ -121,7 +121,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block)
         search = partial(_search, index=_BenchmarkIndex(chosen.toArrow(), rule), rule=rule)
-        found.append(stored(texts.mapInArrow(search, _LEAK_SCHEMA)))
+        found.append(stored(map_batches(texts, search, _LEAK_SCHEMA)))
     return union_all(*found)
 
 

@@ -1,12 +1,17 @@
 """DataFrame helpers that the text operators share."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tastemesh.llm.arrays import BatchFunction, releasing_memory
 from tastemesh.operators.joins import lookup_table
 from tastemesh.session import materialize_in_loop
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -20,6 +25,17 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def map_batches(frame: DataFrame, work: BatchFunction, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` in small batches, unless the session's owner has chosen their size.
+
+    Every batch is held several times over outside the JVM's heap, and by default takes dozens of megabytes of text.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "1m")
+    return frame.mapInArrow(partial(releasing_memory, work), schema)
+
+
 def id_column() -> Column:
     """`doc_id` as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, run_starts, slices
-from tastemesh.llm.frames import stored
+from tastemesh.llm.frames import map_batches, stored
 
 # Gives the int64 keys of each text of a batch.
 KeyFunction = Callable[[pa.Array], Ragged]
@@ -34,9 +34,8 @@ class KeyValues(NamedTuple):
 
 def count_keys(documents: DataFrame, keys_of: KeyFunction) -> DataFrame:
     """`key, uses, trained`: how often each key occurs in all of the `text, held_out` rows, and outside the held out."""
-    tallies = documents.select("text", "held_out").mapInArrow(
-        partial(_tally, keys_of=keys_of), "key long, uses long, trained long"
-    )
+    texts = documents.select("text", "held_out")
+    tallies = map_batches(texts, partial(_tally, keys_of=keys_of), "key long, uses long, trained long")
     return stored(tallies.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained")))
 
 
@@ -51,7 +50,7 @@ def sum_per_document(documents: DataFrame, lookups: list[KeyValues], frequent_ke
     fields = [documents.drop("text").schema.toDDL()]
     for number, lookup in enumerate(lookups):
         fields += [f"rare_{number} array<long>", *(f"{name} double" for name in lookup.value_names)]
-    partial_sums = documents.mapInArrow(partial(_sum_frequent, frequent=frequent), ", ".join(fields))
+    partial_sums = map_batches(documents, partial(_sum_frequent, frequent=frequent), ", ".join(fields))
     partial_sums = stored(partial_sums.withColumn("row", F.monotonically_increasing_id()))
     for _, table in frequent:
         table.destroy()

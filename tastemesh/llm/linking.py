@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import group_starts, slices, whole_groups
-from tastemesh.llm.frames import grouped_by, stored
+from tastemesh.llm.frames import grouped_by, map_batches, stored
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any
 from tastemesh.session import measured
 
@@ -97,7 +97,7 @@ def _seat_loose_members(linked: DataFrame, block_weight: int) -> DataFrame | Non
 def _link_tiles(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
     tiles = grouped_by(seats.join(payloads, "doc_id"), _TILE, "doc_id")
     schema = tiles.drop("payload").withColumn("root", F.col("doc_id")).schema
-    return stored(tiles.mapInArrow(partial(_add_roots, comparer=comparer), schema))
+    return stored(map_batches(tiles, partial(_add_roots, comparer=comparer), schema))
 
 
 def _add_roots(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterator[pa.RecordBatch]:

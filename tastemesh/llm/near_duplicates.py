@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.arrays import Ragged, mix, slices
-from tastemesh.llm.frames import id_column, stored
+from tastemesh.llm.arrays import Ragged, mix, run_starts, slices
+from tastemesh.llm.frames import id_column, map_batches, stored
 from tastemesh.llm.linking import Comparison, link_within_groups, lowest_reachable
 from tastemesh.llm.words import minhash, shingle_sets, tagged
 from tastemesh.operators.joins import lookup_table, lookup_table_if_any
@@ -80,7 +80,7 @@ def near_duplicate_groups(documents: DataFrame, rule: NearDuplicateRule = NearDu
     `component_id` is null.
     """
     texts = documents.select(id_column(), "text")
-    signed = stored(texts.mapInArrow(partial(_sign, rule=rule), _SIGNATURE_SCHEMA))
+    signed = stored(map_batches(texts, partial(_sign, rule=rule), _SIGNATURE_SCHEMA))
     comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     equal_sets = comparable.groupBy("set_digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
@@ -189,11 +189,11 @@ def _compare_sketches(column: pa.Array, rule: NearDuplicateRule) -> Comparison:
 
 def _compare_sets(column: pa.Array, rule: NearDuplicateRule) -> Comparison:
     parts = slices([pa.record_batch({"text": column})], "text")
-    hashed = pa.concat_arrays([shingle_sets(part["text"], rule.shingle_words).to_lists() for part in parts])
-    numbered = hashed.values.dictionary_encode()
-    sets = Ragged(numbered.indices.to_numpy(), hashed.offsets.to_numpy().astype(np.int64))
-    sizes = sets.lengths
-    in_row = np.zeros(len(numbered.dictionary), bool)
+    hashed = (shingle_sets(part["text"], rule.shingle_words) for part in parts)
+    hashes, sizes = map(np.concatenate, zip(*((part.values, part.lengths) for part in hashed)))
+    order, numbers = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(run_starts(hashes[order]), dtype=np.int32)
+    sets, in_row = Ragged.of_lengths(numbers, sizes), np.zeros(len(numbers) + 1, bool)
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
         theirs = sets.take(others)

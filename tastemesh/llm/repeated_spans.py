@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, eight_bytes, group_starts, mix, ranges, run_starts, slices, whole_groups
-from tastemesh.llm.frames import grouped_by, id_column, stored, text_column
+from tastemesh.llm.frames import grouped_by, id_column, map_batches, stored, text_column
 from tastemesh.operators.joins import union_all
 
 # Identifies a document and orders it among the others.
@@ -54,7 +54,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 100, bucket_suffix
     repeats = _repeated_suffixes(_contested_stretches(corpus, window, bucket_suffixes), window, bucket_suffixes)
     per_document = repeats.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "suffixes")).alias("repeats"))
     marked = corpus.join(per_document, _DOCUMENT, "left").select("doc_id", "bytes", "repeats")
-    result = marked.mapInArrow(partial(_cut_out, window=window), _RESULT_SCHEMA)
+    result = map_batches(marked, partial(_cut_out, window=window), _RESULT_SCHEMA)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -89,7 +89,7 @@ def _substring_lengths(window: int) -> Iterator[int]:
 def _contested_stretches(corpus: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
     """The stretches that may hold a repeated window. Only these are given their bytes."""
     find = partial(_find_stretches, window=window, length=next(_substring_lengths(window)), with_bytes=False)
-    stretches = corpus.select(*_DOCUMENT, F.lit(0).alias("start"), "bytes").mapInArrow(find, _STRETCH_SCHEMA)
+    stretches = map_batches(corpus.select(*_DOCUMENT, F.lit(0).alias("start"), "bytes"), find, _STRETCH_SCHEMA)
     listed = F.collect_list(F.struct("start", "suffixes", "bucket", "parts")).alias("stretches")
     per_document = stored(_contested(stretches, bucket_suffixes).distinct().groupBy(*_DOCUMENT).agg(listed))
     located = corpus.join(per_document, _DOCUMENT).select(*_DOCUMENT, "bytes", F.inline("stretches"))
@@ -115,13 +115,13 @@ def _repeated_suffixes(stretches: DataFrame, window: int, bucket_suffixes: int)
     for length in islice(_substring_lengths(window), 1, None):
         part = F.pmod(F.xxhash64(*_DOCUMENT, "start", F.lit(len(repeats))), F.col("parts"))
         dealt = grouped_by(stretches.withColumn("part", part), _PART, *_DOCUMENT, "start")
-        outcome = stored(dealt.mapInArrow(partial(_sort_buckets, window=window), _SORTED_SCHEMA))
+        outcome = stored(map_batches(dealt, partial(_sort_buckets, window=window), _SORTED_SCHEMA))
         repeats.append(outcome.where("undecided IS NULL"))
         undecided = outcome.where("undecided IS NOT NULL").withColumnRenamed("undecided", "bytes")
         if undecided.isEmpty():
             break
         find = partial(_find_stretches, window=window, length=length, with_bytes=True)
-        stretches = _contested(undecided.mapInArrow(find, f"{_STRETCH_SCHEMA}, bytes binary"), bucket_suffixes)
+        stretches = _contested(map_batches(undecided, find, f"{_STRETCH_SCHEMA}, bytes binary"), bucket_suffixes)
     return union_all(*repeats)
 
 

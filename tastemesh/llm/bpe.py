@@ -3,6 +3,9 @@
 A task cuts a batch of texts into words and puts the symbols of all distinct words into one flat array. Each round
 finds the lowest-ranked pair of every word at once, with ranks taken by binary search from the sorted pair keys of the
 merge table, and merges it. Words with nothing left to merge leave the array.
+
+A word takes one round per rank that it uses. So words are also cut between any two bytes that no token joins: no merge
+can cross there, and text without spaces falls into short pieces that give the same tokens.
 """
 
 import json
@@ -72,6 +75,14 @@ class Vocabulary:
         places = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], _NO_MERGE).take(pairs.indices)
 
+    def joined_bytes(self) -> np.ndarray:
+        """For each pair of bytes, as `_byte_pairs` numbers them, whether some token holds it."""
+        within_token = np.ones(len(self.token_bytes.values) + 1, bool)
+        within_token[self.token_bytes.offsets] = False
+        joined = np.zeros(256 * 256, bool)
+        joined[_byte_pairs(self.token_bytes.values)[within_token[1:-1]]] = True
+        return joined
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id, token_ids` for every row, without a shuffle.
@@ -112,6 +123,11 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(hidden)}
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Every two neighbouring bytes as one number."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 class _WordSplitter:
     """Cuts texts into runs of letters, numbers, white space or other signs; a space joins the run after it.
 
@@ -119,12 +135,14 @@ class _WordSplitter:
     asked of the `tokenizers` library when the character first occurs.
     """
 
-    def __init__(self, added_tokens: list[bytes]) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        longest_first = sorted(vocabulary.added_ids, key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self.classes = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
-        self.added = re.compile(b"|".join(map(re.escape, sorted(added_tokens, key=len, reverse=True))) or b"(?!)")
+        self.never_joined = ~vocabulary.joined_bytes()
 
     def word_borders(self, texts: Ragged) -> np.ndarray:
-        """The positions at which words start, and the end of the last one."""
+        """The positions at which words or their independent pieces start, and the end of the last one."""
         data = texts.values
         added = [
             (offset + match.start(), offset + match.end())
@@ -137,6 +155,7 @@ class _WordSplitter:
         firsts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         characters = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), np.uint32)
         borders = np.zeros_like(walls)
+        borders[1:-1] = self.never_joined[_byte_pairs(data)]
         borders[firsts[self._starts(characters, walls[firsts])]] = True
         for start, end in added:
             borders[start + 1 : end] = False
@@ -203,7 +222,7 @@ def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:
 def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     added = list(vocabulary.added_ids)
     added_ids = Ragged(np.array(list(vocabulary.added_ids.values()), np.int32), np.arange(len(added) + 1))
-    splitter = _WordSplitter(added)
+    splitter = _WordSplitter(vocabulary)
     for batch in slices(batches, "text", _BATCH_BYTES):
         texts = Ragged.of_bytes(batch["text"])
         borders = splitter.word_borders(texts)

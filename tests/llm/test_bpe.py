@@ -1,5 +1,6 @@
 import os
 import random
+import string
 from collections import Counter
 from pathlib import Path
 
@@ -44,6 +45,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library
     assert len(found) == len(rows)
 
 
+def test_very_long_texts_without_spaces_equal_the_library(spark, vocabulary, library):
+    rng = random.Random(10)
+    alphabets = [string.ascii_lowercase, string.digits, string.punctuation, [*map(chr, range(0x4E00, 0x9FA0))]]
+    texts = ["".join(rng.choices(alphabet, k=200_000)) for alphabet in alphabets]
+    found = bpe.encode(texts_frame(spark, list(enumerate(texts))), vocabulary).toArrow().sort_by("doc_id")
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [ids == tokens.ids for ids, tokens in zip(found["token_ids"].to_pylist(), expected)] == [True] * len(texts)
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     rng = random.Random(9)
     lists = [rng.choices([*range(300), 50256, 50257, 99999], k=rng.randint(0, 9)) for _ in range(2000)]

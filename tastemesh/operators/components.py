@@ -9,6 +9,7 @@ from tastemesh.operators.joins import both_directions, lookup_table, lookup_tabl
 from tastemesh.session import LoopVariable, materialize, materialize_in_loop, measured
 
 _PASSES_BETWEEN_SHORTCUTS = 8
+_DEGREE_NAMES = {"node_1": "user_ratings", "node_2": "business_ratings"}
 
 
 def connected_groups(edges: DataFrame, member: str) -> DataFrame:
@@ -39,26 +40,37 @@ def dense_core(ratings: DataFrame, minimum: int = 3) -> DataFrame:
     """The largest subset of ratings in which every user and every business has at least `minimum` of them.
 
     Adds `user_ratings` and `business_ratings`, counted within the subset. Users and businesses below the minimum
-    are peeled off until none is left; a peel that drags on is cut short with `_chain_reaction`.
+    are peeled off until none is left; a peel that drags on is cut short with `_chain_reaction`. A pass only lowers
+    the counts of their neighbours. The remaining ratings are written anew after passes 1, 2, 4, 8 and so on.
     """
     ends = {"node_1": F.concat(F.lit("u"), "user_id"), "node_2": F.concat(F.lit("b"), "business_id")}
-    kept, latest = ratings, LoopVariable()
-    for passes in count(1):
-        edges = kept.withColumns(ends)
-        degrees = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
-        doomed = lookup_table_if_any(degrees.where(F.col("count") < minimum).select("node"))
-        if doomed is None:
-            break
-        if passes % _PASSES_BETWEEN_SHORTCUTS == 0:
-            doomed = lookup_table(_chain_reaction(edges, degrees, doomed, minimum))
-        for end in ends:
-            edges = edges.join(doomed.toDF(end), end, "left_anti")
-        kept = latest(edges.select(ratings.columns))
-
-    counted = kept
-    for member, name in (("user_id", "user_ratings"), ("business_id", "business_ratings")):
-        counted = counted.join(lookup_table(kept.groupBy(member).agg(F.count("*").alias(name))), member)
-    return counted.select(*ratings.columns, "user_ratings", "business_ratings")
+    edges, latest_edges, latest_degrees = ratings.withColumns(ends), LoopVariable(), LoopVariable()
+    degrees, too_few = both_directions(edges, "node").groupBy("node").count(), F.col("count") < minimum
+    for passes in count():
+        degrees, falling = measured(degrees, F.count_if(too_few), keep=latest_degrees)
+        if not falling:
+            return _with_degrees(edges, degrees).select(*ratings.columns, *_DEGREE_NAMES.values())
+        if passes.bit_count() == 1:
+            edges = latest_edges(_with_degrees(edges, degrees).select(edges.columns))
+        doomed = degrees.where(too_few).select("node")
+        if (passes + 1) % _PASSES_BETWEEN_SHORTCUTS == 0:
+            doomed = _chain_reaction(edges, degrees, doomed, minimum)
+        degrees = _degrees_without(lookup_table(doomed), degrees, edges)
+
+
+def _with_degrees(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The edges whose ends are both among the `node, count` rows, with their two counts."""
+    for end, name in _DEGREE_NAMES.items():
+        edges = edges.join(degrees.toDF(end, name), end)
+    return edges
+
+
+def _degrees_without(doomed: DataFrame, degrees: DataFrame, edges: DataFrame) -> DataFrame:
+    """The counts of the other nodes once the doomed ones are gone. Edges to nodes that went earlier do no harm."""
+    severed = both_directions(edges, "node").join(doomed, "node", "left_semi")
+    losses = severed.groupBy("neighbor_id").count().toDF("node", "lost")
+    survivors = degrees.join(doomed, "node", "left_anti").join(losses, "node", "left")
+    return survivors.select("node", (F.col("count") - F.zeroifnull("lost")).alias("count"))
 
 
 def _relabeled(edges: DataFrame, labels: DataFrame) -> DataFrame:

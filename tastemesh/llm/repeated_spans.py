@@ -1,7 +1,7 @@
 """Remove text that repeats earlier text, found by a depth-limited radix sort of suffixes.
 
-Suffixes are ordered only through their first `window` bytes, in most-significant-digit passes of eight bytes. After
-each pass, suffixes that stand alone are dropped; the groups left at the end are exactly the repeated windows.
+Suffixes are ordered only through their first `window` bytes, in most-significant-digit passes of eight bytes.
+Suffixes that come to stand alone are dropped; the groups left at the end are exactly the repeated windows.
 
 To spread the sort, a leading digit deals the suffixes into buckets. It is the window's minimizer, the lowest hash of
 its substrings of a fixed length. Equal windows share it, and so do dozens of neighbouring suffixes, which therefore
@@ -27,6 +27,9 @@ _PART = ["bucket", "part"]
 _AFTER_ALL_IDS = 2**63 - 1
 _LONGEST_STRETCH = 4096
 _HASHED_AT_ONCE = 32 * 1024
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Dropping lone suffixes copies all the others, so it waits until they are this share.
+_LONE_SHARE = 0.1
 
 _STRETCH_SCHEMA = "place long, content long, start int, suffixes int, bucket long, periodic boolean"
 _SORTED_SCHEMA = "place long, content long, start int, suffixes int, undecided binary"
@@ -63,19 +66,33 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, leads: np.ndarray, depth
 
     Returns the starts and leads of the groups of two or more that are equal to that depth. The sort is stable.
     """
-    digits_at = eight_bytes(data)
+    digits_at = eight_bytes(data, ">u8").astype(np.uint64)
+    starts, leads = _accompanied(starts, leads)
     for offset in range(0, depth, 8):
-        digits = digits_at[starts + offset].byteswap() >> np.uint64(8 * max(offset + 8 - depth, 0))
-        differing = run_starts(digits) & ~leads
-        if differing.any():
-            groups = np.cumsum(leads)
-            mixed = np.flatnonzero(np.isin(groups, groups[differing], kind="table"))
-            order = np.arange(len(starts))
-            order[mixed] = mixed[np.lexsort((digits[mixed], groups[mixed]))]
-            starts, leads = starts[order], leads | run_starts(digits[order])
-        accompanied = ~(leads & np.roll(leads, -1))
-        starts, leads = starts[accompanied], leads[accompanied]
-    return starts, leads
+        digits = digits_at[offset:][starts]
+        if offset + 8 > depth:
+            digits >>= np.uint64(8 * (offset + 8 - depth))
+        differing = np.flatnonzero(run_starts(digits) & ~leads)
+        if not len(differing):
+            continue
+        # Groups that agree on this digit, as most do after the first pass, are not touched.
+        borders = np.flatnonzero(np.append(leads, True))
+        groups = np.searchsorted(borders, differing) - 1
+        groups = groups[run_starts(groups)]
+        sizes = borders[groups + 1] - borders[groups]
+        mixed = ranges(borders[groups], sizes)
+        moved = mixed[np.lexsort((digits[mixed], np.repeat(groups, sizes)))]
+        starts[mixed] = starts[moved]
+        leads[mixed[run_starts(digits[moved])]] = True
+        if _LONE_SHARE * len(leads) < np.count_nonzero(leads[1:] & leads[:-1]):
+            starts, leads = _accompanied(starts, leads)
+    return _accompanied(starts, leads)
+
+
+def _accompanied(starts: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the suffixes that are alone in their group."""
+    kept = np.flatnonzero(~(leads & np.roll(leads, -1)))
+    return starts[kept], leads[kept]
 
 
 def _substring_lengths(window: int) -> Iterator[int]:
@@ -128,11 +145,13 @@ def _repeated_suffixes(stretches: DataFrame, window: int, bucket_suffixes: int)
 def _minimizers(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The minimizer of each window of `data`, and whether the window's last substring is one with that hash."""
     hashed = min(length, 8)
-    hashes = mix(eight_bytes(data)[: len(data) - hashed + 1] & np.uint64(256**hashed - 1))
+    hashes = eight_bytes(data)[: len(data) - hashed + 1] & np.uint64(256**hashed - 1)
     while hashed < length:
         step = min(hashed, length - hashed)
-        hashes = mix(hashes[:-step] * np.uint64(3) + hashes[step:])
+        left = hashes[:-step]
+        hashes = (left ^ left >> np.uint64(32)) * _ODD_FACTOR + hashes[step:]
         hashed += step
+    hashes = mix(hashes)
     lowest, covered, substrings = hashes, 1, window - length + 1
     while covered < substrings:
         step = min(covered, substrings - covered)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import lookup_table
 from tastemesh.session import LoopVariable, concurrently, materialize_in_loop, measured
+from tastemesh.settings import LONG_HISTORY
 from tastemesh.sources.store import Store
 
 _MAX_STEPS = 500
@@ -24,7 +25,7 @@ class BiasModel:
         """Minimize the squared errors plus `penalty` times the squared offsets, to `tolerance` in every offset.
 
         Given the business offsets, each user's follows in closed form. That leaves a linear system in the
-        businesses alone, which `_solve` handles with two joins over the ratings per step.
+        businesses alone, which `_solve` handles with one pass over the ratings per step.
         """
         mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(3.0))).first()[0]
         centred = ratings.withColumn("excess", F.col("rating") - mean)
@@ -40,7 +41,7 @@ class BiasModel:
         edges = materialize_in_loop(
             centred.join(users, "user_id")
             .join(businesses.select("business_id", "business"), "business_id")
-            .select("user", "business", "excess", "total", share.alias("share"))
+            .select("user", "business", "excess", "total", "rating_count", share.alias("share"))
         )
         solved = lookup_table(_solve(edges, penalty, tolerance))
 
@@ -78,6 +79,30 @@ def _labeled(offsets: DataFrame, entity: str) -> DataFrame:
     return offsets.select(*labels, "rating_count", "offset")
 
 
+class _Echoes:
+    """Sends the `direction` of every business to its raters, and their weighted sums back to all that they rated.
+
+    A short history is summed in one task, so its ratings are read and joined once. A prolific user's ratings stay
+    spread over tasks, and meet their sum in a second join. Users with one rating link no businesses and are left out.
+    """
+
+    def __init__(self, edges: DataFrame) -> None:
+        prolific = F.col("rating_count") > LONG_HISTORY.of(edges)
+        linking = edges.where(F.col("rating_count") > 1)
+        self._short, self._long = linking.where(~prolific), linking.where(prolific)
+        self._latest_sums = None if self._long.isEmpty() else LoopVariable()
+
+    def of(self, state: DataFrame) -> DataFrame:
+        """`business, echo` for the businesses that share a rater with another one."""
+        pull = F.sum(F.col("direction") * F.col("share"))
+        reached = self._short.join(state, "business")
+        echoes = reached.select("business", pull.over(Window.partitionBy("user")).alias("echo"))
+        if self._latest_sums is not None:
+            sums = self._latest_sums(self._long.join(state, "business").groupBy("user").agg(pull.alias("echo")))
+            echoes = echoes.union(self._long.join(sums, "user").select("business", "echo"))
+        return echoes.groupBy("business").agg(F.sum("echo").alias("echo"))
+
+
 def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """`business, offset` by conjugate gradients with a diagonal preconditioner.
 
@@ -85,21 +110,21 @@ def _solve(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     solution than the largest residual divided by its row sum. Only a few sums per step leave the cluster.
     """
     weight = F.count("*") + penalty
+    own_echo = F.sum(F.when(F.col("rating_count") == 1, F.col("share")).otherwise(0))
     state = edges.groupBy("business").agg(
-        weight.alias("weight"),
+        (weight - own_echo).alias("weight"),
         (weight - F.sum("share")).alias("diagonal"),
         (penalty * (1 + F.sum("share"))).alias("row_sum"),
         F.sum(F.col("excess") - F.col("total") * F.col("share")).alias("residual"),
         F.lit(0.0).alias("offset"),
     )
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    latest_state, latest_echoes = LoopVariable(), LoopVariable()
+    latest_state, echoes = LoopVariable(), _Echoes(edges)
     state = latest_state(state.withColumn("direction", residual / diagonal))
 
     for _ in range(_MAX_STEPS):
-        by_user = edges.join(state, "business").groupBy("user").agg(F.sum(direction * F.col("share")).alias("echo"))
-        echoes = edges.join(latest_echoes(by_user), "user").groupBy("business").agg(F.sum("echo").alias("echo"))
-        state = state.join(echoes, "business").withColumn("image", F.col("weight") * direction - F.col("echo"))
+        state = state.join(echoes.of(state), "business", "left")
+        state = state.withColumn("image", F.col("weight") * direction - F.zeroifnull("echo"))
         state, error, progress, curvature, overlap, spread = measured(
             state.drop("echo"),
             F.max(F.abs(residual) / F.col("row_sum")),

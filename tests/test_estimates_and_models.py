@@ -64,7 +64,8 @@ def test_estimated_co_rating_counts(touchy_spark, hubs_dir):
     assert rows_of(recommendations.approx_recommend_co_rated(touchy_spark, hubs_dir)) == sql_rows(hubs_dir, exact)
 
 
-def test_offsets_equal_the_direct_solution(spark, hubs_dir):
+@pytest.mark.parametrize("session", ["spark", "touchy_spark"])
+def test_offsets_equal_the_direct_solution(session, hubs_dir, request):
     ratings = sql_rows(hubs_dir, RATINGS)
     ends = [(("user", user), ("business", business)) for user, business, _ in ratings]
     counts = Counter(end for pair in ends for end in pair)
@@ -72,7 +73,7 @@ def test_offsets_equal_the_direct_solution(spark, hubs_dir):
     stars = np.array([rating for *_, rating in ratings])
     offsets = np.linalg.solve(design.T @ design + 5 * np.eye(len(counts)), design.T @ (stars - stars.mean()))
 
-    found = rows_of(evaluation.fit_rating_biases(spark, hubs_dir))
+    found = rows_of(evaluation.fit_rating_biases(request.getfixturevalue(session), hubs_dir))
     assert [row[:3] for row in found] == [(*entity, count) for entity, count in sorted(counts.items())]
     assert [row[3] for row in found] == pytest.approx(stars.mean() + offsets, abs=1e-8)
 

@@ -23,6 +23,10 @@ _SQL_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Runtime filters go by size estimates, which are far too high for a checkpoint, and then only add jobs.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Whatever is read twice is materialized, so the shuffle files behind it can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every batch for a Python worker is held several times over outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # A JSON object may name a field twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",

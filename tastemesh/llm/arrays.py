@@ -31,6 +31,11 @@ class Ragged(NamedTuple):
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, column: pa.Array, null: int = 0) -> "Ragged":
+        """The numbers of a list column. A null list is empty, and a null element takes the given value."""
+        return cls.of_lengths(column.flatten().fill_null(null).to_numpy(), column.value_lengths().fill_null(0).to_numpy())
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -98,6 +103,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def to_varints(numbers: Ragged) -> Ragged:
+    """Rows of non-negative 32-bit numbers as bytes: seven bits in each, and the eighth set in all but a number's last."""
+    values = numbers.values
+    widths = sum((values >> shift > 0 for shift in range(7, 32, 7)), start=np.ones(len(values), np.uint8))
+    ends = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])
+    data = np.empty(ends[-1], np.uint8)
+    data[ends[1:] - 1] = values & 0x7F
+    for place in range(1, widths.max(initial=1)):
+        wide = np.flatnonzero(widths > place)
+        data[ends[wide + 1] - 1 - place] = values[wide] >> 7 * place & 0x7F | 0x80
+    return Ragged(data, ends[numbers.offsets])
+
+
+def from_varints(packed: Ragged) -> Ragged:
+    """The numbers that `to_varints` was given."""
+    lasts = np.flatnonzero(packed.values < 0x80)
+    values, widths = packed.values[lasts].astype(np.int32), np.diff(lasts, prepend=-1)
+    for place in range(1, widths.max(initial=1)):
+        wide = np.flatnonzero(widths > place)
+        values[wide] |= (packed.values[lasts[wide] - place] & 0x7F).astype(np.int32) << 7 * place
+    return Ragged(values, np.searchsorted(lasts, packed.offsets))
+
+
 def releasing_memory(work: BatchFunction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Do a task's work, and then return Arrow's spare memory, which an idle worker would otherwise hold on to."""
     yield from work(batches)
@@ -107,13 +135,24 @@ def releasing_memory(work: BatchFunction, batches: Iterator[pa.RecordBatch]) ->
 def slices(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `budget` bytes or list elements of `column`, plus one row."""
     for batch in batches:
-        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        ends = np.cumsum(length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD)
-        cuts = np.flatnonzero(run_starts(ends // budget))
+        cuts = np.flatnonzero(run_starts(np.cumsum(_row_sizes(batch[column])) // budget))
         for start, rows in zip(cuts, np.diff(cuts, append=len(batch))):
             yield batch.slice(start, rows)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches so that each holds about `budget`, for work that pays off only on enough rows at once."""
+    pending, size = [], 0
+    for batch in slices(batches, column, budget // 4):
+        pending.append(batch)
+        size += _row_sizes(batch[column]).sum()
+        if size >= budget:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def group_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     """Marks the first row of each group in a batch that is sorted by the numeric `keys`."""
     return run_starts(*(batch[key].to_numpy() for key in keys))
@@ -129,3 +168,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
             yield batch.slice(0, last)
         unfinished = [batch.slice(last)]
     yield from filter(len, unfinished)
+
+
+def _row_sizes(column: pa.Array) -> np.ndarray:
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    return length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD

@@ -219,20 +219,28 @@ def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:
     return pairs[(pairs - run_begins) % 2 == 0]
 
 
+class Encoder:
+    """Gives the ids of a batch of texts that one task holds."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._splitter = vocabulary, _WordSplitter(vocabulary)
+        self._added = pa.array(list(vocabulary.added_ids), pa.binary())
+        self._added_ids = pa.array([[number] for number in vocabulary.added_ids.values()], pa.list_(pa.int32()))
+
+    def __call__(self, column: pa.Array) -> pa.ListArray:
+        texts, added = Ragged.of_bytes(column), len(self._added)
+        borders = self._splitter.word_borders(texts)
+        # The added tokens are listed first, so that they take the first numbers among the distinct words.
+        words = pa.concat_arrays([self._added, Ragged(texts.values, borders).to_binary()]).dictionary_encode()
+        merged = merge_words(Ragged.of_bytes(words.dictionary[added:]), self._vocabulary)
+        tokens = pa.concat_arrays([self._added_ids, merged.to_lists()]).take(words.indices[added:])
+        return pa.ListArray.from_arrays(tokens.offsets.take(np.searchsorted(borders, texts.offsets)), tokens.values)
+
+
 def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    added = list(vocabulary.added_ids)
-    added_ids = Ragged(np.array(list(vocabulary.added_ids.values()), np.int32), np.arange(len(added) + 1))
-    splitter = _WordSplitter(vocabulary)
+    encoder = Encoder(vocabulary)
     for batch in slices(batches, "text", _BATCH_BYTES):
-        texts = Ragged.of_bytes(batch["text"])
-        borders = splitter.word_borders(texts)
-        # The added tokens are listed first, so that they take the first numbers among the distinct words.
-        listed = pa.concat_arrays([pa.array(added, pa.binary()), Ragged(texts.values, borders).to_binary()])
-        words = listed.dictionary_encode()
-        merged = merge_words(Ragged.of_bytes(words.dictionary[len(added) :]), vocabulary)
-        tokens = pa.concat_arrays([added_ids.to_lists(), merged.to_lists()]).take(words.indices[len(added) :])
-        per_text = pa.ListArray.from_arrays(tokens.offsets.take(np.searchsorted(borders, texts.offsets)), tokens.values)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": per_text})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder(batch["text"])})
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

@@ -10,29 +10,14 @@ from tastemesh.llm.arrays import BatchFunction, releasing_memory
 from tastemesh.operators.joins import lookup_table
 from tastemesh.session import materialize_in_loop
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Write `frame` to the shared folder and read it back. The shuffle files behind it are released at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize_in_loop(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+def stored(frame: DataFrame, dictionary: bool = False) -> DataFrame:
+    """Write `frame` to the shared folder and read it back. A `dictionary` suits columns with few distinct values."""
+    return materialize_in_loop(frame, dictionary)
 
 
 def map_batches(frame: DataFrame, work: BatchFunction, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` in small batches, unless the session's owner has chosen their size.
-
-    Every batch is held several times over outside the JVM's heap, and by default takes dozens of megabytes of text.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "1m")
+    """`mapInArrow`, after which the worker gives back its spare memory."""
     return frame.mapInArrow(partial(releasing_memory, work), schema)
 
 

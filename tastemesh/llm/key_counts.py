@@ -46,7 +46,8 @@ def sum_per_document(documents: DataFrame, lookups: list[KeyValues], frequent_ke
     keys meet the table in a join, which has no hot keys left. The sums do not depend on that division.
     """
     context = documents.sparkSession.sparkContext
-    frequent = [(lookup.keys_of, context.broadcast(_most_used(lookup.table, frequent_keys))) for lookup in lookups]
+    heads = (most_used(lookup.table, frequent_keys).drop("uses").toArrow() for lookup in lookups)
+    frequent = [(lookup.keys_of, context.broadcast(head)) for lookup, head in zip(lookups, heads)]
     fields = [documents.drop("text").schema.toDDL()]
     for number, lookup in enumerate(lookups):
         fields += [f"rare_{number} array<long>", *(f"{name} double" for name in lookup.value_names)]
@@ -65,13 +66,13 @@ def sum_per_document(documents: DataFrame, lookups: list[KeyValues], frequent_ke
     return result.drop("row")
 
 
-def _most_used(table: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` of the most used rows. A histogram of at most 256 bins finds the cut without a sort."""
+def most_used(table: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the rows with the most `uses`. A histogram of at most 256 bins finds the cut without a sort."""
     level = F.floor(4 * F.log2("uses"))
     histogram = sorted(table.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(rows for _, rows in histogram)
     too_low = next((value for (value, _), total in zip(histogram, totals) if total > limit), -1)
-    return table.where(level > too_low).drop("uses").toArrow()
+    return table.where(level > too_low)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], keys_of: KeyFunction) -> Iterator[pa.RecordBatch]:

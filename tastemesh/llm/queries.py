@@ -9,10 +9,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.llm import bpe, chat
+from tastemesh.llm import alignment, bpe, chat, sentence_pieces
 from tastemesh.llm.decontamination import flag_contaminated
 from tastemesh.llm.frames import text_column
+from tastemesh.llm.hard_negatives import mine_hard_negatives
 from tastemesh.llm.near_duplicates import near_duplicate_groups
+from tastemesh.llm.piece_model import PieceModel
 from tastemesh.llm.quality import assess_quality
 from tastemesh.llm.repeated_spans import remove_repeated_spans
 from tastemesh.llm.scoring import score_documents
@@ -23,6 +25,7 @@ from tastemesh.sources.tables import read_table
 
 SHARDS = 40
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
@@ -30,6 +33,11 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def default_piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model in `folder`, or in the folder that TOKENIZER_DIR names."""
+    return PieceModel.from_file(Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the turns and the text under the loss back from the output, and digest both."""
     pieces = chat.format_conversations(turns)
@@ -136,3 +144,55 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document into pieces and an end id, decode those, and digest the ids and the decoded text."""
+    model = default_piece_model()
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model, add_end=True)
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces, digest the groups, and say how usual its links are."""
+    sides = alignment.Side.byte_level(default_vocabulary()), alignment.Side.pieces(default_piece_model())
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *sides)
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    counted = aligned.withColumns({name: F.size(column).cast("long") for name, column in lists.items()})
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = alignment.spell_groups(counted).withColumn("groups_sha256", digest).drop("groups")
+    scored = alignment.score_links(digested, *sides)
+    return scored.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 50th vector, under label noise: every 7th vector has the next of the ten labels."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy_label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", noisy_label)
+    return mine_hard_negatives(embeddings, is_anchor=vec_id % 50 == 0)
+
+
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+           [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike, list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id
+), positives AS (
+    SELECT * FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3"""

@@ -1,8 +1,13 @@
 """What the operators compute, restated in the plainest Python, for small inputs."""
 
+import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from pathlib import Path
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import shingle_set, words
 
@@ -63,3 +68,43 @@ def base_spans(text: str | None) -> tuple:
         if len(match[1]) >= shortest
     ]
     return tuple((kind, start, end) for start, _, kind, end in sorted(found))
+
+
+def alignments(texts: list[str | None]) -> list[tuple]:
+    """Per text: `n_a, n_b, n_groups, n_links, n_best, count_sum, groups`, from the two tokens that cover each byte."""
+    first = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    first.encode_special_tokens = True
+    second = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+    def piece_bytes(number: int) -> bytes:
+        piece = second.id_to_piece(number)
+        return bytes([int(piece[1:-1], 16)]) if second.is_byte(number) else piece.replace("▁", " ").encode()
+
+    def aligned(text: str | None) -> tuple[list, list]:
+        if not text or b"".join(map(piece_bytes, second.encode(text))) != f" {text}".encode():
+            return [], []
+        a, b = first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text)
+        a_at = [place for place, number in enumerate(a) for _ in first.id_to_token(number)]
+        b_at = [place for place, number in enumerate(b) for _ in piece_bytes(number)]
+        overlaps, groups = list(dict.fromkeys(zip(a_at, b_at, strict=True))), []
+        for (i, j), (last_i, last_j) in zip(overlaps, [(-1, -1), *overlaps]):
+            groups += [([], [])] * (i != last_i and j != last_j)
+            groups[-1][0].extend([a[i]] * (i != last_i))
+            groups[-1][1].extend([b[j]] * (j != last_j))
+        return groups, [(a[i], b[j]) for i, j in overlaps]
+
+    results = list(map(aligned, texts))
+    counts, highest = Counter(pair for _, links in results for pair in set(links)), defaultdict(int)
+    for (a_id, _), count in counts.items():
+        highest[a_id] = max(highest[a_id], count)
+    return [
+        (
+            *(sum(len(group[side]) for group in groups) for side in (0, 1)),
+            len(groups),
+            len(links),
+            sum(counts[pair] == highest[pair[0]] for pair in links),
+            sum(counts[pair] for pair in links),
+            ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups),
+        )
+        for groups, links in results
+    ]

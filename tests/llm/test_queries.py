@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tastemesh.llm import queries
@@ -26,6 +27,8 @@ JOBS = [
     queries.benchmark_leaks,
     queries.shard_assignments,
     queries.token_digests,
+    queries.piece_digests,
+    queries.tokenizer_agreement,
 ]
 
 
@@ -112,3 +115,15 @@ def test_token_digests(result_of, texts):
     for row in result_of(queries.token_digests):
         ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert row[1:] == (len(ids), digest(",".join(map(str, ids))), digest(texts[row.doc_id]))
+
+
+def test_piece_digests(result_of, texts):
+    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)))
+    for row in result_of(queries.piece_digests):
+        ids = library.encode(texts[row.doc_id], add_eos=True)
+        assert row[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)))
+
+
+def test_tokenizer_agreement(result_of, texts):
+    expected = [(*figures, groups and digest(groups)) for *figures, groups in brute_force.alignments([*texts.values()])]
+    assert [row[1:] for row in result_of(queries.tokenizer_agreement)] == expected

@@ -54,7 +54,8 @@ class Side:
         """0, and then the byte offset at which each token ends, counted on through all rows."""
         return np.concatenate([[0], np.cumsum(self.token_bytes.lengths.take(ids.values))])
 
-    def spelled(self, ids: Ragged) -> pa.Array:
+    def spelled(self, tokens: pa.ListArray) -> pa.Array:
+        ids = Ragged.of_lists(tokens)
         joined = Ragged.of_bytes(self.token_bytes.to_binary().take(ids.values))
         return Ragged(joined.values, joined.offsets[ids.offsets]).to_binary()
 
@@ -117,7 +118,7 @@ def score_links(aligned: DataFrame, a: Side, b: Side, head_rows: int = 1_000_000
 
 
 def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in both ascending arrays at which they agree. `borders` are known ones in `a_ends`, first and last too."""
+    """The places at which two ascending arrays agree, given some `borders` in `a_ends`, such as its first and last."""
     partners = np.full(len(a_ends), -1)
     partners[borders] = np.searchsorted(b_ends, a_ends[borders])
 
@@ -183,7 +184,7 @@ def _tokenized(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[
     for batch in gathered(batches, "text", _TOKENIZED_BYTES):
         expected = _after_space(batch["text"]).cast(pa.binary())
         tokens = [side.encode(batch["text"]) for side in (a, b)]
-        faithful = pc.and_(*(pc.equal(side.spelled(Ragged.of_lists(ids)), expected) for side, ids in zip((a, b), tokens)))
+        faithful = pc.and_(*(pc.equal(side.spelled(ids), expected) for side, ids in zip((a, b), tokens)))
         kept = (pc.if_else(faithful.fill_null(False), ids, pa.scalar([], ids.type)) for ids in tokens)
         yield pa.record_batch([batch["doc_id"], *kept], ["doc_id", *_IDS])
 
@@ -209,7 +210,8 @@ def _count_links(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterato
         first_in_row = run_starts(links.values)
         first_in_row[links.offsets[:-1][links.lengths > 0]] = True
         pairs, counts = np.unique(links.values[first_in_row], return_counts=True)
-        yield pa.record_batch({"a_id": (pairs >> 32).astype(np.int32), "b_id": pairs.astype(np.int32), "documents": counts})
+        a_id, b_id = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        yield pa.record_batch({"a_id": a_id, "b_id": b_id, "documents": counts})
 
 
 def _sum_head(batches: Iterator[pa.RecordBatch], a: Side, b: Side, head: Broadcast) -> Iterator[pa.RecordBatch]:

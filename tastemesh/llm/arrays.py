@@ -34,7 +34,8 @@ class Ragged(NamedTuple):
     @classmethod
     def of_lists(cls, column: pa.Array, null: int = 0) -> "Ragged":
         """The numbers of a list column. A null list is empty, and a null element takes the given value."""
-        return cls.of_lengths(column.flatten().fill_null(null).to_numpy(), column.value_lengths().fill_null(0).to_numpy())
+        lengths = column.value_lengths().fill_null(0).to_numpy()
+        return cls.of_lengths(column.flatten().fill_null(null).to_numpy(), lengths)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -104,7 +105,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def to_varints(numbers: Ragged) -> Ragged:
-    """Rows of non-negative 32-bit numbers as bytes: seven bits in each, and the eighth set in all but a number's last."""
+    """Rows of non-negative 32-bit numbers as bytes of seven bits. The eighth says that the number goes on."""
     values = numbers.values
     widths = sum((values >> shift > 0 for shift in range(7, 32, 7)), start=np.ones(len(values), np.uint8))
     ends = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])

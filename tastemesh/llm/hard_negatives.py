@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, ranges
@@ -65,7 +65,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
     anchors, limits = vectors.where("is_anchor"), np.iinfo(np.int64)
     any_score = F.array(_band(F.lit(0), F.lit(limits.min), F.lit(limits.max)))
     positives = _search(anchors.withColumn("bands", any_score), vectors, True, rule.positives, rule.block_rows)
-    positives = stored(positives.select("anchor_id", F.col("vec_id").alias("band"), F.col("score").alias("positive_score")))
+    positives = stored(positives.selectExpr("anchor_id", "vec_id AS band", "score AS positive_score"))
 
     hundredth = F.col("positive_score").cast("decimal(19, 0)") / 100
     band = _band(F.col("band"), F.ceil(rule.min_percent * hundredth), F.floor(rule.max_percent * hundredth))
@@ -98,7 +98,7 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 
 def look_up_scores(tables: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Inner products by anchor and candidate. They are exact if they fit the tables' type, even if a partial sum wraps."""
+    """Inner products by anchor and candidate. Those that fit the tables' type are exact, even if a step wraps."""
     scores = np.zeros((planes.shape[2], tables.shape[2]), tables.dtype)
     for start in range(0, len(scores), _CANDIDATES_PER_LOOKUP):
         rows = slice(start, start + _CANDIDATES_PER_LOOKUP)
@@ -142,7 +142,7 @@ def _search(anchors: DataFrame, vectors: DataFrame, same_label: bool, k: int, bl
     )
     blocks = lookup_table(blocks.where("anchor_blocks > 0"))
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         dealt = side.withColumn("pool", pool).join(blocks, "pool")
         dealt = dealt.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
         dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
@@ -158,7 +158,9 @@ def _search(anchors: DataFrame, vectors: DataFrame, same_label: bool, k: int, bl
     return top_k(met.applyInArrow(search_tile, _FOUND_SCHEMA), ["anchor_id", "band"], [F.desc("score"), "vec_id"], k)
 
 
-def _best_in_tile(anchors: pa.RecordBatch, candidates: pa.RecordBatch, same_label: bool, k: int) -> Iterator[np.ndarray]:
+def _best_in_tile(
+    anchors: pa.RecordBatch, candidates: pa.RecordBatch, same_label: bool, k: int
+) -> Iterator[np.ndarray]:
     if not (len(anchors) and len(candidates)):
         return
     candidates = candidates.sort_by("vec_id")

@@ -67,7 +67,7 @@ def sum_per_document(documents: DataFrame, lookups: list[KeyValues], frequent_ke
 
 
 def most_used(table: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` of the rows with the most `uses`. A histogram of at most 256 bins finds the cut without a sort."""
+    """At most `limit` rows, those with most `uses`. A histogram of at most 256 bins finds the cut without a sort."""
     level = F.floor(4 * F.log2("uses"))
     histogram = sorted(table.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(rows for _, rows in histogram)

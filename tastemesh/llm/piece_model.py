@@ -67,8 +67,8 @@ class PieceModel:
         spelled |= {number: bytes([byte]) for byte, number in byte_ids.items()}
         spelled |= dict.fromkeys(np.flatnonzero(types == UNKNOWN), trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()))
 
-        characters = set("".join(ids))
-        if not characters <= ids.keys():
+        characters, known = set("".join(ids)), set(ids)
+        if not characters <= known:
             raise ValueError("every character of a piece must be a piece itself")
         character_ids = np.full(ord(max(characters)) + 2, _NO_PIECE, np.int32)
         character_ids[list(map(ord, characters))] = list(map(ids.get, characters))
@@ -77,7 +77,7 @@ class PieceModel:
             joined_bytes[list(spelled[number][:-1]), list(spelled[number][1:])] = True
 
         halves = ((name[:cut], name[cut:]) for name in ids for cut in range(1, len(name)))
-        pairs = {ids[left] << 32 | ids[right]: ids[left + right] for left, right in halves if left in ids and right in ids}
+        pairs = {ids[left] << 32 | ids[right]: ids[left + right] for left, right in halves if {left, right} <= known}
         # The last key matches no pair and keeps every binary search inside the table.
         pairs[np.iinfo(np.int64).max] = _NO_PIECE
         scores = np.array([struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries])
@@ -97,8 +97,8 @@ class PieceModel:
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """Each text's marked words, cut further between any two characters that no piece joins. Null has none."""
-        filled = pc.if_else(pc.equal(texts, ""), None, texts)
-        data, offsets = Ragged.of_bytes(pc.replace_substring(pc.utf8_replace_slice(filled, 0, 0, self.prefix), MARKER, " "))
+        prefixed = pc.utf8_replace_slice(pc.if_else(pc.equal(texts, ""), None, texts), 0, 0, self.prefix)
+        data, offsets = Ragged.of_bytes(pc.replace_substring(prefixed, MARKER, " "))
         starts = np.zeros(len(data) + 1, bool)
         starts[1:-1] = ~self.joined_bytes.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]] & _leads(data[1:])
         starts[offsets] = True
@@ -106,7 +106,7 @@ class PieceModel:
         return Ragged(Ragged(data, borders).to_binary().view(pa.string()), np.searchsorted(borders, offsets)).to_lists()
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
-        """The ids of each chunk. The best-scored pair of neighbours is merged, the leftmost of equals, until none is left.
+        """The ids of each chunk. Neighbours are merged in the order of their pieces' scores, then from the left.
 
         A character that is no piece becomes the pieces of its bytes.
         """

@@ -185,7 +185,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike, list_dot_product(a.vector, b.vector)::BIGINT AS score
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+           list_dot_product(a.vector, b.vector)::BIGINT AS score
     FROM vectors a JOIN vectors b ON a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id
 ), positives AS (
     SELECT * FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5

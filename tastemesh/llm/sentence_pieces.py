@@ -67,13 +67,16 @@ def encode(
     keyed = documents.select(row_key(documents).alias("row"), F.make_valid_utf8("text").alias("text"))
     texts = keyed.select("row.*", "text")
     layouts = map_batches(texts, partial(_layouts, model=model, head=head_chunks), f"{_ROW_SCHEMA}, layout binary")
-    gaps = map_batches(texts, partial(_gaps, model=model, head=head_chunks), f"{_ROW_SCHEMA}, position int, chunk string")
+    gap_schema = f"{_ROW_SCHEMA}, position int, chunk string"
+    gaps = map_batches(texts, partial(_gaps, model=model, head=head_chunks), gap_schema)
     filled = gaps.join(table.hint("shuffle_hash"), "chunk").select(*_ROW, "position", "ids").repartition(*_ROW)
-    fillings = filled.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("filling"))
+    by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    fillings = filled.groupBy(*_ROW).agg(by_position["ids"].alias("filling"))
 
     same_row = [layouts[name].eqNullSafe(fillings[name]) for name in _ROW]
-    joined = layouts.join(fillings.hint("shuffle_hash"), same_row, "left").select(layouts["doc_id"], "layout", "filling")
-    return map_batches(joined, partial(_assemble, head=head_ids, controls=controls), "doc_id long, token_ids array<int>")
+    joined = layouts.join(fillings.hint("shuffle_hash"), same_row, "left").select(layouts.doc_id, "layout", "filling")
+    assemble = partial(_assemble, head=head_ids, controls=controls)
+    return map_batches(joined, assemble, "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -43,7 +43,7 @@ def test_groups_and_link_figures_equal_brute_force(spark, sides, head_rows):
     scored = alignment.score_links(alignment.spell_groups(aligned), *sides, head_rows)
     expected = brute_force.alignments([text for _, text in rows])
     found = rows_of(scored, "doc_id", "n_links", "n_best", "count_sum", "groups", "rare", "row")
-    assert Counter(found) == Counter((row[0], *figures[3:], "my rare", "my row") for row, figures in zip(rows, expected))
+    assert Counter(found) == Counter((row[0], *wanted[3:], "my rare", "my row") for row, wanted in zip(rows, expected))
 
 
 def test_tied_partners_are_all_best(spark, sides):
@@ -57,4 +57,5 @@ def test_texts_without_tokens_and_empty_tables(spark, sides):
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
     assert rows_of(alignment.align(broken, *sides)) == [(0, [], [], [], [])]
     for documents, expected in ((broken, [(0, "", 0, 0, 0)]), (texts_frame(spark, []), [])):
-        assert rows_of(alignment.score_links(alignment.spell_groups(alignment.align(documents, *sides)), *sides)) == expected
+        spelled = alignment.spell_groups(alignment.align(documents, *sides))
+        assert rows_of(alignment.score_links(spelled, *sides)) == expected

@@ -44,11 +44,13 @@ def test_lookups_give_the_inner_products(limit, dtype):
 def test_triples_equal_brute_force(spark, rule):
     rng = random.Random(13)
     labels = ["hot"] * 5 + ["a", "b", "c", "d"]
-    rows = [(n, [rng.uniform(-1, 1) for _ in range(rng.choice([3, 11, 11]))], rng.choice(labels)) for n in range(-20, 400)]
+    vectors = [[rng.uniform(-1, 1) for _ in range(rng.choice([3, 11, 11]))] for _ in range(420)]
+    rows = [(n, vector, rng.choice(labels)) for n, vector in enumerate(vectors, start=-20)]
     rows += [(n, rows[0][1], rng.choice(labels)) for n in range(400, 600)]
     odd_vectors = [None, [], [0.0], [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30], [9e4, -9e4], [8e4, 1.0]]
     rows += [(1000 + 5 * n, vector, "a") for n, vector in enumerate(odd_vectors)]
-    rows += [(2000, [1.0], None), (2005, [1.0], "alone"), (2006, [7e4], "b"), (None, [1.0], "a"), rows[20], (5, [1.0], "a")]
+    rows += [(2000, [1.0], None), (2005, [1.0], "alone"), (2006, [7e4], "b"), (None, [1.0], "a")]
+    rows += [rows[20], (5, [1.0], "a")]
 
     embeddings = with_clashing_columns(frame(spark, rows, COLUMNS), "vector", "score", "is_anchor", "bands", "pool")
     expected = brute_force(rows, rule)

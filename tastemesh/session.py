@@ -27,6 +27,13 @@ _SQL_OPTIONS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Every batch for a Python worker is held several times over outside the JVM's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # Parquet skips pages for a list of at most so many values. Of a longer list it heeds only the least and greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
+    # Streams remember every id that they have seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object may name a field twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -93,6 +100,11 @@ def materialize_in_loop(frame: DataFrame, dictionary: bool = False) -> DataFrame
     return _through_parquet(frame, scratch_path(frame.sparkSession, "table"), dictionary)
 
 
+def materialize_by(frame: DataFrame, *columns: str) -> DataFrame:
+    """As `materialize`, but through a Parquet table that is partitioned by a few columns, so filters on them prune."""
+    return _through_parquet(frame, scratch_path(frame.sparkSession, "table"), True, *columns)
+
+
 class LoopVariable:
     """Materializes the successive values of one variable of a loop, and keeps only the latest on disk."""
 
@@ -132,9 +144,9 @@ class computed_once(cached_property):
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit_job_group(action)) for action in actions]
+        # Each call copies the caller's job properties. Threads that shared one copy would overwrite each other's.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
@@ -143,8 +155,8 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
-def _through_parquet(frame: DataFrame, path: str, dictionary: bool) -> DataFrame:
-    frame.write.option("parquet.enable.dictionary", dictionary).parquet(path)
+def _through_parquet(frame: DataFrame, path: str, dictionary: bool, *partitioning: str) -> DataFrame:
+    frame.write.option("parquet.enable.dictionary", dictionary).partitionBy(*partitioning).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

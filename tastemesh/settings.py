@@ -39,9 +39,18 @@ SPELLED_OUT_PAIRS = Setting("spark.tastemesh.spelledOutPairs", 16)
 # A join key with more rows on both sides is cut into tiles that run as separate tasks.
 TILE_ROWS = Setting("spark.tastemesh.tileRows", 512)
 
-# A refresh whose users have at most so many ratings joins them straight to the other ratings of their businesses.
+# A tile of a matrix product holds about so many links to prolific neighbours, and so many of their ratings.
+BLOCK_LINKS = Setting("spark.tastemesh.blockLinks", 65_536)
+TILE_RATINGS = Setting("spark.tastemesh.tileRatings", 262_144)
+
+# Up to so many ratings are joined straight to the other ratings of their businesses when similarity is refreshed.
 SMALL_REFRESH = Setting("spark.tastemesh.smallRefresh", 10_000)
 
+# Up to so many ids become a filter on the scan of a clustered table. More only select its buckets.
+LOOKUP_IDS = Setting("spark.tastemesh.lookupIds", 4096)
+
+PUSHED_LIST_LENGTH = Setting("spark.sql.parquet.pushdown.inFilterThreshold", 10)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 # Up to this k, Spark cuts a ranking window to k rows per key before it shuffles.

@@ -1,14 +1,16 @@
 """Scans that keep the order of their files, which decides which of two repeated rows wins.
 
 Rows get `file_name` and `seq`, their position from 1 over all files in name order. Gzip is read as it is. A gzip file
-or a CSV file with line breaks in quotes has to be read by one task, but its rows are spread out before they are parsed.
+or a metadata CSV file has to be read by one task, but its rows are spread out before they are parsed.
 """
 
 import csv
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,6 +30,7 @@ CSV_DIALECT = {
 
 _FILES_NAMED_IN_ERRORS = 10
 _ROWS_THAT_STAY_TOGETHER = 256
+_WHOLE_FILE_CODECS = (".gz", ".gzip", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 Paths = str | list[str]
 
@@ -53,9 +56,27 @@ def with_positions(splits: DataFrame) -> DataFrame:
     return splits.withColumn("seq", F.monotonically_increasing_id())
 
 
-def scan_lines(spark: SparkSession, path: Paths) -> DataFrame:
+def scan_lines(spark: SparkSession, path: Paths, line_end: str | None = None) -> DataFrame:
     """Every `line` of the text files at `path`, with its split and its position there."""
-    return with_positions(with_splits(spark.read.text(path)).withColumnRenamed("value", "line"))
+    return with_positions(with_splits(spark.read.text(path, lineSep=line_end)).withColumnRenamed("value", "line"))
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, path: Paths, line_end: str | None = None) -> Iterator[DataFrame]:
+    """The lines numbered over all files, for a block that passes over them several times. The files are read once.
+
+    A cache, unlike a second scan, keeps its splits when executors come and go, and a lost part is read again.
+    """
+    lines = scan_lines(spark, path, line_end).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield close_gaps(lines, ["file_name", "split_start"], "seq")
+    finally:
+        lines.unpersist()
+
+
+def is_splittable(spark: SparkSession, path: Paths) -> bool:
+    """Whether many tasks can read each of the files."""
+    return not any(name.lower().endswith(_WHOLE_FILE_CODECS) for name in spark.read.text(path).inputFiles())
 
 
 def spread_out(rows: DataFrame) -> DataFrame:

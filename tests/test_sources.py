@@ -1,6 +1,8 @@
 """Readers and writers on real files. All file contents here, the broken ones included, are made up."""
 
+import csv
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -34,8 +36,8 @@ def test_one_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_pa
     lines = ["business,user,rating,timestamp", *(f"b{n % 977},u{n},3,{n}" for n in range(60_000))]
     (tmp_path / "r.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     rows = RatingFiles.read(spark, str(tmp_path / "r.csv.gz"), multiline).rows()
-    assert len(rows.inputFiles()) == 4
-    assert rows_of(rows.groupBy(rows.seq - rows.timestamp_ms).count()) == [(1 if multiline else 2, 60_000)]
+    assert sum("status=good" in name for name in rows.inputFiles()) == 4
+    assert rows_of(rows.groupBy(rows.seq - rows.timestamp_ms).count()) == [(2, 60_000)]
 
 
 def test_each_ratings_file_has_its_own_header(spark, tmp_path):
@@ -54,7 +56,34 @@ def test_multiline_ratings_keep_breaks_and_set_bad_records_aside(spark, tmp_path
     path.write_text('user,business,rating,timestamp\n"two\nlines",b,1,2\nu,b,x,2\nu,b,3\nu,b,3,4,5\n')
     files = RatingFiles.read(spark, str(path), multiline=True)
     assert rows_of(files.rows(), *RATING) == [("b", "two\nlines", 1.0, 2)]
-    assert rows_of(files.set_aside(), "seq") == [(2,), (3,), (4,)]
+    assert rows_of(files.set_aside(), "seq") == [(4,), (5,), (6,)]
+
+
+def test_both_modes_read_the_same_from_files_without_quoted_breaks(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("seq,business,user,rating,timestamp\n9,b,u,1,1\nlast,b,u,5,1\n")
+    (tmp_path / "2.csv").write_text("place,user,rating,timestamp\nb,u,1,1\n")
+    strays = ["business,user,rating,timestamp", 'b,5" nail,2,1', 'b,"open,1,1', "", "c,u,3,1", '"d","u",4,1', 'e,"']
+    (tmp_path / "3.csv").write_bytes("\r\n".join(strays).encode())
+    (tmp_path / "4.csv").write_text('business,user,rating,timestamp\nf,u",1,1\n')
+    by_line, by_record = (RatingFiles.read(spark, str(tmp_path), multiline) for multiline in (False, True))
+    for view in (RatingFiles.rows, RatingFiles.set_aside, RatingFiles.report):
+        assert rows_of(view(by_record)) == rows_of(view(by_line))
+    assert rows_of(by_record.rows(), "seq", "rating") == [(2, 1), (3, 5), (7, 2), (10, 3), (11, 4), (14, 1)]
+    assert rows_of(by_record.set_aside(), "seq", "status") == [(5, "refused"), (8, "bad"), (12, "bad")]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, ending):
+    session, rng = configure(spark.newSession()), random.Random(5)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 8000)
+    monkeypatch.setattr("tastemesh.sources.quoted_breaks.MAX_RECORD_LINES", 20)
+    parts = ["a", "é", ",", '"', '""', "\n", "\r\n", "\n\n", '"\n', '\n"', ',"', "b,u,1,1\n"]
+    rows = [(*("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in "bu"), 3.0, number) for number in range(4000)]
+    with open(tmp_path / "r.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("business", "user", "rating", "timestamp"), *rows])
+    assert scan_lines(session, str(tmp_path), "\n").select("split_start").distinct().count() > 10
+    files = RatingFiles.read(session, str(tmp_path), multiline=True)
+    assert [row[1:] for row in rows_of(files.rows(), "seq", *RATING)] == rows
 
 
 def test_ratings_export_keeps_order_and_replaces_the_earlier_one(spark, tmp_path):

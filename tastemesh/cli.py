@@ -111,7 +111,7 @@ def _similarity(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.only != "businesses":
         similarity.rebuild_users(store, _rule(args))
     if args.only != "users":
-        similarity.rebuild_businesses(store, args.min_jaccard)
+        similarity.rebuild_businesses(store, args.min_jaccard, list_pairs=not args.compact)
     store.publish()
 
 
@@ -259,8 +259,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--weighting", choices=["fractional", "unit"], default="fractional", help="category weights")
 
     command(_apply, "dataset", "ratings")
-    command(_cluster, "dataset").add_argument("--buckets", type=int, required=True, help="about one per 256 MB")
-    with_thresholds(command(_similarity, "dataset")).add_argument("--only", choices=["users", "businesses"])
+    command(_cluster, "dataset").add_argument("--buckets", type=int, help="by default, one per shuffle partition")
+
+    sub = with_thresholds(command(_similarity, "dataset"))
+    sub.add_argument("--only", choices=["users", "businesses"])
+    sub.add_argument("--compact", action="store_true", help="keep similar businesses as blocks, without listing pairs")
 
     sub = command(_recommend, "dataset", optional=["requests", "output"])
     sub.add_argument("--user")

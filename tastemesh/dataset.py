@@ -1,15 +1,24 @@
 """The tables that recommenders read, either derived from raw inputs on demand or taken from a store."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tastemesh.operators import prepare, profile
-from tastemesh.operators.business_similarity import MIN_JACCARD, BusinessLinks, business_links
-from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.business_similarity import MIN_JACCARD, Blocks, BusinessLinks, business_links
+from tastemesh.operators.joins import both_directions, lookup_table
 from tastemesh.operators.matrix import RatingMatrix, SampledMatrix
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, user_similarity
-from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY, RATINGS_BY_BUSINESS
+from tastemesh.schemas import (
+    BUSINESS_NEIGHBORS,
+    BUSINESS_SHAPES,
+    MEMBERSHIP_KEY,
+    RATING_KEY,
+    RATINGS_BY_BUSINESS,
+    SHAPE_LINKS,
+    USER_NEIGHBORS,
+)
 from tastemesh.session import computed_once, materialize
 from tastemesh.sources.store import Store
 
@@ -40,6 +49,11 @@ class Dataset(ABC):
     def prolific_among(self, histories: DataFrame) -> DataFrame | None:
         """The prolific users, at least those among the users whose whole histories are given."""
 
+    def neighbors_of(self, users: DataFrame | None) -> DataFrame:
+        """`user_id, neighbor_id, similarity_score, ...` of the given users, ready for lookups, or of all."""
+        links = both_directions(self.user_pairs(users), "user_id")
+        return links if users is None else links.join(users, "user_id", "left_semi")
+
     @computed_once
     def rating_totals(self) -> DataFrame:
         return profile.rating_totals(self.ratings)
@@ -105,8 +119,8 @@ class StoredDataset(Dataset):
         self.businesses = store.read("businesses")
         self.memberships = store.read("business_categories").select(MEMBERSHIP_KEY)
         self.matrix = stored_matrix(store)
-        self.business_links = BusinessLinks.listed(store.read("business_similarity"))
-        self._user_pairs = store.read("user_similarity").drop("last_updated")
+        self.business_links = stored_business_links(store)
+        self._version = store.snapshot()
         if "rating_totals" in store:
             self.rating_totals = store.read("rating_totals")
 
@@ -115,7 +129,12 @@ class StoredDataset(Dataset):
         return self.matrix.ratings
 
     def user_pairs(self, touching: DataFrame | None = None) -> DataFrame:
-        return self._user_pairs
+        return self._version.read("user_similarity").drop("last_updated")
+
+    def neighbors_of(self, users: DataFrame | None) -> DataFrame:
+        if users is None or USER_NEIGHBORS not in self._version:
+            return super().neighbors_of(users)
+        return self._version.read(USER_NEIGHBORS, near=users).where("similar").join(users, "user_id", "left_semi")
 
     def co_rated_part(self, users: DataFrame) -> RatingMatrix:
         co_raters = prepare.distinct_users(self.matrix.around(users).ratings)
@@ -126,11 +145,23 @@ class StoredDataset(Dataset):
 
 
 def stored_matrix(store: Store) -> RatingMatrix:
-    """The store's present ratings. If they are clustered, lookups read only the buckets of their ids."""
+    """The store's present ratings. If they are clustered, lookups read only the pages with their ids."""
     version = store.snapshot()
 
-    def narrowed(ids: DataFrame) -> DataFrame:
+    def narrowed(ids: DataFrame, within: DataFrame | None) -> DataFrame:
         by_business = ids.columns == ["business_id"] and RATINGS_BY_BUSINESS in version
-        return version.read(RATINGS_BY_BUSINESS if by_business else "ratings", near=ids)
+        return version.read(RATINGS_BY_BUSINESS if by_business else "ratings", ids, within)
 
     return RatingMatrix(version.read("ratings"), narrowed)
+
+
+def stored_business_links(store: Store) -> BusinessLinks:
+    """The store's present business similarity, in its compact form if it has that."""
+    if BUSINESS_NEIGHBORS not in store:
+        return BusinessLinks.listed(store.read("business_similarity"))
+    once = store.read(BUSINESS_NEIGHBORS).where("business_id < neighbor_id")
+    return BusinessLinks(
+        once.withColumnsRenamed({"business_id": "business_id_1", "neighbor_id": "business_id_2"}),
+        Blocks(store.read(BUSINESS_SHAPES), store.read(SHAPE_LINKS)) if SHAPE_LINKS in store else None,
+        partial(store.snapshot().read, BUSINESS_NEIGHBORS),
+    )

@@ -6,6 +6,7 @@ from a join whose groups are small by definition. For any other pair, the index
 them stands for a whole block of business pairs. Only jobs that must list every pair spell the blocks out.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,16 +42,24 @@ class BusinessLinks:
     """All similar pairs, as listed `pairs` plus `blocks`.
 
     `pairs` has the columns of the similarity table and `block_score`. Where that is not null, the pair also lies
-    in a block of that lower score, and its own score replaces the block's.
+    in a block of that lower score, and its own score replaces the block's. `narrowed`, given `neighbor_id` values,
+    reads pairs in both directions, among which are all those that lead from these.
     """
 
     pairs: DataFrame
     blocks: Blocks | None = None
+    narrowed: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def listed(cls, similarity: DataFrame) -> "BusinessLinks":
         return cls(similarity.select(*_PAIR_COLUMNS, F.lit(None).cast("double").alias("block_score")))
 
+    def leading_from(self, businesses: DataFrame) -> DataFrame:
+        """The listed pairs as `neighbor_id, business_id`, where the neighbour is one of the distinct businesses."""
+        ends = lookup_table(businesses.toDF("neighbor_id"))
+        directed = self.narrowed(ends) if self.narrowed else both_directions(self.pairs, "business_id")
+        return directed.join(ends, "neighbor_id", "left_semi")
+
     def spelled_out(self, touching: DataFrame | None = None) -> DataFrame:
         """`business_id_1 < business_id_2, similarity_score, common_categories` for every pair.
 
@@ -78,6 +87,11 @@ def category_sets(memberships: DataFrame) -> DataFrame:
     return sets.withColumn("category_count", F.size("categories"))
 
 
+def broad_categories(sizes: DataFrame) -> DataFrame:
+    """Those of the `category, count` rows that have too many businesses to be joined on."""
+    return sizes.where(F.col("count") > BROAD_CATEGORY.of(sizes))
+
+
 def business_links(
     memberships: DataFrame,
     min_similarity: float = MIN_JACCARD,
@@ -92,7 +106,7 @@ def business_links(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1]; at 0, every business is similar to every other")
     sizes = memberships.groupBy("category").count() if category_sizes is None else category_sizes
-    broad = lookup_table(sizes.where(F.col("count") > BROAD_CATEGORY.of(memberships)).toDF("category", "breadth"))
+    broad = lookup_table(broad_categories(sizes).toDF("category", "breadth"))
     is_broad = F.isnotnull("breadth")
     profiles = (
         memberships.join(broad, "category", "left")

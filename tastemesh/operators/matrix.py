@@ -23,10 +23,10 @@ _CROWDED_SHARE = 0.5
 class RatingMatrix:
     """`ratings` has one `user_id, business_id, rating` row per pair. It is scanned often, so should be stored.
 
-    `narrowed`, given user or business ids, reads only a part of the ratings, which holds all of theirs.
+    `narrowed` takes the arguments of `near`, and reads only a part of the ratings.
     """
 
-    def __init__(self, ratings: DataFrame, narrowed: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, ratings: DataFrame, narrowed: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None):
         self.ratings = ratings.select("user_id", "business_id", "rating")
         self._narrowed = narrowed
 
@@ -47,13 +47,16 @@ class RatingMatrix:
         counts = self._user_counts().toDF("user_id", "rating_count")
         return lookup_table_if_any(counts.where(F.col("rating_count") > LONG_HISTORY.of(counts)))
 
-    def near(self, ids: DataFrame) -> DataFrame:
-        """Ratings among which are all those of the users or businesses in the one column of `ids`."""
-        return self.ratings if self._narrowed is None else self._narrowed(ids).select(self.ratings.columns)
+    def near(self, ids: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """Ratings among which are all those of the users or businesses in the one column of `ids`.
 
-    def matching(self, ids: DataFrame) -> DataFrame:
-        """The ratings of the users or businesses in `ids`, which should be ready for lookups."""
-        return self.near(ids).join(ids, ids.columns, "left_semi").select(self.ratings.columns)
+        `within` has ids of the other kind, and says that only the ratings with one of these are needed.
+        """
+        return self.ratings if self._narrowed is None else self._narrowed(ids, within).select(self.ratings.columns)
+
+    def matching(self, ids: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """As `near`, without the ratings of others than `ids`, which should be ready for lookups."""
+        return self.near(ids, within).join(ids, ids.columns, "left_semi").select(self.ratings.columns)
 
     def overlaid(self, versions: DataFrame) -> "RatingMatrix":
         """The ratings with `versions`, ready for lookups, in place of those of their pairs; null withdraws one."""
@@ -62,7 +65,7 @@ class RatingMatrix:
             present = versions.select(ratings.columns).where(F.isnotnull("rating"))
             return ratings.join(versions, RATING_KEY, "left_anti").unionByName(present)
 
-        return RatingMatrix(overlay(self.ratings), lambda ids: overlay(self.near(ids)))
+        return RatingMatrix(overlay(self.ratings), lambda ids, within: overlay(self.near(ids, within)))
 
     def around(self, users: DataFrame) -> "RatingMatrix":
         """The ratings of the businesses that these users rated: all that their similarity depends on."""

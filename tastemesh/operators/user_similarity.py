@@ -31,6 +31,9 @@ class NeighborRule:
 
 DEFAULT_RULE = NeighborRule()
 
+# A pair's summed `cosine_terms`. Once stored, `xx` is that of the lower id.
+PAIR_SUMS = ["common", "xy", "xx", "yy"]
+
 
 def cosine_terms(rating_1: str = "rating_1", rating_2: str = "rating_2") -> dict[str, Column]:
     """What one shared business adds to a pair's sums. Doubles hold these integers exactly and cannot overflow."""
@@ -51,11 +54,35 @@ def user_similarity(
     Ratings are used as they are, neither centred nor clamped. With `touching`, only the pairs that contain one
     of those users are computed.
     """
-    return _judged(shared_ratings(matrix, rule.min_common_items, touching), rule).where("similar").drop("similar")
+    return similar_pairs(summed_pairs(matrix, rule, touching))
+
+
+def summed_pairs(matrix: RatingMatrix, rule: NeighborRule, touching: DataFrame | None = None) -> DataFrame:
+    """The `judged` pairs of all users, or those that contain one of the given users."""
+    return judged(_pair_sums(shared_ratings(matrix, rule.min_common_items, touching)), rule)
+
+
+def judged(sums: DataFrame, rule: NeighborRule) -> DataFrame:
+    """The pairs with enough common businesses, with their sums, `similarity_score` and whether they are `similar`."""
+    enough = sums.where(F.col("common") >= rule.min_common_items)
+    return enough.select(*USER_PAIR, *PAIR_SUMS, similarity_score(), rule.holds().alias("similar"))
+
+
+def similar_pairs(pairs: DataFrame) -> DataFrame:
+    """The rows that `judged` pairs give the similarity table."""
+    common = F.col("common").cast("int").alias("common_rated_items")
+    return pairs.where("similar").select(*USER_PAIR, "similarity_score", common)
+
+
+def in_id_order(sums: DataFrame) -> DataFrame:
+    """Put the lower id of each pair first, and its squares in `xx`."""
+    in_order = F.col("user_id_1") < F.col("user_id_2")
+    swaps = [USER_PAIR, USER_PAIR[::-1], ["xx", "yy"], ["yy", "xx"]]
+    return sums.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(other)) for own, other in swaps})
 
 
 def overlapping_pairs(matrix: RatingMatrix, rule: NeighborRule, users: DataFrame) -> DataFrame:
-    """The pairs with enough common businesses that contain one of the users, and whether each is `similar`.
+    """The `judged` pairs that contain one of the users.
 
     Ratings are never withdrawn, so every pair of these users that has ever been similar is among them. For users
     with few ratings in all, this takes two scans and one shuffle, of the other ratings of their businesses.
@@ -63,15 +90,14 @@ def overlapping_pairs(matrix: RatingMatrix, rule: NeighborRule, users: DataFrame
     mine = matrix.matching(users).toDF("user_id_1", "business_id", "rating_1")
     mine, size, rows = measured(mine, size_in_bytes(mine), F.count("*"))
     if rows > SMALL_REFRESH.of(users):
-        reachable = matrix.within_reach(users, rule.min_common_items)
-        return _judged(shared_ratings(reachable, rule.min_common_items, users), rule)
+        return summed_pairs(matrix.within_reach(users, rule.min_common_items), rule, users)
 
     mine = broadcast_if_small(mine, size)
     theirs = matrix.matching(mine.select("business_id")).toDF("user_id_2", "business_id", "rating_2")
     theirs = theirs.withColumn("visited", F.count("*").over(Window.partitionBy("user_id_2")))
     partners = flagged(theirs.where(F.col("visited") >= rule.min_common_items), users.toDF("user_id_2"), "mutual")
     once_per_pair = ~F.col("mutual") | (F.col("user_id_1") < F.col("user_id_2"))
-    return _judged(partners.join(mine, "business_id").where(once_per_pair), rule)
+    return judged(_pair_sums(partners.join(mine, "business_id").where(once_per_pair)), rule)
 
 
 def aligned_ratings(matrix: RatingMatrix, min_common_items: int = 3) -> DataFrame:
@@ -118,23 +144,10 @@ def threshold_sweep(matrix: RatingMatrix, common_items: Sequence[int], similarit
     return degrees.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _judged(shared: DataFrame, rule: NeighborRule) -> DataFrame:
-    return (
-        _pair_sums(shared)
-        .where(F.col("common") >= rule.min_common_items)
-        .select(
-            F.least(*USER_PAIR).alias("user_id_1"),
-            F.greatest(*USER_PAIR).alias("user_id_2"),
-            similarity_score(),
-            F.col("common").cast("int").alias("common_rated_items"),
-            rule.holds().alias("similar"),
-        )
-    )
-
-
 def _sums() -> list[Column]:
     return [F.col("xy"), F.col("xx"), F.col("yy")]
 
 
 def _pair_sums(shared: DataFrame) -> DataFrame:
-    return shared.groupBy(*USER_PAIR).agg(*(F.sum(term).alias(name) for name, term in cosine_terms().items()))
+    sums = [F.sum(term).alias(name) for name, term in cosine_terms().items()]
+    return in_id_order(shared.groupBy(*USER_PAIR).agg(*sums))

@@ -1,13 +1,14 @@
 """Merge one delivery of metadata records and rating rows into the tables of a stored dataset."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators import merge, prepare, profile
 from tastemesh.operators.joins import lookup_table
-from tastemesh.schemas import DATASET_TABLES, RATING_KEY, RATINGS_BY_BUSINESS
+from tastemesh.schemas import DATASET_TABLES, RATING_KEY, RATINGS_BY_BUSINESS, UNCOUNTED_RATINGS
 from tastemesh.session import concurrently, materialize, now_ms
 from tastemesh.sources.files import RefusedInput
 from tastemesh.sources.store import Store
@@ -26,19 +27,23 @@ def track_rating_totals(store: Store) -> None:
         store.replace("rating_totals", profile.rating_totals(store.read("ratings")))
 
 
-def cluster_ratings(store: Store, buckets: int) -> None:
-    """From now on, keep the ratings in hash buckets by user, and a narrow copy of them in buckets by business.
+def cluster_ratings(store: Store, buckets: int | None = None) -> None:
+    """From now on, keep the ratings sorted in hash buckets by user, and a narrow copy of them by business.
 
-    Upserts, refreshes and requests then read only the buckets of the ids they are about. That pays once a dataset is
-    large enough for many more buckets than a batch has businesses.
+    The other tables that a write consults are clustered by their keys. Upserts, refreshes and requests then read only
+    the pages with the ids they are about, however large the dataset is.
     """
+    create_tables(store)
     ratings = store.read("ratings")
-    narrow = ratings.select(*RATING_KEY, "rating")
-    concurrently(
-        store.spark,
-        lambda: store.replace_clustered("ratings", ratings, "user_id", buckets),
-        lambda: store.replace_clustered(RATINGS_BY_BUSINESS, narrow, "business_id", buckets),
-    )
+    layouts = {
+        "ratings": (ratings, "user_id", buckets, "business_id"),
+        RATINGS_BY_BUSINESS: (ratings.select(*RATING_KEY, "rating"), "business_id", buckets, "user_id"),
+        "rating_totals": (profile.rating_totals(ratings), "business_id", buckets),
+        "businesses": (store.read("businesses"), "business_id", buckets),
+        "users": (store.read("users"), "user_id", buckets),
+        "rejected_ratings": (store.read("rejected_ratings"), "seq", buckets),
+    }
+    concurrently(store.spark, *(partial(store.replace_clustered, name, *layout) for name, layout in layouts.items()))
 
 
 class Delivery:
@@ -57,13 +62,17 @@ class Delivery:
         self, records: DataFrame, rows: DataFrame, strict: bool = False, weighting: prepare.Weighting = "fractional"
     ) -> None:
         """Merge metadata and ratings, the ratings as if they came second."""
-        known = prepare.business_ids(records).union(self._store.read("businesses").select("business_id")).distinct()
+        known = self.known_businesses(records)
         concurrently(
             rows.sparkSession,
             lambda: self.add_ratings(rows, strict, known),
             lambda: self.add_metadata(records, weighting),
         )
 
+    def known_businesses(self, records: DataFrame) -> DataFrame:
+        """The distinct ids of the businesses that there will be once the records are added."""
+        return prepare.business_ids(records).union(self._store.read("businesses").select("business_id")).distinct()
+
     def add_metadata(self, records: DataFrame, weighting: prepare.Weighting = "fractional") -> DataFrame:
         """Merge businesses and their categories. Returns the ids of the businesses that gained a category."""
         _, written = concurrently(
@@ -85,13 +94,20 @@ class Delivery:
         """Add the unseen users of rating rows, whether or not the rows can be loaded."""
         self._insert("users", prepare.distinct_users(rows))
 
-    def add_ratings(self, rows: DataFrame, strict: bool = False, known: DataFrame | None = None) -> DataFrame:
+    def add_ratings(
+        self, rows: DataFrame, strict: bool = False, known: DataFrame | None = None, newcomers: DataFrame | None = None
+    ) -> DataFrame:
         """Upsert ratings, add their users and set rejected rows aside. Returns the written rows with `previous_rating`.
 
-        The businesses' listed figures stay as they are. If `strict`, an unknown business raises RefusedInput.
+        The businesses' listed figures stay as they are. If `strict`, an unknown business raises RefusedInput. A caller
+        who knows that only some of the users can be new gives these as `newcomers`.
         """
         typed = prepare.typed_ratings(rows.select("seq", *RATING_KEY, "rating", "timestamp_ms"))
-        screened = prepare.screen_ratings(typed, self._store.read("businesses") if known is None else known)
+        known = self._store.read("businesses", near=rows) if known is None else known
+        return self.add_screened(prepare.screen_ratings(typed, known), strict, newcomers)
+
+    def add_screened(self, screened: DataFrame, strict: bool = False, newcomers: DataFrame | None = None) -> DataFrame:
+        """As `add_ratings`, for typed rows that have their `reason` from `screen_ratings` already."""
         if strict and (orphan := screened.where(F.col("reason") == "business_unknown").first()):
             raise RefusedInput(f"rating {orphan.seq} names the unknown business {orphan.business_id!r}")
 
@@ -100,12 +116,14 @@ class Delivery:
             self._store.spark,
             lambda: self._upsert("ratings", accepted, ["rating"]),
             lambda: self._insert("rejected_ratings", screened.where(F.isnotnull("reason")).distinct()),
-            lambda: self.add_users(rows),
+            lambda: self.add_users(screened if newcomers is None else newcomers),
         )
-        if "rating_totals" in self._store:
-            self._update_totals(written)
-        if RATINGS_BY_BUSINESS in self._store:
-            self._store.upsert(RATINGS_BY_BUSINESS, RATING_KEY, written)
+        followers = {
+            "rating_totals": lambda: self._update_totals(written),
+            RATINGS_BY_BUSINESS: lambda: self._store.upsert(RATINGS_BY_BUSINESS, RATING_KEY, written),
+            UNCOUNTED_RATINGS: lambda: self._note_uncounted(written),
+        }
+        concurrently(self._store.spark, *(follow for table, follow in followers.items() if table in self._store))
         return written
 
     def add_unreadable(self, lines: DataFrame) -> None:
@@ -119,23 +137,32 @@ class Delivery:
             stored = self._store.read(table)
             return stored.withColumns({f"previous_{c}": F.lit(None).cast(stored.schema[c].dataType) for c in remember})
         incoming = lookup_table(stamped)
-        written = materialize(merge.superseding(self._store.read(table, near=incoming), incoming, key, remember))
+        written = materialize(merge.superseding(self._store.read(table, incoming, incoming), incoming, key, remember))
         self._store.upsert(table, key, written)
         return written
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         stamped = rows.withColumns(self._stamp)
         if self._store.was_written(table):
-            stamped = merge.unseen(self._store.read(table), lookup_table(stamped), DATASET_TABLES[table].key)
+            incoming = lookup_table(stamped)
+            stamped = merge.unseen(self._store.read(table, near=incoming), incoming, DATASET_TABLES[table].key)
         self._store.append(table, stamped)
 
+    def _note_uncounted(self, written: DataFrame) -> None:
+        """A pair that is written again before a refresh keeps the `previous_rating` from before its first write."""
+        noted = self._store.read(UNCOUNTED_RATINGS).select(*RATING_KEY, F.struct("previous_rating").alias("noted"))
+        previous = F.expr("if(noted IS NULL, previous_rating, noted.previous_rating)")
+        changes = written.join(noted, RATING_KEY, "left").withColumn("previous_rating", previous)
+        self._store.upsert(UNCOUNTED_RATINGS, RATING_KEY, changes)
+
     def _update_totals(self, written: DataFrame) -> None:
         steps = written.select(
             "business_id",
             F.isnull("previous_rating").cast("long").alias("total_ratings"),
             (F.col("rating").cast("long") - F.coalesce("previous_rating", F.lit(0))).alias("rating_sum"),
         )
-        before = prepare.restrict(self._store.read("rating_totals"), steps.select("business_id").distinct())
+        rated = lookup_table(steps.select("business_id").distinct())
+        before = self._store.read("rating_totals", near=rated).join(rated, "business_id", "left_semi")
         sums = [F.sum(name).alias(name) for name in ("total_ratings", "rating_sum")]
         after = before.unionByName(steps).groupBy("business_id").agg(*sums)
         self._store.upsert("rating_totals", ["business_id"], after)

@@ -1,51 +1,126 @@
 """Build and refresh the two stored similarity tables. The caller publishes the store.
 
-A build records its thresholds in the store, and a refresh uses those, so the two cannot drift apart.
+A build records its thresholds in the store, and a refresh uses those, so the two cannot drift apart. A build from the
+store's own tables also writes the forms that serving and small refreshes read; `schemas` describes them.
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.dataset import stored_matrix
-from tastemesh.operators.business_similarity import MIN_JACCARD, business_similarity
-from tastemesh.operators.joins import flagged, lookup_table
+from tastemesh import schemas
+from tastemesh.dataset import stored_business_links, stored_matrix
+from tastemesh.operators.business_similarity import MIN_JACCARD, BusinessLinks, broad_categories, business_links
+from tastemesh.operators.joins import both_directions, broadcast_if_small, flagged, lookup_table, size_in_bytes
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import score_differences
-from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule, overlapping_pairs, user_similarity
-from tastemesh.schemas import BUSINESS_PAIR, DATASET_TABLES, MEMBERSHIP_KEY, USER_PAIR
-from tastemesh.session import materialize, now_ms
+from tastemesh.operators.pair_updates import updated_sums
+from tastemesh.operators.prepare import distinct_users
+from tastemesh.operators.user_similarity import (
+    DEFAULT_RULE,
+    NeighborRule,
+    judged,
+    overlapping_pairs,
+    similar_pairs,
+    summed_pairs,
+    user_similarity,
+)
+from tastemesh.schemas import BUSINESS_NEIGHBORS, BUSINESS_PAIR, RATING_KEY, USER_NEIGHBORS, USER_PAIR
+from tastemesh.session import concurrently, materialize, measured, now_ms
+from tastemesh.settings import SMALL_REFRESH
 from tastemesh.sources.store import Store
 
+_DERIVED_FORMS = {
+    "user_similarity": [USER_NEIGHBORS, schemas.UNCOUNTED_RATINGS],
+    "business_similarity": [BUSINESS_NEIGHBORS, schemas.BUSINESS_SHAPES, schemas.SHAPE_LINKS, schemas.BROAD_CATEGORIES],
+}
+
+# Larger sums have lost their last digits, which a subtraction would bring to light.
+_EXACT_SUMS = 2.0**53
 
-def rebuild_users(store: Store, rule: NeighborRule = DEFAULT_RULE, ratings: DataFrame | None = None) -> None:
-    """Replace user similarity with that of the stored ratings, or of the given ones."""
-    ratings = store.read("ratings") if ratings is None else ratings
-    store.replace("user_similarity", _stamped(user_similarity(RatingMatrix(ratings), rule)))
-    store.notes["neighbor_rule"] = asdict(rule)
 
+def rebuild_users(store: Store, rule: NeighborRule = DEFAULT_RULE, ratings: DataFrame | None = None) -> None:
+    """Replace user similarity and the neighbour lists with those of the stored ratings.
 
-def rebuild_businesses(store: Store, min_similarity: float = MIN_JACCARD, memberships: DataFrame | None = None) -> None:
-    """Replace business similarity with that of the stored categories, or of the given ones."""
-    memberships = store.read("business_categories").select(MEMBERSHIP_KEY) if memberships is None else memberships
-    store.replace("business_similarity", _stamped(business_similarity(memberships, min_similarity)))
-    store.notes["min_jaccard"] = min_similarity
+    Given other `ratings`, only the similarity table is written.
+    """
+    store.notes["neighbor_rule"] = asdict(rule)
+    if ratings is not None:
+        store.drop(*_DERIVED_FORMS["user_similarity"])
+        store.replace("user_similarity", _stamped(user_similarity(RatingMatrix(ratings), rule)))
+        return
+    pairs = materialize(summed_pairs(stored_matrix(store), rule))
+    concurrently(
+        store.spark,
+        lambda: store.replace("user_similarity", _stamped(similar_pairs(pairs))),
+        lambda: store.replace_clustered(USER_NEIGHBORS, both_directions(pairs, "user_id"), "user_id"),
+    )
+    store.create_empty(schemas.UNCOUNTED_RATINGS, schemas.UNCOUNTED_COLUMNS)
+
+
+def rebuild_businesses(
+    store: Store, min_similarity: float = MIN_JACCARD, memberships: DataFrame | None = None, list_pairs: bool = True
+) -> None:
+    """Replace business similarity and its compact form with those of the stored categories.
+
+    Serving needs only the compact form. Without `list_pairs`, the table of all pairs stays empty, which matters where
+    many businesses have the same categories. Given other `memberships`, only that table is written.
+    """
+    store.notes |= {"min_jaccard": min_similarity, "lists_business_pairs": list_pairs or memberships is not None}
+    store.drop(*_DERIVED_FORMS["business_similarity"])
+    links = _store_links(store) if memberships is None else business_links(memberships, min_similarity)
+    if store.notes["lists_business_pairs"]:
+        store.replace("business_similarity", _stamped(links.spelled_out()))
+    else:
+        store.create_empty("business_similarity", schemas.DATASET_TABLES["business_similarity"].columns)
 
 
 def stored_rule(store: Store) -> NeighborRule:
     return NeighborRule(**store.notes.get("neighbor_rule", {}))
 
 
-def refresh_users(store: Store, affected: DataFrame, matrix: RatingMatrix | None = None) -> DataFrame:
-    """Recompute the pairs that contain one of the distinct affected users, so the table equals a full rebuild.
+def refresh_users(store: Store, affected: DataFrame, withheld: DataFrame | None = None) -> DataFrame:
+    """Bring at least the pairs of the distinct affected users up to date, so the table equals a full rebuild.
 
-    Returns pairs among which are all those, as they were before and as they are now. The stored pairs are not read.
-    A given `matrix` stands in for the stored ratings.
+    Returns pairs among which are all those of users whose ratings changed, as they were before and as they are now.
+    `withheld` ratings, ready for lookups, stand in for the stored ones of their pairs; null stands for none.
     """
-    pairs = materialize(overlapping_pairs(matrix or stored_matrix(store), stored_rule(store), lookup_table(affected)))
-    store.upsert("user_similarity", USER_PAIR, _stamped(pairs.where("similar")), removed=pairs.where("NOT similar"))
-    return pairs.select(USER_PAIR)
+    if USER_NEIGHBORS in store:
+        return count_new_ratings(store, withheld)
+    matrix = stored_matrix(store) if withheld is None else stored_matrix(store).overlaid(withheld)
+    return _write_user_pairs(store, overlapping_pairs(matrix, stored_rule(store), lookup_table(affected)))
+
+
+def count_new_ratings(store: Store, withheld: DataFrame | None = None, by_deltas: bool | None = None) -> DataFrame:
+    """`refresh_users` for all ratings that were written since the neighbour lists were last current.
+
+    The stored sums are updated `by_deltas`, or else the writers' pairs are summed anew, with the same result. Deltas
+    are the default for a small batch on clustered ratings.
+    """
+    matrix, changes, rule = stored_matrix(store), store.read(schemas.UNCOUNTED_RATINGS), stored_rule(store)
+    store.create_empty(schemas.UNCOUNTED_RATINGS, schemas.UNCOUNTED_COLUMNS)
+    if withheld is not None:
+        held = changes.join(withheld.select(*RATING_KEY, F.col("rating").alias("held")), RATING_KEY)
+        counted = F.coalesce("held", "previous_rating")
+        store.append(schemas.UNCOUNTED_RATINGS, held.withColumn("previous_rating", counted))
+        held = lookup_table(held.withColumn("rating", counted).drop("held"))
+        matrix, changes = matrix.overlaid(held), changes.join(held, RATING_KEY, "left_anti").unionByName(held)
+    changes = changes.where("rating IS DISTINCT FROM previous_rating")
+    changes, size, count = measured(changes, size_in_bytes(changes), F.count("*"))
+    changes, writers = broadcast_if_small(changes, size), lookup_table(distinct_users(changes))
+
+    if by_deltas is None:
+        by_deltas = count <= SMALL_REFRESH.of(changes)
+    if by_deltas and store.is_clustered("rating_totals"):
+        stored = store.read(USER_NEIGHBORS, near=writers).join(writers, "user_id", "left_semi")
+        stored, inexact = measured(stored, F.count_if(F.greatest("xx", "yy") >= _EXACT_SUMS))
+        if not inexact:
+            sums = updated_sums(matrix, changes, stored, partial(store.read, "rating_totals"), rule.min_common_items)
+            ends = ["user_id", "neighbor_id"]
+            return _write_user_pairs(store, judged(sums, rule)).union(stored.select(F.least(*ends), F.greatest(*ends)))
+    return _write_user_pairs(store, overlapping_pairs(matrix, rule, writers))
 
 
 def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
@@ -54,7 +129,7 @@ def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
     It leaves stale pairs behind, and exists to reproduce tables that were maintained this way.
     """
     affected = lookup_table(affected)
-    fresh = overlapping_pairs(stored_matrix(store), stored_rule(store), affected).where("similar").drop("similar")
+    fresh = similar_pairs(overlapping_pairs(stored_matrix(store), stored_rule(store), affected))
     written = materialize(fresh.join(affected.toDF("user_id_1"), "user_id_1", "left_semi"))
     merge_pairs(store, "user_similarity", written)
     return written
@@ -62,17 +137,27 @@ def refresh_lower_ids(store: Store, affected: DataFrame) -> DataFrame:
 
 def refresh_businesses(store: Store, changed: DataFrame) -> DataFrame:
     """Recompute the pairs of the distinct businesses whose categories changed. Returns the score differences."""
-    changed = lookup_table(changed)
-    stale = touching(store.read("business_similarity"), BUSINESS_PAIR, changed)
-    memberships = store.read("business_categories").select(MEMBERSHIP_KEY)
-    fresh = materialize(business_similarity(memberships, store.notes.get("min_jaccard", MIN_JACCARD), changed))
-    store.upsert("business_similarity", BUSINESS_PAIR, _stamped(fresh), removed=stale)
+    changed, before = lookup_table(changed), stored_business_links(store)
+    if BUSINESS_NEIGHBORS in store:
+        links = _store_links(store, changed)
+    else:
+        links = business_links(_memberships(store), store.notes.get("min_jaccard", MIN_JACCARD), changed)
+    stale, fresh = (touching(form.spelled_out(changed), BUSINESS_PAIR, changed) for form in (before, links))
+    if store.notes.get("lists_business_pairs", True):
+        stale, fresh = concurrently(store.spark, partial(materialize, stale), partial(materialize, fresh))
+        store.upsert("business_similarity", BUSINESS_PAIR, _stamped(fresh), removed=stale)
     return score_differences(stale, fresh, BUSINESS_PAIR)
 
 
 def merge_pairs(store: Store, table: str, incoming: DataFrame, as_of_ms: int | None = None) -> None:
-    """Write pairs into either similarity table; stored pairs that `incoming` lacks keep their values and time."""
-    store.upsert(table, DATASET_TABLES[table].key, _stamped(incoming, as_of_ms))
+    """Write pairs into either similarity table; stored pairs that `incoming` lacks keep their values and time.
+
+    The table then no longer follows from the dataset, so it is served as it is until the next rebuild.
+    """
+    if table == "business_similarity" and not store.notes.get("lists_business_pairs", True):
+        raise ValueError("business similarity was built without its table of pairs")
+    store.drop(*_DERIVED_FORMS[table])
+    store.upsert(table, schemas.DATASET_TABLES[table].key, _stamped(incoming, as_of_ms))
 
 
 def touching(pairs: DataFrame, ends: list[str], members: DataFrame) -> DataFrame:
@@ -85,5 +170,53 @@ def mark_touching(pairs: DataFrame, ends: list[str], members: DataFrame, name: s
     return marked.select(*pairs.columns, (F.col("_first") | F.col("_second")).alias(name))
 
 
+def _write_user_pairs(store: Store, pairs: DataFrame) -> DataFrame:
+    """Write `judged` pairs into the similarity table and the neighbour lists, and return their ids."""
+    pairs = materialize(pairs)
+    similar, directed = _stamped(similar_pairs(pairs)), both_directions(pairs, "user_id")
+    writes = [lambda: store.upsert("user_similarity", USER_PAIR, similar, removed=pairs.where("NOT similar"))]
+    if USER_NEIGHBORS in store:
+        writes.append(lambda: store.upsert(USER_NEIGHBORS, ["user_id", "neighbor_id"], directed))
+    concurrently(store.spark, *writes)
+    return pairs.select(USER_PAIR)
+
+
+def _memberships(store: Store) -> DataFrame:
+    return store.read("business_categories").select(schemas.MEMBERSHIP_KEY)
+
+
+def _store_links(store: Store, changed: DataFrame | None = None) -> BusinessLinks:
+    """Write the compact form of business similarity, or only what concerns the `changed` businesses.
+
+    Shapes depend on which categories are broad, so those are stored too. Once that set changes, all is written anew.
+    """
+    memberships = _memberships(store)
+    broad = materialize(broad_categories(memberships.groupBy("category").count()))
+    if changed is not None:
+        known = store.read(schemas.BROAD_CATEGORIES)
+        if not broad.union(known).groupBy("category").count().where("count = 1").isEmpty():
+            changed = None
+    if changed is None:
+        store.replace(schemas.BROAD_CATEGORIES, broad)
+    links = business_links(memberships, store.notes["min_jaccard"], changed, store.read(schemas.BROAD_CATEGORIES))
+
+    def write_pairs() -> None:
+        directed, key = both_directions(links.pairs, "business_id"), ["neighbor_id", "business_id"]
+        if changed is None:
+            store.replace_clustered(BUSINESS_NEIGHBORS, directed, "neighbor_id")
+        else:
+            stale = stored_business_links(store).leading_from(changed).select(key).toDF(*BUSINESS_PAIR)
+            store.upsert(BUSINESS_NEIGHBORS, key, directed, removed=both_directions(stale, "business_id"))
+
+    def write_blocks() -> None:
+        store.drop(schemas.BUSINESS_SHAPES, schemas.SHAPE_LINKS)
+        if links.blocks:
+            store.replace(schemas.BUSINESS_SHAPES, links.blocks.members)
+            store.replace(schemas.SHAPE_LINKS, links.blocks.links)
+
+    concurrently(store.spark, write_pairs, write_blocks)
+    return links
+
+
 def _stamped(pairs: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     return pairs.withColumn("last_updated", F.lit(now_ms() if as_of_ms is None else as_of_ms).cast("long"))

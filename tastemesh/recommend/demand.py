@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
-from tastemesh.operators.joins import both_directions, broadcast_if_small, lookup_table, size_in_bytes
+from tastemesh.operators.joins import broadcast_if_small, lookup_table, size_in_bytes
 from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import Order, take_leading, top_k_to_depth
 from tastemesh.schemas import MEMBERSHIP_KEY, RATING_KEY
@@ -19,6 +19,7 @@ DEFAULT_RESULTS = 10
 
 WISH = ["user_id", "category"]
 CANDIDATE = [*WISH, "business_id"]
+LIST = ["category", "list_id"]
 
 
 class _MeasuredWishes(NamedTuple):
@@ -101,9 +102,7 @@ class Demand:
     @computed_once
     def neighbors(self) -> DataFrame:
         """`user_id, neighbor_id, similarity_score` for the asking users."""
-        links = both_directions(self.dataset.user_pairs(None if self._everyone else self.users), "user_id")
-        if not self._everyone:
-            links = links.join(self.users, "user_id", "left_semi")
+        links = self.dataset.neighbors_of(None if self._everyone else self.users)
         return materialize(links.select("user_id", "neighbor_id", "similarity_score"))
 
     @computed_once
@@ -118,33 +117,35 @@ class Demand:
         candidates = categorized.join(self.wish_keys, WISH, "left_semi")
         return candidates if sprawling is None else candidates.unionByName(self._per_wish(sprawling))
 
-    def reach(self, links: DataFrame, offers: DataFrame) -> DataFrame:
+    def reach(self, links: DataFrame, offers: DataFrame, wishes: DataFrame | None = None) -> DataFrame:
         """Join `user_id, neighbor_id` links to `neighbor_id, business_id` offers, and make candidates of the rows.
 
-        Candidates that the user has rated may be among them or not.
+        Candidates that the user has rated may be among them or not. `wishes` stands in for `wish_keys`, so that a
+        filter on its other columns acts within the join.
         """
         categorized, sprawling = self._categorized(offers)
-        reached = self.reach_categories(links, categorized)
+        reached = self.reach_categories(links, categorized, wishes)
         if sprawling is None:
             return reached
         unseen = links.join(sprawling, "neighbor_id").join(self.history, RATING_KEY, "left_anti")
-        return reached.unionByName(self._per_wish(unseen))
+        return reached.unionByName(self._per_wish(unseen, wishes))
 
-    def reach_categories(self, links: DataFrame, offers: DataFrame) -> DataFrame:
+    def reach_categories(self, links: DataFrame, offers: DataFrame, wishes: DataFrame | None = None) -> DataFrame:
         """Join `user_id, neighbor_id` links to `neighbor_id, category` offers, keeping what each user wishes for.
 
         Usually a link is repeated per wished category, so that the join emits only wanted rows. For a user who
         asks for many categories that would be the larger side, and the join is filtered afterwards instead.
         """
+        wishes = self.wish_keys if wishes is None else wishes
 
-        def by_category(wishes: DataFrame) -> DataFrame:
-            return links.join(wishes, "user_id").join(offers, ["neighbor_id", "category"])
+        def by_category(some_wishes: DataFrame) -> DataFrame:
+            return links.join(some_wishes, "user_id").join(offers, ["neighbor_id", "category"])
 
         if self._broad_askers is None:
-            return by_category(self.wish_keys)
-        narrow_wishes = lookup_table(self.wishes.select(WISH).join(self._broad_askers, "user_id", "left_anti"))
+            return by_category(wishes)
+        narrow_wishes = lookup_table(wishes.join(self._broad_askers, "user_id", "left_anti"))
         unfiltered = links.join(self._broad_askers, "user_id", "left_semi").join(offers, "neighbor_id")
-        return by_category(narrow_wishes).unionByName(unfiltered.join(self.wish_keys, WISH, "left_semi"))
+        return by_category(narrow_wishes).unionByName(unfiltered.join(wishes, WISH))
 
     def deepened(self, passed_over: DataFrame) -> tuple[DataFrame, int]:
         """The wishes, each one deeper per row of it in `passed_over`, and the greatest such depth."""
@@ -164,8 +165,9 @@ class Demand:
         compact = self.listed.join(sprawling, "business_id", "left_anti")
         return rows.join(compact, "business_id"), rows.join(sprawling, "business_id", "left_semi")
 
-    def _per_wish(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.wish_keys, "user_id").join(self.listed, MEMBERSHIP_KEY, "left_semi")
+    def _per_wish(self, rows: DataFrame, wishes: DataFrame | None = None) -> DataFrame:
+        wishes = self.wish_keys if wishes is None else wishes
+        return rows.join(wishes, "user_id").join(self.listed, MEMBERSHIP_KEY, "left_semi")
 
     @computed_once
     def _measured(self) -> _MeasuredWishes:

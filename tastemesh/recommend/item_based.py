@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tastemesh.dataset import Dataset
 from tastemesh.functions.scores import from_units, to_units
 from tastemesh.operators.business_similarity import Blocks, BusinessLinks
-from tastemesh.operators.joins import both_directions, common_neighbors, lookup_table, union_all
-from tastemesh.operators.prepare import restrict
-from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
-from tastemesh.recommend.scores import LIST, Scores, SharedLists
+from tastemesh.operators.joins import common_neighbors, lookup_table, union_all
+from tastemesh.recommend.demand import CANDIDATE, LIST, WISH, Demand
+from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
 
 
@@ -31,8 +30,7 @@ def gain_over_block() -> Column:
 
 def pairs_from(links: BusinessLinks, history: DataFrame) -> DataFrame:
     """The listed pairs that lead from a rated `neighbor_id` to a `business_id`. The others stay out of any shuffle."""
-    rated = history.select(F.col("business_id").alias("neighbor_id")).distinct()
-    return restrict(both_directions(links.pairs, "business_id"), rated)
+    return links.leading_from(history.select("business_id").distinct())
 
 
 def business_scores(demand: Demand) -> Scores:

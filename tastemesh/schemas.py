@@ -18,6 +18,16 @@ BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 # The optional second copy of `user_id, business_id, rating`, clustered by business.
 RATINGS_BY_BUSINESS = "ratings_by_business"
 
+# Every pair of users with enough common businesses, in both directions, with its sums and whether it is `similar`.
+USER_NEIGHBORS = "user_neighbors"
+# The ratings that those sums do not reflect yet, each with the `previous_rating` that they do.
+UNCOUNTED_RATINGS = "uncounted_ratings"
+UNCOUNTED_COLUMNS = "user_id string, business_id string, rating int, previous_rating int"
+
+# Business similarity in its compact form: listed pairs in both directions, and blocks.
+BUSINESS_NEIGHBORS, BUSINESS_SHAPES, SHAPE_LINKS = "business_neighbors", "business_shapes", "shape_links"
+BROAD_CATEGORIES = "broad_categories"
+
 
 class Table(NamedTuple):
     key: list[str]

@@ -13,23 +13,28 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemesh.operators.joins import union_all
+from tastemesh.settings import LOOKUP_IDS, PUSHED_LIST_LENGTH, SHUFFLE_PARTITIONS
 from tastemesh.sources.filesystem import Location
 
 # A table's changes are merged when it has more folders than this, and folded into it once they exceed this share.
 _MAX_FOLDERS = 8
 _REWRITE_SHARE = 0.25
 
+# Parquet keeps the range of every page, so a lookup in a sorted file reads one small row group's index and one page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "64", "parquet.block.size": str(8 * 1024 * 1024)}
+
 
 @dataclass(frozen=True)
 class _Files:
     """The rows of `parts`, where each of the `patches` in turn replaces all rows of the keys that it names.
 
-    If the table is clustered, its first part has one subfolder for each of `buckets` hash values of `clustered_by`.
+    If the table is clustered, its files are sorted by `clustered_by` and `then_by`, and its first part is partitioned
+    by `bucket`, one of `buckets` hash values of `clustered_by`.
     """
 
     columns: str
@@ -38,6 +43,13 @@ class _Files:
     key: list[str] = field(default_factory=list)
     clustered_by: str | None = None
     buckets: int = 0
+    then_by: str | None = None
+
+    def writer(self, rows: DataFrame, *partitioning: str) -> DataFrameWriter:
+        if self.clustered_by is None:
+            return rows.write
+        order = filter(None, (*partitioning, self.clustered_by, self.then_by))
+        return rows.sortWithinPartitions(*order).write.options(**_SMALL_PAGES).partitionBy(*partitioning)
 
 
 class Store:
@@ -68,17 +80,26 @@ class Store:
         frozen._tables, frozen.notes = dict(self._tables), dict(self.notes)
         return frozen
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table's rows. If it is clustered by a column of `near`, rows with other values there may be left out."""
+    def is_clustered(self, name: str) -> bool:
+        return name in self._tables and self._tables[name].clustered_by is not None
+
+    def read(self, name: str, near: DataFrame | None = None, within: DataFrame | None = None) -> DataFrame:
+        """A table's rows. If it is clustered by a column of `near`, rows with other values there may be left out.
+
+        `within` does the same for the column that it is sorted by next. Both become filters that prune the scan.
+        """
         files = self._files(name)
         if files.clustered_by is None:
-            rows = self._scan(files.columns, files.parts)
+            wanted, rows = F.lit(True), self._scan(files.columns, files.parts)
         else:
-            rows = self._scan(files.columns, self._bucket_folders(files, near) + files.parts[1:])
+            wanted, in_buckets = _filters(near, files.clustered_by, files.buckets)
+            wanted &= _filters(within, files.then_by)[0]
+            base = self._scan(f"{files.columns}, bucket int", files.parts[:1]).where(in_buckets).drop("bucket")
+            rows = base.union(self._scan(files.columns, files.parts[1:])).where(wanted)
         if not files.patches:
             return rows
-        untouched = rows.join(self._scan(files.columns, files.patches), files.key, "left_anti")
-        patched = self._merged_patches(files).where(~F.col("_removed"))
+        untouched = rows.join(self._scan(files.columns, files.patches).where(wanted), files.key, "left_anti")
+        patched = self._merged_patches(files).where(wanted & ~F.col("_removed"))
         return untouched.select(rows.columns).union(patched.select(rows.columns))
 
     def folder(self, name: str) -> str:
@@ -89,17 +110,27 @@ class Store:
         """Start the next version without any table or note."""
         self._tables, self.notes = {}, {}
 
+    def drop(self, *names: str) -> None:
+        """Leave these tables, if there are such, out of the next version."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def create_empty(self, name: str, columns: str) -> None:
         self._tables[name] = _Files(columns)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self._tables[name] = _Files(_ddl(rows), [self._write(name, rows.write.parquet)])
 
-    def replace_clustered(self, name: str, rows: DataFrame, column: str, buckets: int) -> None:
-        """As `replace`, but partitioned by a hash of `column` and sorted by it. A large bucket gets several files."""
-        dealt = rows.withColumn("bucket", _bucket(column, buckets)).hint("rebalance", "bucket")
-        writer = dealt.sortWithinPartitions("bucket", column).write.partitionBy("bucket")
-        self._tables[name] = _Files(_ddl(rows), [self._write(name, writer.parquet)], [], [], column, buckets)
+    def replace_clustered(
+        self, name: str, rows: DataFrame, column: str, buckets: int | None = None, then_by: str | None = None
+    ) -> None:
+        """As `replace`, but partitioned by a hash of `column` and sorted. Upserts must have these columns in their key.
+
+        By default there are as many buckets as shuffle partitions. A large bucket gets several files.
+        """
+        files = _Files(_ddl(rows), [], [], [], column, buckets or SHUFFLE_PARTITIONS.of(rows), then_by)
+        dealt = rows.withColumn("bucket", _bucket(column, files.buckets)).hint("rebalance", "bucket")
+        self._tables[name] = replace(files, parts=[self._write(name, files.writer(dealt, "bucket").parquet)])
 
     def export(self, name: str, write: Callable[[str], None], suffix: str = "") -> None:
         """Replace a folder of files in any format; `write` is given the new path, which ends in `suffix`."""
@@ -108,7 +139,7 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held, creating it if need be."""
         files = self._tables.get(name) or _Files(_ddl(rows))
-        part = self._write(name, _conformed(rows, files.columns).write.parquet)
+        part = self._write(name, files.writer(_conformed(rows, files.columns)).parquet)
         self._tables[name] = replace(files, parts=[*files.parts, part])
         self._tidy(name)
 
@@ -122,7 +153,8 @@ class Store:
         patch = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             patch = union_all(patch, removed.select(*key, F.lit(True).alias("_removed")))
-        self._tables[name] = replace(files, patches=[*files.patches, self._write(name, patch.write.parquet)], key=key)
+        written = self._write(name, files.writer(patch).parquet)
+        self._tables[name] = replace(files, patches=[*files.patches, written], key=key)
         self._tidy(name)
 
     def compact(self, name: str) -> None:
@@ -131,7 +163,7 @@ class Store:
         if files.clustered_by is None:
             self.replace(name, self.read(name).hint("rebalance"))
         else:
-            self.replace_clustered(name, self.read(name), files.clustered_by, files.buckets)
+            self.replace_clustered(name, self.read(name), files.clustered_by, files.buckets, files.then_by)
 
     def publish(self) -> None:
         """Make all changes visible at once, as the next version."""
@@ -150,14 +182,6 @@ class Store:
             raise LookupError(f"{self.root} has no table {name!r}")
         return self._tables[name]
 
-    def _bucket_folders(self, files: _Files, near: DataFrame | None) -> list[str]:
-        base = files.parts[0]
-        if near is None or files.clustered_by not in near.columns:
-            return [base]
-        wanted = near.agg(F.collect_set(_bucket(files.clustered_by, files.buckets))).first()[0]
-        folders = (f"{base}/bucket={bucket}" for bucket in wanted)
-        return [folder for folder in folders if Location(self.spark, f"{self.root}/{folder}").exists()]
-
     def _tidy(self, name: str) -> None:
         files = self._tables[name]
         base, *appended = files.parts
@@ -166,10 +190,10 @@ class Store:
         if sum(map(self._size, appended + files.patches)) > _REWRITE_SHARE * self._size(base):
             self.compact(name)
         elif len(appended) > len(files.patches):
-            merged = self._write(name, self._scan(files.columns, appended).hint("rebalance").write.parquet)
+            merged = self._write(name, files.writer(self._scan(files.columns, appended).hint("rebalance")).parquet)
             self._tables[name] = replace(files, parts=[base, merged])
         else:
-            merged = self._write(name, self._merged_patches(files).hint("rebalance").write.parquet)
+            merged = self._write(name, files.writer(self._merged_patches(files).hint("rebalance")).parquet)
             self._tables[name] = replace(files, patches=[merged])
 
     def _merged_patches(self, files: _Files) -> DataFrame:
@@ -192,12 +216,30 @@ class Store:
     def _scan(self, columns: str, folders: list[str]) -> DataFrame:
         if not folders:
             return _conformed(self.spark.range(0).limit(0).select(), columns)
-        reader = self.spark.read.schema(columns).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.spark.read.schema(columns).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
 
 def _bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _filters(ids: DataFrame | None, column: str | None, buckets: int = 1) -> tuple[Column, Column]:
+    """Filters on `column` and on `bucket` that all the ids pass. Only a bounded number of values is fetched."""
+    if ids is None or column not in ids.columns:
+        return F.lit(True), F.lit(True)
+    placed, limit = ids.select(column, _bucket(column, buckets)).dropna(), LOOKUP_IDS.of(ids)
+    few = placed.limit(limit + 1).toArrow()
+    if len(few) > limit:
+        return F.lit(True), F.col("bucket").isin(placed.agg(F.collect_set("bucket")).first()[0])
+    values, length = sorted(set(few[column].to_pylist())), max(PUSHED_LIST_LENGTH.of(ids), 1)
+    tests = [F.col(column).isin(values[start : start + length]) for start in range(0, len(values), length)]
+    return _any_of(tests or [F.lit(False)]), F.col("bucket").isin(set(few["bucket"].to_pylist()))
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced disjunction, since a deep one would overflow the planner's stack."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
 
 
 def _ddl(rows: DataFrame) -> str:

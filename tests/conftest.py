@@ -18,6 +18,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # Tests that count rows need the figures of all their stages.
+        "spark.ui.retainedJobs": "4000",
+        "spark.ui.retainedStages": "8000",
         # Any join that loses its keys fails the test that runs it.
         "spark.sql.crossJoin.enabled": "false",
     }
@@ -38,6 +41,8 @@ def touchy_spark(spark) -> SparkSession:
         settings.SPELLED_OUT_PAIRS: 0,
         settings.TILE_ROWS: 6,
         settings.SMALL_REFRESH: 0,
+        settings.BLOCK_LINKS: 700,
+        settings.TILE_RATINGS: 2000,
     }
     for setting, value in limits.items():
         session.conf.set(setting.key, value)

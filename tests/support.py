@@ -1,7 +1,9 @@
 """Helpers for building small frames and comparing results."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -60,3 +62,21 @@ def _bag(table: pa.Table) -> Counter:
 def _without_zones(table: pa.Table) -> pa.Table:
     fields = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(fields))
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows `read` and `shuffled` by the jobs that the block starts. The counter is filled at its end."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = scheduler.statusStore().lastStageAttempt(number)
+            totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

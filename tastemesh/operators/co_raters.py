@@ -13,15 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table, tiled_join, union_all
+from tastemesh.operators.joins import flagged, lookup_table, lookup_table_if_any, tiled_join, union_all
 from tastemesh.operators.matrix import RatingMatrix, raters_at
 from tastemesh.operators.ranking import first_n, number_rows, top_k
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import concurrently, materialize, measured
 from tastemesh.settings import CROWD_SIZE
 
 # Sources beyond these numbers are not lost: their users are among the others.
-_SOURCES_PER_CROWD = 4
-_PROLIFIC_SOURCES = 8
+_SOURCES_PER_CROWD = 16
+_PROLIFIC_SOURCES = 4
+# Each prolific source can double the number of crowds, so it must have rated this many times more than the other users.
+_GIANT_LEAD = 2
 
 _AUDIENCE = ["source", "size", "word", "bits"]
 
@@ -34,12 +36,16 @@ class CoRaters:
     members: `crowd, word, bits`
     others: `user_id, word, bits`
     audiences: `business_id, word, bits`, the raters of every business
+    prolific: `user_id, word, bits`, the seats of the prolific users, if there are any
+    busiest: `user_id, business_id`, each user's busiest busy business, if there is more than one in all
     """
 
     crowds: DataFrame
     members: DataFrame
     others: DataFrame
     audiences: DataFrame
+    prolific: DataFrame | None
+    busiest: DataFrame | None
 
 
 def co_raters(matrix: RatingMatrix, users: DataFrame) -> CoRaters:
@@ -48,17 +54,21 @@ def co_raters(matrix: RatingMatrix, users: DataFrame) -> CoRaters:
     raters = matrix.ratings.join(places, "business_id").select(
         "user_id", "business_id", F.col("place").alias("source"), raters_at("place").alias("size")
     )
-    visits = materialize(raters.join(users, "user_id", "left_semi").drop("business_id"))
+    is_busy = F.col("size") > CROWD_SIZE.of(users)
+    busy_source = F.when(is_busy, F.col("source"))
+    visits = raters.join(users, "user_id", "left_semi").drop("business_id")
+    visits, several_busy = measured(visits, F.min(busy_source) < F.max(busy_source))
     giants = None if prolific is None else _giants(prolific)
 
-    def bitmaps() -> tuple[DataFrame, DataFrame]:
-        seats = _seats(raters)
+    def bitmaps() -> tuple[DataFrame, DataFrame, DataFrame]:
+        seats = _seats(raters, prolific)
         words = raters.join(seats, "user_id").groupBy("business_id", "source", "size", "word")
         businesses = materialize(words.agg(F.bit_or("bits").alias("bits")))
-        large = businesses.where(F.col("size") > CROWD_SIZE.of(users)).select(_AUDIENCE)
-        return businesses, large if giants is None else large.union(giants.join(seats, "user_id").select(_AUDIENCE))
+        large = businesses.where(is_busy).select(_AUDIENCE)
+        large = large if giants is None else large.union(giants.join(seats, "user_id").select(_AUDIENCE))
+        return seats, businesses, large
 
-    (audiences, large_audiences), chosen = concurrently(
+    (seats, audiences, large_audiences), chosen = concurrently(
         users.sparkSession,
         bitmaps,
         lambda: materialize(choose_crowds(_large_sources(visits, raters, giants), _SOURCES_PER_CROWD)),
@@ -77,7 +87,15 @@ def co_raters(matrix: RatingMatrix, users: DataFrame) -> CoRaters:
         .select("user_id", "word", outside_crowd.alias("bits"))
         .where(F.col("bits") != 0)
     )
-    return CoRaters(crowds, members, others, audiences.select("business_id", "word", "bits"))
+    busiest = visits.where(is_busy).groupBy("user_id").agg(F.max("source").alias("place")).join(places, "place")
+    return CoRaters(
+        crowds,
+        members,
+        others,
+        audiences.select("business_id", "word", "bits"),
+        None if prolific is None else seats.join(prolific, "user_id", "left_semi"),
+        busiest.select("user_id", "business_id") if several_busy else None,
+    )
 
 
 def count_co_raters(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
@@ -96,17 +114,24 @@ def count_co_raters(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
     )
 
 
-def _seats(raters: DataFrame) -> DataFrame:
-    """`user_id, word, bits` with one bit each, ordered by the most popular of the user's ordinary businesses."""
+def _seats(raters: DataFrame, prolific: DataFrame | None) -> DataFrame:
+    """`user_id, word, bits` with one bit each, ordered by the most popular of the user's ordinary businesses.
+
+    Prolific users, whom many people meet, sit together.
+    """
     haunt = F.max(F.when(F.col("size") <= CROWD_SIZE.of(raters), F.col("source")))
-    numbered = number_rows(raters.groupBy("user_id").agg(haunt.alias("haunt")), ["haunt", "user_id"], "seat")
+    apart = None if prolific is None else prolific.select("user_id")
+    haunts = flagged(raters.groupBy("user_id").agg(haunt.alias("haunt")), apart, "apart")
+    numbered = number_rows(haunts, ["apart", "haunt", "user_id"], "seat")
     return numbered.selectExpr("user_id", "seat div 64 AS word", "shiftleft(1L, int(seat % 64)) AS bits")
 
 
-def _giants(prolific: DataFrame) -> DataFrame:
-    """The most prolific users as sources. Negative numbers keep them apart from the businesses."""
-    ranked = first_n(prolific, [F.desc("rating_count"), "user_id"], _PROLIFIC_SOURCES)
-    return lookup_table(ranked.select("user_id", (-F.col("rank")).alias("source"), F.col("rating_count").alias("size")))
+def _giants(prolific: DataFrame) -> DataFrame | None:
+    """The few users who rated far more than the rest, as sources. Negative numbers keep them apart from businesses."""
+    ranked = materialize(first_n(prolific, [F.desc("rating_count"), "user_id"], _PROLIFIC_SOURCES + 1))
+    runner_up = ranked.where(F.col("rank") > _PROLIFIC_SOURCES).agg(F.zeroifnull(F.max("rating_count"))).first()[0]
+    giants = ranked.where(F.col("rating_count") > _GIANT_LEAD * runner_up)
+    return lookup_table_if_any(giants.selectExpr("user_id", "-rank AS source", "rating_count AS size"))
 
 
 def _large_sources(visits: DataFrame, raters: DataFrame, giants: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from tastemesh.recommend.demand import DEFAULT_RESULTS, Recommender, SingleWish,
 from tastemesh.recommend.hybrid import hybrid, hybrid_graph, hybrid_relational
 from tastemesh.recommend.item_based import item_based
 from tastemesh.recommend.popular import by_actual_ratings, by_listed_figures, same_for_everyone, with_fallback
-from tastemesh.recommend.user_based import category_demand, user_based
+from tastemesh.recommend.user_based import category_demand, expert_based, user_based
 from tastemesh.session import concurrently
 from tastemesh.sources.store import Store
 
@@ -21,6 +21,7 @@ RECOMMENDERS: dict[str, Recommender] = {
     "user_based": user_based,
     "user_based_or_listed": with_fallback(user_based, "user_based", by_listed_figures),
     "user_based_or_live": with_fallback(user_based, "user_based", by_actual_ratings),
+    "expert_based": expert_based,
     "item_based": item_based,
     "hybrid": hybrid,
     "hybrid_relational": hybrid_relational,

@@ -16,7 +16,7 @@ from tastemesh.functions.scores import to_units
 from tastemesh.operators.co_raters import choose_crowds
 from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.ranking import Order, top_k
-from tastemesh.recommend.scores import LIST
+from tastemesh.recommend.demand import LIST
 from tastemesh.session import materialize
 
 # Further prolific neighbours are not lost: their ratings count one by one, like those of any other neighbour.
@@ -27,10 +27,10 @@ _SPREAD_STEPS = 4
 _TOP_RATING = 5
 
 
-def circle_links(links: DataFrame, prolific: DataFrame) -> DataFrame:
+def circle_links(links: DataFrame, prolific: DataFrame, most_members: int = _CIRCLE_SIZE) -> DataFrame:
     """`user_id, neighbor_id` of the positive links to prolific users that are worth sharing, ready for lookups."""
     positive = links.where(F.col("similarity_score") > 0).select("user_id", F.col("neighbor_id").alias("source"))
-    chosen = choose_crowds(positive.join(prolific.toDF("source", "size"), "source").distinct(), _CIRCLE_SIZE)
+    chosen = choose_crowds(positive.join(prolific.toDF("source", "size"), "source").distinct(), most_members)
     return lookup_table(chosen.select("user_id", F.explode("sources.source").alias("neighbor_id")))
 
 

@@ -1,19 +1,35 @@
-"""Recommend by how many of a user's co-raters, the people who rated any business that the user rated, went there."""
+"""Recommend by how many of a user's co-raters, the people who rated any business that the user rated, went there.
 
-from pyspark.sql import DataFrame
+A score has three parts. The user's crowd counts through a shared list, prolific co-raters outside it through a matrix
+product, and the others term by term.
+
+Where users have rated many different sets of busy businesses, few of them share a crowd, and bounds keep the work
+small instead. The raters of a user's busiest business alone give scores that the final ones cannot fall below, and
+thus a *floor* for the last place of the list. No score exceeds the business's number of raters, so a business with
+fewer raters than the floor cannot place and is never scored.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.co_raters import co_raters
+from tastemesh.operators.co_raters import CoRaters, co_raters
 from tastemesh.operators.joins import lookup_table
-from tastemesh.operators.prepare import distinct_users
-from tastemesh.recommend.demand import CANDIDATE, Demand, SingleWish
+from tastemesh.operators.prepare import distinct_users, restrict
+from tastemesh.recommend.demand import CANDIDATE, LIST, WISH, Demand, SingleWish
 from tastemesh.recommend.scores import Scores, SharedLists
+from tastemesh.session import concurrently, materialize
 
 
 def co_rated(demand: Demand) -> DataFrame:
     """Rank unseen businesses by `score`, the number of co-raters who rated them. Rating values play no part."""
     scores = _for_one_user(demand) if isinstance(demand, SingleWish) else _for_many_users(demand)
-    return demand.rank(scores.contenders(demand), [F.desc("units")]).withColumnRenamed("units", "score")
+    return _ranked(demand, scores).withColumnRenamed("units", "score")
+
+
+def _ranked(demand: Demand, scores: Scores) -> DataFrame:
+    return demand.rank(replace(scores, all_positive=True).contenders(demand), [F.desc("units")])
 
 
 def _for_one_user(demand: SingleWish) -> Scores:
@@ -25,21 +41,69 @@ def _for_one_user(demand: SingleWish) -> Scores:
 
 
 def _for_many_users(demand: Demand) -> Scores:
-    found = co_raters(demand.dataset.co_rated_part(demand.users), demand.users)
-    audiences = found.audiences.toDF("business_id", "neighbor_id", "rater_bits")
-    wanted = audiences.join(demand.listed, "business_id", "left_semi")
-
-    def shared_raters(matched: DataFrame) -> DataFrame:
-        in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("rater_bits")))
-        return matched.withColumn("units", in_both).where(F.col("units") > 0)
-
-    own = shared_raters(demand.reach(found.others.withColumnRenamed("word", "neighbor_id"), audiences))
-    by_crowd = shared_raters(found.members.toDF("list_id", "neighbor_id", "bits").join(wanted, "neighbor_id"))
-    crowd_counts = by_crowd.groupBy("list_id", "business_id").agg(F.sum("units").alias("units"))
-    lists = SharedLists(
-        followers=found.crowds.toDF("user_id", "list_id").join(demand.wish_keys, "user_id"),
-        entries=crowd_counts.join(demand.listed, "business_id"),
-        terms={"units": F.col("units")},
-        order=[F.desc("units")],
+    matrix = demand.dataset.co_rated_part(demand.users)
+    found = co_raters(matrix, demand.users)
+    if found.prolific is None:
+        return _by_bitmaps(demand, found)
+
+    others, seats = concurrently(demand.spark, lambda: materialize(found.others), lambda: lookup_table(found.prolific))
+    seats = seats.toDF("neighbor_id", "word", "seat")
+    links = others.join(seats, "word").where("bits & seat != 0").selectExpr("user_id", "neighbor_id", "1L AS weight")
+    visits = matrix.ratings.selectExpr("user_id AS neighbor_id", "business_id", "1 AS rating")
+    taken = lookup_table(seats.groupBy("word").agg(F.bit_or("seat").alias("taken")))
+    ordinary = others.join(taken, "word", "left").selectExpr("user_id", "word", "bits & ~coalesce(taken, 0) AS bits")
+    by_bitmaps, by_product = concurrently(
+        demand.spark,
+        lambda: _by_bitmaps(demand, replace(found, others=ordinary.where("bits != 0"))),
+        lambda: Scores.of_product(demand, links, visits.join(seats, "neighbor_id", "left_semi"), _count_terms()),
     )
-    return Scores(own.select(*CANDIDATE, "units"), (lists,), all_positive=True)
+    return by_bitmaps + by_product
+
+
+def _by_bitmaps(demand: Demand, found: CoRaters) -> Scores:
+    """The scores from the crowd and the others. With at most one busy business there is nothing worth a floor."""
+    others = found.others.withColumnRenamed("word", "neighbor_id")
+    audiences = found.audiences.toDF("business_id", "neighbor_id", "rater_bits")
+    if found.busiest is None:
+        own = _in_both(demand.reach(others, audiences))
+        return Scores(own.select(*CANDIDATE, "units"), (_lists(demand, found.crowds, found.members, audiences),))
+
+    raters = audiences.groupBy("business_id").agg(F.sum(F.bit_count("rater_bits")).alias("raters"))
+    raters, floors = concurrently(demand.spark, lambda: lookup_table(raters), lambda: _floors(demand, found, audiences))
+    audiences = audiences.join(raters, "business_id")
+    own = _in_both(demand.reach(others, audiences, floors).where("raters >= floor"))
+    return Scores(own.select(*CANDIDATE, "units"), (_lists(demand, found.crowds, found.members, audiences, floors),))
+
+
+def _floors(demand: Demand, found: CoRaters, audiences: DataFrame) -> DataFrame:
+    """Every wish with a `floor` that the score in its last place reaches, ready for lookups."""
+    busiest = materialize(found.busiest)
+    lists = _lists(demand, busiest, restrict(found.audiences, busiest.select("business_id").distinct()), audiences)
+    partial = _ranked(demand, Scores(demand.seen.limit(0).withColumn("units", F.lit(0)), (lists,)))
+    last_places = demand.wishes.withColumnRenamed("depth", "rank").join(partial, [*WISH, "rank"], "left")
+    return lookup_table(last_places.select(*WISH, F.zeroifnull("units").alias("floor")))
+
+
+def _lists(
+    demand: Demand, crowds: DataFrame, members: DataFrame, audiences: DataFrame, floors: DataFrame | None = None
+) -> SharedLists:
+    """A list per crowd and category. With `floors`, it has only the businesses that can reach some follower's floor."""
+    followers = crowds.toDF("user_id", "list_id").join(demand.wish_keys if floors is None else floors, "user_id")
+    members, units = members.toDF("list_id", "neighbor_id", "bits"), F.sum("units").alias("units")
+    if floors is None:
+        matched = _in_both(members.join(audiences.join(demand.listed, "business_id", "left_semi"), "neighbor_id"))
+        entries = matched.groupBy("list_id", "business_id").agg(units).join(demand.listed, "business_id")
+    else:
+        lowest = lookup_table(followers.groupBy(*LIST).agg(F.min("floor").alias("floor")))
+        matched = _in_both(members.join(audiences.join(demand.listed, "business_id"), "neighbor_id"))
+        entries = matched.join(lowest, LIST).where("raters >= floor").groupBy(*LIST, "business_id").agg(units)
+    return SharedLists(followers.select(*WISH, "list_id"), entries, _count_terms(), order=[F.desc("units")])
+
+
+def _count_terms() -> dict[str, Column]:
+    return {"units": F.col("units")}
+
+
+def _in_both(matched: DataFrame) -> DataFrame:
+    """Add `units`, the number of users in both of the matched bitmap words, and keep the rows that have any."""
+    return matched.withColumn("units", F.expr("bit_count(bits & rater_bits)")).where("units > 0")

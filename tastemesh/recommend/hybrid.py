@@ -49,7 +49,7 @@ def hybrid_graph(demand: Demand) -> DataFrame:
         lambda: demand.dataset.business_links,
         lambda: _listed_means(demand),
     )
-    one_way, heads = one_way_sums(demand, by_users, means)
+    one_way, by_users, heads = one_way_sums(demand, by_users, means)
     inside = materialize(demand.as_candidates(one_way))
 
     # Outside the category there is no user half, so only the head of the user's business half can place.

@@ -13,18 +13,19 @@ from tastemesh.operators.joins import lookup_table, union_all
 from tastemesh.operators.periods import join_during, join_leading, period, running_sums
 from tastemesh.operators.prepare import restrict
 from tastemesh.operators.ranking import number_rows
-from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
+from tastemesh.recommend.demand import CANDIDATE, LIST, WISH, Demand
 from tastemesh.recommend.item_based import gain_over_block, pairs_from, weighted_rating
-from tastemesh.recommend.scores import LIST, Scores, SharedLists
+from tastemesh.recommend.product import Bonus
+from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
 from tastemesh.session import concurrently, materialize
 
 
-def one_way_sums(demand: Demand, user_half: Scores, means: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def one_way_sums(demand: Demand, user_half: Scores, means: DataFrame) -> tuple[DataFrame, Scores, list[DataFrame]]:
     """`user_id, business_id, units` for the unseen businesses that can place once the computed `user_half` is added.
 
-    Also returns the entries of its shared lists that can then place. Users without a neighbour are left out, since
-    they have no user half. `means` breaks ties by `avg_rating`.
+    Also returns that half, multiplied out, and the entries of its shared lists that can then place. Users without a
+    neighbour are left out, since they have no user half. `means` breaks ties by `avg_rating`.
     """
     sizes = demand.dataset.memberships.groupBy("business_id").count()
     links, line, history = concurrently(
@@ -42,39 +43,51 @@ def one_way_sums(demand: Demand, user_half: Scores, means: DataFrame) -> tuple[D
     reached = history.withColumnRenamed("business_id", "neighbor_id").join(forward, "neighbor_id")
     sums = materialize(reached.groupBy(*RATING_KEY).agg(F.sum(gain_over_block()).alias("units")))
     if not links.blocks:
+        user_half = user_half.multiplied(demand, means, demand.as_candidates(sums))
         with_sums = user_half + Scores(demand.as_candidates(sums))
-        return sums.join(history, RATING_KEY, "left_anti"), with_sums.heads(demand, means)
+        return sums.join(history, RATING_KEY, "left_anti"), user_half, with_sums.heads(demand, means)
 
+    stretches = _Stretches(links.blocks, line.join(means, "business_id"), history)
+    if user_half.product:
+        user_half = user_half.multiplied(demand, means, demand.as_candidates(sums), bonus=stretches.bonus())
     # A seen business gives up its place in a stretch just as one with a negative score does.
     singled_out = union_all(sums, user_half.own.select(sums.columns), history.withColumn("units", F.lit(-1)))
-    stretches = _Stretches(links.blocks, line.join(means, "business_id"), history, singled_out, demand)
-    heads = [materialize(stretches.heads_of(lists)) for lists in user_half.shared]
-    in_blocks = stretches.sums(union_all(singled_out, *heads))
+    setbacks = singled_out.where(F.col("units") < 0).select(RATING_KEY)
+    depth = (F.max("depth") + F.count("business_id")).alias("depth")
+    depths = lookup_table(union_all(demand.wishes, setbacks).groupBy("user_id").agg(depth))
+
+    heads = [materialize(stretches.heads_of(lists, depths)) for lists in user_half.shared]
+    in_blocks = stretches.sums(union_all(singled_out, *heads), depths)
     sums = sums.unionByName(in_blocks).groupBy(*RATING_KEY).agg(F.sum("units").alias("units"))
-    return materialize(sums.join(history, RATING_KEY, "left_anti")), heads
+    return materialize(sums.join(history, RATING_KEY, "left_anti")), user_half, heads
 
 
 class _Stretches:
-    """Where each user's block scores change along the line, and how far into a stretch the user has to look."""
+    """Where each user's block scores change along the line. `depths` say how far into a stretch a user has to look."""
 
-    def __init__(self, blocks: Blocks, line: DataFrame, history: DataFrame, singled_out: DataFrame, demand: Demand):
+    def __init__(self, blocks: Blocks, line: DataFrame, history: DataFrame):
         self._line, self._tie_break = line, [F.desc("avg_rating"), "business_id"]
         self._members = materialize(blocks.members.join(blocks.links, "shape", "left_semi").join(line, "business_id"))
         rated = history.join(self._members.withColumnRenamed("shape", "neighbor_shape"), "business_id")
         self._steps = rated.join(blocks.links, "neighbor_shape").withColumns(period(F.col("moment") + 1, F.lit(None)))
 
-        setbacks = singled_out.where(F.col("units") < 0).select(RATING_KEY)
-        depth = (F.max("depth") + F.count("business_id")).alias("depth")
-        self._depths = lookup_table(union_all(demand.wishes, setbacks).groupBy("user_id").agg(depth))
+    def bonus(self) -> Bonus:
+        """The block scores, with a copy of the line per shape. A shape's first moment says where its copy starts."""
+        length = (self._members.agg(F.max("moment")).first()[0] or 0) + 1
+        origins = lookup_table(self._members.groupBy("shape").agg((F.min("moment") * length).alias("origin")))
+        marks = self._members.join(origins, "shape").selectExpr("business_id", "origin + moment AS mark")
+        steps = self._steps.join(origins, "shape").withColumn("units", weighted_rating())
+        spans = steps.selectExpr("user_id", "origin + since AS since", f"origin + {length} AS until", "units")
+        return Bonus.by_span(marks, spans)
 
-    def sums(self, wanted: DataFrame) -> DataFrame:
+    def sums(self, wanted: DataFrame, depths: DataFrame) -> DataFrame:
         """The block scores of the `wanted` businesses of each user, and of the best of each stretch."""
         stretches = materialize(running_sums(self._steps, ["user_id", "shape"], {"units": weighted_rating()}))
-        best = join_leading(stretches.join(self._depths, "user_id"), self._members, ["shape"], self._tie_break)
+        best = join_leading(stretches.join(depths, "user_id"), self._members, ["shape"], self._tie_break)
         candidates = union_all(wanted, best).select(RATING_KEY).distinct().join(self._members, "business_id")
         return join_during(candidates, stretches, ["user_id", "shape"]).select(*RATING_KEY, "units")
 
-    def heads_of(self, lists: SharedLists) -> DataFrame:
+    def heads_of(self, lists: SharedLists, depths: DataFrame) -> DataFrame:
         """For each follower, the head of the list within every stretch, including those without a block score."""
         shapes = self._members.select("business_id", "shape")
         placed = lists.entries.join(self._line, "business_id").join(shapes, "business_id", "left")
@@ -84,5 +97,5 @@ class _Stretches:
         cuts = whole.join(self._steps.select("user_id", "shape", "since", "until"), ["user_id", "shape"])
         from_the_start = whole.withColumns(period(F.lit(1), F.lit(None)))
         stretches = running_sums(from_the_start.unionByName(cuts), key, {"steps": F.lit(1)})
-        readers = materialize(stretches.join(self._depths, "user_id"))
+        readers = materialize(stretches.join(depths, "user_id"))
         return join_leading(readers, entries, [*LIST, "shape"], self._tie_break, lists.rank).select(CANDIDATE)

@@ -3,7 +3,8 @@
 Everybody who rated a very busy business, or has very prolific neighbours, is offered the same long list of
 candidates. Copying that list per user would be quadratic. Yet an entry that nothing else sets apart for a user
 can only place if it is near the top of its list, so a ranking needs no more than the user's own candidates and
-the head of each list. The result is exactly that of the full computation.
+the head of each list. Users who have no list in common get their scores from a `RatingProduct`, which is cut in the
+same spirit. The result is exactly that of the full computation.
 """
 
 from dataclasses import dataclass, replace
@@ -11,13 +12,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table, union_all
+from tastemesh.operators.joins import lookup_table, lookup_table_if_any, union_all
 from tastemesh.operators.ranking import Order, Ranker, take_leading, top_k
-from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
+from tastemesh.recommend.demand import CANDIDATE, LIST, WISH, Demand
+from tastemesh.recommend.product import Bonus, RatingProduct
 from tastemesh.schemas import MEMBERSHIP_KEY
 from tastemesh.session import concurrently, materialize
-
-LIST = ["category", "list_id"]
+from tastemesh.settings import BLOCK_LINKS
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,17 @@ class SharedLists:
             return candidates.join(self.entries, MEMBERSHIP_KEY, how).join(self.followers, [*WISH, "list_id"], how)
         return candidates.join(self.followers, WISH, how).join(self.entries, [*LIST, "business_id"], how)
 
+    def bonus(self) -> Bonus | None:
+        """What the lists add to their followers' scores. None if that takes more than a look-up of `units`."""
+        if "units" in self.entries.columns:
+            return Bonus.by_list(self.entries, self.followers)
+        if "units" not in self.followers.columns:
+            return None
+        mark, followed = F.col("mark"), self.followers.select(LIST).distinct()
+        lists = lookup_table(followed.withColumn("mark", F.monotonically_increasing_id() + 1))
+        spans = self.followers.join(lists, LIST).select(*WISH, mark.alias("since"), (mark + 1).alias("until"), "units")
+        return Bonus.by_span(self.entries.join(lists, LIST).select(*MEMBERSHIP_KEY, "mark"), spans)
+
     def computed(self) -> "SharedLists":
         followers, entries = concurrently(
             self.entries.sparkSession, lambda: lookup_table(self.followers), lambda: lookup_table(self.entries)
@@ -66,33 +78,75 @@ class SharedLists:
 
 @dataclass(frozen=True)
 class Scores:
-    """`own` terms (`CANDIDATE` plus columns to add up, among them the score in `units`) and `shared` lists.
+    """`own` terms (`CANDIDATE` plus columns to add up, with the score in `units`), `shared` lists and a `product`.
 
-    Only disjoint lists may have negative units when several kinds of lists are combined. `all_positive` promises that
-    every own term has positive units, which spares a pass over them.
+    Only disjoint lists may have negative units when several kinds of lists are combined. A wish of the product may
+    follow only one kind, which must have a `bonus`. `all_positive` promises that every own term has positive units,
+    which spares a pass over them.
     """
 
     own: DataFrame
     shared: tuple[SharedLists, ...] = ()
     all_positive: bool = False
+    product: RatingProduct | None = None
+
+    @classmethod
+    def of_product(cls, demand: Demand, links: DataFrame, ratings: DataFrame, terms: dict[str, Column]) -> "Scores":
+        """`user_id, neighbor_id, weight` links times `neighbor_id, business_id, rating` rows; see `RatingProduct`.
+
+        A user with more links than a block holds gets a term per rating instead, which many tasks can share.
+        """
+        listed = ratings.join(demand.listed, "business_id")
+        lengths, oversized = concurrently(
+            demand.spark,
+            lambda: lookup_table(listed.groupBy("neighbor_id", "category").agg(F.count("*").alias("length"))),
+            lambda: lookup_table(links.groupBy("user_id").count().where(F.col("count") > BLOCK_LINKS.of(links))),
+        )
+        sums = {"units": F.col("weight") * F.col("rating"), "neighbor_count": F.lit(1), "rating_sum": F.col("rating")}
+        own = demand.reach(links.join(oversized, "user_id", "left_semi"), ratings).withColumns(sums)
+        seated = lookup_table_if_any(demand.reach_categories(links.join(oversized, "user_id", "left_anti"), lengths))
+        return cls(
+            own.select(*CANDIDATE, *(term.alias(name) for name, term in terms.items())),
+            product=None if seated is None else RatingProduct(seated, listed, terms),
+        )
 
     def __add__(self, other: "Scores") -> "Scores":
-        return Scores(union_all(self.own, other.own), self.shared + other.shared)
+        """At most one of the two may have a product."""
+        return Scores(union_all(self.own, other.own), self.shared + other.shared, product=self.product or other.product)
 
     def totals(self, demand: Demand) -> DataFrame:
         """The sums of every unseen candidate."""
-        return _unseen(_summed(self.own, _seen(demand), *(lists.all_terms() for lists in self.shared)))
+        parts = [lists.all_terms() for lists in self.shared]
+        if self.product:
+            parts.append(self.product.all_terms(demand.wishes))
+        return _unseen(_summed(self.own, _seen(demand), *parts))
 
     def contenders(self, demand: Demand, tie_break: DataFrame | None = None) -> DataFrame:
-        """The sums of enough unseen candidates to hold each wish's best.
+        """The sums of enough unseen candidates to hold each wish's best. Those of the others may be too low.
 
         Best means by `units` descending, then the `tie_break` table's figures descending, then `business_id`.
         """
-        if not self.shared:
-            return self.totals(demand)
-        scores = self.computed()
+        scores = self.multiplied(demand, tie_break)
+        if not scores.shared:
+            return scores.totals(demand)
+        scores = scores.computed()
         return scores.completed(demand, scores.heads(demand, tie_break))
 
+    def multiplied(
+        self, demand: Demand, tie_break: DataFrame | None, *named: DataFrame, bonus: Bonus | None = None
+    ) -> "Scores":
+        """Scores with the same best candidates, in which the product's cells that matter have become own terms.
+
+        If more is yet to be added, it must go to `named` candidates, or be described by a `bonus`.
+        """
+        if self.product is None:
+            return self
+        scores = replace(self, all_positive=False).computed()
+        bonus = bonus or next(filter(None, (lists.bonus() for lists in scores.shared)), None)
+        singled_out = union_all(*(rows.select(CANDIDATE) for rows in (scores.own, demand.seen, *named)))
+        best = materialize(self.product.best_terms(demand.wishes, singled_out, tie_break, bonus))
+        return _Computed(union_all(scores.own, best), scores.shared, self.all_positive)
+
     def computed(self) -> "Scores":
         """The same scores with everything that `heads` and `completed` both read worked out once."""
         own, *shared = concurrently(
@@ -100,7 +154,7 @@ class Scores:
             lambda: self.own if self.all_positive else materialize(self.own),
             *(lists.computed for lists in self.shared),
         )
-        return replace(self, own=own, shared=tuple(shared))
+        return _Computed(own, tuple(shared), self.all_positive, self.product)
 
     def heads(self, demand: Demand, tie_break: DataFrame | None) -> list[DataFrame]:
         """For each kind of list, the candidates that can place on the strength of their entry alone."""
@@ -126,6 +180,10 @@ class Scores:
 
     def counts(self, demand: Demand) -> DataFrame:
         """The number of unseen `candidates` per wish. A shared list adds its length, less what is counted already."""
+        if self.product:
+            rest = replace(self.computed(), product=None)
+            parts = rest.counts(demand).union(self.product.counts(demand.wishes, union_all(rest.own, demand.seen)))
+            return parts.groupBy(*WISH).agg(F.sum("candidates").alias("candidates"))
         if len(self.shared) != 1:
             return self.totals(demand).groupBy(*WISH).agg(F.count("*").alias("candidates"))
         own, lists = materialize(_summed(self.own, _seen(demand))), self.shared[0].computed()
@@ -138,6 +196,11 @@ class Scores:
         return parts.groupBy(*WISH).agg(F.sum("candidates").alias("candidates"))
 
 
+class _Computed(Scores):
+    def computed(self) -> Scores:
+        return self
+
+
 def _ranked_entries(
     lists: SharedLists, shared: tuple[SharedLists, ...], tie_break: DataFrame | None, k: int
 ) -> DataFrame:

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from tastemesh.dataset import Dataset
 from tastemesh.functions.scores import from_units, to_units
-from tastemesh.operators.joins import union_all
+from tastemesh.operators.joins import flagged, lookup_table, union_all
 from tastemesh.operators.profile import favorite_categories
 from tastemesh.recommend.circles import best_possible_ranks, circle_entries, circle_links, circle_terms, circles
-from tastemesh.recommend.demand import CANDIDATE, WISH, Demand
+from tastemesh.recommend.demand import CANDIDATE, WISH, Demand, SingleWish
 from tastemesh.recommend.scores import Scores, SharedLists
 from tastemesh.schemas import RATING_KEY
-from tastemesh.session import concurrently, materialize
+from tastemesh.session import concurrently, materialize, measured
+from tastemesh.settings import SHUFFLE_PARTITIONS, TILE_ROWS
 
 RANKING_FIGURES = ["weighted_score", "total_ratings", "avg_rating"]
+EXPERT_RATINGS = 30
+
+# The lists of larger circles have so many patterns that their heads are hardly shorter than they are.
+_SMALL_CIRCLE = 5
+# A term that is a row of its own costs about as much as so many within a matrix product.
+_PRODUCTS_PER_TERM = 64
 
 
 def user_based(demand: Demand) -> DataFrame:
@@ -21,8 +28,15 @@ def user_based(demand: Demand) -> DataFrame:
 
     `total_ratings` and `avg_rating` describe those neighbours' ratings alone; the mean breaks ties.
     """
-    scored = user_scores(demand).contenders(demand).withColumns(ranking_figures())
-    return demand.rank(scored, ranking_order()).select(*CANDIDATE, "rank", *RANKING_FIGURES)
+    return _ranked(demand, user_scores(demand))
+
+
+def expert_based(demand: Demand, min_ratings: int = EXPERT_RATINGS) -> DataFrame:
+    """As `user_based`, but only neighbours with at least `min_ratings` ratings have a say."""
+    offers = demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id")
+    experts = lookup_table(offers.groupBy("neighbor_id").count().where(F.col("count") >= min_ratings))
+    links, offers = (rows.join(experts, "neighbor_id", "left_semi") for rows in (demand.neighbors, offers))
+    return _ranked(demand, _product_scores(demand, links, offers))
 
 
 def rating_terms() -> dict[str, Column]:
@@ -43,10 +57,10 @@ def ranking_order() -> list[Column]:
 
 
 def user_scores(demand: Demand) -> Scores:
-    """The neighbours' ratings as terms. Those of each user's prolific neighbours form a shared list."""
+    """The neighbours' ratings as terms. Those of a user's prolific neighbours form a shared list or enter a product."""
     ratings, _ = concurrently(demand.spark, lambda: demand.neighbor_ratings, lambda: demand.seen)
     links, offers = demand.neighbors, ratings.withColumnRenamed("user_id", "neighbor_id")
-    prolific = demand.dataset.prolific_among(ratings)
+    prolific = _prolific_neighbors(demand)
 
     def terms(some_links: DataFrame, some_offers: DataFrame) -> DataFrame:
         reached = demand.reach(some_links, some_offers)
@@ -55,28 +69,32 @@ def user_scores(demand: Demand) -> Scores:
     if prolific is None:
         return Scores(terms(links, offers))
 
-    followed = circle_links(links, prolific)
-    following = links.join(followed, followed.columns, "left_semi")
-    long_offers = offers.join(prolific.toDF("neighbor_id", "length"), "neighbor_id", "left_semi")
-    negative = F.col("rating") < 0
-    own = union_all(
-        terms(links.join(followed, followed.columns, "left_anti"), offers),
-        terms(following, long_offers.where(negative)),
-    )
-    followers = materialize(circles(following, ["user_id"]).join(demand.wish_keys, "user_id"))
-    lists = SharedLists(
-        followers=followers.select(*WISH, "list_id", "weights"),
-        entries=circle_entries(followers, long_offers.where(~negative).join(demand.listed, "business_id")),
-        terms=circle_terms(),
-        rank=best_possible_ranks,
-    )
-    return Scores(own, (lists,))
+    scores = Scores(terms(links.join(prolific, "neighbor_id", "left_anti"), offers))
+    long_offers = offers.join(prolific, "neighbor_id", "left_semi")
+    following, one_by_one, weighed = _ways_to_score(links.join(prolific, "neighbor_id"), prolific)
+    if following is not None:
+        negative = F.col("rating") < 0
+        followers = materialize(circles(following, ["user_id"]).join(demand.wish_keys, "user_id"))
+        lists = SharedLists(
+            followers=followers.select(*WISH, "list_id", "weights"),
+            entries=circle_entries(followers, long_offers.where(~negative).join(demand.listed, "business_id")),
+            terms=circle_terms(),
+            rank=best_possible_ranks,
+        )
+        scores += Scores(terms(one_by_one, long_offers).union(terms(following, long_offers.where(negative))), (lists,))
+    if weighed is not None:
+        scores += _product_scores(demand, weighed, long_offers)
+    return scores
 
 
 def contributions(demand: Demand) -> DataFrame:
     """The evidence behind `user_based`: each neighbour's rating of an unseen business, and its `contribution`."""
-    reached = demand.reach(demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id"))
-    unseen = reached.join(demand.history, RATING_KEY, "left_anti")
+    links, offers = demand.neighbors, demand.neighbor_ratings.withColumnRenamed("user_id", "neighbor_id")
+    prolific = _prolific_neighbors(demand)
+    ordinary = links if prolific is None else links.join(prolific, "neighbor_id", "left_anti")
+    unseen = demand.reach(ordinary, offers).join(demand.history, RATING_KEY, "left_anti")
+    if prolific is not None:
+        unseen = union_all(unseen, _unseen_in_pieces(demand, offers.join(prolific, "neighbor_id", "left_semi")))
     contribution = from_units(rating_terms()["units"]).alias("contribution")
     return unseen.select(*CANDIDATE, "neighbor_id", "rating", "similarity_score", contribution)
 
@@ -92,3 +110,56 @@ def category_demand(dataset: Dataset, category: str, k: int = 5) -> Demand:
     """`k` recommendations in one category for every user."""
     users = dataset.ratings.select("user_id").distinct()
     return Demand(dataset, users.withColumns({"category": F.lit(category), "depth": F.lit(k)}), everyone=True)
+
+
+def _ranked(demand: Demand, scores: Scores) -> DataFrame:
+    scored = scores.contenders(demand).withColumns(ranking_figures())
+    return demand.rank(scored, ranking_order()).select(*CANDIDATE, "rank", *RANKING_FIGURES)
+
+
+def _product_scores(demand: Demand, links: DataFrame, offers: DataFrame) -> Scores:
+    weights = links.select("user_id", "neighbor_id", to_units(F.col("similarity_score")).alias("weight"))
+    sums = {name: F.col(name) for name in rating_terms()} | {"user_units": F.col("units")}
+    return Scores.of_product(demand, weights, offers, sums)
+
+
+def _prolific_neighbors(demand: Demand) -> DataFrame | None:
+    """`neighbor_id, length`, ready for lookups. A single wish has nobody to share work with, and so has none."""
+    prolific = None if isinstance(demand, SingleWish) else demand.dataset.prolific_among(demand.neighbor_ratings)
+    return None if prolific is None else prolific.toDF("neighbor_id", "length")
+
+
+def _ways_to_score(links: DataFrame, prolific: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame | None]:
+    """Split links to prolific neighbours into those of circles, those beside a circle, and those of the product.
+
+    A user follows a small circle if it holds nearly all that their prolific neighbours rated. None stands for no links.
+    """
+    marked = flagged(links, circle_links(links, prolific, _SMALL_CIRCLE), "in_circle")
+    in_circle, length = F.col("in_circle"), F.col("length")
+    saving = F.sum(F.when(in_circle, length).otherwise(-_PRODUCTS_PER_TERM * length)).alias("saving")
+    followers = marked.groupBy("user_id").agg(saving).where("saving > 0").select("user_id")
+    marked = flagged(marked.drop("length"), lookup_table(followers), "follows")
+    marked, following, weighed = measured(marked, F.count_if("follows"), F.count_if(~F.col("follows")))
+    return (
+        marked.where("follows AND in_circle") if following else None,
+        marked.where("follows AND NOT in_circle"),
+        marked.where("NOT follows") if weighed else None,
+    )
+
+
+def _unseen_in_pieces(demand: Demand, long_offers: DataFrame) -> DataFrame:
+    """Join links to long offers a piece at a time. Single ratings appear only after the last shuffle."""
+    vector, listed = ["neighbor_id", "category"], long_offers.join(demand.listed, "business_id")
+    counts = lookup_table(listed.groupBy(*vector).agg(F.ceil(F.count("*") / TILE_ROWS.of(listed)).alias("pieces")))
+    piece = F.pmod(F.xxhash64("business_id"), F.col("pieces")).alias("piece")
+    rated = F.collect_list(F.struct("business_id", "rating")).alias("rated")
+    pieces = lookup_table(listed.join(counts, vector).groupBy(*vector, piece).agg(rated))
+
+    links = materialize(demand.reach_categories(demand.neighbors, counts))
+    common = links.join(demand.seen, WISH).join(listed, [*vector, "business_id"], "left_semi")
+    seen = common.groupBy("user_id", *vector, piece).agg(F.collect_list("business_id").alias("seen"))
+    wanted = links.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    key = ["user_id", *vector, "piece"]
+    met = wanted.repartition(SHUFFLE_PARTITIONS.of(links), *key).join(seen, key, "left").join(pieces, key[1:])
+    is_seen = F.array_contains("seen", F.col("business_id")).eqNullSafe(True)
+    return met.select("*", F.inline("rated")).where(~is_seen).drop("rated", "seen")

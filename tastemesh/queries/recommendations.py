@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.dataset import StoredDataset
 from tastemesh.operators import prepare
 from tastemesh.operators.co_raters import count_co_raters
 from tastemesh.operators.joins import lookup_table
-from tastemesh.plans import serve
+from tastemesh.plans import serve, similarity
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
 from tastemesh.recommend import popular
@@ -14,7 +15,7 @@ from tastemesh.recommend.as_of import answer_as_of
 from tastemesh.recommend.co_rated import co_rated
 from tastemesh.recommend.demand import CANDIDATE, Demand, answer
 from tastemesh.recommend.hybrid import side_by_side
-from tastemesh.recommend.user_based import RANKING_FIGURES, contributions, favorite_demand
+from tastemesh.recommend.user_based import EXPERT_RATINGS, RANKING_FIGURES, contributions, favorite_demand
 
 _HALVES = ["user_based_score", "business_based_score", "total_score"]
 
@@ -67,11 +68,24 @@ def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answers(spark, data_dir, "user_based", "business_name", *RANKING_FIGURES)
 
 
-USER_BASED_SQL = f"""WITH {REQUESTS_BY_USERS}
+_USER_BASED_ANSWERS = f"""
 SELECT request_id, rank, business_id, business_name, score::DOUBLE AS weighted_score, terms AS total_ratings,
        mean AS avg_rating
 {sql.answers("user_based")}"""
 
+USER_BASED_SQL = f"WITH {REQUESTS_BY_USERS} {_USER_BASED_ANSWERS}"
+
+
+def recommend_expert_based(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-based answers in which only the similar users with thirty or more ratings have a say."""
+    return _answers(spark, data_dir, "expert_based", "business_name", *RANKING_FIGURES)
+
+
+EXPERT_BASED_SQL = f"""WITH {_TABLES}, {sql.REQUESTED},
+experts AS (SELECT user_id AS neighbor_id FROM ratings GROUP BY 1 HAVING count(*) >= {EXPERT_RATINGS}),
+neighbors AS (FROM (WITH {sql.NEIGHBORS} FROM neighbors) SEMI JOIN experts USING (neighbor_id)),
+{sql.USER_BASED} {_USER_BASED_ANSWERS}"""
+
 
 def recommend_co_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen businesses of the requested category, by how many of the user's co-raters rated them."""
@@ -82,7 +96,7 @@ CO_RATED_SQL = f"WITH {_CO_RATED} SELECT request_id, rank, business_id, business
 
 
 def approx_recommend_co_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-rating answers for less shuffling: busy businesses and prolific users are found from a sample.
+    """Co-rating answers for which busy businesses and prolific users are found from a sample, not by counting all.
 
     Their crowds are still counted in full, once for all users who share them, so the scores have no error.
     """
@@ -130,6 +144,18 @@ SELECT request_id, rank, business_id, business_name, {", ".join(_HALVES)}, num_r
 {sql.answers("hybrid")}"""
 
 
+def recommend_hybrid_from_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid answers from a stored dataset whose similar businesses are kept as blocks and never listed as pairs."""
+    store = inputs.stored_dump(spark, data_dir, with_user_similarity=True)
+    similarity.rebuild_businesses(store, list_pairs=False)
+    store.publish()
+    answers = serve.recommend(StoredDataset(store), inputs.requests(spark, data_dir), "hybrid")
+    return answers.select("request_id", "rank", "business_id", *_HALVES)
+
+
+HYBRID_HALVES_SQL = f"SELECT request_id, rank, business_id, {', '.join(_HALVES)} FROM ({HYBRID_SQL})"
+
+
 def recommend_hybrid_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid whose business half scores only businesses that the user has already rated."""
     return _answers(spark, data_dir, "hybrid_relational", *_HALVES)

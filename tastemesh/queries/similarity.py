@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.dataset import SampledDataset
+from tastemesh.dataset import SampledDataset, StoredDataset
 from tastemesh.operators import business_similarity as businesses
 from tastemesh.operators import prepare
 from tastemesh.operators import user_similarity as users
@@ -13,7 +13,7 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.merge import with_change
 from tastemesh.operators.sampling import estimated_counts
 from tastemesh.plans import similarity
-from tastemesh.plans.delivery import Delivery
+from tastemesh.plans.delivery import Delivery, cluster_ratings
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
 from tastemesh.schemas import MEMBERSHIP_KEY, USER_PAIR
@@ -154,6 +154,31 @@ REFRESHED_USER_SIMILARITY_SQL = f"""WITH {_BEFORE_AND_AFTER}
 SELECT {USER_PAIR_COLUMNS}, user_id_1 IN (FROM affected) OR user_id_2 IN (FROM affected) AS refreshed FROM rebuilt"""
 
 
+def update_user_similarity_by_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the writes to a clustered dataset, add their differences to the stored pair sums, and return the table."""
+    store = inputs.stored_dump(spark, data_dir)
+    concurrently(spark, lambda: similarity.rebuild_users(store), lambda: cluster_ratings(store))
+    Delivery(store, inputs.LATER).add_ratings(inputs.rating_writes(spark, data_dir))
+    similarity.count_new_ratings(store, by_deltas=True)
+    store.publish()
+    return store.read("user_similarity").drop("last_updated")
+
+
+UPDATED_USER_SIMILARITY_SQL = f"WITH {_BEFORE_AND_AFTER} SELECT {USER_PAIR_COLUMNS} FROM rebuilt"
+
+
+def stored_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours of every asking user, as serving looks them up in a stored dataset."""
+    dataset = StoredDataset(inputs.stored_dump(spark, data_dir, with_user_similarity=True))
+    askers = lookup_table(prepare.distinct_users(inputs.requests(spark, data_dir)))
+    return dataset.neighbors_of(askers).select("user_id", "neighbor_id", "similarity_score")
+
+
+NEIGHBOR_LISTS_SQL = f"""WITH {sql.RATINGS}, {sql.NEIGHBORS}
+SELECT user_id, neighbor_id, similarity::DOUBLE AS similarity_score
+FROM neighbors SEMI JOIN rec_requests USING (user_id)"""
+
+
 def refresh_user_similarity_lower_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the writes, upsert only the pairs whose lower id wrote, and return the whole table."""
     store, affected = _outdated_store(spark, data_dir)

@@ -1,7 +1,8 @@
 """Reject documents that are too short or too repetitive, or whose statistics are outliers among their peers.
 
 Peers are the documents of the same language and source. Their typical statistics are estimated robustly, so that junk
-does not shift the picture of what is normal, and a document is judged by its Mahalanobis distance from them.
+does not shift the picture of what is normal, and a document is judged by its Mahalanobis distance from them. The
+fewer the peers, the more their estimate is mixed with that of their language, and that with the whole corpus's.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tastemesh.llm.frames import row_key, stored, text_column, without
 from tastemesh.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tastemesh.llm.words import WORD_PATTERN
-from tastemesh.operators.joins import lookup_table
 
 _PEER_COLUMNS = ("lang", "source")
 _WINDOW_WORDS = 3
+# The odds of a group's own estimate grow with this power of its size, so that no document vouches for itself.
+_CREDIBILITY_POWER = 4
 
 # Each feature with the least standard deviation assumed for it. Roots and logarithms even out the skewed tails.
 _FEATURES = {
@@ -33,15 +35,15 @@ class QualityRule:
     """Documents with fewer than `min_words`, or with over `max_repeat_percent` of them repeated, fail outright.
 
     The others are peers, of which the most alike `support` share defines what is normal. A document is an outlier if
-    normal statistics would lie further out with a chance below `outlier_chance`. A language's sources with fewer than
-    `min_peers` are pooled, and a pool that is still smaller has no outliers.
+    normal statistics would lie further out with a chance below `outlier_chance`. A group of `credible_peers` documents
+    is judged half by its own estimate, and half by that of the next wider group.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.6
     outlier_chance: float = 1e-6
-    min_peers: int = 20
+    credible_peers: float = 8
 
 
 def assess_quality(documents: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -49,7 +51,7 @@ def assess_quality(documents: DataFrame, rule: QualityRule = QualityRule()) -> D
 
     The statistics are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_capitals`, `n_non_letters`,
     `n_lines` (those with a word), `n_dup_lines` (equal to an earlier one) and `n_repeat_words` (in a run of three words
-    that the text has twice or more). `distance` is null where the base rules fail or there are too few peers.
+    that the text has twice or more). `distance` is null only where the base rules fail.
 
     A text without words, null included, fails. A null language or source is a name like any other, repeated rows each
     count and get the same verdict, and ids are only passed on.
@@ -67,27 +69,36 @@ def _assess(documents: DataFrame, rule: QualityRule) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rule.max_repeat_percent * F.col("n_words")
     statistics = stored(_statistics(documents)).withColumn("base_failed", too_short | repetitive)
 
-    passed = statistics.where("NOT base_failed")
-    points = passed.join(lookup_table(_peer_groups(passed, rule.min_peers)), "peers", "left")
+    points = statistics.where("NOT base_failed").withColumn("group", F.col("peers")[0])
     points = points.withColumns({name: F.expr(formula) for name, (formula, _) in _FEATURES.items()})
     estimator = RobustCovariance({name: spread for name, (_, spread) in _FEATURES.items()}, rule.support)
-    models = estimator.fit(stored(points.where("group IS NOT NULL").select("group", *_FEATURES)))
+    models = _peer_estimates(stored(points.select("peers", *_FEATURES)), estimator, rule)
     distance = F.sqrt(F.expr(estimator.squared_distance())).alias("distance")
-    measured = points.join(models, "group", "left").select(*statistics.columns, distance)
+    measured = points.join(models, "group").select(*statistics.columns, distance)
 
     limit = chi_square_quantile(1 - rule.outlier_chance, len(_FEATURES)) ** 0.5
-    kept = ~F.col("base_failed") & (F.isnull("distance") | (F.col("distance") <= limit))
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     everything = measured.unionByName(statistics.where("base_failed"), allowMissingColumns=True)
     return everything.withColumn("kept", kept).drop("peers")
 
 
-def _peer_groups(statistics: DataFrame, min_peers: int) -> DataFrame:
-    """The `group` number of each language and source that has enough peers, on its own or pooled."""
-    sources = statistics.groupBy("peers").count()
-    own_source = F.when(F.col("count") >= min_peers, F.struct("peers.source"))
-    sources = stored(sources.withColumn("group", F.xxhash64(F.to_json(F.struct("peers.lang", own_source)))))
-    large = sources.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_peers)
-    return sources.join(lookup_table(large), "group").select("peers", "group")
+def _peer_estimates(points: DataFrame, estimator: RobustCovariance, rule: QualityRule) -> DataFrame:
+    """Fit all the groups in `peers` at once, and then mix each estimate with the finished one of its parent."""
+    members = points.select(*_FEATURES, "peers", F.posexplode("peers").alias("level", "group"))
+    odds = F.pow(F.count("*") / rule.credible_peers, _CREDIBILITY_POWER)
+    parent = F.get("peers", F.col("level") + 1).alias("parent")
+    groups = members.groupBy("level", "group", parent).agg((odds / (1 + odds)).alias("weight"))
+    models = stored(groups.join(estimator.fit(members.select("group", *_FEATURES)), "group"))
+    finished = models.where(F.isnull("parent"))
+    for level in reversed(range(len(_PEER_COLUMNS))):
+        finished = estimator.mixed(models.where(F.col("level") == level), finished)
+    return finished
+
+
+def _peer_groups() -> Column:
+    """The numbers of a document's groups: its language and source, its language, and the whole corpus."""
+    names = [F.to_json(F.array(F.col(name))) for name in _PEER_COLUMNS]
+    return F.array(*(F.xxhash64(F.lit(count), *names[:count]) for count in range(len(names), -1, -1)))
 
 
 def _statistics(documents: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def _statistics(documents: DataFrame) -> DataFrame:
     text = text_column()
     split = documents.select(
         row_key(documents, *_PEER_COLUMNS).alias("row_key"),
-        F.struct(*_PEER_COLUMNS).alias("peers"),
+        _peer_groups().alias("peers"),
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
         F.array_join(F.regexp_extract_all(text, F.lit(r"[^\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"), 0), "").alias("notable"),

@@ -49,7 +49,7 @@ class RobustCovariance:
         self._cells = list(combinations_with_replacement(self._axes, 2))
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Per group, the `mean`, the inverse covariance `precision` and `log_det`, marked for broadcast if small.
+        """Per group, the `mean`, `covariance`, its inverse `precision` and `log_det`, marked for broadcast if small.
 
         Steps run from two starts until no determinant falls any further. The better result is then estimated once
         more from all points that it does not find suspicious.
@@ -70,6 +70,20 @@ class RobustCovariance:
         best = lookup_table(ranked.where("place = 1"))
         return lookup_table(self._estimate(points, best, unsuspicious, _REWEIGHTING_SHARE))
 
+    def mixed(self, models: DataFrame, parents: DataFrame) -> DataFrame:
+        """The moments of a mixture of each estimate, with its `weight`, and that of its `parent` group."""
+
+        def mean(i: int) -> str:
+            return f"weight * mean[{i}] + (1 - weight) * wide.mean[{i}]"
+
+        def covariance(i: int, j: int) -> str:
+            apart = f"weight * (mean[{i}] - wide.mean[{i}]) * (mean[{j}] - wide.mean[{j}])"
+            return f"weight * covariance[{i}][{j}] + (1 - weight) * (wide.covariance[{i}][{j}] + {apart})"
+
+        both = models.join(parents.selectExpr("group AS parent", "struct(mean, covariance) AS wide"), "parent")
+        mixture = both.selectExpr("group", f"{self._vector(mean)} AS mean", f"{self._matrix(covariance)} AS covariance")
+        return lookup_table(_with_precision(mixture))
+
     def squared_distance(self) -> str:
         """SQL for the squared Mahalanobis distance of a point that is joined to its group's estimate."""
         offsets = [f"({feature} - mean[{axis}])" for axis, feature in enumerate(self._features)]
@@ -127,8 +141,12 @@ class RobustCovariance:
         estimates = totals.selectExpr(
             *model, f"{self._vector('sum_{} / n'.format)} AS mean", f"{self._matrix(covariance)} AS covariance"
         )
-        inverted = estimates.withColumn("inverse", F.expr(_INVERTED_COVARIANCE))
-        return inverted.selectExpr(*model, "inverse.log_det", "mean", "inverse.cells AS precision")
+        return _with_precision(estimates)
+
+
+def _with_precision(estimates: DataFrame) -> DataFrame:
+    inverted = estimates.withColumn("inverse", F.expr(_INVERTED_COVARIANCE))
+    return inverted.selectExpr(*estimates.columns, "inverse.log_det", "inverse.cells AS precision")
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemesh.llm.quality import assess_quality, drop_low_quality
 from tastemesh.llm.robust_covariance import RobustCovariance, chi_square_quantile
@@ -26,9 +27,9 @@ def test_base_statistics_equal_a_plain_count(spark):
     texts += [" ".join(half + half[:25]), " ".join(half[:74] + half[:26])]
     rows = [(number, text, str(number), None, None) for number, text in enumerate(texts)]
     rows += [rows[0], (None, texts[1], None, None, None)]
-    found = rows_of(assess_quality(documents_frame(spark, rows)), "doc_id", *BASE_COLUMNS, "kept")
+    found = rows_of(assess_quality(documents_frame(spark, rows)), "doc_id", *BASE_COLUMNS, F.isnull("distance"))
     expected = [(row[0], *brute_force.base_statistics(row[1])) for row in rows]
-    assert Counter(found) == Counter((*row, not row[-1]) for row in expected)
+    assert Counter(found) == Counter((*row, row[-1]) for row in expected)
 
 
 def test_junk_is_judged_against_its_own_language_and_source(spark):
@@ -38,7 +39,7 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     clean = [(prose(rng, rng.choice([55, 200, 3000])), "en", "news") for _ in range(70)]
     clean += [(prose(rng, 100).upper(), "en", "telegrams") for _ in range(25)]
     clean += [(prose(rng, 100), None, f"blog {number}") for number in range(25)]
-    clean += [(prose(rng, 100).upper(), "rare", "news"), clean[0]]
+    clean += [(prose(rng, 100), "rare", "news"), clean[0]]
     junk = [(rng.choice(spoilers)(prose(rng, 200)), "en", "news") for _ in range(30)]
     junk += [(prose(rng, 100), "en", "telegrams"), (prose(rng, 100).upper(), None, None), (None, "en", "news")]
     documents = documents_frame(spark, [(number % 50 or None, *row, 0) for number, row in enumerate(clean + junk)])
@@ -47,6 +48,45 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     assert Counter(rows_of(kept, "text", "lang", "source")) == Counter(clean)
 
 
+def test_distances_equal_a_plain_computation_in_groups_of_any_size(spark):
+    rng, sizes = random.Random(20), {"one": 0, "nineteen": 18, "twenty": 19}
+    rows = [(prose(rng, 400), lang, "news") for lang, clean in sizes.items() for _ in range(clean)]
+    rows += [(prose(rng, 400), "twenty", "blog") for _ in range(4)] + [(rows[0][0], "copies", "news")] * 9
+    # Junk that is made up for the test.
+    symbols = " ".join("".join(rng.choices("#*$%&|<>", k=5)) for _ in range(80))
+    rows += [(symbols, lang, "news") for lang in sizes]
+    found = sorted(assess_quality(documents_frame(spark, [(n, *row, 0) for n, row in enumerate(rows)])).collect())
+
+    def features(row) -> list[float]:
+        shares = [row[name] / row.word_chars for name in ("n_symbols", "n_capitals", "n_non_letters")]
+        shares += [row.n_dup_lines / row.n_lines, row.n_repeat_words / row.n_words]
+        return [np.log(row.word_chars / row.n_words), *np.sqrt(shares)]
+
+    def estimate(group: tuple) -> tuple[np.ndarray, np.ndarray]:
+        members = [(row[0], features(result)) for row, result in zip(rows, found) if row[1 : 1 + len(group)] == group]
+        normal = np.array([point for text, point in members if text != symbols or len(members) == 1])
+        # The factor makes up for the 2.5% of a normal distribution in six dimensions that reweighting cuts off.
+        spread = 1.0493 * np.cov(normal.T, bias=True) + np.diag([0.06, 0.035, 0.05, 0.06, 0.2, 0.15]) ** 2
+        if not group:
+            return normal.mean(axis=0), spread
+        (wide_mean, wide_spread), weight = estimate(group[:-1]), 1 / (1 + (8 / len(members)) ** 4)
+        apart = normal.mean(axis=0) - wide_mean
+        mixed = weight * spread + (1 - weight) * (wide_spread + weight * np.outer(apart, apart))
+        return wide_mean + weight * apart, mixed
+
+    for (text, *group), result in zip(rows, found):
+        mean, spread = estimate(tuple(group))
+        offset = features(result) - mean
+        assert result.distance == pytest.approx(np.sqrt(offset @ np.linalg.solve(spread, offset)), rel=1e-4)
+        assert result.kept == (text != symbols)
+
+
+@pytest.mark.parametrize("copies", [0, 30])
+def test_an_empty_table_and_one_of_identical_rows(spark, copies):
+    documents = documents_frame(spark, [(1, prose(random.Random(21), 80), "en", "news", 0)] * copies)
+    assert rows_of(assess_quality(documents), "kept", F.round("distance", 6)) == [(True, 0)] * copies
+
+
 def test_estimates_ignore_a_third_of_outliers(spark):
     rng = np.random.default_rng(17)
     truths = {1: ([0, 0, 0], [[1, 0.8, 0], [0.8, 1, 0.3], [0, 0.3, 2]]), 2: ([5, -5, 1], np.diag([4, 1, 0.25]))}

@@ -6,91 +6,62 @@ shingles, and for each partition a document is read in windows as large as the p
 
 A shingle that an item of size q shares with a window of size w is the minimum of both with probability at least
 1 / (q + w - 1), wherever in the document it stands. From this each partition takes as many MinHash samples as it
-needs to find a leak, whatever the length of the document. Every candidate is then checked on the full shingle sets.
+needs to find a leak, whatever the length of the document.
+
+The documents are searched in one pass, however large the benchmark is. A Bloom filter of bounded size screens their
+samples, those that pass are joined to the items' samples, and every candidate is checked on the full shingle sets.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.arrays import Ragged, ranges, slices
+from tastemesh.llm.arrays import Ragged, mix, ranges, slices
 from tastemesh.llm.frames import map_batches, row_key, stored, with_findings, without
 from tastemesh.llm.words import WORD_PATTERN, minhash, shingle_sets, shingles, tagged
-from tastemesh.operators.joins import union_all
+from tastemesh.operators.joins import lookup_table
 
 _SMALLEST_WINDOW = 16
-_SCREEN_SIZE = 1 << 22
-_INDEX_BYTES_PER_ITEM = 2048
-_LEAK_SCHEMA = "row_key struct<doc_id: long, content: long>, item_id long, containment double"
+_SCREEN_BITS_PER_KEY = 5
+_HIT_SCHEMA = "row_key struct<doc_id: long, content: long>, keys array<long>, found array<long>"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """An item leaks into a document that has at least `min_percent` of its distinct shingles.
 
-    `miss_chance` bounds the probability of overlooking a leak at that threshold. The benchmark is searched in blocks
-    whose index takes about `index_bytes`, one pass over the documents each; this does not affect what counts as a leak.
+    `miss_chance` bounds the probability of overlooking a leak at that threshold. The Bloom filter has `screen_words` of
+    64 bits; with fewer than about twenty per item more samples are shuffled, but the result is the same.
     """
 
     min_percent: int = 50
     shingle_words: int = 5
     miss_chance: float = 1e-6
-    index_bytes: int = 64 * 1024 * 1024
+    screen_words: int = 1 << 22
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_percent <= 100 and 0 < self.miss_chance < 1):
-            raise ValueError("min_percent must be from 1 to 100, and miss_chance between 0 and 1")
-
-
-class _SizePartition:
-    """The MinHash samples of the items whose sizes round up to one window size."""
-
-    def __init__(self, window: int, items: np.ndarray, sets: Ragged, rule: LeakRule) -> None:
-        sizes = sets.lengths
-        hit_chance = np.min(np.ceil(rule.min_percent * sizes / 100) / (sizes + window - 1))
-        self.window = window
-        self.samples = math.ceil(math.log(rule.miss_chance) / math.log1p(-hit_chance))
-        minima = minhash(sets.values, sets.offsets[:-1], self.samples)
-        keys = tagged(np.arange(self.samples)[:, None], minima).ravel()
-        self.keys, counts = np.unique(keys, return_counts=True)
-        self.items = Ragged.of_lengths(items[np.argsort(keys) % len(items)], counts)
-
-    def screen(self) -> np.ndarray:
-        """A bitmap that rules out most samples without a binary search."""
-        bitmap = np.zeros(_SCREEN_SIZE, bool)
-        bitmap[self.keys & (_SCREEN_SIZE - 1)] = True
-        return bitmap
-
-    def candidates(self, texts: Ragged, screen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The texts that have a window which shares a sample with some items, each with those items."""
-        counts = -(-texts.lengths // self.window)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        minima = minhash(texts.values, texts.offsets[owners] + self.window * ranges(0, counts), self.samples)
-        samples, windows = np.divmod(np.flatnonzero(screen.take(minima & (_SCREEN_SIZE - 1))), max(len(owners), 1))
-        keys = tagged(samples, minima[samples, windows])
-        places = np.searchsorted(self.keys, keys) % len(self.keys)
-        hits = np.unique((owners[windows] * len(self.keys) + places)[self.keys[places] == keys])
-        rows, firsts = np.unique(hits // len(self.keys), return_index=True)
-        for row, matched in zip(rows, np.split(hits % len(self.keys), firsts[1:])):
-            yield row, np.unique(self.items.take(matched).values)
+        if not (0 < self.min_percent <= 100 and 0 < self.miss_chance < 1 and self.screen_words.bit_count() == 1):
+            raise ValueError("min_percent must be from 1 to 100, miss_chance below 1, and screen_words a power of two")
+
 
+class _SizePartition(NamedTuple):
+    """The items whose shingles have `width` words and whose sizes round up to one `window` size."""
 
-class _BenchmarkIndex:
-    """One block of items: their ids, their shingle sets and the partitions to search."""
+    width: int
+    window: int
+    samples: int
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
-        self.ids = items["item_id"].combine_chunks()
-        lists = items["shingles"].combine_chunks()
-        self.sets = Ragged.of_lengths(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy())
-        windows = np.maximum(2 ** np.ceil(np.log2(self.sets.lengths)).astype(np.int64), _SMALLEST_WINDOW)
-        members = {int(window): np.flatnonzero(windows == window) for window in np.unique(windows)}
-        self.partitions = [_SizePartition(window, rows, self.sets.take(rows), rule) for window, rows in members.items()]
+    def keys(self, sample_numbers: np.ndarray, minima: np.ndarray) -> np.ndarray:
+        """Join keys that are equal for the same minimum under the same permutation, in this partition alone."""
+        return mix(mix(tagged(sample_numbers, minima)) + np.uint64(self.window << 16 | self.width)).view(np.int64)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -98,7 +69,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
     All rows and columns stay, except a column named `leaks`. Each row is judged by its own text, so ids may be null or
     repeated. Items without words leak nowhere, repeated items count once, and an item with fewer words than a
-    shingle leaks only into a document of exactly those words.
+    shingle leaks wherever all its words stand in a row.
     """
     listed = F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("leaks")
     flagged = with_findings(documents, _leaks(documents, benchmark, rule).groupBy("row_key").agg(listed))
@@ -111,40 +82,98 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    texts = documents.select(row_key(documents).alias("row_key"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").rlike(WORD_PATTERN)).distinct()
-    items = stored(map_batches(items, partial(_shingle_items, rule=rule), "item_id long, shingles array<long>"))
-    (size,) = items.agg(F.sum(8 * F.size("shingles").cast("long") + _INDEX_BYTES_PER_ITEM)).first()
-    blocks = math.ceil((size or 1) / rule.index_bytes)
-
-    found = []
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block)
-        search = partial(_search, index=_BenchmarkIndex(chosen.toArrow(), rule), rule=rule)
-        found.append(stored(map_batches(texts, search, _LEAK_SCHEMA)))
-    return union_all(*found)
+    items = _items(benchmark, rule)
+    partitions = _partitions(items, rule)
+    sample = partial(_sample_items, partitions=partitions, rule=rule)
+    samples = stored(map_batches(items, sample, "item long, key long, word long, bits long"))
+    screen = samples.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    screen = documents.sparkSession.sparkContext.broadcast(screen)
 
-
-def _shingle_items(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
+    texts = documents.select(row_key(documents).alias("row_key"), "text")
+    hits = map_batches(texts, partial(_search, partitions=partitions, screen=screen, rule=rule), _HIT_SCHEMA)
+    hits = stored(hits.withColumn("hit", F.monotonically_increasing_id()))
+    screen.destroy()
+
+    matched = hits.select("hit", F.explode("keys").alias("key")).join(lookup_table(samples[["key", "item"]]), "key")
+    candidates = matched.select("hit", "item").distinct().join(lookup_table(items), "item").join(hits, "hit")
+    shared, size = F.size(F.array_intersect("found", "shingles")).cast("long"), F.size("shingles")
+    confirmed = candidates.where(100 * shared >= rule.min_percent * size.cast("long"))
+    return confirmed.select("row_key", "item_id", (shared / size).alias("containment"))
+
+
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """`item, item_id, width, window, shingles`. An item that is one shorter shingle is sought in windows of one."""
+    width = F.least(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(rule.shingle_words)).alias("width")
+    texts = benchmark.where(F.col("text").rlike(WORD_PATTERN)).select(F.col("item_id").cast("long"), width, "text")
+    items = map_batches(texts.distinct(), _shingle_items, "item_id long, width int, shingles array<long>")
+    window = F.greatest(F.pow(2, F.ceil(F.log2(F.size("shingles")))).cast("long"), F.lit(_SMALLEST_WINDOW))
+    window = F.when(F.col("width") < rule.shingle_words, 1).otherwise(window)
+    return stored(items.withColumns({"window": window, "item": F.monotonically_increasing_id()}))
+
+
+def _partitions(items: DataFrame, rule: LeakRule) -> list[_SizePartition]:
+    """There is at most one per power of two, and one per width below that of a shingle."""
+    size = F.size("shingles").cast("long")
+    hit_chance = F.min(F.ceil(rule.min_percent * size / 100) / (size + F.col("window") - 1))
+    return [
+        _SizePartition(width, window, 1 if chance == 1 else math.ceil(math.log(rule.miss_chance) / math.log1p(-chance)))
+        for width, window, chance in items.groupBy("width", "window").agg(hit_chance).collect()
+    ]
+
+
+def _shingle_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        hashes, offsets = shingle_sets(batch["text"], rule.shingle_words)
-        sets = Ragged(hashes.view(np.int64), offsets)
-        yield pa.record_batch({"item_id": batch["item_id"], "shingles": sets.to_lists()})
-
+        widths = batch["width"].to_numpy()
+        for width in np.unique(widths).tolist():
+            alike = batch.filter(widths == width)
+            hashes, offsets = shingle_sets(alike["text"], width)
+            sets = Ragged(hashes.view(np.int64), offsets)
+            yield alike.drop_columns("text").append_column("shingles", sets.to_lists())
+
+
+def _sample_items(
+    batches: Iterator[pa.RecordBatch], partitions: list[_SizePartition], rule: LeakRule
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "shingles"):
+        widths, windows = (batch[name].to_numpy() for name in ("width", "window"))
+        for partition in partitions:
+            members = batch.filter((widths == partition.width) & (windows == partition.window))
+            hashes, offsets = Ragged.of_lists(members["shingles"])
+            minima = minhash(hashes, offsets[:-1], partition.samples)
+            keys = partition.keys(np.arange(partition.samples)[:, None], minima).ravel()
+            items = np.tile(members["item"].to_numpy(), partition.samples)
+            words = minima.ravel() % np.int64(rule.screen_words)
+            yield pa.record_batch({"item": items, "key": keys, "word": words, "bits": _screen_bits(keys)})
+
+
+def _screen_bits(keys: np.ndarray) -> np.ndarray:
+    """The bits that each key sets in the word of the screen that its minimum selects."""
+    return np.bitwise_or.reduce([1 << (keys >> 6 * number & 63) for number in range(_SCREEN_BITS_PER_KEY)])
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], partitions: list[_SizePartition], screen: Broadcast, rule: LeakRule
+) -> Iterator[pa.RecordBatch]:
+    """For each text and width with samples that pass the screen, their `keys` and all shingles `found` in the text."""
+    words, mask = np.zeros(rule.screen_words, np.int64), np.uint32(rule.screen_words - 1)
+    words[screen.value["word"].to_numpy()] = screen.value["bits"].to_numpy()
+    occupied = words != 0
+
+    def passing(texts: Ragged, partition: _SizePartition) -> np.ndarray:
+        counts = -(-texts.lengths // partition.window)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        minima = minhash(texts.values, texts.offsets[owners] + partition.window * ranges(0, counts), partition.samples)
+        samples, windows = np.divmod(np.flatnonzero(occupied.take(minima & mask)), max(len(owners), 1))
+        minima = minima[samples, windows]
+        keys = partition.keys(samples, minima)
+        return np.column_stack([owners[windows], keys])[_screen_bits(keys) & ~words[minima & mask] == 0]
 
-def _search(batches: Iterator[pa.RecordBatch], index: _BenchmarkIndex, rule: LeakRule) -> Iterator[pa.RecordBatch]:
-    screens = [partition.screen() for partition in index.partitions]
     for batch in slices(batches, "text"):
-        texts = shingles(batch["text"], rule.shingle_words)
-        leaks = []
-        for partition, screen in zip(index.partitions, screens):
-            for row, items in partition.candidates(texts, screen):
-                sets = index.sets.take(items)
-                shared = Ragged(np.isin(sets.values, texts.row(row)), sets.offsets).sums()
-                confirmed = np.flatnonzero(100 * shared >= rule.min_percent * sets.lengths)
-                leaks.append((np.full(len(confirmed), row), items[confirmed], (shared / sets.lengths)[confirmed]))
-        if leaks:
-            rows, items, shares = map(np.concatenate, zip(*leaks))
-            yield pa.record_batch(
-                {"row_key": batch["row_key"].take(rows), "item_id": index.ids.take(items), "containment": shares}
-            )
+        for width in {partition.width for partition in partitions}:
+            texts = shingles(batch["text"], width)
+            hits = np.concatenate([passing(texts, partition) for partition in partitions if partition.width == width])
+            owners, keys = np.unique(hits, axis=0).T
+            rows, counts = np.unique(owners, return_counts=True)
+            lists = Ragged.of_lengths(keys, counts), Ragged(texts.values.view(np.int64), texts.offsets).take(rows)
+            columns = [batch["row_key"].take(rows), *(numbers.to_lists() for numbers in lists)]
+            yield pa.record_batch(columns, ["row_key", "keys", "found"])

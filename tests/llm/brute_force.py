@@ -44,9 +44,10 @@ def without_repeats(rows: list[tuple], window: int) -> Counter:
 
 
 def leaks(text: str | None, items: list[tuple]) -> frozenset:
-    own = shingle_set(text)
-    sets = ((item_id, shingle_set(item)) for item_id, item in items)
-    return frozenset((item_id, len(s & own) / len(s)) for item_id, s in sets if s and 2 * len(s & own) >= len(s))
+    own = {width: shingle_set(text, width) for width in range(1, 6)}
+    sets = [(item_id, shingle_set(item), min(len(words(item)), 5)) for item_id, item in items if words(item)]
+    shares = ((item_id, len(shingles & own[width]) / len(shingles)) for item_id, shingles, width in sets)
+    return frozenset((item_id, share) for item_id, share in shares if share >= 0.5)
 
 
 def base_statistics(text: str | None) -> tuple:

@@ -11,8 +11,8 @@ from tests.support import frame, rows_of
 ITEM_COLUMNS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 26, 60_000])
-def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
+@pytest.mark.parametrize("screen_words", [1 << 22, 512])
+def test_leaks_equal_brute_force_however_much_the_screen_lets_through(spark, screen_words):
     rng = random.Random(7)
     items = [(number, prose(rng, rng.choice([5, 6, 14, 21, 37, 60, 150, 600]))) for number in range(50)]
     texts = [prose(rng, 200) for _ in range(20)] + [f"{prose(rng, 120_000)} {items[0][1]} {prose(rng, 9)}"]
@@ -26,7 +26,8 @@ def test_leaks_equal_brute_force_in_one_pass_or_several(spark, index_bytes):
     rows += [rows[20], (21, "x"), (None, "One two three four five")]
 
     documents = with_clashing_columns(texts_frame(spark, rows), "leaks", "item_id")
-    found = flag_contaminated(documents, frame(spark, items, ITEM_COLUMNS), LeakRule(index_bytes=index_bytes)).collect()
+    rule = LeakRule(screen_words=screen_words)
+    found = flag_contaminated(documents, frame(spark, items, ITEM_COLUMNS), rule).collect()
     expected = Counter((doc_id, "my row_key", brute_force.leaks(text, items)) for doc_id, text in rows)
     assert Counter((row.doc_id, row.row_key, frozenset(map(tuple, row.leaks))) for row in found) == expected
     assert 50 < sum(bool(row.leaks) for row in found) < 100
@@ -40,3 +41,14 @@ def test_dropping_judges_each_row_by_its_own_text(spark, items, survivors):
     kept = drop_contaminated(documents, frame(spark, items, ITEM_COLUMNS))
     assert kept.columns == documents.columns
     assert rows_of(kept, "text") == [(text,) for text in survivors]
+
+
+def test_items_of_one_to_four_words_are_found_inside_a_long_document(spark):
+    rng = random.Random(24)
+    items = list(enumerate(["Elsinore", "poor Yorick", "who wrote hamlet?", "to be or not", "not in there"]))
+    texts = [f"{prose(rng, 9000)} {item.upper()} {prose(rng, 9000)}" for _, item in items[:4]]
+    texts += ["who wrote", "to be or"]
+    documents, benchmark = texts_frame(spark, list(enumerate(texts))), frame(spark, items, ITEM_COLUMNS)
+    found = rows_of(flag_contaminated(documents, benchmark), "doc_id", "leaks.item_id")
+    assert found == [(0, [0]), (1, [1]), (2, [2]), (3, [3]), (4, []), (5, [])]
+    assert flag_contaminated(documents.limit(0), benchmark).count() == 0

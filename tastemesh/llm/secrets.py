@@ -28,6 +28,14 @@ class Detector(NamedTuple):
     tentative: bool = False
 
 
+# The body of a PEM key, after any header lines. Line breaks may be escaped, as in JSON. Blanks count only if the key's
+# end mark follows, so that a key which is cut off takes no prose with it.
+_BREAKS = r"(?:\s|\\++[nr])++"
+_KEY_BODY = r"[A-Za-z0-9+/\\]{40}(?:[A-Za-z0-9+/=\\\s]*+(?=-----END)|[A-Za-z0-9+/=\\\r\n]*+)"
+_PRIVATE_KEY = rf" PRIVATE KEY(?: BLOCK)?-----{_BREAKS}(?:[\w-]++:[^\r\n\\]*+{_BREAKS})*+({_KEY_BODY})"
+# The letter of an escaped line break or tab is no part of the run that follows it.
+_OPAQUE = r"(?<!\w)(?=\w{20})(?:(?<=\\)[nrt])?+(?=\w*[0-9])(?=\w*[a-z])(?=\w*[A-Z])(\w++)"
+
 # Assigned values, access key ids and hex strings; then publicly documented token prefixes, passwords in URLs,
 # the bodies of PEM private keys, and long runs that mix digits with both cases.
 DETECTORS = (
@@ -41,12 +49,14 @@ DETECTORS = (
     Detector("hex", r"[0-9a-f]{16,}"),
     Detector("vendor", r"(?:gh[opsru]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{20,}", tentative=True),
     Detector("url_password", r"://[^\s/:@]++:([^\s/@]{8,}+)(?=@)", group=1, tentative=True),
-    Detector("private_key", r" PRIVATE KEY-----\s++([A-Za-z0-9+/]{40}[A-Za-z0-9+/=\r\n]*+)", group=1, tentative=True),
-    Detector("opaque", r"(?<!\w)(?=\w{20})(?=\w*[0-9])(?=\w*[a-z])(?=\w*[A-Z])\w++", tentative=True),
+    Detector("private_key", _PRIVATE_KEY, group=1, tentative=True),
+    Detector("opaque", _OPAQUE, group=1, min_length=20, tentative=True),
 )
 
 # Signs that a value was typed as a stand-in: telling words, keyboard runs, or one character eight times over.
-_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|1234567|abcdefg|(.)\1{7}"
+_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|1234567|abcdefg|(.)\1{7,}+"
+# They must make up this share of the value. Real keys have such runs too, in their fixed headers or by chance.
+_PLACEHOLDER_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -143,6 +153,7 @@ def _matches(documents: DataFrame, owner: str, repository: str, rule: SecretRule
     stepped = detected.select("*", F.posexplode("steps").alias("number", "step"))
     value, passed = F.col("step.value"), F.concat("step.gap", "step.whole")
     varied = F.size(F.array_distinct(F.split(value, ""))) >= rule.min_distinct_characters
+    stand_in = F.length(F.regexp_replace(value, _PLACEHOLDER, "")) <= (1 - _PLACEHOLDER_SHARE) * F.length(value)
     measures = {
         "advance": F.length(passed),
         "byte_advance": F.octet_length(passed),
@@ -150,7 +161,7 @@ def _matches(documents: DataFrame, owner: str, repository: str, rule: SecretRule
         "byte_length": F.octet_length(value),
         "is_candidate": F.length(value) >= F.col("min_length"),
         "value_hash": F.unhex(F.sha2(value, 256)),
-        "looks_live": varied & ~value.rlike(_PLACEHOLDER),
+        "looks_live": varied & ~stand_in,
     }
     return stepped.withColumns(measures).drop("steps", "step", "min_length")
 

@@ -1,7 +1,10 @@
 """All credentials here are made up for the tests and open nothing."""
 
+import base64
+import json
 import random
-from collections import Counter
+import textwrap
+from collections import Counter, defaultdict
 
 from tastemesh.llm.secrets import find_secrets, redact_secrets
 from tests.llm import brute_force
@@ -64,5 +67,48 @@ def test_ownership_decides_verdicts_added_spans_and_masks(spark):
     ]
 
 
+def test_verdicts_and_added_spans_equal_a_plain_count_of_owners(spark):
+    rng = random.Random(22)
+    values = [f"{rng.getrandbits(80):020x}" for _ in range(30)] + [f"Kz{n}QwRtYuPsDfGhJkLmNv" for n in range(30)]
+    holdings = [
+        (value, rng.choice([None, *"abcdefg"][: rng.choice([1, 3, 8, 8])]), f"repo{rng.randrange(3)}")
+        for value in values
+        for _ in range(rng.choice([1, 4, 15, 60]))
+    ]
+    holders = defaultdict(set)
+    for value, owner, repository in holdings:
+        holders[value].add((owner, repository))
+
+    def expected(value: str) -> list[tuple]:
+        owners, repositories = len({owner for owner, _ in holders[value]}), len(holders[value])
+        verdict = "example" if owners >= 5 and repositories >= 10 else "live" if owners == 1 else "shared"
+        unreported = verdict == "example" and value.startswith("Kz")
+        return [] if unreported else [(2, 2 + len(value), verdict, owners, repositories)]
+
+    documents = files_frame(spark, [(n, f"é {value}.", *holder) for n, (value, *holder) in enumerate(holdings)])
+    found = [spans for _, spans in rows_of(find_secrets(documents, "org", "repo"), "doc_id", "secrets")]
+    found = [[(s.start, s.end, s.verdict, s.owners, s.repositories) for s in spans] for spans in found]
+    assert found == [expected(value) for value, _, _ in holdings]
+    assert [] in found and {span[2] for spans in found for span in spans} == {"example", "live", "shared"}
+
+
+def test_private_keys_are_masked_whole_even_in_long_texts_and_repeated_rows(spark):
+    def key(label: str, seed: int, headers: str = "") -> str:
+        body = base64.b64encode(b"made-up-key-v1" + bytes(12) + random.Random(seed).randbytes(215)).decode()
+        return f"-----BEGIN {label}-----\n{headers}{textwrap.fill(body, 64)}\n-----END {label}-----"
+
+    forms = [str, json.dumps, lambda text: json.dumps(json.dumps(text)), lambda text: text.replace("\n", "\r\n    ")]
+    kinds = [("OPENSSH PRIVATE KEY", ""), ("PRIVATE KEY", ""), ("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\n\n")]
+    forms.append(lambda text: "é word " * 100_000 + text)
+    cases = [
+        (form(key(label, seed, headers)), form(f"-----BEGIN {label}-----\n{headers}#-----END {label}-----"))
+        for seed, form in enumerate(forms)
+        for label, headers in kinds
+    ]
+    documents = files_frame(spark, [(number, text, "org", "repo") for number, (text, _) in enumerate(cases)] * 2)
+    redacted = rows_of(redact_secrets(documents, "org", "repo", mask="#"), "doc_id", "text")
+    assert [text == cases[number][1] or text[-300:] for number, text in redacted] == [True] * 2 * len(cases)
+
+
 def test_empty_table(spark):
     assert find_secrets(files_frame(spark, []), "org", "repo").count() == 0

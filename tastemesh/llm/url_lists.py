@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.frames import stored
 from tastemesh.operators.joins import lookup_table
+from tastemesh.operators.prepare import restrict
 
 _URL_PARTS = r"(?is)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/\\?#]*@)?(\[[^\]/]*\]|[^/\\?#:\s]*)[^/\\?#]*([^?#]*)"
 
@@ -63,8 +64,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame, period: timedelta =
 
     fetched = F.col("capture.at")
     active = (F.col("valid_from") <= fetched) & (F.isnull("valid_to") | (fetched < F.col("valid_to")))
-    entries = lookup_table(_entries_by_period(intervals, visits, period))
-    matches = _covering_patterns(visits, intervals, period).join(entries, ["pattern", "period"]).where(active)
+    covered = stored(restrict(_covering_patterns(visits, intervals, period), intervals.select("pattern").distinct()))
+    entries = lookup_table(_entries_by_period(intervals, covered, period))
+    matches = covered.join(entries, ["pattern", "period"]).where(active)
     shown = ["list_name", "pattern", "valid_from", "valid_to"]
     ranked = F.struct(*_depths("pattern"), (F.col("action") == "allow").alias("allows"), *shown)
     deciding = lookup_table(matches.groupBy("capture").agg(F.max(ranked).alias("entry")))
@@ -77,12 +79,11 @@ def judge_captures(captures: DataFrame, changes: DataFrame, period: timedelta =
     )
 
 
-def _entries_by_period(intervals: DataFrame, visits: DataFrame, period: timedelta) -> DataFrame:
-    """Repeat each interval for the periods that it touches, from the first capture to the last."""
-    fetched = _period_of("capture.at", period)
-    first, last = (F.lit(bound or 0) for bound in visits.agg(F.min(fetched), F.max(fetched)).first())
-    start, end = F.greatest(_period_of("valid_from", period), first), F.least(_period_of("valid_to", period), last)
-    return intervals.where(start <= end).withColumn("period", F.explode(F.sequence(start, end)))
+def _entries_by_period(intervals: DataFrame, covered: DataFrame, period: timedelta) -> DataFrame:
+    """Repeat each interval for those of its periods in which its pattern has a capture."""
+    visited = intervals.join(lookup_table(covered.select("pattern", "period").distinct()), "pattern")
+    last = F.coalesce(_period_of("valid_to", period), "period")
+    return visited.where(F.col("period").between(_period_of("valid_from", period), last))
 
 
 def _covering_patterns(visits: DataFrame, intervals: DataFrame, period: timedelta) -> DataFrame:

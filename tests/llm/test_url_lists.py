@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.url_lists import judge_captures, validity_intervals
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import counting_rows, frame, rows_of
 
 ACTIONS = ["block", "allow", "remove"]
 NEVER = 10**6
@@ -78,6 +78,14 @@ def test_spellings_of_a_url_and_odd_captures(spark):
     assert dict(rows_of(judged, "url", "blocked")) == {url: url in blocked for url in [*blocked, *passing, "a.test/x"]}
 
 
+def test_a_stray_date_adds_no_row_per_entry_and_period(spark):
+    changes = changes_frame(spark, [("ads", f"host{number}.test", "block", 0, None) for number in range(100)])
+    captures = [(f"host{number % 100}.test", number) for number in range(300)] + [("host1.test", 2_900_000)]
+    with counting_rows(spark) as rows:
+        assert judge_captures(captures_frame(spark, captures), changes).where("blocked").count() == 301
+    assert rows["read"] + rows["shuffled"] < 30 * len(captures)
+
+
 def test_empty_tables(spark):
     captures, changes = captures_frame(spark, [("a", 1)]), changes_frame(spark, [("ads", "a", "block", 1, None)])
     assert judge_captures(captures.limit(0), changes).count() == 0

@@ -13,7 +13,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table
+from tastemesh.llm.frames import stored
+from tastemesh.operators.joins import lookup_table, lookup_table_if_any
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,13 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_piece: int = 256
 ) -> DataFrame:
-    """Turn `conv_id, turn, role, text` rows into one row per conversation and range of `turns_per_piece` turn numbers.
+    """Turn `conv_id, turn, role, text` rows into rows of at most `turns_per_piece` turns of one conversation.
 
-    Returns `conv_id, piece, segments` (a list of `text, loss`), their joined `text`, and for the whole conversation
-    `valid` and `accepted_turns`, the number of turns before the first one out of order. Invalid conversations are
-    formatted too. A null text or role is empty, null turns make up a last piece whose number is null, rows with one
-    turn number all stay, ordered by role and text, and null ids are one conversation.
+    Returns `conv_id`, the `piece` (a range of turn numbers), `segments` (a list of `text, loss`), their joined `text`,
+    and for the whole conversation `valid` and `accepted_turns`, the number of turns before the first one out of order.
+    Invalid conversations are formatted too. A null text or role is empty, null turns make up a last piece whose number
+    is null, and null ids are one conversation. Rows with one turn number all stay, ordered by role and text. If that
+    overfills a piece, it is cut into several rows, whose `part` ascends.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -106,14 +108,21 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    rows = _in_parts(rows, turns_per_piece)
     pieces = _pieces(rows, "role", "text").join(lookup_table(_verdicts(rows, template)), "conversation")
-    begin = F.when(F.col("piece").eqNullSafe(F.col("first_piece")), template.begin)
+    begin = F.when(piece_order() == F.col("first_place"), template.begin)
     written = F.flatten(F.transform("turns", lambda turn: _segments_of(turn, template)))
     segments = F.filter(F.array_prepend(written, _segment(begin)), lambda segment: segment["text"] != "")
-    formatted = pieces.select("conversation.conv_id", "piece", segments.alias("segments"), "valid", "accepted_turns")
+    verdict = ["valid", "accepted_turns"]
+    formatted = pieces.select("conversation.conv_id", "piece", "part", segments.alias("segments"), *verdict)
     return formatted.withColumn("text", F.array_join("segments.text", ""))
 
 
+def piece_order() -> Column:
+    """Sorts the rows of a formatted conversation."""
+    return F.struct(F.isnull("piece").alias("unnumbered"), "piece", "part")
+
+
 def read_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
     """The list of `role, text` that a formatted text was made from."""
 
@@ -143,9 +152,20 @@ def _any_of(marks: Iterable[str]) -> str:
     return "|".join(map(re.escape, marks))
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add `part`. It is 0 except in overfull pieces, which are sorted across tasks and cut by position."""
+    keyed = rows.withColumn("key", F.struct("conversation", "piece"))
+    overfull = lookup_table_if_any(keyed.groupBy("key").count().where(F.col("count") > size))
+    if overfull is None:
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    in_order = keyed.join(overfull, "key", "left_semi").orderBy("key", "turn", "role", "text")
+    cut = stored(in_order.withColumn("part", F.expr(f"monotonically_increasing_id() div {size}")))
+    return keyed.join(overfull, "key", "left_anti").withColumn("part", F.lit(0)).unionByName(cut).drop("key")
+
+
 def _pieces(rows: DataFrame, *fields: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("turn", *fields)))
-    return rows.groupBy("conversation", "piece").agg(in_order.alias("turns"))
+    return rows.groupBy("conversation", "piece", "part").agg(in_order.alias("turns"))
 
 
 def _segment(text: Column | str, loss: bool = False) -> Column:
@@ -189,14 +209,14 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     outcomes = F.transform(
         F.lit(list(range(rejected + 1))), lambda state: F.aggregate("turns.role", progress(state, 0), after_turn)
     )
-    summary = F.struct(F.isnull("piece").alias("unnumbered"), "piece", outcomes.alias("outcomes"))
+    summary = F.struct(piece_order().alias("place"), outcomes.alias("outcomes"))
     summaries = _pieces(rows, "role").select("conversation", summary.alias("summary"))
     conversations = summaries.groupBy("conversation").agg(F.sort_array(F.collect_list("summary")).alias("pieces"))
     ended = conversations.withColumn("end", F.aggregate("pieces.outcomes", progress(0, 0), after_piece))
     is_final = F.col("end.state").isin([states.index(state) for state in template.final_states])
     return ended.select(
         "conversation",
-        F.col("pieces")[0]["piece"].alias("first_piece"),
+        F.col("pieces")[0]["place"].alias("first_place"),
         is_final.alias("valid"),
         F.col("end.turns").alias("accepted_turns"),
     )

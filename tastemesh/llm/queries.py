@@ -41,7 +41,7 @@ def default_piece_model(folder: str | None = None) -> PieceModel:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the turns and the text under the loss back from the output, and digest both."""
     pieces = chat.format_conversations(turns)
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("piece"), "piece", "segments")))
+    in_order = F.sort_array(F.collect_list(F.struct(chat.piece_order(), "segments")))
     whole = pieces.groupBy("conv_id", "valid", "accepted_turns").agg(F.flatten(in_order["segments"]).alias("segments"))
     read_back = whole.withColumn("text", F.array_join("segments.text", "")).withColumns(
         {"turns": chat.read_turns(F.col("text")), "learned": chat.text_under_loss(F.col("segments"))}

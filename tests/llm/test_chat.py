@@ -3,12 +3,14 @@
 import random
 import re
 from dataclasses import replace
+from hashlib import sha256
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.llm.chat import INSTRUCTION_TEMPLATE, TurnFormat, format_conversations, read_turns, text_under_loss
+from tastemesh.llm.queries import conversation_digests
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -73,6 +75,18 @@ def test_null_ids_null_turns_and_ties(spark):
     ]
 
 
+def test_thousands_of_turns_without_a_number_are_cut_by_position_and_digested_in_order(spark):
+    said = [("user", "first"), *(("assistant", f"{number:04d}") for number in range(3000))]
+    rows = [(1, 0 if role == "user" else None, role, text) for role, text in random.Random(3).sample(said, len(said))]
+    turns = turns_frame(spark, rows)
+    sizes = [size for (size,) in rows_of(format_conversations(turns), F.size(read_turns(F.col("text"))))]
+    assert (sum(sizes), max(sizes)) == (3001, 256)
+    spelled, learned = "".join(f"{role}\n{text}\n" for role, text in said), "".join(text for _, text in said[1:])
+    expected = (3001, *(sha256(text.encode()).hexdigest() for text in (spelled, learned)), 2)
+    digests = conversation_digests(turns)
+    assert rows_of(digests, "n_turns", "turns_sha256", "loss_sha256", "accepted_turns") == [expected]
+
+
 def test_empty_table(spark):
     assert format_conversations(turns_frame(spark, [])).count() == 0
 

@@ -5,6 +5,8 @@
 3. Each sample also flips one bit of a document's odd sketch. Shared samples cancel in the XOR of two sketches, so its
    population count estimates their similarity. Candidates that pass this check are joined into clusters.
 4. Only the texts in a cluster are brought together, and linked where their full shingle sets are similar enough.
+   Pages that merely share a template are kept apart before that, since similar sets must share one of their rarest
+   shingles (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008).
 
 No link is ever false. With the default settings, a pair exactly at the threshold is missed about once in a million
 times, and a more similar pair far less often.
@@ -18,10 +20,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.llm.arrays import Ragged, mix, run_starts, slices
+from tastemesh.llm.arrays import Ragged, mix, ranges, run_starts, slices
 from tastemesh.llm.frames import id_column, map_batches, stored
 from tastemesh.llm.linking import Comparison, link_within_groups, lowest_reachable
 from tastemesh.llm.words import minhash, shingle_sets, tagged
@@ -33,6 +35,8 @@ _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest binary, bands arra
 # A block of texts counts each document as its shingles plus this many, so that it is short in rows and in bytes.
 _DOCUMENT_WEIGHT = 500
 _LARGE_CLUSTER_BLOCKS = 8
+# So few texts are compared without an index.
+_FEW_TEXTS = 8
 
 
 @dataclass(frozen=True)
@@ -153,11 +157,49 @@ def _both_ends() -> Column:
 
 
 def _confirmed_links(clusters: DataFrame, signed: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    def texts_of(members: DataFrame) -> DataFrame:
+        return texts.join(lookup_table(members.select("doc_id")), "doc_id", "left_semi").distinct()
+
+    weight, block_weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"), rule.block_size * _DOCUMENT_WEIGHT
     members = stored(signed.join(clusters, "doc_id").groupBy("group", "doc_id").agg(weight))
-    needed = texts.join(lookup_table(members.select("doc_id")), "doc_id", "left_semi").distinct()
-    payloads = needed.withColumnRenamed("text", "payload")
-    return link_within_groups(members, payloads, partial(_compare_sets, rule=rule), rule.block_size * _DOCUMENT_WEIGHT)
+    weights = members.groupBy("group").agg(F.sum("weight").alias("total"))
+    heavy = lookup_table_if_any(weights.where(F.col("total") > block_weight).select("group"))
+    if heavy is not None:
+        crowded = members.join(heavy, "group")
+        members = stored(members.join(heavy, "group", "left_anti").union(_split_up(crowded, texts_of(crowded), rule)))
+    payloads = texts_of(members).withColumnRenamed("text", "payload")
+    return link_within_groups(members, payloads, partial(_compare_sets, rule=rule), block_weight)
+
+
+def _split_up(members: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Divide groups into the parts that their members' rarest shingles connect. No similar pair is separated."""
+    sets = map_batches(texts, partial(_shingle_lists, rule=rule), "doc_id long, shingles array<long>")
+    sets = stored(sets.join(members, "doc_id").withColumn("text_number", F.monotonically_increasing_id()))
+    size, key = F.size("shingles").cast("long").alias("size"), ["group", "shingle"]
+    uses = sets.select("group", "doc_id", "text_number", size, F.explode("shingles").alias("shingle"))
+    shared = uses.join(lookup_table(uses.groupBy(key).count().where("count > 1")), key)
+    from_here = F.row_number().over(Window.partitionBy("text_number").orderBy(F.desc("count"), "shingle"))
+    placed = shared.withColumn("reach", _reach(from_here.cast("long"), F.col("size"), rule))
+    prefixes = stored(placed.where(100 * F.col("reach") >= rule.min_percent**2 * F.col("size")))
+
+    limits = prefixes.groupBy(key).agg(F.max("reach").alias("furthest"), F.min("size").alias("smallest"))
+    fitting = f"{rule.min_percent} * size <= furthest AND {rule.min_percent} * smallest <= reach"
+    meeting = stored(prefixes.join(lookup_table(limits), key).where(fitting).select(*key, "doc_id"))
+    hosts = lookup_table(meeting.groupBy(key).agg(F.min("doc_id").alias("root")))
+    roots = lowest_reachable(stored(meeting.join(hosts, key).where("doc_id != root")[["doc_id", "root"]].distinct()))
+    part = F.xxhash64("group", F.coalesce("root", "doc_id")).alias("group")
+    return members.join(roots, "doc_id", "left").select(part, "doc_id", "weight")
+
+
+def _reach(shared: Column | np.ndarray, size: Column | np.ndarray, rule: NearDuplicateRule) -> Column | np.ndarray:
+    """`min_percent` times the largest size of a set that is similar to one of `size` if they share at most `shared`."""
+    return (100 + rule.min_percent) * shared - rule.min_percent * size
+
+
+def _shingle_lists(batches: Iterator[pa.RecordBatch], rule: NearDuplicateRule) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        hashes, offsets = shingle_sets(batch["text"], rule.shingle_words)
+        yield batch.select(["doc_id"]).append_column("shingles", Ragged(hashes.view(np.int64), offsets).to_lists())
 
 
 def _sign(batches: Iterator[pa.RecordBatch], rule: NearDuplicateRule) -> Iterator[pa.RecordBatch]:
@@ -193,13 +235,52 @@ def _compare_sets(column: pa.Array, rule: NearDuplicateRule) -> Comparison:
     hashes, sizes = map(np.concatenate, zip(*((part.values, part.lengths) for part in hashed)))
     order, numbers = np.argsort(hashes), np.empty(len(hashes), np.int32)
     numbers[order] = np.cumsum(run_starts(hashes[order]), dtype=np.int32)
-    sets, in_row = Ragged.of_lengths(numbers, sizes), np.zeros(len(numbers) + 1, bool)
-
-    def similar(row: int, others: np.ndarray) -> np.ndarray:
-        theirs = sets.take(others)
-        in_row[sets.row(row)] = True
-        shared = Ragged(in_row[theirs.values], theirs.offsets).sums()
-        in_row[sets.row(row)] = False
-        return 100 * shared >= rule.min_percent * (sizes[row] + sizes[others] - shared)
-
-    return similar
+    return _SetComparison(Ragged.of_lengths(numbers, sizes), rule)
+
+
+class _SetComparison:
+    """Compares sets of numbered shingles in full, unless their rarest shingles show that they cannot be similar."""
+
+    def __init__(self, sets: Ragged, rule: NearDuplicateRule) -> None:
+        self._sets, self._sizes, self._rule = sets, sets.lengths, rule
+        self._in_row = np.zeros(len(sets.values) + 1, bool)
+        self._prefixes: Ragged | None = None
+
+    def __call__(self, row: int, others: np.ndarray) -> np.ndarray:
+        similar = self._possible(row, others) if len(others) > _FEW_TEXTS else np.ones(len(others), bool)
+        if similar.any():
+            similar[np.flatnonzero(similar)] = self.in_full(row, others[similar])
+        return similar
+
+    def in_full(self, row: int, others: np.ndarray) -> np.ndarray:
+        own, theirs = self._sets.row(row), self._sets.take(others)
+        self._in_row[own] = True
+        shared = Ragged(self._in_row[theirs.values], theirs.offsets).sums()
+        self._in_row[own] = False
+        return 100 * shared >= self._rule.min_percent * (len(own) + theirs.lengths - shared)
+
+    def _possible(self, row: int, others: np.ndarray) -> np.ndarray:
+        """From their rarest common shingle on, each of two similar sets must still reach the other's size."""
+        if self._prefixes is None:
+            self._index_prefixes()
+        shingles, reach = np.divmod(self._prefixes.row(row), 1 << 32)
+        first, end = (np.searchsorted(self._keys, (shingles << 32) + size) for size in (self._sizes[row], 1 << 32))
+        if (end - first).sum() > self._sizes[others].sum():
+            return np.ones(len(others), bool)
+        met = self._holders[ranges(first, end - first)]
+        possible = np.zeros(len(self._sizes), bool)
+        possible[met[self._sizes[met] <= np.repeat(reach, end - first)]] = True
+        return possible[others]
+
+    def _index_prefixes(self) -> None:
+        """Each set's rarest shingles with their reach as `shingle << 32 | reach`, and the same keys in sorted order."""
+        (shingles, offsets), percent = self._sets, self._rule.min_percent
+        by_rarity = Ragged(np.bincount(shingles)[shingles] << 32 | shingles, offsets)
+        for number in range(len(self._sizes)):
+            by_rarity.row(number).sort()
+        lengths = (100 - percent) * self._sizes // 100 + (self._sizes > 0)
+        sizes, rarest = np.repeat(self._sizes, lengths), by_rarity.values[ranges(offsets[:-1], lengths)] & 0xFFFFFFFF
+        keys = rarest << 32 | _reach(sizes - ranges(0, lengths), sizes, self._rule) // percent
+        order = np.argsort(keys)
+        self._prefixes = Ragged.of_lengths(keys, lengths)
+        self._keys, self._holders = keys[order], self._prefixes.rows_at(order)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tastemesh.llm import near_duplicates
 from tastemesh.llm.arrays import mix
 from tastemesh.llm.linking import link_within_groups, lowest_reachable
 from tastemesh.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups, odd_sketches
@@ -63,6 +64,23 @@ def test_a_group_of_similar_members_takes_linearly_many_comparisons(spark):
     assert compared.value == 4999
 
 
+@pytest.mark.parametrize("block_size", [2048, 10_000])
+def test_pages_with_one_template_take_linearly_many_full_comparisons(spark, monkeypatch, block_size):
+    compared, in_full = spark.sparkContext.accumulator(0), near_duplicates._SetComparison.in_full
+
+    def counting(self, row, others):
+        compared.add(len(others))
+        return in_full(self, row, others)
+
+    monkeypatch.setattr(near_duplicates._SetComparison, "in_full", counting)
+    # Every tenth page is the one before it with one more word.
+    originals = {number: number - (number % 10 == 1) for number in range(4000)}
+    pages = {n: f"{numbered(0, 164)} {numbered(1000 + 50 * of, 1040 + 49 * of + n)}" for n, of in originals.items()}
+    found = near_duplicate_groups(texts_frame(spark, list(pages.items())), NearDuplicateRule(block_size=block_size))
+    assert dict(rows_of(found, "doc_id", "component_id")) == originals
+    assert 400 <= compared.value < len(pages) / 4
+
+
 def test_a_long_chain_of_shuffled_ids_is_one_component(spark):
     ids = random.Random(2).sample(range(40), 40)
     links = frame(spark, [(max(pair), min(pair)) for pair in zip(ids, ids[1:])], "doc_id long, root long")

@@ -1,5 +1,8 @@
 """DataFrame helpers that the text operators share."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +11,28 @@ from pyspark.sql.types import StructType
 
 from tastemesh.llm.arrays import BatchFunction, releasing_memory
 from tastemesh.operators.joins import lookup_table
-from tastemesh.session import materialize_in_loop
+from tastemesh.session import scratch_path
+from tastemesh.sources.filesystem import Location
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def stored(frame: DataFrame, dictionary: bool = False) -> DataFrame:
     """Write `frame` to the shared folder and read it back. A `dictionary` suits columns with few distinct values."""
-    return materialize_in_loop(frame, dictionary)
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    if clean_up := _clean_up.get():
+        clean_up.callback(Location(spark, path).delete)
+    frame.write.option("parquet.enable.dictionary", dictionary).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete at the end of the block what operators stored within it. Write their results before that."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 def map_batches(frame: DataFrame, work: BatchFunction, schema: StructType | str) -> DataFrame:

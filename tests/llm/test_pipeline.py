@@ -1,11 +1,12 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tastemesh.llm import bpe
-from tastemesh.llm.frames import stored
+from tastemesh.llm.frames import stored, temporary_tables
 from tastemesh.llm.queries import default_vocabulary
 from tests.llm.corpus import DOCUMENT_COLUMNS, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -48,3 +49,10 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_nothing_gives_nothing(s
 
     decoded = dict(rows_of(bpe.decode(docs, default_vocabulary()), "doc_id", "text"))
     assert (decoded[3], decoded[4]) == (texts[3].replace("c41e9b07d3a85f62", "[REDACTED]"), texts[4])
+
+
+def test_temporary_tables_are_gone_after_their_block(spark):
+    with temporary_tables():
+        inside = stored(spark.range(3)).inputFiles()
+    outside = stored(spark.range(3)).inputFiles()
+    assert [name for name in inside + outside if Path(name.removeprefix("file:")).exists()] == outside

@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near copies and benchmark leaks, mask secrets, encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `documents` and `benchmark` tables.
-All stages but the last return the columns that they were given. Nulls, repeated rows and empty tables are treated as
-the docstrings of the operators say.
+All stages but the last return the columns that they were given, whatever their names. Texts of any length are taken
+whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,41 +10,53 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm import bpe
 from tastemesh.llm.decontamination import drop_contaminated
-from tastemesh.llm.frames import stored
+from tastemesh.llm.frames import temporary_tables
 from tastemesh.llm.near_duplicates import drop_near_duplicates
 from tastemesh.llm.quality import drop_low_quality
 from tastemesh.llm.queries import default_vocabulary
 from tastemesh.llm.secrets import redact_secrets
-from tastemesh.session import configure
+from tastemesh.session import LoopVariable, configure
 from tastemesh.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are outliers in their language and source."""
+    """Drop the documents that fail the base rules or are outliers in their language and source.
+
+    Null and empty texts fail, a null language or source is a name like any other, and repeated rows fare alike.
+    """
     configure(spark)
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies, once."""
+    """Keep the lowest id of each group of exact and near copies, once.
+
+    A text without words and a row without an id are copies of nothing. Of rows with one id, the last text stays.
+    """
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of some benchmark item."""
+    """Drop the documents that hold at least half of some benchmark item.
+
+    Each row is judged by its own text, so null and empty texts stay, and ids may be null or repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets but widely copied examples, and bring `n_chars` up to date. Every document stays."""
+    """Mask all secrets but widely copied examples, and bring `n_chars` up to date. Every document stays.
+
+    A null text stays null, a null source is an owner like any other, and repeated rows count once and fare alike.
+    """
     configure(spark)
     masked = redact_secrets(docs, owner="source", repository="doc_id")
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id, token_ids, n_tokens` of every document."""
+    """`doc_id, token_ids, n_tokens` of every row, repeated or not. A null or empty text has no tokens."""
     return bpe.encode(docs, default_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -58,8 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read from there.
+
+    Once it is written, the stage's own tables and the result before it are deleted.
+    """
+    docs, latest = read_table(spark, sf_dir, "documents"), LoopVariable()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = latest(stage(spark, docs, sf_dir))
     return docs

@@ -103,11 +103,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards that are balanced by bytes. `slot` is its position within the shard."""
-    assigned = assign_shards(read_table(spark, data_dir, "documents"), SHARDS, scratch_path(spark, "slot-map"))
-    return assigned.select(
+    figures = {"size": record_size(), "text_crc32": F.crc32(text_column())}
+    documents = read_table(spark, data_dir, "documents").withColumns(figures)
+    return assign_shards(documents, SHARDS, scratch_path(spark, "slot-map")).select(
         "doc_id",
-        record_size().alias("size"),
-        F.crc32(text_column()).alias("text_crc32"),
+        *figures,
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemesh.llm.frames import id_column, text_column
+from tastemesh.settings import SHUFFLE_PARTITIONS
 from tastemesh.sources.filesystem import Location
 
 # Bytes that a record takes besides its text.
@@ -82,7 +83,10 @@ def assign_shards(documents: DataFrame, shards: int, map_folder: str, slots: int
 
     The latest map in `map_folder` is rebalanced for these documents, and stored as a new version if that changes it.
     `slots` applies to the first version only. Records are hashed by id and text, so neither a mass of copies nor
-    repeated or null ids crowd one slot. All rows stay, and all columns but those with the added names.
+    repeated or null ids crowd one slot. Positions follow the slot and then the hash; rows equal in id and text take
+    consecutive ones in any order. All rows stay, and all columns but those with the added names.
+
+    Rows are shuffled once, into runs of a shard's slots, and without their text unless the caller goes on to use it.
     """
     spark = documents.sparkSession
     current = SlotMap.load(spark, map_folder) or SlotMap.unassigned(slots)
@@ -93,21 +97,27 @@ def assign_shards(documents: DataFrame, shards: int, map_folder: str, slots: int
     if slot_map is not current:
         slot_map.save(spark, map_folder)
 
-    layout = F.broadcast(spark.createDataFrame(_layout(slot_map, {number: rows for number, _, rows in usage})))
-    slotted = documents.drop("virtual_slot", "shard", "map_version", "position").withColumn("virtual_slot", slot)
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(record_hash)) - 1
-    return slotted.join(layout, slotted["virtual_slot"] == layout["slot"]).select(
-        slotted["*"],
-        layout["shard"].cast("int").alias("shard"),
+    run_bytes = sum(size for _, size, _ in usage) // SHUFFLE_PARTITIONS.of(documents) + 1
+    layout = F.broadcast(spark.createDataFrame(_layout(slot_map, {row[0]: row[1:] for row in usage}, run_bytes)))
+    kept = documents.drop("virtual_slot", "shard", "map_version", "position").columns
+    columns = [documents[name].alias(f"kept_{number}") for number, name in enumerate(kept)]
+    slotted = documents.select(*columns, slot.alias("virtual_slot"), record_hash.alias("hash"))
+    within_run = F.row_number().over(Window.partitionBy("shard", "run_start").orderBy("virtual_slot", "hash")) - 1
+    return slotted.join(layout, "virtual_slot").select(
+        *(F.col(f"kept_{number}").alias(name) for number, name in enumerate(kept)),
+        "virtual_slot",
+        F.col("shard").cast("int"),
         F.lit(slot_map.version).alias("map_version"),
-        (layout["first_position"] + within_slot).alias("position"),
+        (F.col("run_start") + within_run).alias("position"),
     )
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` as one folder per shard. Many tasks write to a large shard at once."""
-    arranged = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
-    arranged.write.partitionBy("shard").parquet(folder)
+    """Write the result of `assign_shards` as one folder per shard, each file sorted by `position`, without a shuffle.
+
+    Every row is written as it is, null or repeated. A shard without rows has no folder, and `folder` must be new.
+    """
+    assigned.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(folder)
 
 
 def _moved(owners: tuple[int, ...], weights: list[int], shards: int, tolerance: float) -> tuple[int, ...]:
@@ -133,10 +143,12 @@ def _moved(owners: tuple[int, ...], weights: list[int], shards: int, tolerance:
     return tuple(new_owners)
 
 
-def _layout(slot_map: SlotMap, slot_rows: Mapping[int, int]) -> pa.Table:
-    """Each slot's shard, and how many rows of lower slots precede it there."""
-    filled, firsts = [0] * slot_map.shards, []
+def _layout(slot_map: SlotMap, usage: Mapping[int, tuple[int, int]], run_bytes: int) -> pa.Table:
+    """Each slot's shard, and the position at which its run starts there, given the slots' bytes and rows."""
+    filled_bytes, filled_rows, run_starts, starts = Counter(), Counter(), {}, []
     for slot, shard in enumerate(slot_map.owners):
-        firsts.append(filled[shard])
-        filled[shard] += slot_rows.get(slot, 0)
-    return pa.table({"slot": range(len(firsts)), "shard": slot_map.owners, "first_position": firsts})
+        starts.append(run_starts.setdefault((shard, filled_bytes[shard] // run_bytes), filled_rows[shard]))
+        size, rows = usage.get(slot, (0, 0))
+        filled_bytes[shard] += size
+        filled_rows[shard] += rows
+    return pa.table({"virtual_slot": range(len(starts)), "shard": slot_map.owners, "run_start": starts})

@@ -108,6 +108,12 @@ def test_shard_assignments(result_of, texts):
     sizes = Counter(row.shard for row in found)
     assert sorted(sizes) == list(range(40))
     assert {(row.shard, row.slot) for row in found} == {(shard, n) for shard in sizes for n in range(sizes[shard])}
+    # No shard could give up a slot and still hold more bytes than the lightest one.
+    slot_bytes = Counter()
+    for row in found:
+        slot_bytes[row.shard, row.virtual_slot] += row.size
+    loads = {shard: sum(row.size for row in found if row.shard == shard) for shard in sizes}
+    assert all(loads[shard] - size <= min(loads.values()) for (shard, _), size in slot_bytes.items())
 
 
 def test_token_digests(result_of, texts):

@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.llm import bpe
-from tastemesh.llm.arrays import Ragged, gathered, ranges, run_starts, slices
+from tastemesh.llm.arrays import Ragged, from_varints, gathered, ranges, run_starts, slices, to_varints
 from tastemesh.llm.frames import id_column, map_batches, stored
 from tastemesh.llm.key_counts import most_used
 from tastemesh.llm.piece_model import PieceModel
 
-_TOKENIZED_BYTES = 2 * 1024 * 1024
+_TOKENIZED_BYTES = 1024 * 1024
+_COUNTED_BYTES = 2 * 1024 * 1024
 _BATCH_TOKENS = 128 * 1024
 
 _IDS, _SIZES = ["a_ids", "b_ids"], ["a_sizes", "b_sizes"]
+# What stands before an id in spelled groups: nothing at first, or the sign of a new group, side or token.
+_SIGNS = ["", ";", "|", ","]
 
 
 @dataclass(frozen=True)
@@ -60,50 +63,46 @@ class Side:
         return Ragged(joined.values, joined.offsets[ids.offsets]).to_binary()
 
 
-def align(documents: DataFrame, a: Side, b: Side) -> DataFrame:
-    """`doc_id, a_ids, b_ids, a_sizes, b_sizes` for every row; the sizes are each side's tokens per group, in order.
+def align(documents: DataFrame, a: Side, b: Side, spelled: bool = False) -> DataFrame:
+    """`doc_id, a_ids, b_ids, a_sizes, b_sizes, links` for every row. The sizes are each side's tokens per group.
 
-    All four lists are empty if the text is null, empty or not UTF-8, or if the tokens of either side do not spell it.
-    Ids are only passed on, so they may be null or repeated. There is no shuffle.
+    `links` is the row's linked id pairs, packed for `link_counts` and `score_links`. If `spelled`, `groups` has the
+    groups as text, such as `1,2|7;3|8,9`. All are empty if the text is null, empty or not UTF-8, or if the tokens of
+    either side do not spell it. Ids are only passed on, so they may be null or repeated.
     """
     texts = documents.select(id_column(), F.nullif(F.try_validate_utf8("text"), F.lit("")).alias("text"))
-    schema = ", ".join(["doc_id long", *(f"{name} array<int>" for name in (*_IDS, *_SIZES))])
-    return map_batches(texts, partial(_align_batches, a=a, b=b), schema)
+    lists = [f"{name} array<int>" for name in (*_IDS, *_SIZES)]
+    schema = ", ".join(["doc_id long", *lists, "links binary", *["groups string"] * spelled])
+    return map_batches(texts, partial(_align_batches, a=a, b=b, spelled=spelled), schema)
 
 
-def spell_groups(aligned: DataFrame) -> DataFrame:
-    """Replace the sizes, and any column named `groups`, by `groups`: the ids as text such as `1,2|7;3|8,9`."""
-    others = aligned.drop("groups")
-    return map_batches(others, _spell_batches, others.drop(*_SIZES).withColumn("groups", F.lit("")).schema)
-
-
-def link_counts(aligned: DataFrame, a: Side, b: Side) -> DataFrame:
+def link_counts(aligned: DataFrame) -> DataFrame:
     """`a_id, b_id, documents, best`: how many rows link each pair, and whether no pair of that `a_id` has more.
 
     Repeated rows each count, and several pairs may tie for `best`.
     """
-    tallies = map_batches(aligned.select(_IDS), partial(_count_links, a=a, b=b), "a_id int, b_id int, documents long")
+    tallies = map_batches(aligned.select("links"), _count_links, "a_id int, b_id int, documents long")
     counts = tallies.groupBy("a_id", "b_id").agg(F.sum("documents").alias("documents"))
     # An id has at most one row per id of the other vocabulary, so this window is bounded.
     return counts.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a_id")))
 
 
-def score_links(aligned: DataFrame, a: Side, b: Side, head_rows: int = 1_000_000) -> DataFrame:
-    """Replace the ids by figures on how usual a row's links are in the corpus. Other columns are passed on.
+def score_links(aligned: DataFrame, head_rows: int = 1_000_000) -> DataFrame:
+    """Replace ids, sizes and links by figures on how usual a row's links are in the corpus. Other columns stay.
 
     `n_links` counts the links, `n_best` those that are `best` in `link_counts`, and `count_sum` adds up their
     `documents`; all are 0 for a row without tokens, and replace columns of those names. At most `head_rows` of the
     commonest pairs are broadcast, and the others joined, which does not affect the result.
     """
     figures = ["n_links", "n_best", "count_sum"]
-    passed = aligned.drop(*_IDS, *figures).columns
-    rows = stored(aligned.select(*_IDS, *(aligned[name].alias(f"passed_{n}") for n, name in enumerate(passed))), True)
+    passed = aligned.drop(*_IDS, *_SIZES, "links", *figures).columns
+    rows = stored(aligned.select("links", *(aligned[name].alias(f"passed_{n}") for n, name in enumerate(passed))))
     pair = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
-    counts = stored(link_counts(rows, a, b).select(pair.alias("pair"), F.col("documents").alias("uses"), "best"))
+    counts = stored(link_counts(rows).select(pair.alias("pair"), F.col("documents").alias("uses"), "best"))
     head = aligned.sparkSession.sparkContext.broadcast(most_used(counts, head_rows).toArrow())
 
     added = {name: F.lit(0).cast("long") for name in figures} | {"rare": F.lit(None).cast("array<long>")}
-    summed = map_batches(rows, partial(_sum_head, a=a, b=b, head=head), rows.drop(*_IDS).withColumns(added).schema)
+    summed = map_batches(rows, partial(_sum_head, head=head), rows.drop("links").withColumns(added).schema)
     summed = stored(summed.withColumn("row", F.monotonically_increasing_id()))
     head.destroy()
 
@@ -170,14 +169,30 @@ def _after_space(texts: pa.Array) -> pa.Array:
     return pc.utf8_replace_slice(texts, 0, 0, " ")
 
 
-def _align_batches(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[pa.RecordBatch]:
+def _align_batches(batches: Iterator[pa.RecordBatch], a: Side, b: Side, spelled: bool) -> Iterator[pa.RecordBatch]:
+    numbers = range(max(len(side.token_bytes.lengths) for side in (a, b)) if spelled else 0)
+    numerals = pa.array((f"{sign}{number}" for number in numbers for sign in _SIGNS), pa.binary())
     for batch in slices(_tokenized(batches, a, b), "a_ids", _BATCH_TOKENS):
         a_ids, b_ids = (Ragged.of_lists(batch[name]) for name in _IDS)
-        cuts = shared_cuts(a.ends(a_ids), b.ends(b_ids), a_ids.offsets)
+        ends = a.ends(a_ids), b.ends(b_ids)
+        cuts = shared_cuts(*ends, a_ids.offsets)
         first_groups = np.searchsorted(cuts[0], a_ids.offsets)
         for name, places in zip(_SIZES, cuts):
             batch = batch.append_column(name, Ragged(np.diff(places).astype(np.int32), first_groups).to_lists())
-        yield batch
+        batch = batch.append_column("links", _packed(_links(a_ids, b_ids, *ends)))
+        yield batch.append_column("groups", _as_text(a_ids, b_ids, *cuts, numerals)) if spelled else batch
+
+
+def _as_text(a_ids: Ragged, b_ids: Ragged, a_cuts: np.ndarray, b_cuts: np.ndarray, numerals: pa.Array) -> pa.Array:
+    """Interleave the ids group by group, and look each one up together with the sign before it."""
+    row_begins = a_ids.offsets + b_ids.offsets
+    signs = np.full(row_begins[-1] + 1, _SIGNS.index(","), np.int32)
+    signs[a_cuts + b_cuts], signs[a_cuts[1:] + b_cuts[:-1]], signs[row_begins] = map(_SIGNS.index, (";", "|", ""))
+    ids = np.empty(row_begins[-1], np.int32)
+    ids[ranges(a_cuts[:-1] + b_cuts[:-1], np.diff(a_cuts))] = a_ids.values
+    ids[ranges(a_cuts[1:] + b_cuts[:-1], np.diff(b_cuts))] = b_ids.values
+    text = Ragged.of_bytes(numerals.take(len(_SIGNS) * ids + signs[:-1]))
+    return Ragged(text.values, text.offsets[row_begins]).to_binary().view(pa.string())
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[pa.RecordBatch]:
@@ -189,10 +204,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[
         yield pa.record_batch([batch["doc_id"], *kept], ["doc_id", *_IDS])
 
 
-def _links(batch: pa.RecordBatch, a: Side, b: Side) -> Ragged:
+def _links(a_ids: Ragged, b_ids: Ragged, a_ends: np.ndarray, b_ends: np.ndarray) -> Ragged:
     """Each row's links as `a_id << 32 | b_id`. There is one for every stretch between two token ends of either side."""
-    a_ids, b_ids = (Ragged.of_lists(batch[name]) for name in _IDS)
-    a_ends, b_ends = a.ends(a_ids), b.ends(b_ids)
     starting = np.zeros(a_ends[-1], np.uint8)
     starting[a_ends[:-1]] = 1
     starting[b_ends[:-1]] += 2
@@ -202,50 +215,42 @@ def _links(batch: pa.RecordBatch, a: Side, b: Side) -> Ragged:
     return Ragged(left.astype(np.int64) << 32 | right, np.searchsorted(starts, a_ends[a_ids.offsets]))
 
 
-def _count_links(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[pa.RecordBatch]:
-    for batch in gathered(batches, "a_ids", 4 * _BATCH_TOKENS):
-        links = _links(batch, a, b)
-        for number in range(len(batch)):
-            links.row(number).sort()
-        first_in_row = run_starts(links.values)
-        first_in_row[links.offsets[:-1][links.lengths > 0]] = True
-        pairs, counts = np.unique(links.values[first_in_row], return_counts=True)
+def _packed(links: Ragged) -> pa.Array:
+    """Each row's distinct pairs as `a_id, b_id, occurrences`. Long lists would be costly to store and read."""
+    for number in range(len(links.offsets) - 1):
+        links.row(number).sort()
+    distinct = run_starts(links.values)
+    distinct[links.offsets[:-1][links.lengths > 0]] = True
+    pairs, offsets = links.where(distinct)
+    occurrences = np.diff(np.flatnonzero(distinct), append=len(distinct))
+    numbers = np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF, occurrences]).astype(np.int32)
+    return to_varints(Ragged(numbers.ravel(), 3 * offsets)).to_binary()
+
+
+def _unpacked(column: pa.Array) -> tuple[Ragged, np.ndarray]:
+    numbers, offsets = from_varints(Ragged.of_bytes(column))
+    a_ids, b_ids, occurrences = numbers.reshape(-1, 3).T.astype(np.int64)
+    return Ragged(a_ids << 32 | b_ids, offsets // 3), occurrences
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in gathered(batches, "links", _COUNTED_BYTES):
+        pairs, counts = np.unique(_unpacked(batch["links"])[0].values, return_counts=True)
         a_id, b_id = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         yield pa.record_batch({"a_id": a_id, "b_id": b_id, "documents": counts})
 
 
-def _sum_head(batches: Iterator[pa.RecordBatch], a: Side, b: Side, head: Broadcast) -> Iterator[pa.RecordBatch]:
+def _sum_head(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
     index = pd.Index(head.value["pair"].to_numpy())
     # A pair that is not found has the position -1, where a zero stands.
     best, uses = (np.append(head.value[name].to_numpy(), 0) for name in ("best", "uses"))
-    for batch in slices(batches, "a_ids", _BATCH_TOKENS):
-        links = _links(batch, a, b)
-        positions = index.get_indexer(links.values)
-        added = {
-            "n_links": links.lengths.astype(np.int64),
-            "n_best": Ragged(best[positions], links.offsets).sums(),
-            "count_sum": Ragged(uses[positions], links.offsets).sums(),
-            "rare": links.where(positions < 0).to_lists(),
-        }
-        yield pa.record_batch({name: batch[name] for name in batch.column_names if name not in _IDS} | added)
-
-
-def _spell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every id is looked up together with the sign before it: none, or that of a new group, a new side or a new id."""
-    signs, numerals = ["", ";", "|", ","], pa.array([], pa.binary())
-    for batch in slices(batches, "a_ids", _BATCH_TOKENS):
-        a_ids, b_ids, a_sizes, b_sizes = (Ragged.of_lists(batch[name]) for name in (*_IDS, *_SIZES))
-        runs = np.column_stack([a_sizes.values, b_sizes.values]).ravel()
-        of_b = np.repeat(np.tile([False, True], len(a_sizes.values)), runs)
-        ids = np.empty(len(of_b), np.int32)
-        ids[np.flatnonzero(~of_b)], ids[np.flatnonzero(of_b)] = a_ids.values, b_ids.values
-        if len(signs) * ids.max(initial=0) >= len(numerals):
-            numbers = range(1 << int(ids.max(initial=0)).bit_length())
-            numerals = pa.array([f"{sign}{number}" for number in numbers for sign in signs], pa.binary())
-
-        run_begins, row_begins = np.cumsum(runs) - runs, a_ids.offsets + b_ids.offsets
-        sign = np.full(len(ids) + 1, signs.index(","), np.int32)
-        sign[run_begins[0::2]], sign[run_begins[1::2]], sign[row_begins] = map(signs.index, (";", "|", ""))
-        spelled = Ragged.of_bytes(numerals.take(len(signs) * ids + sign[:-1]))
-        groups = Ragged(spelled.values, spelled.offsets[row_begins]).to_binary().view(pa.string())
-        yield batch.drop_columns(_SIZES).append_column("groups", groups)
+    for batch in slices(batches, "links"):
+        (pairs, offsets), occurrences = _unpacked(batch["links"])
+        positions = index.get_indexer(pairs)
+        worth = {"n_links": 1, "n_best": best[positions], "count_sum": uses[positions]}
+        result = batch.drop_columns("links")
+        for name, each in worth.items():
+            result = result.append_column(name, pa.array(Ragged(each * occurrences, offsets).sums()))
+        missing = Ragged(occurrences * (positions < 0), offsets)
+        rare = Ragged.of_lengths(np.repeat(pairs, missing.values), missing.sums())
+        yield result.append_column("rare", rare.to_lists())

@@ -161,12 +161,11 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each document's byte-level tokens with its pieces, digest the groups, and say how usual its links are."""
     sides = alignment.Side.byte_level(default_vocabulary()), alignment.Side.pieces(default_piece_model())
-    aligned = alignment.align(read_table(spark, data_dir, "documents"), *sides)
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *sides, spelled=True)
     lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
     counted = aligned.withColumns({name: F.size(column).cast("long") for name, column in lists.items()})
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    digested = alignment.spell_groups(counted).withColumn("groups_sha256", digest).drop("groups")
-    scored = alignment.score_links(digested, *sides)
+    scored = alignment.score_links(counted.withColumn("groups_sha256", digest).drop("groups"))
     return scored.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
 
 

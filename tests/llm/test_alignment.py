@@ -39,8 +39,8 @@ def test_groups_and_link_figures_equal_brute_force(spark, sides, head_rows):
     texts += [None, "", "a▁marker", " ", "=" * 3001, prose(rng, 60_000), *(prose(rng, 30) for _ in range(100))]
     rows = [*enumerate(texts), (None, "no id"), (0, "twice over"), (0, "twice over")]
 
-    aligned = with_clashing_columns(alignment.align(texts_frame(spark, rows), *sides), "groups", "rare", "n_best")
-    scored = alignment.score_links(alignment.spell_groups(aligned), *sides, head_rows)
+    aligned = with_clashing_columns(alignment.align(texts_frame(spark, rows), *sides, spelled=True), "rare", "n_best")
+    scored = alignment.score_links(aligned, head_rows)
     expected = brute_force.alignments([text for _, text in rows])
     found = rows_of(scored, "doc_id", "n_links", "n_best", "count_sum", "groups", "rare", "row")
     assert Counter(found) == Counter((row[0], *wanted[3:], "my rare", "my row") for row, wanted in zip(rows, expected))
@@ -48,14 +48,14 @@ def test_groups_and_link_figures_equal_brute_force(spark, sides, head_rows):
 
 def test_tied_partners_are_all_best(spark, sides):
     # Byte-level BPE has one token for " 12"; the pieces are the marker and the two digits.
-    counts = alignment.link_counts(alignment.align(texts_frame(spark, [(1, "12 12"), (2, "12")]), *sides), *sides)
+    counts = alignment.link_counts(alignment.align(texts_frame(spark, [(1, "12 12"), (2, "12")]), *sides))
     assert rows_of(counts, "documents", "best") == [(2, True)] * 3
 
 
 def test_texts_without_tokens_and_empty_tables(spark, sides):
     # Corrupted on purpose for this test.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert rows_of(alignment.align(broken, *sides)) == [(0, [], [], [], [])]
+    assert rows_of(alignment.align(broken, *sides)) == [(0, [], [], [], [], b"")]
     for documents, expected in ((broken, [(0, "", 0, 0, 0)]), (texts_frame(spark, []), [])):
-        spelled = alignment.spell_groups(alignment.align(documents, *sides))
-        assert rows_of(alignment.score_links(spelled, *sides)) == expected
+        spelled = alignment.align(documents, *sides, spelled=True)
+        assert rows_of(alignment.score_links(spelled)) == expected

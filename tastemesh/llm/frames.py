@@ -17,13 +17,13 @@ from tastemesh.sources.filesystem import Location
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
-def stored(frame: DataFrame, dictionary: bool = False) -> DataFrame:
-    """Write `frame` to the shared folder and read it back. A `dictionary` suits columns with few distinct values."""
+def stored(frame: DataFrame) -> DataFrame:
+    """Write `frame` to the shared folder and read it back."""
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     if clean_up := _clean_up.get():
         clean_up.callback(Location(spark, path).delete)
-    frame.write.option("parquet.enable.dictionary", dictionary).parquet(path)
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -6,7 +6,8 @@ back by position.
 
 A plain join would shuffle a row per word, most of them under a few keys. So a bounded head of the table, its most used
 rows, is broadcast, and a document travels as its *layout*: per position, the chunk's place in the head, in about two
-bytes. Only the chunks outside the head meet the table in a shuffled join, which thus has no hot key.
+bytes. The other chunks leave *gaps*. These are brought together by chunk, which makes the rest of the table right
+where it is needed, and their ids are joined back to the layouts.
 """
 
 import re
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.arrays import Ragged, from_varints, gathered, ranges, slices, to_varints
-from tastemesh.llm.frames import map_batches, row_key, stored
+from tastemesh.llm.frames import id_column, map_batches, stored
 from tastemesh.llm.key_counts import most_used
 from tastemesh.llm.piece_model import CONTROL, NORMAL, PieceModel
 
@@ -31,19 +32,24 @@ _LOOKUP_BYTES = 6 * 1024 * 1024
 _BATCH_TOKENS = 256 * 1024
 _OUTSIDE_HEAD = 0
 
-_ROW = ["doc_id", "content"]
-_ROW_SCHEMA = "doc_id long, content long"
+_ROW = ["id", "content"]
+_ROW_SCHEMA = "id long, content long"
 
 # Two bytes that UTF-8 never has. While decoding, one stands for a control id and the other for either byte.
 _CONTROL_BYTE, _INVALID_BYTE = b"\xff", b"\xfe"
 _UNDECODED = re.compile("[\udc80-\udcff]")
 
 
-def chunk_table(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """`chunk, uses, ids` for each distinct chunk of the `text` column. A space stands for the whitespace marker."""
+def chunk_table(documents: DataFrame, model: PieceModel, head_rows: int | None = None) -> DataFrame:
+    """`chunk, uses, ids` for each distinct chunk of `text`, or for at most `head_rows` short and much used ones.
+
+    A space stands for the whitespace marker.
+    """
     texts = documents.select(F.make_valid_utf8("text").alias("text"))
     tallies = map_batches(texts, partial(_count_chunks, model=model), "chunk string, uses long")
     distinct = tallies.groupBy("chunk").agg(F.sum("uses").alias("uses"))
+    if head_rows is not None:
+        distinct = most_used(stored(distinct.where(F.octet_length("chunk") <= _HEAD_CHUNK_BYTES)), head_rows)
     return map_batches(distinct, partial(_segment_chunks, model=model), "chunk string, uses long, ids array<int>")
 
 
@@ -58,23 +64,21 @@ def encode(
     controls = [model.begin_id] * add_begin, [model.end_id] * add_end
     if any(number >= len(model.types) for numbers in controls for number in numbers):
         raise ValueError("the model has no such control piece")
-    table = stored(chunk_table(documents, model))
-    head = most_used(table.where(F.octet_length("chunk") <= _HEAD_CHUNK_BYTES), head_rows).toArrow()
-    head = head.sort_by([("uses", "descending")])
+    head = chunk_table(documents, model, head_rows).toArrow().sort_by([("uses", "descending")])
     context = documents.sparkSession.sparkContext
     head_chunks, head_ids = (context.broadcast(head[name].combine_chunks()) for name in ("chunk", "ids"))
 
-    keyed = documents.select(row_key(documents).alias("row"), F.make_valid_utf8("text").alias("text"))
-    texts = keyed.select("row.*", "text")
-    layouts = map_batches(texts, partial(_layouts, model=model, head=head_chunks), f"{_ROW_SCHEMA}, layout binary")
-    gap_schema = f"{_ROW_SCHEMA}, position int, chunk string"
-    gaps = map_batches(texts, partial(_gaps, model=model, head=head_chunks), gap_schema)
-    filled = gaps.join(table.hint("shuffle_hash"), "chunk").select(*_ROW, "position", "ids").repartition(*_ROW)
-    by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    fillings = filled.groupBy(*_ROW).agg(by_position["ids"].alias("filling"))
+    texts = documents.select(id_column(), F.make_valid_utf8("text").alias("text"))
+    texts = texts.withColumns({"id": F.zeroifnull("doc_id"), "content": F.xxhash64("text")})
+    lay_out, find_gaps = (partial(step, model=model, head=head_chunks) for step in (_layouts, _gaps))
+    layouts = map_batches(texts, lay_out, f"{_ROW_SCHEMA}, doc_id long, layout binary")
+    gaps = map_batches(texts, find_gaps, f"{_ROW_SCHEMA}, position int, chunk string")
+    by_chunk = gaps.hint("rebalance", "chunk").sortWithinPartitions("chunk")
+    filled = map_batches(by_chunk, partial(_fill_gaps, model=model), f"{_ROW_SCHEMA}, position int, ids binary")
 
-    same_row = [layouts[name].eqNullSafe(fillings[name]) for name in _ROW]
-    joined = layouts.join(fillings.hint("shuffle_hash"), same_row, "left").select(layouts.doc_id, "layout", "filling")
+    by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    fillings = filled.repartition(*_ROW).groupBy(*_ROW).agg(by_position["ids"].alias("filling"))
+    joined = layouts.join(fillings.hint("shuffle_hash"), _ROW, "left").drop(*_ROW)
     assemble = partial(_assemble, head=head_ids, controls=controls)
     return map_batches(joined, assemble, "doc_id long, token_ids array<int>")
 
@@ -103,11 +107,11 @@ def _segment_chunks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Ite
 def _looked_up(
     batches: Iterator[pa.RecordBatch], model: PieceModel, head: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array, Ragged]]:
-    """The rows' keys, all their chunks, and per row the chunks' places in the head, counted from 1."""
+    """The rows without their texts, all their chunks, and per row the chunks' places in the head, counted from 1."""
     for batch in gathered(batches, "text", _LOOKUP_BYTES):
         chunks = model.chunks(batch["text"])
         places = pc.index_in(chunks.values, head.value).fill_null(_OUTSIDE_HEAD - 1).to_numpy() + 1
-        yield batch.select(_ROW), chunks.values, Ragged(places, chunks.offsets.to_numpy())
+        yield batch.select([*_ROW, "doc_id"]), chunks.values, Ragged(places, chunks.offsets.to_numpy())
 
 
 def _layouts(batches: Iterator[pa.RecordBatch], model: PieceModel, head: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -120,7 +124,15 @@ def _gaps(batches: Iterator[pa.RecordBatch], model: PieceModel, head: Broadcast)
         gaps = np.flatnonzero(places.values == _OUTSIDE_HEAD)
         rows = places.rows_at(gaps)
         positions = pa.array(gaps - places.offsets[rows], pa.int32())
-        yield keys.take(rows).append_column("position", positions).append_column("chunk", chunks.take(gaps))
+        owners = keys.select(_ROW).take(rows)
+        yield owners.append_column("position", positions).append_column("chunk", chunks.take(gaps))
+
+
+def _fill_gaps(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "chunk"):
+        chunks = batch["chunk"].dictionary_encode()
+        ids = to_varints(Ragged.of_lists(model.segment(chunks.dictionary))).to_binary()
+        yield batch.drop_columns("chunk").append_column("ids", ids.take(chunks.indices))
 
 
 def _assemble(
@@ -132,7 +144,7 @@ def _assemble(
     known = pa.concat_arrays([opening, head.value.cast(lists), closing])
     for batch in slices(batches, "layout"):
         places = from_varints(Ragged.of_bytes(batch["layout"]))
-        filling = batch["filling"].flatten().cast(lists)
+        filling = from_varints(Ragged.of_bytes(batch["filling"].flatten())).to_lists()
         places.values[places.values == _OUTSIDE_HEAD] = len(known) + np.arange(len(filling))
 
         framed = Ragged.of_lengths(np.zeros(len(places.values) + 2 * len(batch), np.int32), places.lengths + 2)

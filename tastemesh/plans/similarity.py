@@ -97,7 +97,7 @@ def count_new_ratings(store: Store, withheld: DataFrame | None = None, by_deltas
     """`refresh_users` for all ratings that were written since the neighbour lists were last current.
 
     The stored sums are updated `by_deltas`, or else the writers' pairs are summed anew, with the same result. Deltas
-    are the default for a small batch on clustered ratings.
+    need clustered ratings, and are the default for a small batch.
     """
     matrix, changes, rule = stored_matrix(store), store.read(schemas.UNCOUNTED_RATINGS), stored_rule(store)
     store.create_empty(schemas.UNCOUNTED_RATINGS, schemas.UNCOUNTED_COLUMNS)

@@ -14,11 +14,12 @@ from tastemesh import schemas
 from tastemesh.dataset import StoredDataset
 from tastemesh.operators.business_similarity import MIN_JACCARD
 from tastemesh.operators.user_similarity import DEFAULT_RULE, NeighborRule
-from tastemesh.plans import chain, delivery, experiment, export, load, serve, similarity, subsets
+from tastemesh.plans import chain, delivery, experiment, export, load, property_graph, serve, similarity, subsets
 from tastemesh.queries import find_query
 from tastemesh.recommend.popular_as_of import FALLBACKS
 from tastemesh.session import build_session
 from tastemesh.sources.files import RefusedInput, refuse_unless
+from tastemesh.sources.graph_csv import RECORDS_PER_FILE
 from tastemesh.sources.metadata_json import MetadataFiles
 from tastemesh.sources.ratings_csv import RatingFiles
 from tastemesh.sources.store import Store
@@ -169,6 +170,14 @@ def _mixed(spark: SparkSession, args: argparse.Namespace) -> None:
         mixed.finish(spark)
 
 
+def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a dataset and both its similarities as node and relationship files for a graph database."""
+    output = Store(spark, args.output)
+    property_graph.export_graph(Store(spark, args.dataset), output, args.records_per_file)
+    for kind in (*property_graph.NODES, *property_graph.RELATIONSHIPS):
+        print(kind.name, output.folder(kind.name))
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a stored table, or copy it to plain Parquet."""
     _emit(Store(spark, args.dataset).read(args.table), args.output)
@@ -289,6 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--patience-seconds", type=int, help="how far one stream may get ahead before it stops waiting")
     sub.add_argument("--more-to-come", action="store_true", help="leave the last requests waiting for later writes")
 
+    command(_graph, "dataset", "output").add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
     command(_show, "dataset", optional=["output"]).add_argument("table")
     command(_unused, "dataset")
     command(_query, "data-dir", optional=["output"]).add_argument("name")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_table, union_all
-from tastemesh.operators.ranking import Order, Ranker, take_leading, top_k
+from tastemesh.operators.joins import broadcast_if_small, lookup_table, size_in_bytes, union_all
+from tastemesh.operators.ranking import Order, Ranker, number_within, take_leading, top_k
 from tastemesh.schemas import RATING_KEY
-from tastemesh.session import materialize
+from tastemesh.session import materialize, measured
 
 EVER, FOREVER = -(2**63), 2**63 - 1
 
@@ -98,11 +98,49 @@ def join_leading(
     """
     levels = (events.agg(F.max("moment")).first()[0] or 0).bit_length()
     deepest = periods.agg(F.max("depth")).first()[0] or 1
-    widths = F.explode(F.array(*(F.lit(2**level).cast("long") for level in range(levels + 1))))
-    span = [*keys, "_width", "_span"]
+    span = [*keys, "span"]
+    filed = _in_spans(events, "moment", levels)
+    return take_leading(_cut_into_spans(periods, "since", "until", levels), rank(filed, span, order, deepest), span)
 
-    filed = events.withColumn("_width", widths).withColumn("_span", F.expr("moment div _width"))
-    first, end = F.expr("(since + _width - 1) div _width"), F.expr(f"least(until, {2**levels}) div _width")
+
+def shared_spans(events: DataFrame, periods: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Repeat events and periods per `span`. Two of one key share one span if the period holds the event, else none.
+
+    Time is counted in the ends of a key's own periods, so each row is repeated only by the logarithm of their number.
+    A period without ends is not repeated at all.
+    """
+    ends = periods.select(*keys, F.explode(F.array("since", "until")).alias("_at")).distinct()
+    ticks = number_within(ends, keys, ["_at"], "_tick").select(*keys, "_at", (F.col("_tick") - 1).alias("_tick"))
+    ticks, size, last = measured(ticks, size_in_bytes(ticks), F.max("_tick"))
+    ticks, levels = broadcast_if_small(ticks, size), (last or 0).bit_length()
+    opening, closing = ticks.toDF(*keys, "since", "_first"), ticks.toDF(*keys, "until", "_end")
+
+    steps = opening.withColumn("_end", F.col("_first") + 1).join(closing, [*keys, "_end"])
+    counted = periods.join(opening, [*keys, "since"]).join(closing, [*keys, "until"])
+    counted = counted.withColumn("_end", F.when(F.col("until") == FOREVER, FOREVER).otherwise(F.col("_end")))
+    return (
+        _in_spans(join_during(events, steps, keys), "_first", levels).select(*events.columns, "span"),
+        _cut_into_spans(counted, "_first", "_end", levels).select(*periods.columns, "span"),
+    )
+
+
+def _in_spans(events: DataFrame, at: str, levels: int) -> DataFrame:
+    """Repeat each event for the `span` of every width that holds it."""
+    return _named_span(_with_widths(events, levels).withColumn("span", F.expr(f"{at} div _width")))
+
+
+def _cut_into_spans(periods: DataFrame, since: str, until: str, levels: int) -> DataFrame:
+    """Repeat each period for the fewest values of `span` that cover just its part below 2 ** `levels`."""
+    first, end = F.expr(f"({since} + _width - 1) div _width"), F.expr(f"least({until}, {2**levels}) div _width")
     unpaired = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
-    covered = periods.withColumn("_width", widths).where(first < end).withColumn("_span", F.explode(unpaired))
-    return take_leading(covered.where(F.isnotnull("_span")), rank(filed, span, order, deepest), span)
+    covered = _with_widths(periods, levels).where(first < end).withColumn("span", F.explode(unpaired))
+    return _named_span(covered.where(F.isnotnull("span")))
+
+
+def _with_widths(rows: DataFrame, levels: int) -> DataFrame:
+    return rows.withColumn("_width", F.explode(F.array(*(F.lit(2**level).cast("long") for level in range(levels + 1)))))
+
+
+def _named_span(rows: DataFrame) -> DataFrame:
+    """Name each span by twice its middle, which no span of another width has."""
+    return rows.withColumn("span", (2 * F.col("span") + 1) * F.col("_width")).drop("_width")

@@ -71,7 +71,7 @@ def user_scores(demand: Demand) -> Scores:
 
     scores = Scores(terms(links.join(prolific, "neighbor_id", "left_anti"), offers))
     long_offers = offers.join(prolific, "neighbor_id", "left_semi")
-    following, one_by_one, weighed = _ways_to_score(links.join(prolific, "neighbor_id"), prolific)
+    following, one_by_one, weighed = ways_to_score(links.join(prolific, "neighbor_id"), prolific)
     if following is not None:
         negative = F.col("rating") < 0
         followers = materialize(circles(following, ["user_id"]).join(demand.wish_keys, "user_id"))
@@ -112,24 +112,7 @@ def category_demand(dataset: Dataset, category: str, k: int = 5) -> Demand:
     return Demand(dataset, users.withColumns({"category": F.lit(category), "depth": F.lit(k)}), everyone=True)
 
 
-def _ranked(demand: Demand, scores: Scores) -> DataFrame:
-    scored = scores.contenders(demand).withColumns(ranking_figures())
-    return demand.rank(scored, ranking_order()).select(*CANDIDATE, "rank", *RANKING_FIGURES)
-
-
-def _product_scores(demand: Demand, links: DataFrame, offers: DataFrame) -> Scores:
-    weights = links.select("user_id", "neighbor_id", to_units(F.col("similarity_score")).alias("weight"))
-    sums = {name: F.col(name) for name in rating_terms()} | {"user_units": F.col("units")}
-    return Scores.of_product(demand, weights, offers, sums)
-
-
-def _prolific_neighbors(demand: Demand) -> DataFrame | None:
-    """`neighbor_id, length`, ready for lookups. A single wish has nobody to share work with, and so has none."""
-    prolific = None if isinstance(demand, SingleWish) else demand.dataset.prolific_among(demand.neighbor_ratings)
-    return None if prolific is None else prolific.toDF("neighbor_id", "length")
-
-
-def _ways_to_score(links: DataFrame, prolific: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame | None]:
+def ways_to_score(links: DataFrame, prolific: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame | None]:
     """Split links to prolific neighbours into those of circles, those beside a circle, and those of the product.
 
     A user follows a small circle if it holds nearly all that their prolific neighbours rated. None stands for no links.
@@ -147,6 +130,23 @@ def _ways_to_score(links: DataFrame, prolific: DataFrame) -> tuple[DataFrame | N
     )
 
 
+def _ranked(demand: Demand, scores: Scores) -> DataFrame:
+    scored = scores.contenders(demand).withColumns(ranking_figures())
+    return demand.rank(scored, ranking_order()).select(*CANDIDATE, "rank", *RANKING_FIGURES)
+
+
+def _product_scores(demand: Demand, links: DataFrame, offers: DataFrame) -> Scores:
+    weights = links.select("user_id", "neighbor_id", to_units(F.col("similarity_score")).alias("weight"))
+    sums = {name: F.col(name) for name in rating_terms()} | {"user_units": F.col("units")}
+    return Scores.of_product(demand, weights, offers, sums)
+
+
+def _prolific_neighbors(demand: Demand) -> DataFrame | None:
+    """`neighbor_id, length`, ready for lookups. A single wish has nobody to share work with, and so has none."""
+    prolific = None if isinstance(demand, SingleWish) else demand.dataset.prolific_among(demand.neighbor_ratings)
+    return None if prolific is None else prolific.toDF("neighbor_id", "length")
+
+
 def _unseen_in_pieces(demand: Demand, long_offers: DataFrame) -> DataFrame:
     """Join links to long offers a piece at a time. Single ratings appear only after the last shuffle."""
     vector, listed = ["neighbor_id", "category"], long_offers.join(demand.listed, "business_id")

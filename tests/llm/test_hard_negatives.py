@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm import queries
 from tastemesh.llm.hard_negatives import MiningRule, bit_planes, look_up_scores, mine_hard_negatives, subset_sums
+from tastemesh.sources.tables import read_table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import frame, rows_of
 
 COLUMNS = "vec_id long, embedding array<double>, label string"
 
 
-def brute_force(rows: list[tuple], rule: MiningRule) -> list[tuple]:
+def brute_force(rows: list[tuple], rule: MiningRule, anchor_step: int = 5) -> list[tuple]:
     usable = {}
     for vec_id, vector, label in rows:
         if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e20 for x in vector):
             row = label, [math.floor(rule.scale * x) for x in vector]
             usable[vec_id] = min(usable.get(vec_id, row), row)
     triples = []
-    for anchor in (vec_id for vec_id in usable if vec_id % 5 == 0):
+    for anchor in (vec_id for vec_id in usable if vec_id % anchor_step == 0):
         label, own = usable[anchor]
         scores = {other: sum(x * y for x, y in zip(own, vector)) for other, (_, vector) in usable.items()}
         ranked = sorted(usable.keys() - {anchor}, key=lambda other: (-scores[other], other))
@@ -63,6 +64,10 @@ def test_nothing_to_mine(spark, rows):
     assert rows_of(mine_hard_negatives(frame(spark, rows, COLUMNS), F.col("vec_id") % 5 == 0)) == []
 
 
-def test_the_ready_made_job_matches_its_sql(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(queries.hard_negative_triples(spark, data_dir), data_dir, queries.HARD_NEGATIVE_TRIPLES_SQL)
+def test_the_ready_made_job_equals_brute_force(spark, data_root):
+    embeddings = read_table(spark, str(data_root / "sf0.01"), "embeddings").select("vec_id", "embedding", "label")
+    # Finer labels, made up for this test, turn close vectors into negatives.
+    embeddings = embeddings.withColumn("label", 3 * F.col("label") + F.col("vec_id") % 3)
+    expected = brute_force(embeddings.collect(), MiningRule(), anchor_step=50)
+    assert len(expected) > 50
+    assert rows_of(queries.hard_negative_triples(embeddings)) == expected

@@ -1,24 +1,27 @@
 """A SentencePiece BPE model as arrays, and the segmentation of chunks of text with it.
 
-The whitespace marker is written as a plain space throughout.
+The whitespace marker is written as a plain space throughout. A model's normalization rules are compiled for the
+`sentencepiece` library, so a model that has any needs that library, on the executors too, for that step alone.
 """
 
 import heapq
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemesh.llm.arrays import Ragged
+from tastemesh.llm.arrays import Ragged, run_starts
 
 MARKER = "▁"
 
 # Piece types, and field numbers of the model file's protocol buffer.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _SPELLING, _SCORE, _TYPE = 1, 2, 3
 _ALGORITHM, _MARKER_AS_SUFFIX, _UNKNOWN_SURFACE, _BEGIN_ID, _END_ID = 3, 24, 44, 41, 42
@@ -34,7 +37,8 @@ _LONG_CHUNK = 128
 class PieceModel:
     """`types`, `token_bytes` and `ranks` are indexed by id. Pieces of equal score have equal ranks.
 
-    `pair_keys` is sorted and has every two pieces that spell a third, which is the one in `pair_ids`.
+    `pair_keys` is sorted and has every two pieces that spell a third, which is the one in `pair_ids`. `reserved` has
+    the ids of the user-defined pieces, which are never split or merged.
     """
 
     types: np.ndarray
@@ -45,6 +49,9 @@ class PieceModel:
     pair_keys: np.ndarray
     pair_ids: np.ndarray
     joined_bytes: np.ndarray
+    reserved: dict[str, int]
+    normalize: Callable[[pa.Array], pa.Array] | None
+    squeezes_spaces: bool
     prefix: str
     begin_id: int
     end_id: int
@@ -52,20 +59,24 @@ class PieceModel:
     @classmethod
     def from_file(cls, path: str | Path) -> "PieceModel":
         """Read a `.model` file. Only the submitting machine needs it."""
-        fields = list(_fields(Path(path).read_bytes()))
+        serialized = Path(path).read_bytes()
+        fields = list(_fields(serialized))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == section)))
+            for section in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         types = np.array([entry.get(_TYPE, NORMAL) for entry in entries], np.uint8)
         _require_plain_bpe(types, trainer, normalizer, denormalizer)
+        [unknown_id], squeezes_spaces = np.flatnonzero(types == UNKNOWN), bool(normalizer.get(_SQUEEZE_SPACES, True))
 
         names = [entry[_SPELLING].decode().replace(MARKER, " ") for entry in entries]
         ids = {names[number]: number for number in np.flatnonzero(types == NORMAL).tolist()}
         byte_ids = {int(names[number][1:-1], 16): number for number in np.flatnonzero(types == BYTE).tolist()}
-        spelled = {number: name.encode() for name, number in ids.items()}
+        reserved = {names[number]: number for number in np.flatnonzero(types == USER_DEFINED).tolist()}
+        spelled = {number: name.encode() for name, number in (ids | reserved).items()}
         spelled |= {number: bytes([byte]) for byte, number in byte_ids.items()}
-        spelled |= dict.fromkeys(np.flatnonzero(types == UNKNOWN), trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()))
+        spelled[unknown_id] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
 
         characters, known = set("".join(ids)), set(ids)
         if not characters <= known:
@@ -86,29 +97,37 @@ class PieceModel:
             token_bytes=Ragged.of_bytes(pa.array([spelled.get(number) for number in range(len(names))])),
             ranks=np.append(np.unique(-scores, return_inverse=True)[1], _NO_RANK),
             character_ids=character_ids,
-            byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32),
+            byte_ids=np.array([byte_ids.get(byte, unknown_id) for byte in range(256)], np.int32),
             pair_keys=np.array(sorted(pairs)),
             pair_ids=np.array([pairs[key] for key in sorted(pairs)], np.int32),
             joined_bytes=joined_bytes,
+            reserved=reserved,
+            normalize=_normalizer(serialized) if normalizer.get(_CHARACTER_MAP) or squeezes_spaces else None,
+            squeezes_spaces=squeezes_spaces,
             prefix=" " if normalizer.get(_DUMMY_PREFIX, True) else "",
             begin_id=trainer.get(_BEGIN_ID, 1),
             end_id=trainer.get(_END_ID, 2),
         )
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's marked words, cut further between any two characters that no piece joins. Null has none."""
-        prefixed = pc.utf8_replace_slice(pc.if_else(pc.equal(texts, ""), None, texts), 0, 0, self.prefix)
-        data, offsets = Ragged.of_bytes(pc.replace_substring(prefixed, MARKER, " "))
+        """Each text's marked words, cut further between any two characters that no piece joins. Null has none.
+
+        A user-defined piece is a chunk of its own.
+        """
+        data, offsets = Ragged.of_bytes(pc.replace_substring(self._marked(texts), MARKER, " "))
         starts = np.zeros(len(data) + 1, bool)
         starts[1:-1] = ~self.joined_bytes.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]] & _leads(data[1:])
         starts[offsets] = True
+        for start, end in self._reserved_spans(data, offsets):
+            starts[start:end] = False
+            starts[start] = starts[end] = True
         borders = np.flatnonzero(starts)
         return Ragged(Ragged(data, borders).to_binary().view(pa.string()), np.searchsorted(borders, offsets)).to_lists()
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk. Neighbours are merged in the order of their pieces' scores, then from the left.
 
-        A character that is no piece becomes the pieces of its bytes.
+        A character that is no piece becomes the pieces of its bytes or, if the model has none, an unknown id per byte.
         """
         data, offsets = Ragged.of_bytes(chunks)
         leads = _leads(data)
@@ -123,14 +142,52 @@ class PieceModel:
             merges = dict(zip(self.pair_keys.tolist(), zip(self.ranks[self.pair_ids].tolist(), self.pair_ids.tolist())))
             for row in long_rows:
                 symbols.row(row)[:] = _merged_by_heap(symbols.row(row).tolist(), merges)
-        return symbols.where(symbols.values != _NO_PIECE).to_lists()
+        merged = symbols.where(symbols.values != _NO_PIECE).to_lists()
+        if not self.reserved:
+            return merged
+        whole = pa.array([[number] for number in self.reserved.values()], merged.type)
+        return pc.coalesce(whole.take(pc.index_in(chunks, pa.array(list(self.reserved)))), merged)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a batch of texts that one task holds, without control ids."""
         chunks = self.chunks(texts)
         distinct = chunks.values.dictionary_encode()
         ids = self.segment(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
+        return self.concatenated(ids, chunks.offsets)
+
+    def concatenated(self, ids: pa.ListArray, first_chunks: pa.Array | np.ndarray) -> pa.ListArray:
+        """Join the ids of the chunks of each text. A run of unknown ids, even across chunks, becomes one."""
+        per_text, fallback = pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values), self.byte_ids[0]
+        if self.types[fallback] == BYTE:
+            return per_text
+        rows = Ragged.of_lists(per_text)
+        owners = per_text.value_parent_indices().to_numpy()
+        return rows.where(run_starts(owners, rows.values) | (rows.values != fallback)).to_lists()
+
+    def leading_markers(self, ids: np.ndarray) -> int:
+        """How many spaces decoding takes off the front: one or, if the model squeezes spaces, one per piece."""
+        count = 0
+        for number in ids if self.prefix or self.squeezes_spaces else ():
+            if self.types[number] == CONTROL:
+                continue
+            piece = self.token_bytes.row(number).tobytes() if self.types[number] in (NORMAL, USER_DEFINED) else b""
+            count += piece.startswith(b" ")
+            if piece != b" " or not self.squeezes_spaces:
+                break
+        return count
+
+    def _marked(self, texts: pa.Array) -> pa.Array:
+        if self.normalize:
+            return self.normalize(texts)
+        return pc.utf8_replace_slice(pc.if_else(pc.equal(texts, ""), None, texts), 0, 0, self.prefix)
+
+    def _reserved_spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where each text has user-defined pieces, taking from the left the longest that fits."""
+        if self.reserved:
+            longest_first = sorted(map(str.encode, self.reserved), key=len, reverse=True)
+            pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+            for start, end in pairwise(offsets.tolist()):
+                yield from (match.span() for match in pattern.finditer(data.data, start, end))
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
@@ -188,15 +245,22 @@ def _leads(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 
 
+def _normalizer(serialized: bytes) -> Callable[[pa.Array], pa.Array]:
+    """Applies the model's rules to texts, and puts the marker in front if the model does."""
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_proto=serialized)
+    return lambda texts: pa.array([library.normalize(text or "") for text in texts.to_pylist()], pa.string())
+
+
 def _require_plain_bpe(types: np.ndarray, trainer: dict, normalizer: dict, denormalizer: dict) -> None:
     unsupported = [
         trainer.get(_ALGORITHM) != _BPE or trainer.get(_MARKER_AS_SUFFIX),
-        normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-        normalizer.get(_SQUEEZE_SPACES, True) or not normalizer.get(_ESCAPE_SPACES, True),
-        np.count_nonzero(types == BYTE) != 256 or not np.isin(types, [NORMAL, UNKNOWN, CONTROL, BYTE]).all(),
+        denormalizer.get(_CHARACTER_MAP) or not normalizer.get(_ESCAPE_SPACES, True),
+        np.count_nonzero(types == BYTE) not in (0, 256) or UNUSED in types,
     ]
     if any(unsupported):
-        raise ValueError("only BPE with byte fallback, and without normalization or user-defined pieces, is supported")
+        raise ValueError("only BPE with leading markers, and without denormalization or unused pieces, is supported")
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

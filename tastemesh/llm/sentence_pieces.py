@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.arrays import Ragged, from_varints, gathered, ranges, slices, to_varints
 from tastemesh.llm.frames import id_column, map_batches, stored
 from tastemesh.llm.key_counts import most_used
-from tastemesh.llm.piece_model import CONTROL, NORMAL, PieceModel
+from tastemesh.llm.piece_model import CONTROL, PieceModel
 
 # The head has no longer chunks, which bounds its size in bytes.
 _HEAD_CHUNK_BYTES = 32
@@ -79,7 +79,7 @@ def encode(
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
     fillings = filled.repartition(*_ROW).groupBy(*_ROW).agg(by_position["ids"].alias("filling"))
     joined = layouts.join(fillings.hint("shuffle_hash"), _ROW, "left").drop(*_ROW)
-    assemble = partial(_assemble, head=head_ids, controls=controls)
+    assemble = partial(_assemble, model=model, head=head_ids, controls=controls)
     return map_batches(joined, assemble, "doc_id long, token_ids array<int>")
 
 
@@ -136,7 +136,7 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator
 
 
 def _assemble(
-    batches: Iterator[pa.RecordBatch], head: Broadcast, controls: tuple[list[int], list[int]]
+    batches: Iterator[pa.RecordBatch], model: PieceModel, head: Broadcast, controls: tuple[list[int], list[int]]
 ) -> Iterator[pa.RecordBatch]:
     """Read each position's ids from the head or, in the order of the gaps, from the row's filling."""
     lists = pa.list_(pa.int32())
@@ -151,8 +151,7 @@ def _assemble(
         framed.values[ranges(framed.offsets[:-1] + 1, places.lengths)] = places.values
         framed.values[framed.offsets[1:] - 1] = len(known) - 1
         ids = pa.concat_arrays([known, filling]).take(framed.values)
-        per_text = pa.ListArray.from_arrays(ids.offsets.take(framed.offsets), ids.values)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": per_text})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": model.concatenated(ids, framed.offsets)})
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
@@ -161,8 +160,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Ite
 
     def text_of(ids: np.ndarray, spelled: np.ndarray) -> str:
         text = "".join(part.decode(errors="surrogateescape") for part in spelled.tobytes().split(_CONTROL_BYTE))
-        first_type = next((model.types[number] for number in ids if model.types[number] != CONTROL), None)
-        text = text.removeprefix(model.prefix) if first_type == NORMAL else text
+        text = text[model.leading_markers(ids) :]
         return text if text.isascii() else _UNDECODED.sub("�", text)
 
     for batch in slices(batches, "token_ids", _BATCH_TOKENS):

@@ -1,4 +1,4 @@
-"""A SentencePiece BPE model as arrays, and the segmentation of chunks of text with it.
+"""A SentencePiece BPE or unigram model as arrays, and the segmentation of chunks of text with it.
 
 The whitespace marker is written as a plain space throughout. A model's normalization rules are compiled for the
 `sentencepiece` library, so a model that has any needs that library, on the executors too, for that step alone.
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastemesh.llm.arrays import Ragged, run_starts
+from tastemesh.llm.unigram import INSIDE, UNCOVERED, Lattice
 
 MARKER = "▁"
 
@@ -26,7 +27,11 @@ _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _SPELLING, _SCORE, _TYPE = 1, 2, 3
 _ALGORITHM, _MARKER_AS_SUFFIX, _UNKNOWN_SURFACE, _BEGIN_ID, _END_ID = 3, 24, 44, 41, 42
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_BPE = 2
+_UNIGRAM, _BPE = 1, 2
+
+# In a unigram model, an unknown character scores so much less than any piece, and a user-defined piece so much for
+# each byte after its first.
+_UNKNOWN_PENALTY, _RESERVED_BONUS = 10.0, 0.1
 
 _NO_PIECE, _STALE = -1, -2
 _NO_RANK = np.iinfo(np.int32).max
@@ -38,7 +43,8 @@ class PieceModel:
     """`types`, `token_bytes` and `ranks` are indexed by id. Pieces of equal score have equal ranks.
 
     `pair_keys` is sorted and has every two pieces that spell a third, which is the one in `pair_ids`. `reserved` has
-    the ids of the user-defined pieces, which are never split or merged.
+    the ids of the user-defined pieces, which are never split or merged. A unigram model has neither pairs nor reserved
+    pieces, but a `lattice` in which all its pieces compete.
     """
 
     types: np.ndarray
@@ -50,6 +56,7 @@ class PieceModel:
     pair_ids: np.ndarray
     joined_bytes: np.ndarray
     reserved: dict[str, int]
+    lattice: Lattice | None
     normalize: Callable[[pa.Array], pa.Array] | None
     squeezes_spaces: bool
     prefix: str
@@ -67,7 +74,7 @@ class PieceModel:
             for section in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         types = np.array([entry.get(_TYPE, NORMAL) for entry in entries], np.uint8)
-        _require_plain_bpe(types, trainer, normalizer, denormalizer)
+        _require_supported(types, trainer, normalizer, denormalizer)
         [unknown_id], squeezes_spaces = np.flatnonzero(types == UNKNOWN), bool(normalizer.get(_SQUEEZE_SPACES, True))
 
         names = [entry[_SPELLING].decode().replace(MARKER, " ") for entry in entries]
@@ -78,20 +85,24 @@ class PieceModel:
         spelled |= {number: bytes([byte]) for byte, number in byte_ids.items()}
         spelled[unknown_id] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
 
+        joined_bytes = np.zeros((256, 256), bool)
+        is_unigram, lattice = trainer.get(_ALGORITHM, _UNIGRAM) == _UNIGRAM, None
+        for number in (ids | reserved if is_unigram else ids).values():
+            joined_bytes[list(spelled[number][:-1]), list(spelled[number][1:])] = True
+        scores = np.array([struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries])
+        if is_unigram:
+            lattice, ids, reserved = _lattice(ids, reserved, scores), {}, {}
+
         characters, known = set("".join(ids)), set(ids)
         if not characters <= known:
             raise ValueError("every character of a piece must be a piece itself")
-        character_ids = np.full(ord(max(characters)) + 2, _NO_PIECE, np.int32)
+        character_ids = np.full(ord(max(characters, default=" ")) + 2, _NO_PIECE, np.int32)
         character_ids[list(map(ord, characters))] = list(map(ids.get, characters))
-        joined_bytes = np.zeros((256, 256), bool)
-        for number in ids.values():
-            joined_bytes[list(spelled[number][:-1]), list(spelled[number][1:])] = True
 
         halves = ((name[:cut], name[cut:]) for name in ids for cut in range(1, len(name)))
         pairs = {ids[left] << 32 | ids[right]: ids[left + right] for left, right in halves if {left, right} <= known}
         # The last key matches no pair and keeps every binary search inside the table.
         pairs[np.iinfo(np.int64).max] = _NO_PIECE
-        scores = np.array([struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries])
         return cls(
             types=types,
             token_bytes=Ragged.of_bytes(pa.array([spelled.get(number) for number in range(len(names))])),
@@ -102,6 +113,7 @@ class PieceModel:
             pair_ids=np.array([pairs[key] for key in sorted(pairs)], np.int32),
             joined_bytes=joined_bytes,
             reserved=reserved,
+            lattice=lattice,
             normalize=_normalizer(serialized) if normalizer.get(_CHARACTER_MAP) or squeezes_spaces else None,
             squeezes_spaces=squeezes_spaces,
             prefix=" " if normalizer.get(_DUMMY_PREFIX, True) else "",
@@ -125,17 +137,26 @@ class PieceModel:
         return Ragged(Ragged(data, borders).to_binary().view(pa.string()), np.searchsorted(borders, offsets)).to_lists()
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
-        """The ids of each chunk. Neighbours are merged in the order of their pieces' scores, then from the left.
+        """The ids of each chunk. BPE merges neighbours in the order of their pieces' scores, then from the left.
 
-        A character that is no piece becomes the pieces of its bytes or, if the model has none, an unknown id per byte.
+        A unigram model takes the pieces with the highest sum of scores. A character that no piece covers becomes the
+        pieces of its bytes or, if the model has none, an unknown id per byte.
         """
         data, offsets = Ragged.of_bytes(chunks)
         leads = _leads(data)
-        known = self.character_ids.take(np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4"), mode="clip")
-        per_byte = known[np.cumsum(leads) - 1]
-        unknown = per_byte == _NO_PIECE
-        symbols = Ragged(np.where(unknown, self.byte_ids[data], per_byte), offsets).where(leads | unknown)
+        codes = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")
+
+        def with_fallback(per_character: np.ndarray, unknown_mark: int) -> Ragged:
+            per_byte = per_character[np.cumsum(leads) - 1]
+            unknown = per_byte == unknown_mark
+            return Ragged(np.where(unknown, self.byte_ids[data], per_byte), offsets).where(leads | unknown)
 
+        if self.lattice:
+            characters = Ragged(codes, np.searchsorted(np.flatnonzero(leads), offsets))
+            symbols = with_fallback(self.lattice.best_pieces(characters), UNCOVERED)
+            return symbols.where(symbols.values != INSIDE).to_lists()
+
+        symbols = with_fallback(self.character_ids.take(codes, mode="clip"), _NO_PIECE)
         lengths = symbols.lengths
         self._merge_side_by_side(symbols, (lengths > 1) & (lengths <= _LONG_CHUNK))
         if len(long_rows := np.flatnonzero(lengths > _LONG_CHUNK)):
@@ -216,6 +237,12 @@ class PieceModel:
             live, joins, lengths = live[stays], joins[stays], lengths[merging] - 1
 
 
+def _lattice(ids: dict[str, int], reserved: dict[str, int], scores: np.ndarray) -> Lattice:
+    uncovered_score, scores = scores[list(ids.values())].min() - _UNKNOWN_PENALTY, scores.copy()
+    scores[list(reserved.values())] = np.float32([_RESERVED_BONUS * (len(name.encode()) - 1) for name in reserved])
+    return Lattice.of_pieces(ids | reserved, scores, uncovered_score)
+
+
 def _merged_by_heap(ids: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:
     """The same merges for one chunk that is too long to be searched anew in every step, such as a run of spaces."""
     ids = [*ids, _NO_PIECE]
@@ -253,14 +280,14 @@ def _normalizer(serialized: bytes) -> Callable[[pa.Array], pa.Array]:
     return lambda texts: pa.array([library.normalize(text or "") for text in texts.to_pylist()], pa.string())
 
 
-def _require_plain_bpe(types: np.ndarray, trainer: dict, normalizer: dict, denormalizer: dict) -> None:
+def _require_supported(types: np.ndarray, trainer: dict, normalizer: dict, denormalizer: dict) -> None:
     unsupported = [
-        trainer.get(_ALGORITHM) != _BPE or trainer.get(_MARKER_AS_SUFFIX),
+        trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE) or trainer.get(_MARKER_AS_SUFFIX),
         denormalizer.get(_CHARACTER_MAP) or not normalizer.get(_ESCAPE_SPACES, True),
         np.count_nonzero(types == BYTE) not in (0, 256) or UNUSED in types,
     ]
     if any(unsupported):
-        raise ValueError("only BPE with leading markers, and without denormalization or unused pieces, is supported")
+        raise ValueError("only BPE and unigram models with leading markers, no denormalization and no unused pieces")
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

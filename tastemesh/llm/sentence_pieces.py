@@ -60,6 +60,9 @@ def encode(
 
     A null or empty text has only the control ids asked for. A control piece that a text spells out is plain text, and
     bytes that are not UTF-8 count as U+FFFD. Ids are only passed on, so they may be null or repeated.
+
+    With a unigram model, a chunk gets the same ids wherever it stands. `sentencepiece` rounds a running sum over the
+    whole text, so it may choose another segmentation where two score the same but for that rounding.
     """
     controls = [model.begin_id] * add_begin, [model.end_id] * add_end
     if any(number >= len(model.types) for numbers in controls for number in numbers):

@@ -78,7 +78,7 @@ def test_bytes_that_are_not_utf8(spark, model, library):
 
 
 def test_other_kinds_of_model_are_refused(model_file, tmp_path):
-    # A trailing trainer section that names the unigram algorithm, made up for this test.
-    (tmp_path / "unigram.model").write_bytes(model_file.read_bytes() + b"\x12\x02\x18\x01")
+    # A trailing trainer section that names the whole-word algorithm, made up for this test.
+    (tmp_path / "word.model").write_bytes(model_file.read_bytes() + b"\x12\x02\x18\x03")
     with pytest.raises(ValueError, match="only BPE"):
-        PieceModel.from_file(tmp_path / "unigram.model")
+        PieceModel.from_file(tmp_path / "word.model")

@@ -20,7 +20,6 @@ from tastemesh.recommend.popular_as_of import FALLBACKS
 from tastemesh.session import build_session
 from tastemesh.sources.files import RefusedInput, refuse_unless
 from tastemesh.sources.graph_csv import RECORDS_PER_FILE
-from tastemesh.sources.metadata_json import MetadataFiles
 from tastemesh.sources.ratings_csv import RatingFiles
 from tastemesh.sources.store import Store
 from tastemesh.sources.tables import stream_file_names, stream_folder
@@ -59,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check ratings and metadata files, and fail if a strict load would."""
     reports = [RatingFiles.read(spark, args.ratings, args.multiline).report()] if args.ratings else []
-    reports += [MetadataFiles.read(spark, args.metadata).report()] if args.metadata else []
+    reports += [load.validate_metadata(spark, args.metadata)] if args.metadata else []
     for report in reports:
         _emit(report.orderBy("accepted", "file_name"))
     for report in reports:

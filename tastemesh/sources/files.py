@@ -1,21 +1,18 @@
 """Scans that keep the order of their files, which decides which of two repeated rows wins.
 
 Rows get `file_name` and `seq`, their position from 1 over all files in name order. Gzip is read as it is. A gzip file
-or a metadata CSV file has to be read by one task, but its rows are spread out before they are parsed.
+has to be read by one task, but its rows are spread out before they are parsed.
 """
 
-import csv
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tastemesh.operators.joins import union_all
 from tastemesh.operators.ranking import close_gaps
 from tastemesh.session import materialize_in_loop
 
@@ -90,46 +87,8 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     return close_gaps(stored, ["file_name", "split_start"], "seq").drop("split_start")
 
 
-def read_csv_records(
-    spark: SparkSession, path: Paths, required: list[str], parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The records of CSV files, in which quotes may span lines. A `seq` column that all files have is kept.
-
-    `parse` is given text columns under the names in each file's header, and `_malformed`, the text of a record with
-    too few or too many fields. It must pass on `seq`, `file_name` and `split_start`.
-    """
-    layouts = _files_by_header(spark, path)
-    scans = [_scan_csv(spark, header, files if len(layouts) > 1 else path, required) for header, files in layouts]
-    records = union_all(*scans or [_scan_csv(spark, ",".join(required), path, required)])
-    if scans and all("seq" in scan.columns for scan in scans):
-        numbered = records.withColumn("seq", F.col("seq").cast("long"))
-        return materialize_in_loop(parse(spread_out(numbered)), dictionary=True)
-    return in_file_order(parse(spread_out(with_positions(records))))
-
-
 def refuse_unless(report: DataFrame, verdict: str) -> None:
     """Raise RefusedInput, naming the first few files, if any row of a per-file report has a false verdict."""
     refused = report.where(~F.col(verdict)).orderBy("file_name").take(_FILES_NAMED_IN_ERRORS)
     if refused:
         raise RefusedInput(f"refused files: {[row.asDict() for row in refused]}")
-
-
-def _files_by_header(spark: SparkSession, path: Paths) -> list[tuple[str, list[str]]]:
-    """Each distinct first line, with its carriage return if it has one, and the paths of the files that have it."""
-    lines = with_positions(with_splits(spark.read.text(path, lineSep="\n")).where("split_start = 0"))
-    header = F.regexp_extract(F.min_by("value", "seq"), "[^\r]+\r?", 0).alias("header")
-    headers = lines.where(F.col("value").rlike(r"\S")).groupBy("file_name").agg(header)
-    layouts = headers.groupBy("header").agg(F.collect_list("file_name")).collect()
-    return [(header, [exact_path(name) for name in names]) for header, names in layouts]
-
-
-def _scan_csv(spark: SparkSession, header: str, path: Paths, required: list[str]) -> DataFrame:
-    [names] = csv.reader([header])
-    if missing := [name for name in required if name not in names]:
-        raise RefusedInput(f"{path} lacks the columns {missing}")
-    folded = [name.lower() for name in names]
-    unique = [name if name and folded.index(name.lower()) == at else f"_column_{at}" for at, name in enumerate(names)]
-    schema = StructType([StructField(name, StringType()) for name in (*unique, "_malformed")])
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
-    # Spark rewrites carriage returns inside quotes unless the line ending is fixed, so fix it where it is LF.
-    return with_splits(reader.csv(path, schema, lineSep=None if header.endswith("\r") else "\n"))

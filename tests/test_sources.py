@@ -10,7 +10,7 @@ import pytest
 from tastemesh import Store, configure
 from tastemesh.plans.export import export_businesses, export_ratings
 from tastemesh.sources.files import RefusedInput, in_file_order, scan_lines, spread_out
-from tastemesh.sources.metadata_csv import read_businesses_csv
+from tastemesh.sources.metadata_csv import read_businesses_csv, validate_businesses_csv
 from tastemesh.sources.metadata_json import MetadataFiles
 from tastemesh.sources.ratings_csv import RatingFiles
 from tests import village
@@ -139,7 +139,41 @@ def test_metadata_csv_needs_an_id_column(spark, tmp_path):
         read_businesses_csv(spark, str(tmp_path / "m.csv"))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_metadata_file_with_quoted_breaks_is_read_by_many_tasks(spark, tmp_path, ending):
+    session, rng = configure(spark.newSession()), random.Random(6)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    parts = ["a", "é", ",", '"', "\n", "\r", "\r\n", "\n\n", '"\n', '\n"', "name,gmap_id\n"]
+    rows = [("".join(rng.choices(parts, k=rng.randint(1, 5))), f"b{number}") for number in range(4000)]
+    with open(tmp_path / "m.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("name", "gmap_id"), *rows])
+    assert scan_lines(session, str(tmp_path), "\n").select("split_start").distinct().count() > 10
+    records = read_businesses_csv(session, str(tmp_path))
+    assert rows_of(records, "seq", "name", "gmap_id") == [(seq, *row) for seq, row in enumerate(rows, start=1)]
+
+
+def test_a_metadata_column_named_seq_counts_only_on_request(spark, tmp_path):
+    (tmp_path / "m.csv").write_text("seq,gmap_id,name,name,line\n9,x,Old,-,-\n\nlast,x,New,-,-\n")
+    assert rows_of(read_businesses_csv(spark, str(tmp_path)), "seq", "name") == [(1, "Old"), (2, "New")]
+    assert rows_of(read_businesses_csv(spark, str(tmp_path), own_seq=True), "seq") == [(None,), (9,)]
+
+
+def test_the_report_locates_the_first_fault_of_each_metadata_file(spark, tmp_path):
+    contents = ["gmap_id\n", '\ngmap_id,name\nx,"A\nB"\ny\nz,"open\n', "name\nA\n", "gmap_id,name\rx,A\r", '"gmap_id\n']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    report = validate_businesses_csv(spark, str(tmp_path)).drop("first_bad_seq")
+    assert [row[1:] for row in rows_of(report)] == [
+        (None, 0, 0, None, True),
+        (None, 3, 2, 5, False),
+        ("no gmap_id", 1, 0, None, False),
+        ("lines end without a line feed", 0, 0, None, False),
+        ("broken quotes", 0, 0, None, False),
+    ]
+
+
 def test_exported_metadata_reads_back(spark, tmp_path):
     records = village.records(spark, village.BUSINESSES[:6])
-    folder = export_businesses(Store(spark, str(tmp_path)), records)
-    assert rows_of(read_businesses_csv(spark, folder)) == rows_of(records)
+    folder = export_businesses(Store(spark, str(tmp_path)), records.orderBy("num_of_reviews"))
+    assert rows_of(read_businesses_csv(spark, folder, own_seq=True)) == rows_of(records)
+    assert rows_of(read_businesses_csv(spark, folder)) == rows_of(records.withColumn("seq", records.seq + 1))

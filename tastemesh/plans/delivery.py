@@ -21,12 +21,6 @@ def create_tables(store: Store) -> None:
             store.create_empty(name, table.columns)
 
 
-def track_rating_totals(store: Store) -> None:
-    """Keep per-business rating totals from now on, so that live rankings need not scan the ratings."""
-    if "rating_totals" not in store:
-        store.replace("rating_totals", profile.rating_totals(store.read("ratings")))
-
-
 def cluster_ratings(store: Store, buckets: int | None = None) -> None:
     """From now on, keep the ratings sorted in hash buckets by user, and a narrow copy of them by business.
 

@@ -46,6 +46,12 @@ TILE_RATINGS = Setting("spark.tastemesh.tileRatings", 262_144)
 # Up to so many ratings are joined straight to the other ratings of their businesses when similarity is refreshed.
 SMALL_REFRESH = Setting("spark.tastemesh.smallRefresh", 10_000)
 
+# So many businesses are kept behind each stored popular list, to move up when others fall.
+POPULAR_RESERVE = Setting("spark.tastemesh.popularReserve", 54)
+
+# In a replay, the candidates of a user and category with more requests are ranked once for all of those.
+FREQUENT_REQUESTS = Setting("spark.tastemesh.frequentRequests", 32)
+
 # Up to so many ids become a filter on the scan of a clustered table. More only select its buckets.
 LOOKUP_IDS = Setting("spark.tastemesh.lookupIds", 4096)
 

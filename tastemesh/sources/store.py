@@ -106,6 +106,11 @@ class Store:
         """Where the current files of an export lie."""
         return f"{self.root}/{self._files(name).parts[0]}"
 
+    def folders(self, name: str) -> list[str]:
+        """The folders under the root that make up a table. Any change to the table changes them."""
+        files = self._files(name)
+        return [*files.parts, *files.patches]
+
     def clear(self) -> None:
         """Start the next version without any table or note."""
         self._tables, self.notes = {}, {}
@@ -174,7 +179,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped jobs, for the owner to remove once nobody uses them."""
-        used = tuple(f"/{folder}" for files in self._tables.values() for folder in (*files.parts, *files.patches))
+        used = tuple(f"/{folder}" for name in self._tables for folder in self.folders(name))
         return [path for path in Location(self.spark, f"{self.root}/*/v*-*").matches() if not path.endswith(used)]
 
     def _files(self, name: str) -> _Files:

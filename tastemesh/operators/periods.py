@@ -103,6 +103,16 @@ def join_leading(
     return take_leading(_cut_into_spans(periods, "since", "until", levels), rank(filed, span, order, deepest), span)
 
 
+def join_best_during(events: DataFrame, periods: DataFrame, keys: list[str], order: Order, deepest: int) -> DataFrame:
+    """As `join_during`, but with only enough periods to hold each event's first `depth` in the given order.
+
+    The periods of a span are ranked once, so many events of one key do not each meet all its periods.
+    """
+    (looking, filed), span = shared_spans(events, periods, keys), [*keys, "span"]
+    takers = looking.withColumn("_wanted", F.col("depth"))
+    return take_leading(takers, top_k(filed, span, order, deepest), span, "_wanted").drop("span", "rank")
+
+
 def shared_spans(events: DataFrame, periods: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Repeat events and periods per `span`. Two of one key share one span if the period holds the event, else none.
 

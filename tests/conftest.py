@@ -43,6 +43,8 @@ def touchy_spark(spark) -> SparkSession:
         settings.SMALL_REFRESH: 0,
         settings.BLOCK_LINKS: 700,
         settings.TILE_RATINGS: 2000,
+        settings.FREQUENT_REQUESTS: 1,
+        settings.POPULAR_RESERVE: 1,
     }
     for setting, value in limits.items():
         session.conf.set(setting.key, value)

@@ -1,9 +1,9 @@
 """Keep each category's stored ranking by actual ratings current. The caller publishes the store.
 
 `popular_live` has the first k businesses per category. Ranking a category again after every write would read all its
-businesses, so `popular_reserve` keeps a longer head of the ranking (Yi and others, ICDE 2003). That head ends in a *bar*:
-figures that no business outside it beats. Written businesses are merged into the head, and those that fall behind the
-bar leave it. Only when fewer than k stay ahead of the bar is the category ranked in full.
+businesses, so `popular_reserve` keeps a longer head of the ranking (Yi and others, ICDE 2003). That head ends in a
+*bar*: figures that no business outside it beats. Written businesses are merged into the head, and those that fall
+behind the bar leave it. Only when fewer than k stay ahead of the bar is the category ranked in full.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tastemesh import configure
 from tastemesh.operators import user_similarity
 from tastemesh.operators.matrix import RatingMatrix
-from tests.support import counting_rows, rows_of
+from tastemesh.queries import recommendations
+from tastemesh.recommend import user_based
+from tests.support import assert_matches_sql, counting_rows, rows_of
 
 USERS = 300
 PAIRS = USERS * (USERS - 1) // 2
@@ -30,3 +32,14 @@ def test_aligned_ratings_are_listed_without_shuffling_the_pairs(session):
         found = rows_of(pairs.groupBy("ratings_1", "ratings_2").agg(F.count("*")))
     assert found == [([1, 2, 3, 4], [1, 2, 3, 4], PAIRS)]
     assert rows["shuffled"] < PAIRS / 4
+
+
+def test_many_links_are_scored_in_turns(session, hubs_dir, monkeypatch):
+    session.conf.set("spark.tastemesh.linksAtOnce", 10)
+    session.conf.set("spark.tastemesh.longHistory", 12)
+    turns, score = [], user_based.user_scores
+    monkeypatch.setattr(user_based, "user_scores", lambda part: turns.append(rows_of(part.users)) or score(part))
+    answers = recommendations.recommend_user_based(session, hubs_dir)
+    assert_matches_sql(answers, hubs_dir, recommendations.USER_BASED_SQL)
+    users = [user for turn in turns for user in turn]
+    assert len(set(users)) == len(users) > max(map(len, turns))

@@ -43,3 +43,11 @@ def test_many_links_are_scored_in_turns(session, hubs_dir, monkeypatch):
     assert_matches_sql(answers, hubs_dir, recommendations.USER_BASED_SQL)
     users = [user for turn in turns for user in turn]
     assert len(set(users)) == len(users) > max(map(len, turns))
+
+
+def test_similarity_is_summed_without_shuffling_the_pairs(session):
+    with counting_rows(session) as rows:
+        pairs = user_similarity.user_similarity(RatingMatrix(regulars(session)))
+        found = rows_of(pairs.groupBy("similarity_score", "common_rated_items").count())
+    assert found == [(1.0, 4, PAIRS)]
+    assert rows["shuffled"] < PAIRS / 4

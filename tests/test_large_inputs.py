@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tastemesh import configure
 from tastemesh.operators import user_similarity
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.queries import recommendations
+from tastemesh.operators.pair_updates import updated_sums
+from tastemesh.operators.profile import rating_totals
+from tastemesh.queries import recommendations, similarity
 from tastemesh.recommend import user_based
-from tests.support import assert_matches_sql, counting_rows, rows_of
+from tests.support import assert_matches_sql, counting_rows, frame, rows_of
 
 USERS = 300
 PAIRS = USERS * (USERS - 1) // 2
@@ -51,3 +53,22 @@ def test_similarity_is_summed_without_shuffling_the_pairs(session):
         found = rows_of(pairs.groupBy("similarity_score", "common_rated_items").count())
     assert found == [(1.0, 4, PAIRS)]
     assert rows["shuffled"] < PAIRS / 4
+
+
+def test_many_changes_do_not_shuffle_users_who_share_too_little(session):
+    session.conf.set("spark.tastemesh.manyChanges", 10)
+    ratings = session.range(3 * USERS).selectExpr(
+        "string(id div 3) AS user_id", "string(if(id % 3 = 0, 0, id)) AS business_id", "4 AS rating"
+    )
+    changes = ratings.withColumn("previous_rating", F.lit(None).cast("int"))
+    stored = frame(session, [], "user_id string, neighbor_id string, common long, xy double, xx double, yy double")
+    with counting_rows(session) as rows:
+        assert rows_of(updated_sums(RatingMatrix(ratings), changes, stored, lambda _: rating_totals(ratings), 3)) == []
+    assert rows["shuffled"] < PAIRS / 4
+
+
+def test_many_changes_give_the_sums_of_a_rebuild(session, hubs_dir):
+    session.conf.set("spark.tastemesh.manyChanges", 10)
+    session.conf.set("spark.tastemesh.longHistory", 12)
+    updated = similarity.update_user_similarity_by_deltas(session, hubs_dir)
+    assert_matches_sql(updated, hubs_dir, similarity.UPDATED_USER_SIMILARITY_SQL)

@@ -8,7 +8,7 @@ from tastemesh.operators import user_similarity
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
-from tastemesh.queries import recommendations, similarity
+from tastemesh.queries import exploration, recommendations, similarity
 from tastemesh.recommend import user_based
 from tests.support import assert_matches_sql, counting_rows, frame, rows_of
 
@@ -72,3 +72,23 @@ def test_many_changes_give_the_sums_of_a_rebuild(session, hubs_dir):
     session.conf.set("spark.tastemesh.longHistory", 12)
     updated = similarity.update_user_similarity_by_deltas(session, hubs_dir)
     assert_matches_sql(updated, hubs_dir, similarity.UPDATED_USER_SIMILARITY_SQL)
+
+
+def test_shuffles_get_more_partitions_as_the_ratings_grow(session, tmp_path):
+    session.conf.set("spark.tastemesh.bytesPerPartition", 20_000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+    def most_users_in_a_task(users: int) -> int:
+        folder = tmp_path / str(users)
+        session.range(3).selectExpr("string(id) AS gmap_id").write.parquet(f"{folder}/business_meta.parquet")
+        session.range(3 * users, numPartitions=2).selectExpr(
+            "id AS seq", "md5(string(id div 3)) AS user_id", "string(id % 3) AS business_id", "4 AS rating"
+        ).write.parquet(f"{folder}/raw_ratings.parquet")
+        per_task = rows_of(exploration.active_users(session, str(folder)).groupBy(F.spark_partition_id()).count())
+        assert sum(count for _, count in per_task) == users
+        return max(count for _, count in per_task)
+
+    assert most_users_in_a_task(16_000) < 2 * most_users_in_a_task(2000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1)
+    assert most_users_in_a_task(4000) == 4000

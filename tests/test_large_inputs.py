@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import configure
-from tastemesh.operators import user_similarity
+from tastemesh.operators import prepare, user_similarity
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
@@ -92,3 +92,17 @@ def test_shuffles_get_more_partitions_as_the_ratings_grow(session, tmp_path):
     assert most_users_in_a_task(16_000) < 2 * most_users_in_a_task(2000)
     session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1)
     assert most_users_in_a_task(4000) == 4000
+
+
+def test_ratings_are_screened_without_a_shuffle_when_the_businesses_are_too_many_to_broadcast(session):
+    session.conf.set("spark.tastemesh.broadcastBytes", 500)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    known = session.range(98).selectExpr("string(id) AS business_id")
+    ratings = session.range(50_000, numPartitions=4).selectExpr(
+        "string(id) AS user_id", "string(nullif(id % 100, 99)) AS business_id", "4 AS rating"
+    )
+    with counting_rows(session) as rows:
+        reasons = rows_of(prepare.screen_ratings(ratings, known).groupBy("reason").count())
+        assert prepare.loadable_ratings(ratings, known).count() == 49_000
+    assert reasons == [(None, 49_000), ("business_null", 500), ("business_unknown", 500)]
+    assert rows["shuffled"] < 5000

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import configure
 from tastemesh.operators import prepare, user_similarity
+from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
@@ -106,3 +107,12 @@ def test_ratings_are_screened_without_a_shuffle_when_the_businesses_are_too_many
         assert prepare.loadable_ratings(ratings, known).count() == 49_000
     assert reasons == [(None, 49_000), ("business_null", 500), ("business_unknown", 500)]
     assert rows["shuffled"] < 5000
+
+
+def test_the_ratings_within_reach_are_selected_only_once(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    writers = lookup_table(frame(session, [("7",)], "user_id string"))
+    reachable = RatingMatrix(regulars(session)).within_reach(writers, min_common=3)
+    with counting_rows(session) as rows:
+        assert len(rows_of(reachable.ratings)) == 5 * USERS
+    assert rows["shuffled"] == 0

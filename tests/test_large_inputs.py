@@ -116,3 +116,13 @@ def test_the_ratings_within_reach_are_selected_only_once(session):
     with counting_rows(session) as rows:
         assert len(rows_of(reachable.ratings)) == 5 * USERS
     assert rows["shuffled"] == 0
+
+
+def test_a_recomputation_merges_the_written_ratings_only_once(session, hubs_dir, monkeypatch):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    matrices, compute = [], user_similarity.user_similarity
+    monkeypatch.setattr(user_similarity, "user_similarity", lambda matrix: matrices.append(matrix) or compute(matrix))
+    assert_matches_sql(similarity.upsert_similarity(session, hubs_dir), hubs_dir, similarity.MERGED_SIMILARITY_SQL)
+    with counting_rows(session) as rows:
+        assert rows_of(matrices[0].ratings)
+    assert rows["shuffled"] == 0

@@ -112,3 +112,12 @@ def test_private_keys_are_masked_whole_even_in_long_texts_and_repeated_rows(spar
 
 def test_empty_table(spark):
     assert find_secrets(files_frame(spark, []), "org", "repo").count() == 0
+
+
+def test_a_password_with_repeated_emoji_is_scanned_like_any_other(spark):
+    base = " token=Zq8Wm3Rk9Tx2 AKIAQ7ZX4KWQ7ZX4KW 93b7e0c15af2d846"
+    passwords = ["vT9qLz2w😀😀", "vT9qLz2w" + "😀" * 8, "vT9qLz2w" + "xX" * 4]
+    rows = [(number, f"db://me:{password}@host{base}", "org", "repo") for number, password in enumerate(passwords)]
+    found = find_secrets(files_frame(spark, rows), "org", "repo")
+    kinds = ["assign", "access", "hex"]
+    assert rows_of(found, "doc_id", "secrets.kind") == [(0, ["url_password", *kinds]), (1, kinds), (2, kinds)]

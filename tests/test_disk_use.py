@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemesh import configure
-from tastemesh.queries import recommendations
+from tastemesh.plans import similarity
+from tastemesh.queries import inputs, recommendations
 from tastemesh.recommend import hybrid
 from tastemesh.session import shared_folder
+from tastemesh.sources.store import Store
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -39,3 +41,26 @@ def test_a_large_hybrid_keeps_the_terms_of_one_turn_at_a_time(session, hubs_dir,
     assert_matches_sql(recommendations.recommend_hybrid(session, hubs_dir), hubs_dir, recommendations.HYBRID_SQL)
     users = [user for turn in turns for user in turn]
     assert written and len(set(users)) == len(users) > max(map(len, turns))
+
+
+def test_rebuilds_leave_nothing_but_the_stored_tables_and_the_ratings_statistics(session, hubs_dir, monkeypatch):
+    store = inputs.stored_dump(session, hubs_dir)
+    matrix = similarity.stored_matrix(store)
+    _ = matrix.places, matrix.prolific_users
+    monkeypatch.setattr(similarity, "stored_matrix", lambda _: matrix)
+    before = scratch_tables(session)
+    similarity.rebuild_users(store)
+    similarity.rebuild_businesses(store, list_pairs=False)
+    assert scratch_tables(session) <= before
+    assert store.read("user_neighbors").count() > 0
+
+
+def test_random_ids_are_stored_in_little_more_than_half_their_length(session, tmp_path):
+    count, store = 500_000, Store(session, str(tmp_path))
+    ids = session.range(count).selectExpr("md5(string(id)) AS user_id")
+    store.replace("plain", ids)
+    store.replace_clustered("clustered", ids, "user_id", row_count=count)
+    for table in ("plain", "clustered"):
+        assert sum(file.stat().st_size for file in (tmp_path / table).rglob("*.parquet")) < 20 * count
+    wanted = session.range(7, 8).selectExpr("md5(string(id)) AS user_id")
+    assert rows_of(store.read("clustered", near=wanted)) == rows_of(wanted)

@@ -8,7 +8,7 @@ import pytest
 from tastemesh import configure
 from tastemesh.plans import similarity
 from tastemesh.queries import inputs, recommendations
-from tastemesh.recommend import hybrid
+from tastemesh.recommend import co_rated, hybrid
 from tastemesh.session import shared_folder
 from tastemesh.sources.store import Store
 from tests.support import assert_matches_sql, rows_of
@@ -64,3 +64,16 @@ def test_random_ids_are_stored_in_little_more_than_half_their_length(session, tm
         assert sum(file.stat().st_size for file in (tmp_path / table).rglob("*.parquet")) < 20 * count
     wanted = session.range(7, 8).selectExpr("md5(string(id)) AS user_id")
     assert rows_of(store.read("clustered", near=wanted)) == rows_of(wanted)
+
+
+def test_many_co_raters_are_scored_in_turns(session, hubs_dir, monkeypatch):
+    for name, value in {"linksAtOnce": 10, "longHistory": 12, "crowdSize": 20}.items():
+        session.conf.set(f"spark.tastemesh.{name}", value)
+    turns, score = [], co_rated._for_many_users
+    monkeypatch.setattr(
+        co_rated, "_for_many_users", lambda part, *more: turns.append(rows_of(part.users)) or score(part, *more)
+    )
+    answers = recommendations.recommend_with_live_fallback(session, hubs_dir)
+    assert_matches_sql(answers, hubs_dir, recommendations.CO_RATED_OR_LIVE_SQL)
+    users = [user for turn in turns for user in turn]
+    assert len(set(users)) == len(users) > max(map(len, turns))

@@ -77,3 +77,19 @@ def test_many_co_raters_are_scored_in_turns(session, hubs_dir, monkeypatch):
     assert_matches_sql(answers, hubs_dir, recommendations.CO_RATED_OR_LIVE_SQL)
     users = [user for turn in turns for user in turn]
     assert len(set(users)) == len(users) > max(map(len, turns))
+
+
+def test_many_requests_never_store_the_ratings_under_their_long_ids(session, hubs_dir):
+    session.conf.set("spark.tastemesh.manyRequests", 1)
+    dataset = inputs.dataset(session, hubs_dir)
+    shortened, ids = dataset.with_short_ids(inputs.requests(session, hubs_dir))
+    assert ids and not {"ratings", "memberships"} & vars(dataset).keys()
+    assert rows_of(ids.restore(shortened.ratings)) == rows_of(dataset.ratings)
+
+
+def test_shortening_keeps_only_the_ids_the_records_and_the_ratings(session, hubs_dir):
+    session.conf.set("spark.tastemesh.manyRequests", 1)
+    before = scratch_tables(session)
+    shortened, ids = inputs.dataset(session, hubs_dir).with_short_ids(inputs.requests(session, hubs_dir))
+    assert len(scratch_tables(session) - before) == len(ids.tables) + 2
+    assert shortened.ratings.join(shortened.businesses, "business_id").count() == shortened.ratings.count() > 0

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemesh import configure
-from tastemesh.plans import similarity
+from tastemesh.plans import load, similarity
 from tastemesh.queries import inputs, recommendations
 from tastemesh.recommend import co_rated, hybrid
 from tastemesh.session import shared_folder
@@ -93,3 +93,14 @@ def test_shortening_keeps_only_the_ids_the_records_and_the_ratings(session, hubs
     shortened, ids = inputs.dataset(session, hubs_dir).with_short_ids(inputs.requests(session, hubs_dir))
     assert len(scratch_tables(session) - before) == len(ids.tables) + 2
     assert shortened.ratings.join(shortened.businesses, "business_id").count() == shortened.ratings.count() > 0
+
+
+def test_a_load_deletes_its_parsed_lines_and_leaves_its_input(session, tmp_path):
+    ratings, metadata = tmp_path / "ratings.csv", tmp_path / "metadata.json"
+    ratings.write_text("business,user,rating,timestamp\nb,u,4,1600000000000\n")
+    metadata.write_text('{"gmap_id": "b", "name": "B", "category": ["Bar"], "avg_rating": 4.0, "num_of_reviews": 1}\n')
+    store, before = Store(session, str(tmp_path / "store")), scratch_tables(session)
+    load.load_files(store, str(ratings), str(metadata))
+    assert scratch_tables(session) <= before
+    assert rows_of(store.read("ratings"), "user_id", "business_id", "rating") == [("u", "b", 4)]
+    assert ratings.exists() and metadata.exists()

@@ -7,7 +7,7 @@ import pytest
 
 from tastemesh import configure
 from tastemesh.plans import load, similarity
-from tastemesh.queries import inputs, recommendations
+from tastemesh.queries import inputs, recommendations, streams
 from tastemesh.recommend import co_rated, hybrid
 from tastemesh.session import shared_folder
 from tastemesh.sources.store import Store
@@ -104,3 +104,12 @@ def test_a_load_deletes_its_parsed_lines_and_leaves_its_input(session, tmp_path)
     assert scratch_tables(session) <= before
     assert rows_of(store.read("ratings"), "user_id", "business_id", "rating") == [("u", "b", 4)]
     assert ratings.exists() and metadata.exists()
+
+
+def test_a_served_batch_leaves_nothing_but_its_answers(session, hubs_dir, monkeypatch):
+    dataset = inputs.stored_dump(session, hubs_dir, with_user_similarity=True)
+    monkeypatch.setattr(inputs, "stored_dump", lambda *_, **__: dataset)
+    before = scratch_tables(session)
+    answers = streams.stream_serve_requests(session, hubs_dir)
+    assert scratch_tables(session) <= before
+    assert_matches_sql(answers, hubs_dir, streams.USER_BASED_OR_LIVE_SQL)

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemesh import configure
-from tastemesh.plans import load, similarity
+from tastemesh.plans import delivery, load, similarity
 from tastemesh.queries import inputs, recommendations, streams
 from tastemesh.recommend import co_rated, hybrid
 from tastemesh.session import shared_folder
@@ -113,3 +113,12 @@ def test_a_served_batch_leaves_nothing_but_its_answers(session, hubs_dir, monkey
     answers = streams.stream_serve_requests(session, hubs_dir)
     assert scratch_tables(session) <= before
     assert_matches_sql(answers, hubs_dir, streams.USER_BASED_OR_LIVE_SQL)
+
+
+def test_clustering_many_ratings_does_not_inflate_them(session, tmp_path):
+    count, store = 400_000, Store(session, str(tmp_path))
+    columns = "md5(string(id)) AS user_id", "md5(string(-id)) AS business_id", "4 AS rating"
+    store.replace("ratings", session.range(count).selectExpr(*columns))
+    delivery.cluster_ratings(store)
+    for table in ("ratings", delivery.RATINGS_BY_BUSINESS):
+        assert sum(file.stat().st_size for file in Path(store.folder(table)).rglob("*.parquet")) < 42 * count

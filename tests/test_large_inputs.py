@@ -126,3 +126,15 @@ def test_a_recomputation_merges_the_written_ratings_only_once(session, hubs_dir,
     with counting_rows(session) as rows:
         assert rows_of(matrices[0].ratings)
     assert rows["shuffled"] == 0
+
+
+def test_a_refresh_for_many_writers_reads_the_stored_ratings_once(session, tmp_path):
+    session.conf.set("spark.tastemesh.smallRefresh", 1)
+    regulars(session).write.parquet(str(tmp_path / "ratings"))
+    scans = session.sparkContext.accumulator(0)
+    counted = F.udf(lambda user: scans.add(1) or user, "string").asNondeterministic()
+    ratings = session.read.parquet(str(tmp_path / "ratings")).withColumn("user_id", counted("user_id"))
+    writers = lookup_table(frame(session, [("7",), ("8",)], "user_id string"))
+    pairs = user_similarity.overlapping_pairs(RatingMatrix(ratings), user_similarity.DEFAULT_RULE, writers)
+    assert pairs.count() == 2 * USERS - 3
+    assert scans.value == 5 * USERS

@@ -131,14 +131,15 @@ MERGED_USERS_SQL = f"SELECT user_id, min(later) = 1 AS is_new FROM {sql.ALL_ROWS
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the writes into the stored ratings, store the `affected_users`, and return the whole table."""
     store = inputs.stored_dump(spark, data_dir)
-    before = store.read("ratings").select(*RATING_KEY, F.col("rating").alias("previous_rating"))
     written = Delivery(store, LATER).add_ratings(inputs.rating_writes(spark, data_dir))
     store.replace("affected_users", prepare.distinct_users(written))
     store.publish()
     change = F.when(F.col("delivery") == DUMP, "kept").when(F.isnull("previous_rating"), "inserted")
+    merged, before = store.read("ratings"), written.select(*RATING_KEY, "previous_rating")
     return (
-        store.read("ratings")
-        .join(before, RATING_KEY, "left")
+        merged.where(F.col("delivery") == DUMP)
+        .withColumn("previous_rating", F.col("rating"))
+        .unionByName(merged.where(F.col("delivery") != DUMP).join(before, RATING_KEY, "left"))
         .withColumn("change", change.otherwise("overwritten"))
         .select(*RATING_KEY, "rating", "normalized_rating", "timestamp_ms", "previous_rating", "change")
     )

@@ -9,7 +9,7 @@ from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
-from tastemesh.queries import exploration, recommendations, similarity
+from tastemesh.queries import exploration, loading, recommendations, similarity
 from tastemesh.recommend import user_based
 from tests.support import assert_matches_sql, counting_rows, frame, rows_of
 
@@ -138,3 +138,13 @@ def test_a_refresh_for_many_writers_reads_the_stored_ratings_once(session, tmp_p
     pairs = user_similarity.overlapping_pairs(RatingMatrix(ratings), user_similarity.DEFAULT_RULE, writers)
     assert pairs.count() == 2 * USERS - 3
     assert scans.value == 5 * USERS
+
+
+def test_the_report_on_an_upsert_shuffles_the_kept_ratings_once(session, hubs_dir):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = loading.upsert_ratings(session, hubs_dir)
+    with counting_rows(session) as rows:
+        changes = [row.change for row in report.collect()]
+    kept = changes.count("kept")
+    assert rows["shuffled"] <= kept + 5 * (len(changes) - kept)
+    assert_matches_sql(report, hubs_dir, loading.MERGED_RATINGS_SQL)

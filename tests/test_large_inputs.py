@@ -11,6 +11,8 @@ from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
 from tastemesh.queries import exploration, loading, recommendations, similarity
 from tastemesh.recommend import user_based
+from tastemesh.sources.tables import stream_folder
+from tastemesh.streaming.job import StreamJob, first_writes
 from tests.support import assert_matches_sql, counting_rows, frame, rows_of
 
 USERS = 300
@@ -148,3 +150,16 @@ def test_the_report_on_an_upsert_shuffles_the_kept_ratings_once(session, hubs_di
     kept = changes.count("kept")
     assert rows["shuffled"] <= kept + 5 * (len(changes) - kept)
     assert_matches_sql(report, hubs_dir, loading.MERGED_RATINGS_SQL)
+
+
+def test_a_batch_of_writes_is_merged_in_as_many_tasks_as_other_shuffles(session, tmp_path):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 20)
+    session.range(2000).selectExpr("id AS seq", "string(id % 500) AS user_id").write.parquet(f"{tmp_path}/writes")
+    writes, sizes = stream_folder(session, f"{tmp_path}/writes", "seq long, user_id string"), []
+
+    def count_per_task(_, batch):
+        sizes.extend(count for _, count in rows_of(batch.groupBy(F.input_file_name()).count()))
+
+    job = StreamJob(f"{tmp_path}/store", f"{tmp_path}/progress")
+    job.start(first_writes(writes), count_per_task).awaitTermination()
+    assert sum(sizes) == 2000 and max(sizes) < 200

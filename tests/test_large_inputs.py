@@ -11,6 +11,7 @@ from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
 from tastemesh.queries import exploration, loading, recommendations, similarity
 from tastemesh.recommend import user_based
+from tastemesh.sources.store import Store
 from tastemesh.sources.tables import stream_folder
 from tastemesh.streaming.job import StreamJob, first_writes
 from tests.support import assert_matches_sql, counting_rows, frame, rows_of
@@ -163,3 +164,14 @@ def test_a_batch_of_writes_is_merged_in_as_many_tasks_as_other_shuffles(session,
     job = StreamJob(f"{tmp_path}/store", f"{tmp_path}/progress")
     job.start(first_writes(writes), count_per_task).awaitTermination()
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_a_table_with_a_small_patch_is_read_without_a_shuffle(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    store = Store(session, str(tmp_path))
+    store.replace("scores", session.range(20_000).selectExpr("id", "0 AS score"))
+    store.upsert("scores", ["id"], session.range(19_900, 20_100).selectExpr("id", "1 AS score"))
+    with counting_rows(session) as rows:
+        scores = rows_of(store.read("scores"))
+    assert scores == [(n, int(n >= 19_900)) for n in range(20_100)]
+    assert rows["shuffled"] == 0

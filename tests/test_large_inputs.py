@@ -9,6 +9,7 @@ from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
 from tastemesh.operators.profile import rating_totals
+from tastemesh.plans.delivery import Delivery
 from tastemesh.queries import exploration, loading, recommendations, similarity
 from tastemesh.recommend import user_based
 from tastemesh.sources.store import Store
@@ -175,3 +176,30 @@ def test_a_table_with_a_small_patch_is_read_without_a_shuffle(session, tmp_path)
         scores = rows_of(store.read("scores"))
     assert scores == [(n, int(n >= 19_900)) for n in range(20_100)]
     assert rows["shuffled"] == 0
+
+
+def test_writes_that_are_too_many_to_broadcast_do_not_shuffle_the_stored_ratings(session, tmp_path):
+    def rated(first: int, end: int, stars: int):
+        ids = "id AS seq", "md5(string(id % 100)) AS user_id", "string(id div 100) AS business_id"
+        return session.range(first, end).selectExpr(*ids, f"{stars} AS rating", "xxhash64(id) >>> 24 AS timestamp_ms")
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    store, known = Store(session, str(tmp_path)), session.range(600).selectExpr("string(id) AS business_id")
+    Delivery(store, "dump").add_ratings(rated(0, 50_000, 1), known=known)
+    session.conf.set("spark.tastemesh.broadcastBytes", 16_000)
+    with counting_rows(session) as rows:
+        written = Delivery(store, "later").add_ratings(rated(49_500, 50_500, 5), known=known)
+        stored = rows_of(store.read("ratings"), "seq", "rating")
+    assert stored == [(n, 1 if n < 49_500 else 5) for n in range(50_500)]
+    assert rows_of(written.groupBy("previous_rating").count()) == [(None, 500), (1, 500)]
+    assert rows["shuffled"] < 20_000
+
+
+def test_the_one_sided_refresh_tells_its_pairs_without_a_shuffle(session, hubs_dir):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set("spark.tastemesh.smallRefresh", 1)
+    session.conf.set("spark.tastemesh.longHistory", 12)
+    pairs = similarity.refresh_user_similarity_lower_id(session, hubs_dir)
+    with counting_rows(session) as rows:
+        assert_matches_sql(pairs, hubs_dir, similarity.LOWER_ID_REFRESH_SQL)
+    assert rows["shuffled"] == 0

@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -80,3 +80,20 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = scheduler.statusStore().lastStageAttempt(number)
             totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def largest_shuffle_write(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that one task of the action writes to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    lists = [scheduler.statusStore().taskList(stage, 0, 10_000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return max(task.get().shuffleWriteMetrics().bytesWritten() for task in metrics if task.isDefined())

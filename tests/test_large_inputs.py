@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import configure
-from tastemesh.operators import prepare, user_similarity
+from tastemesh.operators import prepare, sketches, user_similarity
 from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
@@ -15,7 +15,7 @@ from tastemesh.recommend import user_based
 from tastemesh.sources.store import Store
 from tastemesh.sources.tables import stream_folder
 from tastemesh.streaming.job import StreamJob, first_writes
-from tests.support import assert_matches_sql, counting_rows, frame, rows_of
+from tests.support import assert_matches_sql, counting_rows, frame, largest_shuffle_write, rows_of
 
 USERS = 300
 PAIRS = USERS * (USERS - 1) // 2
@@ -203,3 +203,15 @@ def test_the_one_sided_refresh_tells_its_pairs_without_a_shuffle(session, hubs_d
     with counting_rows(session) as rows:
         assert_matches_sql(pairs, hubs_dir, similarity.LOWER_ID_REFRESH_SQL)
     assert rows["shuffled"] == 0
+
+
+def test_the_copies_of_a_busy_business_sketch_are_spread_over_many_tasks(session):
+    session.conf.set("spark.tastemesh.sketchBytes", 4_000_000)
+    users, counts = 20_000, []
+    ratings = session.range(2 * users, numPartitions=2).selectExpr(
+        f"string(id % {users}) AS user_id", f"string(id div {users}) AS business_id"
+    )
+    largest = largest_shuffle_write(session, lambda: counts.extend(rows_of(sketches.co_rater_estimates(ratings))))
+    assert len(counts) == users
+    assert all(rated == 2 and estimate == pytest.approx(users, rel=0.05) for _, rated, estimate in counts)
+    assert largest < 2_500_000

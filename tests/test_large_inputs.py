@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import configure
 from tastemesh.operators import prepare, sketches, user_similarity
+from tastemesh.operators.business_similarity import business_similarity
 from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
@@ -215,3 +216,14 @@ def test_the_copies_of_a_busy_business_sketch_are_spread_over_many_tasks(session
     assert len(counts) == users
     assert all(rated == 2 and estimate == pytest.approx(users, rel=0.05) for _, rated, estimate in counts)
     assert largest < 2_500_000
+
+
+def test_businesses_with_common_narrow_categories_are_scored_without_shuffling_the_pairs(session):
+    shops = session.range(300).selectExpr("string(id div 3) AS business_id", "string(id % 3) AS category")
+    malls = session.range(16).selectExpr("concat('mall ', id div 8) AS business_id", "string(id % 8) AS category")
+    session.conf.set("spark.tastemesh.manyCategories", 3)
+    with counting_rows(session) as rows:
+        pairs = business_similarity(shops.union(malls))
+        found = rows_of(pairs.groupBy("similarity_score", "common_categories").count())
+    assert found == [(0.375, 3, 200), (1.0, 3, 4950), (1.0, 8, 1)]
+    assert rows["shuffled"] < 2500

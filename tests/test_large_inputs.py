@@ -9,7 +9,7 @@ from tastemesh.operators.business_similarity import business_similarity
 from tastemesh.operators.joins import lookup_table
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.pair_updates import updated_sums
-from tastemesh.operators.profile import rating_totals
+from tastemesh.operators.profile import favorite_categories, rating_totals
 from tastemesh.plans.delivery import Delivery
 from tastemesh.queries import exploration, loading, recommendations, similarity
 from tastemesh.recommend import user_based
@@ -227,3 +227,15 @@ def test_businesses_with_common_narrow_categories_are_scored_without_shuffling_t
         found = rows_of(pairs.groupBy("similarity_score", "common_categories").count())
     assert found == [(0.375, 3, 200), (1.0, 3, 4950), (1.0, 8, 1)]
     assert rows["shuffled"] < 2500
+
+
+def test_the_ratings_of_a_busy_business_are_not_multiplied_before_they_reach_their_users(session):
+    session.conf.set("spark.tastemesh.longHistory", 2)
+    listed = [("hub", f"kind {n:02}") for n in range(16)] + [("inn", "kind 07"), ("pub", "kind 07")]
+    memberships = frame(session, listed, "business_id string, category string")
+    visits = frame(session, [("0", "inn"), ("0", "pub"), ("1", "inn")], "user_id string, business_id string")
+    ratings = visits.union(session.range(2000).selectExpr("string(id)", "'hub'"))
+    with counting_rows(session) as rows:
+        found = rows_of(favorite_categories(ratings, memberships).groupBy("category", "rating_count").count())
+    assert found == [("kind 00", 1, 1998), ("kind 07", 2, 1), ("kind 07", 3, 1)]
+    assert rows["shuffled"] < 3 * 2000
